@@ -61,19 +61,23 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
+        self.keys: list[str] = []
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Self:
-        """A table that exists already, with the columns that it was created with."""
-        return cls(spark, path, read_document(spark, f"{path}/{_SCHEMA_FILE}"))
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> "BatchTable":
+        """A table that exists already, with the columns and keys that it was created with."""
+        stored = read_document(spark, f"{path}/{_SCHEMA_FILE}")
+        if stored["keys"]:
+            return KeyedTable(spark, path, stored["columns"], stored["keys"])
+        return BatchTable(spark, path, stored["columns"])
 
     def create(self) -> Self:
         """Create the table if it is absent; fail if it exists with other columns."""
-        declared = self.schema.simpleString()
+        declared = {"columns": self.schema.simpleString(), "keys": self.keys}
         stored = decide_once(self.spark, f"{self.path}/{_SCHEMA_FILE}", lambda: declared)
         if stored != declared:
-            raise ValueError(f"Table {self.path} has columns {stored}, not {declared}")
+            raise ValueError(f"Table {self.path} was created as {stored}, not {declared}")
         return self
 
     def seed(self, rows: DataFrame) -> Self:
@@ -94,7 +98,7 @@ class BatchTable:
         """Write rows as the given or the next batch, and return its number."""
         batch = self.next_batch() if batch is None else batch
         if batch not in self.batches():
-            rows.to(self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+            self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
         return batch
 
     def append_if_any(self, rows: DataFrame, batch: int) -> None:
@@ -117,6 +121,10 @@ class BatchTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        # Selecting first makes a missing column an error; ``to`` alone would fill in nulls.
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
 
 class KeyedTable(BatchTable):
     """A batch table with one row per non-null key, where later batches replace earlier rows.
@@ -135,7 +143,7 @@ class KeyedTable(BatchTable):
         """Insert or replace whole rows; ``changes`` has at most one row per key."""
         batch = self.next_batch() if batch is None else batch
         if batch % self.SNAPSHOT_EVERY == 0:
-            changes = self._overlay(self.read(before=batch), changes.to(self.schema))
+            changes = self._overlay(self.read(before=batch), self._conform(changes))
         return self.append(changes, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
