@@ -1,6 +1,7 @@
 """Building input tables and disturbing jobs on purpose."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import inspect
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from tillcast.schemas import Table
 from tillcast.sources.tables import BatchTable
+from tillcast.streaming.subscriber import StreamOptions
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,6 +43,12 @@ def add_file(folder: Path, table: Table, rows: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def in_batches(job: Callable, messages: int) -> dict[str, object]:
+    """The keyword arguments that make a job read small micro-batches, if it reads any."""
+    limits = {"options": StreamOptions(messages), "batch_messages": messages}
+    return {name: limits[name] for name in inspect.signature(job).parameters if name in limits}
+
+
 def payload(values: Sequence[str | bytes | None], schema_id: int = 1) -> bytes:
     """A topic message, put together byte by byte."""
     written = bytearray(b"\x00" + schema_id.to_bytes(4, "big"))

@@ -29,6 +29,7 @@ from tillcast.models.training import (
 )
 from tillcast.schemas import PROFILES, REPORTS
 from tillcast.streaming.reports import stream_score_records
+from tillcast.streaming.subscriber import StreamOptions
 
 QUICK_SEARCH = Experiment("quick", max_depths=(3, 4), num_rounds=(2, 4))
 
@@ -62,7 +63,9 @@ def rmspe(rows):
 def test_calendar_model_beats_weekday_means_and_a_final_run_is_recorded(
     spark, sample_dir, work_dir, capsys
 ):
-    result = train_boosted_trees(spark, sample_dir, final=True, model_version="7", work_dir=work_dir)
+    result = train_boosted_trees(
+        spark, sample_dir, final=True, model_version="7", work_dir=work_dir
+    )
 
     rows = with_dates(result, sample_dir)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -168,7 +171,9 @@ def test_a_model_version_cannot_name_another_folder(spark, work_dir, version):
 def test_batch_and_stream_scoring_share_one_saved_model(spark, sample_dir, awkward_dir, work_dir):
     batch = batch_score_requests(spark, sample_dir, work_dir=work_dir)
     with mock.patch.object(TrainingSet, "fit", side_effect=AssertionError("trained again")):
-        stream = stream_score_records(spark, awkward_dir, work_dir=work_dir, batch_messages=250)
+        stream = stream_score_records(
+            spark, awkward_dir, work_dir=work_dir, options=StreamOptions(batch_messages=250)
+        )
 
     assert_matches_sql(
         batch.withColumn("prediction", F.col("prediction").isNotNull()),

@@ -13,11 +13,11 @@ from tillcast.ingest.csv_files import (
     merge_weather_files,
     publish_record_files,
 )
-from tillcast.ingest.wire import decode_messages, open_registry
+from tillcast.operators.messages import decode_messages
 from tillcast.schemas import PROFILE_FEED, REPORT_FILES
 from tillcast.sources.csv_folder import read_csv_files, unpack_files
 from tillcast.sources.tables import read_location, read_table
-from tillcast.sources.topics import FolderTopic
+from tillcast.sources.topics import Broker, FolderTopic
 
 
 @pytest.fixture
@@ -97,7 +97,8 @@ def test_any_topic_can_be_published_to_with_a_key(spark, folder, work_dir):
     )
 
     messages = FolderTopic(spark, f"{work_dir}/topics/Store").read()
-    (row,) = decode_messages(messages, open_registry(spark, work_dir), "Store").collect()
+    registry = Broker.in_folder(work_dir).registry(spark)
+    (row,) = decode_messages(messages, registry, "Store").collect()
     assert (row.message_key, row.schema_id, row.storestate, row.promo2) == (b"7", 2, "HB,NI", None)
 
 

@@ -9,16 +9,18 @@ from unittest import mock
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.helpers import add_file, stop_after_write
+from tests.helpers import add_file, in_batches, stop_after_write
 from tests.test_jobs_match_sql import EXPECTED
 from tillcast.features.refresh import refresh_late_features
 from tillcast.ingest.feeds import ingest_records
 from tillcast.ingest.sql import FEED_REJECTS
 from tillcast.jobs import JOBS
-from tillcast.plans.scheduled import ScheduledRun, ingest_features_archive_run, with_retries
+from tillcast.plans.retries import RetryPolicy
+from tillcast.plans.scheduled import ScheduledRun, ingest_features_archive_run
 from tillcast.schemas import REPORT_FEED
 from tillcast.sources.tables import BatchTable, read_location
 from tillcast.streaming.sql import REFRESHED_FEATURES
+from tillcast.streaming.subscriber import StreamOptions
 
 
 def report(message_id, **fields):
@@ -44,7 +46,8 @@ def test_a_stream_resumes_between_any_two_writes(
     spark, awkward_dir, work_dir, name, batch_messages, writes
 ):
     def run():
-        return JOBS[name](spark, awkward_dir, work_dir=work_dir, batch_messages=batch_messages)
+        job = JOBS[name]
+        return job(spark, awkward_dir, work_dir=work_dir, **in_batches(job, batch_messages))
 
     with stop_after_write(writes), pytest.raises(Exception, match="PlannedStop"):
         run()
@@ -56,13 +59,14 @@ def test_a_stream_resumes_between_any_two_writes(
 
 
 def test_a_single_large_file_is_loaded_in_bounded_batches(spark, sample_dir, work_dir):
-    loaded = ingest_records(spark, sample_dir, work_dir=work_dir, batch_messages=400)
+    loaded = ingest_records(spark, sample_dir, work_dir=work_dir, options=StreamOptions(400))
 
     assert_matches_sql(loaded, sample_dir, EXPECTED["ingest_records"])
     table = BatchTable.open(spark, f"{work_dir}/tables/record")
     sizes = [table.read_batch(batch).count() for batch in table.batches()]
     assert len(sizes) > 1 and max(sizes) <= 400
-    assert table.read().dropna(subset="event_timestamp").select("id").distinct().count() == sum(sizes)
+    stamped = table.read().dropna(subset="event_timestamp")
+    assert stamped.select("id").distinct().count() == sum(sizes)
     assert_matches_sql(
         read_location(spark, f"{work_dir}/quarantine/record"),
         sample_dir,
@@ -82,7 +86,7 @@ def test_later_runs_load_only_new_messages_and_write_no_empty_batch(spark, tmp_p
 
 def test_a_stream_can_run_until_it_is_stopped(spark, tmp_path, work_dir):
     data_dir = add_file(tmp_path, REPORT_FEED.capture, [report(1)])
-    options = {"work_dir": work_dir, "every": "100 milliseconds"}
+    options = {"work_dir": work_dir, "options": StreamOptions(every="100 milliseconds")}
     job = threading.Thread(target=ingest_records, args=(spark, data_dir), kwargs=options)
 
     def wait_for_batch(number):
@@ -144,7 +148,7 @@ def test_the_scheduled_run_retries_stages_and_archives_only_after_the_features(
 ):
     def run():
         return ingest_features_archive_run(
-            spark, awkward_dir, work_dir=work_dir, retry_delay_seconds=0
+            spark, awkward_dir, work_dir=work_dir, retry=RetryPolicy(retry_delay_seconds=0)
         )
 
     broken = mock.patch.object(ScheduledRun, "build_features", side_effect=OSError("disk full"))
@@ -158,4 +162,4 @@ def test_the_scheduled_run_retries_stages_and_archives_only_after_the_features(
 
 def test_a_stage_that_recovers_is_not_run_again():
     stage = mock.Mock(side_effect=[OSError(), "done", "too often"])
-    assert with_retries("stage", stage, retries=3, delay_seconds=0) == "done"
+    assert RetryPolicy(retries=3, retry_delay_seconds=0).run("stage", stage) == "done"

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import add_file, payload
 from tillcast.ingest.sql import typed_rows
-from tillcast.ingest.wire import (
-    decode_messages,
-    decode_topic,
-    decode_wire_messages,
-    encode_messages,
-    ingest_wire_records,
-    open_registry,
-)
+from tillcast.ingest.wire import decode_topic, decode_wire_messages, ingest_wire_records
+from tillcast.operators.messages import decode_messages, encode_messages
 from tillcast.schemas import REPORT_FIELDS, WIRE_MESSAGES
 from tillcast.sources.schema_registry import text_record
 from tillcast.sources.tables import read_location
-from tillcast.sources.topics import FolderTopic, KafkaTopic
+from tillcast.sources.topics import Broker, FolderTopic, KafkaTopic
+
+
+def open_registry(spark, folder):
+    return Broker.in_folder(folder).registry(spark)
 
 
 def read_field(body: io.BytesIO) -> str | None:
@@ -132,8 +130,9 @@ def test_the_registry_keeps_ids_and_refuses_unreadable_schemas(spark, work_dir):
     assert [registry.latest(subject).id for subject in subjects] == [1, 2, 3]
     with pytest.raises(LookupError, match="Other-value"):
         registry.latest("Other-value")
+    numeric = {"type": "record", "fields": [{"name": "n", "type": "int"}]}
     with pytest.raises(ValueError, match="optional text"):
-        registry.register("Other-value", {"type": "record", "fields": [{"name": "n", "type": "int"}]})
+        registry.register("Other-value", numeric)
     with pytest.raises(ValueError, match="repeats"):
         registry.register("Other-value", text_record("Other", ["store", "Store"]))
 

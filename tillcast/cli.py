@@ -14,12 +14,13 @@ from types import UnionType
 from pyspark.sql import SparkSession
 
 from tillcast.jobs import JOBS
+from tillcast.session import start_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"tillcast {arguments['job']}").getOrCreate()
+    spark = start_session(SparkSession.builder.appName(f"tillcast {arguments['job']}"))
     job = JOBS[arguments["job"]]
     result = job(spark, arguments["data_dir"], **job_options(job, arguments))
     if arguments["save"]:
@@ -38,7 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to a new table")
         _add_options(command, job)
@@ -77,6 +79,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         origin, parts = typing.get_origin(kind), typing.get_args(kind)
         if kind is bool:
             form = {"action": "store_true"}
+        elif origin is typing.Literal:
+            form = {"choices": parts}
         elif origin is Mapping:
             form = {"nargs": "+", "type": lambda pair: pair.split("=", 1), "metavar": "KEY=VALUE"}
         elif origin:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.competition import COMPETITION_INPUTS, competition_columns
 from tillcast.operators.latest import latest_per_key
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import PROFILE_FIELDS, PROFILES, REPORTS, names
 from tillcast.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def with_profile(
     rows: DataFrame, profiles: DataFrame, columns: Sequence[str], spread_by: str = "id"
 ) -> DataFrame:
     """Add columns of the current profile to each row; null for a store without one."""
-    return lookup(rows, current_profiles(profiles, columns), ["store"], spread_by)
+    return lookup(rows, sized(current_profiles(profiles, columns)), ["store"], spread_by)
 
 
 def competition_features(spark: SparkSession, data_dir: str) -> DataFrame:

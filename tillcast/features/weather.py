@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.features.profiles import with_profile
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import PROFILES, REPORTS, WEATHER
 from tillcast.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def with_weather(reports: DataFrame, weather: DataFrame) -> DataFrame:
         )
         for name in READINGS
     }
-    return lookup(reports, days.withColumns(ratios), STATE_DAY, spread_by="id")
+    return lookup(reports, sized(days.withColumns(ratios)), STATE_DAY, spread_by="id")
 
 
 def relative_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def relative_weather_row_weighted(spark: SparkSession, data_dir: str) -> DataFra
 
     ratios = {f"weighted_relative_{name}": weighted_ratio(col) for name, col in READINGS.items()}
     rated = readings.join(weights, STATE_DAY).withColumns({**ratios, "state": F.col("storestate")})
-    return lookup(pairs, rated, STATE_DAY, spread_by="id").select(
+    return lookup(pairs, sized(rated), STATE_DAY, spread_by="id").select(
         "id", "date", "load_id", "state", *READINGS.values(), *ratios
     )
 

@@ -34,14 +34,15 @@ def per_report(spark: SparkSession, data_dir: str, group: FeatureGroup) -> DataF
 
 def holiday_count(history: StoreHistory, days: Days) -> str:
     """The number of holiday reports; null if the window has no reports at all."""
-    return f"if({history.reports(days)} > 0, {history.sum(measures.HOLIDAY, days)}, NULL)"
+    holidays = history.sum(measures.HOLIDAY, days)
+    return history.result(f"if({history.count(DAY, days)} > 0, {holidays}, NULL)")
 
 
 def deviation(history: StoreHistory, value: str, days: Days) -> str:
     """The sample standard deviation of an integer value; null below two values."""
     count = history.count(value, days)
     pairs = f"double({count}) * ({count} - 1)"
-    return f"sqrt(try_divide({_co_moment(history, value, value, days)}, {pairs}))"
+    return history.result(f"sqrt(try_divide({_co_moment(history, value, value, days)}, {pairs}))")
 
 
 def harmonic_mean(history: StoreHistory, value: str, days: Days) -> str:
@@ -70,7 +71,7 @@ def deviation_slope(history: StoreHistory, days: Days) -> str:
 
     covariance = window_mean(f"{dx} * {dy_total}", with_sales)
     variance = window_mean(f"{dx} * {dx} * {reports}", reports)
-    return f"try_divide({covariance}, {variance})"
+    return history.result(f"try_divide({covariance}, {variance})")
 
 
 def least_squares_slope(history: StoreHistory, days: Days) -> str:

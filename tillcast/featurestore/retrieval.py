@@ -37,7 +37,8 @@ def historical_features(
     def join(rows: DataFrame, view: FeatureView, columns: Mapping[str, str]) -> DataFrame:
         versions = view.read(rows.sparkSession)
         if view.one_row_per_key:
-            joined = join_by_key(rows, versions, view, {**columns, "_since": view.time_field}, row_id)
+            dated = {**columns, "_since": view.time_field}
+            joined = join_by_key(rows, versions, view, dated, row_id)
             alive = within(F.col("_since"), F.col(ENTITY_TIME), view.lifetime)
             masked = {name: F.when(alive, F.col(name)) for name in columns}
             return joined.withColumns(masked).drop("_since")

@@ -16,8 +16,9 @@ from tillcast.featurestore.views import (
 )
 from tillcast.functions.times import instant, seconds_between
 from tillcast.operators.as_of import accumulate_as_of, join_as_of
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import PROFILES, REPORTS, REQUESTS, SIGNALS
+from tillcast.sources.files import materialize
 from tillcast.sources.tables import read_table, table_path
 
 
@@ -29,7 +30,7 @@ def record_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = FeatureCatalog([arrival_view(table_path(data_dir, REPORTS))])
     requests = read_table(spark, data_dir, REQUESTS).select("request_id", "id", ENTITY_TIME)
     wanted = ["arrivals:event_timestamp", "arrivals:store", "arrivals:sales"]
-    matched = historical_features(catalog, requests, wanted, row_id="request_id")
+    matched = materialize(historical_features(catalog, requests, wanted, row_id="request_id"))
 
     profile = ["storetype", "assortment"]
     averages = ["shopavg_open", "shopavg_salespercustomer"]
@@ -39,7 +40,7 @@ def record_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*shop_average_aggregates(*averages))
         .join(current_profiles(read_table(spark, data_dir, PROFILES), profile), "store", "left")
     )
-    return lookup(matched, stores, ["store"], spread_by="request_id").select(
+    return lookup(matched, sized(stores), ["store"], spread_by="request_id").select(
         *requests.columns,
         F.col("arrivals__event_timestamp").isNotNull().alias("found"),
         *(F.col(name).cast(REPORT_FEATURE_TYPES[name]) for name in ("sales", *profile, *averages)),
@@ -49,7 +50,8 @@ def record_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every request the latest report of its store that was known at its time."""
     requests = read_table(spark, data_dir, REQUESTS).select("request_id", "store", ENTITY_TIME)
-    wanted = [f"daily:{name}" for name in ("id", ENTITY_TIME, "date", "sales", "customers", "promo")]
+    features = ("id", ENTITY_TIME, "date", "sales", "customers", "promo")
+    wanted = [f"daily:{name}" for name in features]
     found = historical_features(store_catalog(data_dir), requests, wanted, row_id="request_id")
     return found.withColumnsRenamed(
         {"id": "record_id", "daily__event_timestamp": "feature_timestamp"}
@@ -73,9 +75,10 @@ def scoring_features_now(
     """Fetch each requested store's latest report as of the time of a scoring run."""
     requests = read_table(spark, data_dir, REQUESTS).select("request_id", "store")
     wanted = [f"daily:{name}" for name in (ENTITY_TIME, "date", "sales", "customers")]
+    age = seconds_between(F.col(ENTITY_TIME), instant(run_time))
     return (
         features_at(store_catalog(data_dir), requests, wanted, run_time, row_id="request_id")
-        .withColumn("age_seconds", seconds_between(F.col(ENTITY_TIME), instant(run_time)).cast("long"))
+        .withColumn("age_seconds", age.cast("long"))
         .withColumnRenamed(ENTITY_TIME, "feature_timestamp")
     )
 

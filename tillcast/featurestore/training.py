@@ -1,56 +1,72 @@
 """Entity frames and typed features for training."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.features.tables import build_wide_feature_table
+from tillcast.features.tables import build_wide_feature_table, read_wide_features
 from tillcast.featurestore.definitions import FeatureCatalog
 from tillcast.featurestore.retrieval import historical_features
 from tillcast.featurestore.views import report_view
 from tillcast.functions.calendar import CALENDAR_INPUTS, calendar_columns
 from tillcast.functions.times import instant
 from tillcast.schemas import ARCHIVE, REPORTS
-from tillcast.sources.files import materialize, work_folder
+from tillcast.sources.files import work_folder
 from tillcast.sources.tables import read_location, read_table, replace_table
 
+# The sales model's inputs and its target.
+MODEL_FEATURES = tuple(f"reports:{name}" for name in (*CALENDAR_INPUTS, "sales"))
 
-def write_calendar_table(spark: SparkSession, data_dir: str) -> str:
-    """Store just the part of the wide table that calendar models read; return where."""
-    target = work_folder(spark, None, "calendar_features")
-    features = read_table(spark, data_dir, REPORTS).withColumns(calendar_columns())
-    replace_table(features.select("id", "event_timestamp", *CALENDAR_INPUTS, "sales"), target)
-    return target
 
+def write_feature_columns(
+    spark: SparkSession, data_dir: str, features: Sequence[str], target: str
+) -> None:
+    """Store just the given columns of the wide table; calendar features need no history."""
+    calendar = calendar_columns()
+    if set(features) <= {*calendar, "sales"}:
+        rows = read_table(spark, data_dir, REPORTS).withColumns(calendar)
+    else:
+        rows = read_wide_features(spark, data_dir)
+    replace_table(rows.select("id", "event_timestamp", *features), target)
 
-def training_data(
-    spark: SparkSession, feature_table: str, features: Sequence[str], labels: Sequence[str] = ()
-) -> DataFrame:
-    """Every entity of a feature table with its features as of its own time.
 
-    ``labels`` travel with the entities, so they keep the type that they are stored in.
+def training_data(spark: SparkSession, feature_table: str, features: Sequence[str]) -> DataFrame:
+    """Every report of a feature table with its features as of its own time, and its sales.
+
+    The view has one row per report, so this needs no join. The sales stay whole numbers,
+    which the view's 32-bit floats would round.
     """
     view = report_view(feature_table, features)
-    # The table has one row per id, so its rows are its distinct entities already.
-    entities = read_location(spark, feature_table).select(view.key, view.time_field, *labels)
-    wanted = [f"{view.name}:{name}" for name in features]
-    return historical_features(FeatureCatalog([view]), entities, wanted, row_id=view.key)
+    return replace(view, fields={**view.fields, "sales": "int"}).read(spark)
 
 
 def retrieve_training_data(
-    spark: SparkSession, data_dir: str, *, feature_table: str | None = None, preview_rows: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = MODEL_FEATURES,
+    feature_table: str | None = None,
+    preview_rows: int = 5,
 ) -> DataFrame:
-    """Fetch the sales model's inputs and target for every report, and show a preview.
+    """Fetch features for each entity of the feature table as of its own time; show a preview.
 
-    Without a ``feature_table`` the needed columns are first built from the data folder.
+    ``features`` are written ``view:feature``. Without a ``feature_table`` the needed
+    columns are first built from the data folder.
     """
-    feature_table = feature_table or write_calendar_table(spark, data_dir)
-    rows = training_data(spark, feature_table, [*CALENDAR_INPUTS, "sales"])
+    location = work_folder(spark, feature_table, "training_features")
+    names = [feature.name for feature in FeatureCatalog([report_view(location)]).resolve(features)]
+    if feature_table is None:
+        write_feature_columns(spark, data_dir, names, location)
+
+    view = report_view(location, names)
+    stored = view.read(spark)
     if preview_rows:
-        rows = materialize(rows)
-        rows.show(preview_rows)
-    return rows
+        stored.show(preview_rows)
+    # Partitioned by key alone, the entities need no second shuffle for the join.
+    entities = stored.select(view.key, view.time_field).repartition(view.key).distinct()
+    return historical_features(FeatureCatalog([view]), entities, features, row_id=view.key)
 
 
 def typed_feature_view(

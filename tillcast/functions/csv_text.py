@@ -14,24 +14,19 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null if the quoting is broken."""
+def split_line(line: Column) -> Column:
+    """The values of a line as an array; null if the quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1),
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(fields, _unquoted)
     )
 
 
-def unquoted(field: Column) -> Column:
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_line(line: Column) -> Column:
-    """The values of a line as an array; null if the quoting is broken."""
-    return F.transform(raw_fields(line), unquoted)
-
-
 def join_line(columns: Iterable[str]) -> Column:
     """One CSV line, quoted only where needed. Null and empty text are both left blank."""
 

@@ -5,12 +5,15 @@ Grouped, windowed and streaming statistics all aggregate these same expressions,
 an unknown value as 0. The other measures are null for reports that do not count.
 """
 
+# The value of ``stateholiday`` that marks a public holiday.
+HOLIDAY_CODE = "t"
+
 OPEN = "if(open, 1, 0)"
 CLOSED = "if(open, 0, 1)"
 PROMO = "if(promo, 1, 0)"
 SCHOOL_HOLIDAY = "if(schoolholiday, 1, 0)"
-STATE_HOLIDAY = "if(stateholiday = 't', 1, 0)"
-HOLIDAY = "if(schoolholiday OR stateholiday = 't', 1, 0)"
+STATE_HOLIDAY = f"if(stateholiday = '{HOLIDAY_CODE}', 1, 0)"
+HOLIDAY = f"if(schoolholiday OR stateholiday = '{HOLIDAY_CODE}', 1, 0)"
 # The wider reading of a public holiday, for senders that code holidays by letter.
 CODED_HOLIDAY = "if(stateholiday NOT IN ('', '0'), 1, 0)"
 

@@ -68,7 +68,12 @@ def utf8_or_null(value: Column) -> Column:
 def _text_span(payload: Column, position: Column) -> Column:
     """Where the text lies whose length stands at ``position``; null if it cannot."""
 
-    def span(digits: Column) -> Column:
+    def span(size: Column | int, zigzag: Column) -> Column:
+        start, length = position + size, zigzag / 2
+        fits = (zigzag % 2 == 0) & (start + length <= F.octet_length(payload) + 1)
+        return F.when(fits, F.struct(start.alias("start"), length.cast("int").alias("length")))
+
+    def long_span(digits: Column) -> Column:
         size = (F.length(digits) / 2).cast("int")
         # Doubles cannot overflow, and are exact for every length that a payload can hold.
         zigzag = F.aggregate(
@@ -76,16 +81,14 @@ def _text_span(payload: Column, position: Column) -> Column:
             F.lit(0.0),
             lambda total, i: total * 128 + _from_hex(F.substring(digits, i * 2 + 1, 2)) % 128,
         )
+        return F.when(digits != "", _once(zigzag, lambda number: span(size, number)))
 
-        def checked(number: Column) -> Column:
-            start, length = position + size, number / 2
-            fits = (number % 2 == 0) & (start + length <= F.octet_length(payload) + 1)
-            return F.when(fits, F.struct(start.alias("start"), length.cast("int").alias("length")))
-
-        return F.when(digits != "", _once(zigzag, checked))
-
+    # Nearly every text is shorter than 64 bytes, so that its length takes a single byte.
+    first = F.substring(payload, position, F.lit(1))
     ahead = F.hex(F.substring(payload, position, F.lit(_MAX_VARINT_BYTES)))
-    return _once(F.regexp_extract(ahead, "^(?:[89A-F].)*+[0-7].", 0), span)
+    return F.when(first < b"\x80", span(1, F.ascii(first.cast("string")))).otherwise(
+        _once(F.regexp_extract(ahead, "^(?:[89A-F].)*+[0-7].", 0), long_span)
+    )
 
 
 def _to_varint(number: Column) -> Column:
@@ -97,7 +100,9 @@ def _to_varint(number: Column) -> Column:
         written = F.unhex(F.hex(value))
         return F.when(rest > 0, written).otherwise(F.lit(b"")) if shift else written
 
-    return F.concat(*(byte(shift) for shift in range(0, 35, 7)))
+    return F.when(number < 128, F.char(number).cast("binary")).otherwise(
+        F.concat(*(byte(shift) for shift in range(0, 35, 7)))
+    )
 
 
 def _from_hex(digits: Column) -> Column:

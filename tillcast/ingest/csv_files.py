@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import join_line
-from tillcast.ingest.wire import encode_messages, open_registry
+from tillcast.operators.messages import encode_messages
 from tillcast.operators.validation import all_fit, field_faults, typed_rows
 from tillcast.schemas import (
     PROFILE_FEED,
@@ -28,9 +28,9 @@ from tillcast.sources.csv_folder import (
     write_csv,
 )
 from tillcast.sources.files import materialize, read_documents, work_folder, write_document
-from tillcast.sources.schema_registry import SchemaRegistry, subject_of
+from tillcast.sources.schema_registry import subject_of
 from tillcast.sources.tables import BatchTable, read_table, replace_table
-from tillcast.sources.topics import FolderTopic, Topic
+from tillcast.sources.topics import Broker
 
 log = logging.getLogger(__name__)
 
@@ -78,9 +78,8 @@ def merge_weather_folder(
 def publish_folder(
     spark: SparkSession,
     folder: str,
-    topic_name: str,
-    topic: Topic,
-    registry: SchemaRegistry,
+    broker: Broker,
+    topic: str,
     quarantine: str,
     key: Column | None = None,
 ) -> DataFrame:
@@ -89,12 +88,12 @@ def publish_folder(
     Values are sent as they stand and are checked only when they are loaded. ``key`` is an
     expression over the fields that gives a message its key.
     """
-    fields = registry.latest(subject_of(topic_name)).fields
-    lines = read_csv_files(spark, folder, None, fields)
-    encoded = encode_messages(lines.where("problem IS NULL"), registry, topic_name, key)
+    registry = broker.registry(spark)
+    lines = read_csv_files(spark, folder, None, registry.latest(subject_of(topic)).fields)
+    encoded = encode_messages(lines.where("problem IS NULL"), registry, topic, key)
     messages = materialize(encoded.select("file_name", "message_key", "payload"))
     _set_aside(lines, quarantine)
-    topic.publish(messages)
+    broker.topic(spark, topic).publish(messages)
     return messages
 
 
@@ -106,7 +105,8 @@ def load_folder(
     Each load first notes its files and then writes them as one batch. A rerun finishes a
     noted load that was cut short and starts a new one only for files that no note names.
     """
-    table = BatchTable(spark, f"{work_dir}/table", f"file_name string, {typed_ddl(fields)}").create()
+    schema = f"file_name string, {typed_ddl(fields)}"
+    table = BatchTable(spark, f"{work_dir}/table", schema).create()
     quarantine = BatchTable(
         spark, f"{work_dir}/quarantine", "file_name string, line string, problem string"
     ).create()
@@ -146,20 +146,21 @@ def publish_record_files(
     folder: str | None = None,
     topic: str = REPORT_FEED.topic,
     key: str | None = None,
+    broker: Broker | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Publish every row of the CSV exports to a topic, encoded with its registered schema.
 
     ``folder`` defaults to the report files captured in the data folder. ``key`` is a SQL
-    expression for the message key, such as ``store``. Returns the messages sent.
+    expression for the message key, such as ``store``. Without a ``broker`` the topics lie
+    in the work folder. Returns the messages sent.
     """
     work_dir = work_folder(spark, work_dir, "publish_record_files")
     messages = publish_folder(
         spark,
         folder or captured_folder(spark, data_dir, REPORT_FILES, work_dir),
+        broker or Broker.in_folder(work_dir),
         topic,
-        FolderTopic(spark, f"{work_dir}/topics/{topic}"),
-        open_registry(spark, work_dir),
         f"{work_dir}/quarantine",
         F.expr(key) if key else None,
     )

@@ -19,10 +19,12 @@ def _value(field: Field) -> str:
     """The typed value of a text field; null if it is empty or does not fit."""
     text = f"trim({field.name}, ' ')"
     if field.type == "string":
-        return f"CASE WHEN length({field.name}) BETWEEN 1 AND {field.max_length} THEN {field.name} END"
+        fits = f"length({field.name}) BETWEEN 1 AND {field.max_length}"
+        return f"CASE WHEN {fits} THEN {field.name} END"
     if field.type == "boolean":
         return f"""CASE WHEN lower({text}) IN ('t', 'true', 'y', 'yes', 'on', '1') THEN true
-                        WHEN lower({text}) IN ('f', 'false', 'n', 'no', 'off', '0') THEN false END"""
+                        WHEN lower({text}) IN ('f', 'false', 'n', 'no', 'off', '0') THEN false
+                   END"""
     check = {
         "int": f"{text} SIMILAR TO '[+-]?[0-9]+'",
         "double": f"{text} SIMILAR TO '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'",

@@ -1,81 +1,17 @@
-"""Publishing rows as binary messages, and reading them back with registered schemas."""
+"""Reading topics of binary messages into tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.wire import decode_values, encode_payload, framed_schema_id, utf8_or_null
+from tillcast.functions.wire import utf8_or_null
 from tillcast.ingest.feeds import FeedLoader, report_stamps
+from tillcast.operators.messages import as_feed, decode_messages
 from tillcast.schemas import REPORT_FEED, WIRE_MESSAGES
 from tillcast.sources.files import work_folder
 from tillcast.sources.schema_registry import SchemaRegistry, subject_of
 from tillcast.sources.tables import BatchTable
-from tillcast.sources.topics import stream_table
-from tillcast.streaming.runner import consume
-
-
-def open_registry(spark: SparkSession, work_dir: str) -> SchemaRegistry:
-    """The schema registry of a work folder, with the three topics' schemas in it."""
-    return SchemaRegistry(spark, f"{work_dir}/schemas").register_feeds()
-
-
-def encode_messages(
-    rows: DataFrame, registry: SchemaRegistry, topic: str, key: Column | None = None
-) -> DataFrame:
-    """Add ``message_key`` and a ``payload`` in the topic's latest schema to each row.
-
-    A field without a column is sent as null. An empty key counts as no key.
-    """
-    schema = registry.latest(subject_of(topic))
-    present = {name.lower() for name in rows.columns}
-    values = [F.col(name) if name in present else F.lit(None) for name in schema.fields]
-    key_text = (F.lit(None) if key is None else key).cast("string")
-    return rows.withColumns(
-        {
-            "message_key": F.nullif(key_text, F.lit("")).cast("binary"),
-            "payload": encode_payload(schema.id, (value.cast("string") for value in values)),
-        }
-    )
-
-
-def decode_messages(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
-    """Add ``schema_id``, ``status`` and the fields of the topic's latest schema, as text.
-
-    Each message is read with the version that wrote it and matched to the latest by field
-    name. The status is ``ok``, or else ``empty``, ``bad_frame``, ``unknown_schema`` or
-    ``bad_body``, and then all fields are null.
-    """
-    versions = registry.versions(subject_of(topic))
-
-    def by_writer(numbers: dict[int, int]) -> str:
-        cases = " ".join(f"WHEN {schema_id} THEN {number}" for schema_id, number in numbers.items())
-        return f"CASE schema_id {cases} END"
-
-    def place(field: str) -> str:
-        return by_writer({v.id: v.fields.index(field) for v in versions if field in v.fields})
-
-    payload = F.col("payload")
-    field_count = by_writer({version.id: len(version.fields) for version in versions})
-    return (
-        messages.withColumn("schema_id", framed_schema_id(payload))
-        .withColumn("_values", decode_values(payload, F.expr(field_count)))
-        .selectExpr(
-            *messages.columns,
-            "schema_id",
-            f"""CASE WHEN payload IS NULL THEN 'empty'
-                     WHEN schema_id IS NULL THEN 'bad_frame'
-                     WHEN {field_count} IS NULL THEN 'unknown_schema'
-                     WHEN _values IS NULL THEN 'bad_body'
-                     ELSE 'ok' END AS status""",
-            *(f"get(_values, {place(field)}) AS {field}" for field in versions[-1].fields),
-        )
-    )
-
-
-def as_feed(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
-    """Decode messages into what a :class:`FeedLoader` takes; a bad status is the error."""
-    return decode_messages(messages, registry, topic).withColumn(
-        "error", F.nullif("status", F.lit("ok"))
-    )
+from tillcast.streaming.runner import consume, reading_once
+from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
 
 def decode_topic(
@@ -106,6 +42,7 @@ def decode_topic(
         "fields": F.map_from_arrays(F.lit(fields), F.array(*fields)),
     }
 
+    @reading_once
     def store(decoded: DataFrame, batch: int) -> None:
         quarantine.append_if_any(decoded.where("status != 'ok'"), batch)
         table.append(decoded.withColumns(stored), batch)
@@ -120,14 +57,15 @@ def decode_wire_messages(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Decode the binary report topic, telling undecodable messages apart without stopping."""
     work_dir = work_folder(spark, work_dir, "decode_wire_messages")
-    messages = stream_table(spark, data_dir, WIRE_MESSAGES, work_dir, batch_messages)
-    registry = open_registry(spark, work_dir)
-    return decode_topic(messages, registry, REPORT_FEED.topic, work_dir, every).drop("schema_id")
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    decoded = decode_topic(
+        topics.binary_reports(), topics.registry(), REPORT_FEED.topic, work_dir, options.every
+    )
+    return decoded.drop("schema_id")
 
 
 def ingest_wire_records(
@@ -135,11 +73,10 @@ def ingest_wire_records(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Load the binary report topic straight into a typed table: decode, check and append."""
     work_dir = work_folder(spark, work_dir, "ingest_wire_records")
-    messages = stream_table(spark, data_dir, WIRE_MESSAGES, work_dir, batch_messages)
-    decoded = as_feed(messages, open_registry(spark, work_dir), REPORT_FEED.topic)
-    return FeedLoader(spark, REPORT_FEED, work_dir, report_stamps()).run(decoded, every)
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    decoded = as_feed(topics.binary_reports(), topics.registry(), REPORT_FEED.topic)
+    return FeedLoader(spark, REPORT_FEED, work_dir, report_stamps()).run(decoded, options.every)

@@ -81,7 +81,7 @@ from tillcast.monitoring.spread import (
     approx_feature_quantiles,
     approx_store_sales_quantiles,
 )
-from tillcast.plans.database import database_feature_job
+from tillcast.plans.database import database_feature_job, database_scheduled_run
 from tillcast.plans.scheduled import ingest_features_archive_run
 from tillcast.plans.weather_files import deliver_weather_files
 from tillcast.streaming.features import stream_push_signals, stream_refresh_features
@@ -101,6 +101,7 @@ JOBS = {
     job.__name__: job
     for job in (
         database_feature_job,
+        database_scheduled_run,
         ingest_features_archive_run,
         deliver_weather_files,
         archive_records,

@@ -19,9 +19,9 @@ def baseline_rmspe(
 ) -> DataFrame:
     """Score a store's trailing mean sales as a forecast, for several window lengths."""
     history = StoreHistory()
+    means = {days: history.mean(measures.SALES, trailing(days)) for days in windows}
     forecasts = ", ".join(
-        f"struct({days} AS window_days, {history.mean(measures.SALES, trailing(days))} AS prediction)"
-        for days in windows
+        f"struct({days} AS window_days, {mean} AS prediction)" for days, mean in means.items()
     )
     reports = read_table(spark, data_dir, REPORTS).dropna(subset=["date", "sales"])
     errors = (
@@ -37,8 +37,9 @@ def baseline_rmspe(
             metrics.rmspe(ignore_zero_sales=True).alias("rmspe_nonzero"),
         )
     )
-    every_window = small_table(spark, [(days,) for days in windows], "window_days int")
-    return every_window.join(errors, "window_days", "left").fillna(0, ["scored_rows", "nonzero_rows"])
+    every_window = small_table(spark, [(days,) for days in means], "window_days int")
+    scores = every_window.join(errors, "window_days", "left")
+    return scores.fillna(0, ["scored_rows", "nonzero_rows"])
 
 
 def baseline_errors_by_store(spark: SparkSession, data_dir: str) -> DataFrame:

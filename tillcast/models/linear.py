@@ -137,14 +137,19 @@ def train_linear_model(
         print(f"epoch={epoch} train_loss={loss:.6f}")
 
     _, _, weights = steps[-1]
-    scored = examples.select("id", "split", "sales", scaling.prediction(weights).alias("prediction"))
+    prediction = scaling.prediction(weights).alias("prediction")
+    scored = examples.select("id", "split", "sales", prediction)
     mse, rmspe = scored.where("split = 'test'").agg(metrics.mse(), metrics.rmspe()).first()
     metrics.print_rmspe(rmspe)
     return scored.withColumns({"mse": metrics.constant(mse), "rmspe": metrics.constant(rmspe)})
 
 
 def linear_descent_trace(
-    spark: SparkSession, data_dir: str, *, learning_rate: float = LEARNING_RATE, epochs: int = EPOCHS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learning_rate: float = LEARNING_RATE,
+    epochs: int = EPOCHS,
 ) -> DataFrame:
     """Descend on all examples and report the loss and the weights after every epoch."""
     moments = _all_moments(calendar_examples(spark, data_dir))

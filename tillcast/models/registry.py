@@ -10,7 +10,9 @@ from tillcast.models.boosting import BoostingSettings
 from tillcast.sources.files import decide_once, exists, read_documents, write_document
 from tillcast.sources.tables import BatchTable, small_table
 
-_RUN_SCHEMA = "model_version string, learning_rate double, max_depth int, num_round int, rmspe double"
+_RUN_SCHEMA = (
+    "model_version string, learning_rate double, max_depth int, num_round int, rmspe double"
+)
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class ModelRegistry:
     """A folder with ``models/<version>``, a table of ``runs`` and ``experiments/<id>``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self.spark = spark
         self._root = root
         self._runs = BatchTable(spark, f"{root}/runs", f"{_RUN_SCHEMA}, recorded_at timestamp")
 
@@ -37,13 +39,13 @@ class ModelRegistry:
     ) -> None:
         """Save a model with its input encoding under a version, and record the run."""
         model.write().overwrite().save(self._model_path(version))
-        run = small_table(self._spark, [(version, *astuple(settings), rmspe)], _RUN_SCHEMA)
+        run = small_table(self.spark, [(version, *astuple(settings), rmspe)], _RUN_SCHEMA)
         self._runs.create().append(run.withColumn("recorded_at", F.current_timestamp()))
-        decide_once(self._spark, self._release_mark(version), lambda: asdict(settings))
+        decide_once(self.spark, self._release_mark(version), lambda: asdict(settings))
 
     def has(self, version: str) -> bool:
         """Whether the version was released to the end; a half-saved model does not count."""
-        return exists(self._spark, self._release_mark(version))
+        return exists(self.spark, self._release_mark(version))
 
     def load(self, version: str) -> PipelineModel:
         if not self.has(version):
@@ -57,10 +59,10 @@ class ModelRegistry:
         path = f"{self._root}/experiments/{_plain(experiment_id)}/trial-{trial.number:04}"
         if model is not None:
             model.write().overwrite().save(path)
-        write_document(self._spark, f"{path}.json", asdict(trial))
+        write_document(self.spark, f"{path}.json", asdict(trial))
 
     def trials(self, experiment_id: str) -> list[Trial]:
-        documents = read_documents(self._spark, f"{self._root}/experiments/{_plain(experiment_id)}")
+        documents = read_documents(self.spark, f"{self._root}/experiments/{_plain(experiment_id)}")
         return [
             Trial(**{**document, "settings": BoostingSettings(**document["settings"])})
             for document in documents

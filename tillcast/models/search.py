@@ -4,6 +4,7 @@ import logging
 import random
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillcast.models.boosting import BoostingSettings, TrainingSet
 from tillcast.models.examples import SEED, calendar_examples, with_split
 from tillcast.models.registry import ModelRegistry, Trial
 from tillcast.models.training import predictions
+from tillcast.session import side_by_side
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import small_table
 
@@ -31,6 +33,7 @@ class Experiment:
     goal_rmspe: float = 0.15
     max_trials: int = 2
     max_failed_trials: int = 1
+    parallel_trials: int = 2
     seed: int = SEED
 
     def draw(self, trial: int) -> BoostingSettings:
@@ -50,18 +53,30 @@ class Experiment:
         )
 
 
-def run_search(training: TrainingSet, experiment: Experiment, registry: ModelRegistry) -> list[Trial]:
-    """Run and record the trials that the registry does not hold yet; return all of them."""
-    while not experiment.is_over(trials := registry.trials(experiment.experiment_id)):
-        number = len(trials) + 1
-        settings = experiment.draw(number)
-        try:
-            model = training.fit(settings)
-            trial = Trial(number, settings, **training.test_errors(model)._asdict())
-        except Exception as error:
-            log.exception("Trial %d with %s failed", number, settings)
-            model, trial = None, Trial(number, settings, failure=repr(error))
-        registry.record_trial(experiment.experiment_id, trial, model)
+def run_search(
+    training: TrainingSet, experiment: Experiment, registry: ModelRegistry
+) -> list[Trial]:
+    """Run and record the trials that the registry does not hold yet; return all of them.
+
+    Trials that are fitted side by side are judged in order, and those after the one that
+    ends the search are discarded. So ``parallel_trials`` changes nothing but the time.
+    """
+    trials = registry.trials(experiment.experiment_id)
+    while not experiment.is_over(trials):
+        last = min(len(trials) + experiment.parallel_trials, experiment.max_trials)
+        drawn = {number: experiment.draw(number) for number in range(len(trials) + 1, last + 1)}
+        fits = side_by_side(registry.spark, [partial(training.fit, s) for s in drawn.values()])
+        for (number, settings), fit in zip(drawn.items(), fits):
+            try:
+                model = fit.result()
+                trial = Trial(number, settings, **training.test_errors(model)._asdict())
+            except Exception as error:
+                log.exception("Trial %d with %s failed", number, settings)
+                model, trial = None, Trial(number, settings, failure=repr(error))
+            registry.record_trial(experiment.experiment_id, trial, model)
+            trials.append(trial)
+            if experiment.is_over(trials):
+                break
     return trials
 
 

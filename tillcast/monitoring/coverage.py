@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.features.profiles import current_profiles, with_profile
 from tillcast.features.weather import STATE_DAY, located_readings, with_weather
 from tillcast.functions.calendar import month_label
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import PROFILES, REPORTS, WEATHER
 from tillcast.sources.tables import read_table
 
@@ -50,8 +50,8 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     weather = located_readings(read_table(spark, data_dir, WEATHER))
     days = weather.groupBy(*STATE_DAY).agg(F.count("*").alias("readings"))
-    rows = lookup(read_table(spark, data_dir, REPORTS), states, ["store"], spread_by="id")
-    rows = lookup(rows, days, STATE_DAY, spread_by="id")
+    rows = lookup(read_table(spark, data_dir, REPORTS), sized(states), ["store"], spread_by="id")
+    rows = lookup(rows, sized(days), STATE_DAY, spread_by="id")
 
     # A report has a row for each state its store was ever in, and counts under the current.
     conditions = {
@@ -99,7 +99,9 @@ def training_null_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in CANDIDATE_FEATURES
     )
     totals = rows.withColumn("nulls", F.expr(nulls)).selectExpr(
-        f"array({losses}) AS losses", "count_if(nulls = 0) AS complete_rows", "count(*) AS total_rows"
+        f"array({losses}) AS losses",
+        "count_if(nulls = 0) AS complete_rows",
+        "count(*) AS total_rows",
     )
     return totals.select(F.inline("losses"), "complete_rows", "total_rows")
 

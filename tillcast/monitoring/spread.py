@@ -63,7 +63,9 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_arrival_delay(spark: SparkSession, data_dir: str, *, late_hours: float = 48) -> DataFrame:
+def approx_arrival_delay(
+    spark: SparkSession, data_dir: str, *, late_hours: float = 48
+) -> DataFrame:
     """Estimate per month how long reports take to arrive, from the start of their day.
 
     The high percentiles tell how far back a feature refresh has to look.
@@ -86,6 +88,8 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, *, late_hours: floa
     return months.withColumn("arrival_month", month_label("arrival_month"))
 
 
-def _percentiles(value: Column, percents: tuple[int, ...], name: str, accuracy: int) -> list[Column]:
+def _percentiles(
+    value: Column, percents: tuple[int, ...], name: str, accuracy: int
+) -> list[Column]:
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return [estimates[place].alias(name.format(percent)) for place, percent in enumerate(percents)]

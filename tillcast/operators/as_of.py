@@ -4,7 +4,6 @@ Questions and events are merged into one timeline per key and swept once, so no
 question is ever paired with all the events of its key. Times are ``timestamp_ntz``.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
@@ -17,8 +16,6 @@ from tillcast.operators.skew import range_cuts, take_census, with_range
 
 Combine = Callable[[str], Column]
 
-_PERIODS_PER_TASK = 4
-
 
 def join_as_of(
     questions: DataFrame,
@@ -76,7 +73,7 @@ def accumulate_as_of(
     ordinary_questions, hot_questions = census.split(questions)
     ordinary_events, hot_events = census.split(events)
     timeline = _timeline(hot_questions.select(key, time).dropna(), hot_events)
-    periods = _PERIODS_PER_TASK * math.ceil(census.hot_rows / census.task_rows)
+    periods = census.pieces(census.hot_rows)
     answers = _sweep_in_periods(timeline, key, time, values, combine, periods)
     return sweep(ordinary_questions, ordinary_events).unionByName(
         lookup(hot_questions, answers, [key, time], spread_by=question_id)

@@ -24,13 +24,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.operators.lookup import lookup
 from tillcast.operators.skew import KeyCensus, range_cuts, take_census, with_range
+from tillcast.sources.files import materialize
 
 # A report's date in days since 1970-01-01; values and features may use this column.
 DAY = "_day"
 
+# The day as a join key: never null, with the undated reports after all others.
+_DAY_KEY = f"coalesce({DAY}, {2**31 - 1}) AS _day_key"
+_STORE_DAY = ["store", "_day_key"]
+
 _LONGEST_SLIDING_FRAME = 7
-_SLICES_PER_TASK = 4
 _BLOCKS_PER_SLICE = 8
 
 
@@ -62,8 +67,9 @@ class _Scratch(dict):
     def __missing__(self, definition) -> str:
         return self.setdefault(definition, f"{self._prefix}{len(self)}")
 
-    def expressions(self) -> list[str]:
-        return [f"{sql} AS {name}" for sql, name in self.items()]
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        columns = [f"{sql} AS {name}" for sql, name in self.items()]
+        return rows.selectExpr("*", *columns) if columns else rows
 
 
 class StoreHistory:
@@ -74,14 +80,17 @@ class StoreHistory:
     """
 
     def __init__(self) -> None:
+        # The steps in the order in which they run; each may use the ones before it.
         self._measures = _Scratch("_measure")
         self._sums = _Scratch("_sum")
+        self._statistics = _Scratch("_statistic")
         self._terms = _Scratch("_term")
         self._term_sums = _Scratch("_term_sum")
+        self._results = _Scratch("_result")
         self._lags = _Scratch("_lag")
 
     def sum(self, value: str, days: Days) -> str:
-        """The sum of the non-null values, 0 without any.
+        """The sum of the non-null values; without any it is 0 or null.
 
         Exact for integers and decimals. For doubles in a long window with two ends use
         :meth:`fractional_sum`.
@@ -93,23 +102,19 @@ class StoreHistory:
         return _in_two_parts(value, lambda part: self.sum(part, days))
 
     def count(self, value: str, days: Days) -> str:
-        """The number of non-null values."""
+        """The number of non-null values; without any it is 0 or null."""
         return self.sum(f"int(isnotnull({value}))", days)
 
-    def reports(self, days: Days) -> str:
-        """The number of reports."""
-        return self.count(DAY if days != ALL_TIME else "1", days)
-
     def mean(self, value: str, days: Days) -> str:
         """The mean of the non-null values, null without any."""
-        return f"try_divide({self.sum(value, days)}, {self.count(value, days)})"
+        return self._statistics[f"try_divide({self.sum(value, days)}, {self.count(value, days)})"]
 
     def measure(self, value: str) -> str:
         """The total of a value over the same-day reports that one window row stands for."""
         return self._measures[value]
 
     def nested_sum(self, term: str, days: Days, fractional: bool = False) -> str:
-        """The sum of a term that itself uses window results.
+        """The sum of a term that itself uses sums, counts or means.
 
         The term must be linear in :meth:`measure` columns, since a window row may stand
         for one report or for many.
@@ -118,6 +123,14 @@ class StoreHistory:
             return _in_two_parts(term, lambda part: self.nested_sum(part, days))
         return _window_sum(self._term_sums, self._terms[term], days)
 
+    def result(self, formula: str) -> str:
+        """Compute a formula over window results before the lags and joins, not after them.
+
+        Those steps then carry one column instead of the many that it is made of. It also
+        keeps the last step's generated code small enough for the JVM to compile.
+        """
+        return self._results[formula]
+
     def lag(self, value: str, rows: int) -> str:
         """The value that many dated reports earlier, in order of date and id."""
         return _if_dated(self._lags[value, rows])
@@ -150,36 +163,30 @@ class StoreHistory:
         # Sorting before the measures exist keeps the shuffled rows narrow.
         order = _report_order() if self._lags else _report_order()[:1]
         rows = rows.repartition("store").sortWithinPartitions("store", *order)
-        rows = self._add_sums(rows.selectExpr("*", *self._measures.expressions()))
-        rows = self._add_lags(rows, "store")
+        rows = self._add_lags(self._add_windows(self._measures.add_to(rows)), "store")
         return rows if per_store is None else rows.join(per_store, "store", "left")
 
     def _over_split_stores(
         self, rows: DataFrame, per_store: DataFrame | None, census: KeyCensus
     ) -> DataFrame:
-        slice_rows = math.ceil(census.task_rows / _SLICES_PER_TASK)
-        keys = ["store", DAY]
-        if self._lags:
-            # One day can outgrow a slice too, so days are cut into blocks of ids.
-            blocks = _BLOCKS_PER_SLICE * math.ceil(census.hot_rows / slice_rows)
-            rows = with_range(rows, "_block", F.col("id"), range_cuts(rows, F.col("id"), blocks))
-            keys.append("_block")
-
+        rows = rows.selectExpr("*", _DAY_KEY)
         totals = [F.expr(f"sum({sql}) AS {name}") for sql, name in self._measures.items()]
-        cells = self._add_sums(rows.groupBy(*keys).agg(F.count("*").alias("_reports"), *totals))
+        days = rows.groupBy(*_STORE_DAY, DAY).agg(F.count("*").alias("_reports"), *totals)
+        days = self._add_windows(days).drop(DAY)
         if per_store is not None:
-            cells = cells.join(per_store.where(census.is_hot()), "store", "left")
+            days = days.join(per_store.where(census.is_hot()), "store", "left")
+        days = materialize(days)
         if not self._lags:
-            return _join_cells(rows, cells, keys)
+            return lookup(rows, days, _STORE_DAY, spread_by="id")
 
-        cells = _assign_slices(cells, slice_rows, reach=max(lag for _, lag in self._lags))
-        copies = _join_cells(rows, cells, keys).withColumn("_slice", F.explode("_slices"))
+        reach = max(lag for _, lag in self._lags)
+        copies = _in_slices(rows, days, census.piece_rows, reach)
+        copies = lookup(copies, days, _STORE_DAY, spread_by="id")
         return self._add_lags(copies, "store", "_slice").where("_slice = _own_slice")
 
-    def _add_sums(self, rows: DataFrame) -> DataFrame:
-        for step in (self._sums, self._terms, self._term_sums):
-            if step:
-                rows = rows.selectExpr("*", *step.expressions())
+    def _add_windows(self, rows: DataFrame) -> DataFrame:
+        for step in (self._sums, self._statistics, self._terms, self._term_sums, self._results):
+            rows = step.add_to(rows)
         return rows
 
     def _add_lags(self, rows: DataFrame, *partition: str) -> DataFrame:
@@ -207,17 +214,17 @@ def _window_sum(sums: _Scratch, column: str, days: Days) -> str:
         return f"{-offset} PRECEDING" if offset < 0 else f"{offset} FOLLOWING"
 
     def frame(first: int | None, last: int | None) -> str:
-        window = (
-            f"PARTITION BY store ORDER BY {DAY} NULLS LAST "
-            f"RANGE BETWEEN {edge(first, 'PRECEDING')} AND {edge(last, 'FOLLOWING')}"
-        )
-        return f"coalesce({sums[f'sum({column}) OVER ({window})']}, 0)"
+        return sums[
+            f"sum({column}) OVER (PARTITION BY store ORDER BY {DAY} NULLS LAST "
+            f"RANGE BETWEEN {edge(first, 'PRECEDING')} AND {edge(last, 'FOLLOWING')})"
+        ]
 
     if days == ALL_TIME:
         return frame(None, None)
     if days.first is None or days.last is None or days.last - days.first < _LONGEST_SLIDING_FRAME:
         return _if_dated(frame(days.first, days.last))
-    return _if_dated(f"{frame(None, days.last)} - {frame(None, days.first - 1)}")
+    # For an undated report both running sums cover the whole store, which leaves 0.
+    return f"({frame(None, days.last)} - coalesce({frame(None, days.first - 1)}, 0))"
 
 
 def _in_two_parts(value: str, total: Callable[[str], str]) -> str:
@@ -225,17 +232,26 @@ def _in_two_parts(value: str, total: Callable[[str], str]) -> str:
     return f"({total(f'rint({value})')} + {total(f'({value}) - rint({value})')})"
 
 
-def _assign_slices(cells: DataFrame, slice_rows: int, reach: int) -> DataFrame:
-    """Give each cell its own slice, and list the slices whose lags can reach back to it."""
-    so_far = Window.partitionBy("store").orderBy(F.asc_nulls_last(DAY), "_block")
+def _in_slices(rows: DataFrame, days: DataFrame, slice_rows: int, reach: int) -> DataFrame:
+    """Cut each store's history into slices of about ``slice_rows`` consecutive reports.
+
+    A report gets its ``_own_slice`` and is copied to every later ``_slice`` that begins
+    within ``reach`` reports of it. Slices are made of whole days, or of blocks of ids where
+    a day is too large for that.
+    """
+    block_rows = math.ceil(slice_rows / _BLOCKS_PER_SLICE)
+    total, largest_day = days.selectExpr("sum(_reports)", "max(_reports)").first()
+    keys, blocks = _STORE_DAY, days
+    if largest_day > block_rows:
+        cuts = range_cuts(rows, F.col("id"), math.ceil(total / block_rows))
+        rows = with_range(rows, "_block", F.col("id"), cuts)
+        keys = [*_STORE_DAY, "_block"]
+        blocks = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_reports")))
+
+    so_far = Window.partitionBy("store").orderBy(*keys[1:])
     own = f"(_end - _reports) DIV {slice_rows}"
     later = f"sequence(_end DIV {slice_rows}, (_end + {reach} - 1) DIV {slice_rows})"
-    return cells.withColumn("_end", F.sum("_reports").over(so_far)).selectExpr(
-        "*", f"{own} AS _own_slice", f"array_union(array({own}), {later}) AS _slices"
+    places = blocks.withColumn("_end", F.sum("_reports").over(so_far)).selectExpr(
+        *keys, f"{own} AS _own_slice", f"explode(array_union(array({own}), {later})) AS _slice"
     )
-
-
-def _join_cells(rows: DataFrame, cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Both sides are shuffled afresh, so Spark may broadcast the cells or split a hot one."""
-    cells = cells.withColumnsRenamed({key: f"_cell_{key}" for key in keys})
-    return rows.join(cells, [F.col(key).eqNullSafe(F.col(f"_cell_{key}")) for key in keys], "left")
+    return lookup(rows, places, keys, spread_by="id", how="inner")

@@ -1,15 +1,12 @@
 """Joining many rows to the smaller table that describes their key."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import take_census
-
-# Salts are several times finer than a task's share, because some land in one partition.
-_SALTS_PER_SHARE = 4
+from tillcast.sources.files import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -18,6 +15,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """Store an aggregate or a join that looks too large to broadcast, to learn its true size.
+
+    Spark estimates these from their inputs, so a summary of a large table always looks
+    large, and joining it back would shuffle that table for nothing.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -36,8 +42,7 @@ def lookup(
     if not census.hot_counts:
         return rows.join(dimension, list(keys), how)
 
-    most_salts = _SALTS_PER_SHARE * math.ceil(max(census.hot_counts.values()) / census.task_rows)
-    salts = F.when(census.is_hot(), most_salts).otherwise(1)
+    salts = F.when(census.is_hot(), census.pieces(max(census.hot_counts.values()))).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

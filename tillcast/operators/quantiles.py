@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.order_statistics import DatedValues, day_keys, neighbouring_ranks
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.operators.skew import take_census
 
 # Stores are handed to Python in bundles of about this many rows.
@@ -55,7 +55,8 @@ def trailing_quantiles(
     if hot is not None:
         by_day = _answer_by_value_band(hot, quantiles)
         if row_id:
-            by_day = lookup(hot.select(row_id, "store", "day"), by_day, ["store", "day"], row_id)
+            asking = hot.select(row_id, "store", "day")
+            by_day = lookup(asking, sized(by_day), ["store", "day"], row_id)
         answers = answers.unionByName(by_day)
     return _with_date(answers)
 
@@ -156,7 +157,8 @@ def _answer_by_value_band(rows: DataFrame, quantiles: Sequence[Quantile]) -> Dat
         own = F.col("name") == quantile.name
         low, high = F.min(F.when(own, F.col("value"))), F.max(F.when(own, F.col("value")))
         count = F.max(F.when(own, F.col("count")))
-        results.append((low + (high - low) * (quantile.level * (count - 1) % 1)).alias(quantile.name))
+        fraction = quantile.level * (count - 1) % 1
+        results.append((low + (high - low) * fraction).alias(quantile.name))
         results.append(count.alias(f"{quantile.name}_count"))
     return neighbours.groupBy("store", "day").agg(*results)
 
@@ -178,8 +180,8 @@ def _locate_bands(cells: DataFrame, quantiles: Sequence[Quantile]) -> DataFrame:
             band, rank = np.zeros((2, 2, len(asked)), np.int64)
             ranks = neighbouring_ranks(counts[filled], level)
             band[:, filled], rank[:, filled] = values.select(asked[filled], days, ranks)
-            question = {"name": name, "days": days, "day": asked, "count": counts}
-            located += [pd.DataFrame({**question, "band": b, "rank": r}) for b, r in zip(band, rank)]
+            question = pd.DataFrame({"name": name, "days": days, "day": asked, "count": counts})
+            located += [question.assign(band=band[side], rank=rank[side]) for side in (0, 1)]
         located = pd.concat(located).assign(store=store, series=series)
         # Empty windows have no band; they pass through the second step unanswered.
         return located.assign(band=located["band"].astype("Int64").where(located["count"] > 0))

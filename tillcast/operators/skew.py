@@ -14,6 +14,9 @@ from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS, cores
 # and the list of range cuts, the only things here that leave the executors.
 MAX_SHARES = 20_000
 
+# A hot key is cut several times finer than a task's share, as some pieces land together.
+_PIECES_PER_SHARE = 4
+
 
 @dataclass(frozen=True)
 class KeyCensus:
@@ -28,6 +31,14 @@ class KeyCensus:
     def hot_rows(self) -> int:
         return sum(self.hot_counts.values())
 
+    @property
+    def piece_rows(self) -> int:
+        """How many rows each piece of a hot key should have."""
+        return math.ceil(self.task_rows / _PIECES_PER_SHARE)
+
+    def pieces(self, rows: int) -> int:
+        return math.ceil(rows / self.piece_rows)
+
     def is_hot(self) -> Column:
         """Never null. Keys are known by hash, so nulls and several columns need no care."""
         return F.xxhash64(*self.keys).isin(list(self.hot_counts))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.ingest.csv_files import merge_weather_folder, publish_folder
 from tillcast.ingest.feeds import FeedLoader
-from tillcast.ingest.wire import as_feed, open_registry
 from tillcast.schemas import WEATHER_FEED, WEATHER_FILES
 from tillcast.sources.csv_folder import captured_folder
 from tillcast.sources.files import work_folder
-from tillcast.sources.topics import FolderTopic
+from tillcast.sources.topics import Broker
+from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
 
 def deliver_weather_files(
@@ -16,6 +16,7 @@ def deliver_weather_files(
     data_dir: str,
     *,
     folder: str | None = None,
+    broker: Broker | None = None,
     work_dir: str | None = None,
     batch_messages: int | None = None,
 ) -> DataFrame:
@@ -26,10 +27,11 @@ def deliver_weather_files(
     """
     work_dir = work_folder(spark, work_dir, "deliver_weather_files")
     folder = folder or captured_folder(spark, data_dir, WEATHER_FILES, work_dir)
-    name, merged = WEATHER_FEED.topic, f"{work_dir}/merged"
-    topic, registry = FolderTopic(spark, f"{work_dir}/topics/{name}"), open_registry(spark, work_dir)
+    broker = broker or Broker.in_folder(work_dir)
+    merged = f"{work_dir}/merged"
 
     merge_weather_folder(spark, folder, merged, f"{work_dir}/quarantine/files")
-    publish_folder(spark, merged, name, topic, registry, f"{work_dir}/quarantine/merged")
-    messages = as_feed(topic.stream(batch_messages), registry, name)
+    publish_folder(spark, merged, broker, WEATHER_FEED.topic, f"{work_dir}/quarantine/merged")
+    topics = Subscriber(spark, data_dir, work_dir, StreamOptions(batch_messages, broker=broker))
+    messages = topics.messages(WEATHER_FEED)
     return FeedLoader(spark, WEATHER_FEED, work_dir).run(messages).drop("message_id")

@@ -1,0 +1,31 @@
+"""Starting a Spark session, and running several jobs in one at the same time."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# These change speed only; every job gives the same result in a session without them.
+TUNING = {
+    # The JVM interprets longer methods instead of compiling them, many times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def start_session(builder: SparkSession.Builder) -> SparkSession:
+    """Get the session and apply the ``TUNING`` that the cluster does not set itself."""
+    spark = builder.getOrCreate()
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def side_by_side(spark: SparkSession, calls: Sequence[Callable]) -> list[Future]:
+    """Make all calls at once and wait for all; ``result()`` gives a call's value or error.
+
+    The calls inherit the caller's job group and tags, so cancelling it cancels them too.
+    """
+    with ThreadPoolExecutor(len(calls)) as threads:
+        return [threads.submit(inheritable_thread_target(spark)(call)) for call in calls]

@@ -18,10 +18,12 @@ class Setting:
 MIN_TASK_ROWS = Setting("spark.tillcast.minTaskRows", 10_000)
 
 # A key with more rows than this is split even if it is a small share of the table.
-MAX_TASK_ROWS = Setting("spark.tillcast.maxTaskRows", 2_000_000)
+MAX_TASK_ROWS = Setting("spark.tillcast.maxTaskRows", 500_000)
 
-# Messages per topic file. By default a micro-batch takes this many for every core.
-SEGMENT_MESSAGES = Setting("spark.tillcast.segmentMessages", 50_000)
+# What a micro-batch takes for every core, unless a job is given its own limit: this many
+# bytes of a topic's files, or this many messages from Kafka.
+BATCH_BYTES_PER_CORE = Setting("spark.tillcast.batchBytesPerCore", 32 << 20)
+BATCH_MESSAGES_PER_CORE = Setting("spark.tillcast.batchMessagesPerCore", 1_000_000)
 
 
 def cores(spark: SparkSession) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.csv_text import split_line
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import Table
 from tillcast.sources.files import exists, materialize
 from tillcast.sources.tables import read_table
@@ -43,6 +43,7 @@ def read_csv_files(
     """
     lines = _land_lines(spark, folder, files)
     first_line = F.min_by("line", "position")
+    places = ", ".join(f"array_position(header, '{name}')" for name in columns)
     headers = (
         lines.where("starts_file")
         .groupBy("path")
@@ -51,14 +52,11 @@ def read_csv_files(
             F.when(first_line != "", split_line(F.lower(first_line))).alias("header"),
         )
         .selectExpr(
-            "path",
-            "header_position",
-            "array_size(header) AS width",
-            f"array({', '.join(f'array_position(header, {name!r})' for name in columns)}) AS places",
+            "path", "header_position", "array_size(header) AS width", f"array({places}) AS places"
         )
     )
     data = (
-        lookup(lines, headers, ["path"], spread_by="position")
+        lookup(lines, sized(headers), ["path"], spread_by="position")
         .where("position != header_position AND line != ''")
         .withColumn("fields", split_line(F.col("line")))
     )

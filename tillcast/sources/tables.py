@@ -97,14 +97,17 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Write rows as the given or the next batch, and return its number."""
         batch = self.next_batch() if batch is None else batch
-        if batch not in self.batches():
-            self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        folder = f"{self.path}/batch={batch}"
+        if not exists(self.spark, f"{folder}/_SUCCESS"):
+            self._conform(rows).write.mode("overwrite").parquet(folder)
         return batch
 
-    def append_if_any(self, rows: DataFrame, batch: int) -> None:
-        """Like :meth:`append`, but an empty batch leaves no files."""
-        if not rows.isEmpty():
-            self.append(rows, batch)
+    def append_if_any(self, rows: DataFrame, batch: int) -> bool:
+        """Like :meth:`append`, but an empty batch leaves no files; tell if there were rows."""
+        if rows.isEmpty():
+            return False
+        self.append(rows, batch)
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch; later writes do not show."""
@@ -135,7 +138,9 @@ class KeyedTable(BatchTable):
 
     SNAPSHOT_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+    ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 

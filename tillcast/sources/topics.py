@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.schemas import WIRE_MESSAGES, Table
-from tillcast.settings import SEGMENT_MESSAGES, cores
-from tillcast.sources.files import decide_once, matching
+from tillcast.settings import BATCH_BYTES_PER_CORE, BATCH_MESSAGES_PER_CORE, cores
+from tillcast.sources.files import decide_once, make_folder, matching
+from tillcast.sources.schema_registry import SchemaRegistry
 from tillcast.sources.tables import read_table, table_path
 
+_KAFKA = "kafka://"
+
 
 class Topic(Protocol):
     """A topic of binary messages, with the columns of ``schemas.WIRE_MESSAGES``."""
@@ -24,11 +27,6 @@ class Topic(Protocol):
         """Read from the start in micro-batches of at most ``batch_messages``."""
 
 
-def batch_limit(spark: SparkSession, batch_messages: int | None) -> int:
-    """The chosen batch size, or one that gives every core a segment to work on."""
-    return batch_messages or SEGMENT_MESSAGES.get(spark) * cores(spark)
-
-
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files of at most ``segment_messages`` messages each.
@@ -40,7 +38,7 @@ class FolderTopic:
     spark: SparkSession
     path: str
     schema: str = WIRE_MESSAGES.schema
-    segment_messages: int = SEGMENT_MESSAGES.default
+    segment_messages: int = 1_000_000
     partitions: int = 2
 
     def append(self, messages: DataFrame) -> None:
@@ -68,10 +66,13 @@ class FolderTopic:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self, batch_messages: int | None = None) -> DataFrame:
-        files = max(batch_limit(self.spark, batch_messages) // self.segment_messages, 1)
+        if batch_messages:
+            limit = {"maxFilesPerTrigger": max(batch_messages // self.segment_messages, 1)}
+        else:
+            limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE.get(self.spark) * cores(self.spark)}
         # Written as a pattern, the path may name a single file as well as a folder.
         parent, _, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files)
+        reader = self.spark.readStream.schema(self.schema).options(**limit)
         # Spark would otherwise skip files that are a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{{{name}}}")
 
@@ -99,10 +100,11 @@ class KafkaTopic:
         records.write.format("kafka").options(**options).save()
 
     def stream(self, batch_messages: int | None = None) -> DataFrame:
+        limit = batch_messages or BATCH_MESSAGES_PER_CORE.get(self.spark) * cores(self.spark)
         options = {
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": batch_limit(self.spark, batch_messages),
+            "maxOffsetsPerTrigger": limit,
             **self._connection(),
         }
         return self.as_messages(self.spark.readStream.format("kafka").options(**options).load())
@@ -122,27 +124,56 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+@dataclass(frozen=True)
+class Broker:
+    """Where the binary topics live, and the folder in which their schemas are registered.
+
+    ``topics`` is ``kafka://host:port,host:port``, or a folder that holds one per topic.
+    ``kafka_options`` are passed to Spark's Kafka source and sink.
+    """
+
+    topics: str
+    schemas: str
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @classmethod
+    def in_folder(cls, folder: str) -> "Broker":
+        return cls(f"{folder}/topics", f"{folder}/schemas")
+
+    def topic(self, spark: SparkSession, name: str) -> Topic:
+        """A topic by name; in a folder it is created if it is absent."""
+        if self.topics.startswith(_KAFKA):
+            return KafkaTopic(spark, name, self.topics.removeprefix(_KAFKA), self.kafka_options)
+        make_folder(spark, f"{self.topics}/{name}")
+        return FolderTopic(spark, f"{self.topics}/{name}")
+
+    def registry(self, spark: SparkSession) -> SchemaRegistry:
+        """The schema registry, with the schemas of the three feeds in it."""
+        return SchemaRegistry(spark, self.schemas).register_feeds()
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, work_dir: str, batch_messages: int | None
 ) -> DataFrame:
     """Read a table of captured messages as a stream of bounded batches.
 
     The files are read where they lie, and files added later are picked up. Only a capture
-    with a file larger than a whole batch is first cut into segments under ``work_dir``.
+    with a file of more than ``batch_messages`` is first cut into segments under ``work_dir``.
     The choice is kept for restarts, because a checkpoint remembers files by their path.
     """
-    limit = batch_limit(spark, batch_messages)
 
     def choose_layout() -> dict:
+        if not batch_messages:
+            return {"path": table_path(data_dir, table)}
         messages = read_table(spark, data_dir, table)
         sizes = messages.groupBy("_metadata.file_path").count()
         largest = sizes.agg(F.max("count")).first()[0] or 1
-        if largest <= limit:
+        if largest <= batch_messages:
             return {"path": table_path(data_dir, table), "segment_messages": largest}
         path = f"{work_dir}/topics/{table.name}"
-        size = min(SEGMENT_MESSAGES.get(spark), math.ceil(limit / 2))
+        size = math.ceil(batch_messages / 2)
         messages.write.option("maxRecordsPerFile", size).mode("overwrite").parquet(path)
         return {"path": path, "segment_messages": size}
 
     layout = decide_once(spark, f"{work_dir}/topics/{table.name}.json", choose_layout)
-    return FolderTopic(spark, schema=table.schema, **layout).stream(limit)
+    return FolderTopic(spark, schema=table.schema, **layout).stream(batch_messages)

@@ -15,8 +15,8 @@ from tillcast.operators.lookup import lookup
 from tillcast.schemas import PROFILE_FEED, PROFILES, REPORT_FEED, WEATHER_FEED
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import BatchTable, KeyedTable, read_table
-from tillcast.streaming.reports import typed_stream
-from tillcast.streaming.runner import consume
+from tillcast.streaming.runner import consume, reading_once
+from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
 READING_SCHEMA = "storestate string, date date, maxtemperaturec int, precipitationmm double"
 WITH_WEATHER_SCHEMA = """
@@ -34,8 +34,7 @@ def stream_join_weather(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Join reports to the weather of their state and day; late weather corrects them."""
     work_dir = work_folder(spark, work_dir, "stream_join_weather")
@@ -43,6 +42,7 @@ def stream_join_weather(
     joined = KeyedTable(spark, f"{work_dir}/with_weather", WITH_WEATHER_SCHEMA, ["message_id"])
     own = ["message_id", "store", "date", "sales"]
 
+    @reading_once
     def join_batch(messages: DataFrame, batch: int) -> None:
         readings.append(messages.where("NOT is_report"), batch)
         profiles = read_table(spark, data_dir, PROFILES)
@@ -63,10 +63,10 @@ def stream_join_weather(
         rows = lookup(new.unionByName(outdated), days, STATE_DAY, "message_id")
         joined.upsert(rows.fillna({"readings": 0}), batch)
 
-    reports = typed_stream(spark, data_dir, REPORT_FEED, work_dir, batch_messages)
-    weather = located_readings(typed_stream(spark, data_dir, WEATHER_FEED, work_dir, batch_messages))
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    reports, weather = topics.typed(REPORT_FEED), located_readings(topics.typed(WEATHER_FEED))
     both = _interleave(reports.select(*own), weather.select(*readings.schema.names))
-    consume(both, joined, join_batch, every=every)
+    consume(both, joined, join_batch, every=options.every)
     return joined.read()
 
 
@@ -75,8 +75,7 @@ def stream_profile_as_of(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Give each report the store profile in force when it was sent, even if that comes late."""
     work_dir = work_folder(spark, work_dir, "stream_profile_as_of")
@@ -85,11 +84,13 @@ def stream_profile_as_of(
     own = ["message_id", "store", "sent_at"]
     values = {name: name for name in changes.schema.names if name not in own}
 
+    @reading_once
     def join_batch(messages: DataFrame, batch: int) -> None:
         changes.append(messages.where("NOT is_report"), batch)
         changed = changes.read_batch(batch).groupBy("store").agg(F.min("sent_at").alias("since"))
         stored = joined.read(before=batch).select(*own)
-        outdated = lookup(stored, changed, ["store"], "message_id", "inner").where("sent_at >= since")
+        of_changed_stores = lookup(stored, changed, ["store"], "message_id", "inner")
+        outdated = of_changed_stores.where("sent_at >= since")
         rows = join_as_of(
             messages.where("is_report").select(*own).union(outdated.select(*own)),
             changes.read(before=batch + 1),
@@ -101,10 +102,10 @@ def stream_profile_as_of(
         )
         joined.upsert(rows, batch)
 
-    reports = typed_stream(spark, data_dir, REPORT_FEED, work_dir, batch_messages)
-    profiles = typed_stream(spark, data_dir, PROFILE_FEED, work_dir, batch_messages)
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    reports, profiles = topics.typed(REPORT_FEED), topics.typed(PROFILE_FEED)
     both = _interleave(reports.select(*own), profiles.select(*changes.schema.names))
-    consume(both, joined, join_batch, every=every)
+    consume(both, joined, join_batch, every=options.every)
     return joined.read()
 
 

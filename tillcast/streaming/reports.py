@@ -10,13 +10,14 @@ from tillcast.functions.competition import COMPETITION_INPUTS, competition_colum
 from tillcast.ingest.merges import business_day
 from tillcast.models.scoring import calendar_model, score_dates
 from tillcast.operators.latest import earliest_per_key
-from tillcast.operators.validation import well_formed
-from tillcast.schemas import PROFILES, REPORT_FEED, Feed, typed_ddl
+from tillcast.operators.lookup import lookup, sized
+from tillcast.schemas import PROFILES, REPORT_FEED, typed_ddl
 from tillcast.sources.files import work_folder
-from tillcast.sources.tables import BatchTable, read_table
-from tillcast.sources.topics import stream_table
-from tillcast.streaming.runner import consume
+from tillcast.sources.tables import BatchTable, KeyedTable, read_table
+from tillcast.streaming.runner import consume, reading_once
+from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
+FIRST_SCHEMA = f"message_id bigint, {typed_ddl(REPORT_FEED.fields)}, day_key string"
 ENRICHED_SCHEMA = """
     message_id bigint, store string, date date, sales int,
     storetype string, assortment string, storestate string,
@@ -27,50 +28,37 @@ SCORED_SCHEMA = (
 )
 
 
-def typed_stream(
-    spark: SparkSession, data_dir: str, feed: Feed, work_dir: str, batch_messages: int | None
-) -> DataFrame:
-    """The well-formed messages of a captured topic as a stream, with typed fields."""
-    messages = stream_table(spark, data_dir, feed.capture, work_dir, batch_messages)
-    return well_formed(messages, feed.fields)
-
-
 def stream_dedup_records(
     spark: SparkSession,
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Pass on only the first report of each store and day, however late the repeats come.
 
     The table of passed reports is itself the memory of the keys seen, so no state grows
     in executors. Should a first report be overtaken by its repeat, as can happen across
-    topic partitions, it is appended too and wins when the table is read.
+    topic partitions, it takes the repeat's place in the table.
     """
     work_dir = work_folder(spark, work_dir, "stream_dedup_records")
-    schema = f"message_id bigint, {typed_ddl(REPORT_FEED.fields)}"
-    table = BatchTable(spark, f"{work_dir}/first_reports", schema)
-
-    def keyed(reports: DataFrame) -> DataFrame:
-        return reports.withColumn("_day", business_day("message_id"))
-
-    def firsts(reports: DataFrame) -> DataFrame:
-        return earliest_per_key(keyed(reports), ["store", "_day"], ["message_id"])
+    table = KeyedTable(spark, f"{work_dir}/first_reports", FIRST_SCHEMA, ["store", "day_key"])
 
+    @reading_once
     def pass_on(reports: DataFrame, batch: int) -> None:
-        # Dates are bounded by the calendar; they keep other days' keys out of the shuffle.
-        dates = F.broadcast(reports.select("date").distinct())
-        seen = keyed(table.read(before=batch).join(dates, "date", "left_semi")).alias("seen")
+        # Joining on the batch's few dates keeps all other days' keys out of the shuffle.
+        dates = sized(reports.select("date").distinct())
+        seen = lookup(table.read(before=batch), dates, ["date"], "message_id", "left_semi")
         repeat = F.expr(
-            "new.store = seen.store AND new._day = seen._day AND new.message_id >= seen.message_id"
+            "new.store = seen.store AND new.date = seen.date AND new.message_id >= seen.message_id"
         )
-        table.append(firsts(reports).alias("new").join(seen, repeat, "left_anti"), batch)
+        firsts = earliest_per_key(reports, table.keys, ["message_id"])
+        table.upsert(firsts.alias("new").join(seen.alias("seen"), repeat, "left_anti"), batch)
 
-    stream = typed_stream(spark, data_dir, REPORT_FEED, work_dir, batch_messages)
-    consume(stream.select(*table.schema.names), table, pass_on, every=every)
-    return firsts(table.read()).drop("_day")
+    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
+    keyed = stream.withColumn("day_key", business_day("message_id"))
+    consume(keyed.select(*table.schema.names), table, pass_on, every=options.every)
+    return table.read().drop("day_key")
 
 
 def stream_enrich_records(
@@ -78,8 +66,7 @@ def stream_enrich_records(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Give arriving reports their store's profile and the features that need no history.
 
@@ -100,8 +87,8 @@ def stream_enrich_records(
         described = with_profile(reports, profiles, attributes, spread_by="message_id")
         table.append(described.withColumns(features), batch)
 
-    stream = typed_stream(spark, data_dir, REPORT_FEED, work_dir, batch_messages)
-    consume(stream, table, enrich, every=every)
+    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
+    consume(stream, table, enrich, every=options.every)
     return table.read()
 
 
@@ -111,8 +98,7 @@ def stream_score_records(
     *,
     model_version: str = "calendar",
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Score arriving reports with a saved sales model and give each prediction's error.
 
@@ -126,6 +112,7 @@ def stream_score_records(
         scored = score_dates(model, reports)
         table.append(scored.withColumn("residual", F.col("sales") - F.col("prediction")), batch)
 
-    stream = typed_stream(spark, data_dir, REPORT_FEED, work_dir, batch_messages)
-    consume(stream.select("message_id", "store", "date", "sales"), table, score, every=every)
+    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
+    needed = stream.select("message_id", "store", "date", "sales")
+    consume(needed, table, score, every=options.every)
     return table.read()

@@ -27,21 +27,11 @@ def consume(
     With an interval such as ``every="30 seconds"`` it runs until it is stopped instead.
     The checkpoint lies inside ``table``, so batch numbers and table never drift apart.
     """
-
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Counting also makes a stateful stream commit all of its state, exactly once.
-            if rows.count():
-                handle(rows, INITIAL_BATCH + 1 + batch_id)
-        finally:
-            rows.unpersist()
-
     table.create()
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda rows, batch_id: handle(rows, INITIAL_BATCH + 1 + batch_id))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -51,11 +41,31 @@ def consume(
         query.stop()
 
 
+def reading_once(handle: Handler) -> Handler:
+    """Cache the batch for a handler that uses it several times, so it is fetched only once."""
+
+    def with_cached_rows(rows: DataFrame, batch: int) -> None:
+        rows.persist()
+        try:
+            handle(rows, batch)
+        finally:
+            rows.unpersist()
+
+    return with_cached_rows
+
+
 def keep_totals(totals: DataFrame, path: str, keys: list[str], every: str | None) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation after each batch; return the table.
 
     There is no watermark, so no message is ever too late. The state has a row per key.
     """
     table = KeyedTable(totals.sparkSession, path, totals.schema, keys)
-    consume(totals, table, table.upsert, every=every, output_mode="update")
+
+    def store(changed: DataFrame, batch: int) -> None:
+        # Spark advances its state as the rows are computed, so that has to happen exactly
+        # once, even for a replayed batch that the table already holds.
+        changed.count()
+        table.upsert(changed, batch)
+
+    consume(totals, table, reading_once(store), every=every, output_mode="update")
     return table.read()

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.stores import shop_average_aggregates
-from tillcast.operators.validation import well_formed
 from tillcast.schemas import FEEDS, REPORT_FEED
 from tillcast.sources.files import work_folder
-from tillcast.sources.topics import stream_table
 from tillcast.streaming.runner import keep_totals
+from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
 
 def stream_drain_progress(
@@ -18,17 +17,13 @@ def stream_drain_progress(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Drain the three topics and account for what each topic partition has delivered.
-
-    ``batch_messages`` limits each topic's part of a micro-batch.
-    """
+    """Drain the three topics and account for what each topic partition has delivered."""
     work_dir = work_folder(spark, work_dir, "stream_drain_progress")
     keys = ["topic", "topic_partition"]
     progress = (
-        _all_envelopes(spark, data_dir, work_dir, batch_messages)
+        _all_envelopes(Subscriber(spark, data_dir, work_dir, options))
         .groupBy(*keys)
         .agg(
             F.count_if(~F.col("failed")).alias("delivered"),
@@ -38,7 +33,7 @@ def stream_drain_progress(
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    return keep_totals(progress, f"{work_dir}/progress", keys, every)
+    return keep_totals(progress, f"{work_dir}/progress", keys, options.every)
 
 
 def stream_daily_arrivals(
@@ -46,17 +41,16 @@ def stream_daily_arrivals(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count each topic's messages by the day they were sent, however late they come."""
     work_dir = work_folder(spark, work_dir, "stream_daily_arrivals")
     arrivals = (
-        _all_envelopes(spark, data_dir, work_dir, batch_messages)
+        _all_envelopes(Subscriber(spark, data_dir, work_dir, options))
         .groupBy("topic", F.to_date("sent_at").alias("sent_day"))
         .agg(F.count("*").alias("messages"), F.count_if("failed").alias("errored"))
     )
-    return keep_totals(arrivals, f"{work_dir}/arrivals", ["topic", "sent_day"], every)
+    return keep_totals(arrivals, f"{work_dir}/arrivals", ["topic", "sent_day"], options.every)
 
 
 def stream_shop_averages(
@@ -64,14 +58,13 @@ def stream_shop_averages(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    batch_messages: int | None = None,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Maintain each store's averages from the report stream without rereading history."""
     work_dir = work_folder(spark, work_dir, "stream_shop_averages")
-    messages = stream_table(spark, data_dir, REPORT_FEED.capture, work_dir, batch_messages)
     averages = (
-        well_formed(messages, REPORT_FEED.fields)
+        Subscriber(spark, data_dir, work_dir, options)
+        .typed(REPORT_FEED)
         .groupBy("store")
         .agg(
             F.count("*").alias("reports"),
@@ -81,14 +74,12 @@ def stream_shop_averages(
             ),
         )
     )
-    return keep_totals(averages, f"{work_dir}/shop_averages", ["store"], every)
+    return keep_totals(averages, f"{work_dir}/shop_averages", ["store"], options.every)
 
 
-def _all_envelopes(
-    spark: SparkSession, data_dir: str, work_dir: str, batch_messages: int | None
-) -> DataFrame:
+def _all_envelopes(topics: Subscriber) -> DataFrame:
     streams = (
-        stream_table(spark, data_dir, feed.capture, work_dir, batch_messages).select(
+        topics.messages(feed).select(
             F.lit(feed.topic).alias("topic"),
             "topic_partition",
             "message_id",
