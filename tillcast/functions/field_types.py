@@ -11,35 +11,48 @@ from tillcast.schemas import Field
 TRUE_WORDS = ("t", "true", "y", "yes", "on", "1")
 FALSE_WORDS = ("f", "false", "n", "no", "off", "0")
 
-# The accepted form of each type other than text; spaces around it are ignored.
+# The accepted form of numbers and dates; spaces around it are ignored.
 _FORMS = {
     "int": "[+-]?[0-9]++",
     "double": "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "boolean": f"(?i:{'|'.join(TRUE_WORDS + FALSE_WORDS)})",
 }
 
 
 def typed_value(field: Field) -> str:
     """The value of a text field that fits its column; null and empty text give null."""
+    text = f"nullif({field.name}, '')"
     if field.type == "string":
-        return f"nullif({field.name}, '')"
+        return text
     if field.type == "boolean":
-        return f"lower(trim(nullif({field.name}, ''))) IN {TRUE_WORDS}"
-    return f"try_cast(trim(nullif({field.name}, '')) AS {field.type})"
+        return _has_form(text, _any_case(TRUE_WORDS))
+    return f"try_cast(trim({text}) AS {field.type})"
 
 
-def fault_reason(field: Field) -> str:
-    """Why a text field does not fit its column, or null if it does."""
+def fits(field: Field) -> str:
+    """Whether a text field fits its column; never null."""
     if field.type == "string":
-        fits = "true" if field.max_length is None else f"length({field.name}) <= {field.max_length}"
-        reason = "too_long"
+        check = f"length({field.name}) <= {field.max_length}" if field.max_length else "true"
+    elif field.type == "boolean":
+        check = _has_form(field.name, _any_case(TRUE_WORDS + FALSE_WORDS))
     else:
-        fits = rf"{field.name} RLIKE r'\A *+{_FORMS[field.type]} *+\z'"
-        fits += f" AND isnotnull({typed_value(field)})"
-        reason = f"bad_{field.type}"
-    when_empty = "'missing'" if field.required else "NULL"
-    return (
-        f"CASE WHEN coalesce({field.name}, '') = '' THEN {when_empty} "
-        f"WHEN {fits} THEN NULL ELSE '{reason}' END"
-    )
+        check = f"{_has_form(field.name, _FORMS[field.type])} AND isnotnull({typed_value(field)})"
+    return f"if({_is_empty(field)}, {not field.required}, {check})"
+
+
+def fault_reason(field: Field) -> str:
+    """Why a text field does not fit its column, or null if it does."""
+    reason = "too_long" if field.type == "string" else f"bad_{field.type}"
+    return f"if({fits(field)}, NULL, if({_is_empty(field)}, 'missing', '{reason}'))"
+
+
+def _is_empty(field: Field) -> str:
+    return f"coalesce({field.name}, '') = ''"
+
+
+def _has_form(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'\A *+{form} *+\z'"
+
+
+def _any_case(words: tuple[str, ...]) -> str:
+    return f"(?i:{'|'.join(words)})"

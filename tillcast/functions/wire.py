@@ -18,6 +18,10 @@ _NULL_BRANCH = b"\x00"
 _TEXT_BRANCH = b"\x02"
 _MAX_VARINT_BYTES = 10
 
+# A null, or ASCII text short enough for its length to take one byte, as nearly all fields are.
+_SHORT_TEXTS = "|".join(rf"\x{2 * length:02x}[\x00-\x7f]{{{length}}}" for length in range(64))
+_PLAIN_FIELD = rf"\G(?:\x00|\x02(?:{_SHORT_TEXTS}))"
+
 
 def encode_payload(schema_id: int, values: Iterable[Column]) -> Column:
     """The payload of a message whose fields hold the given text values."""
@@ -38,8 +42,29 @@ def framed_schema_id(payload: Column) -> Column:
 
 
 def decode_values(payload: Column, field_count: Column) -> Column:
-    """The first ``field_count`` values of a payload; null if they cannot all be read."""
+    """The first ``field_count`` values of a payload; null if they cannot all be read.
+
+    A payload of plain fields is split by one pattern, which is many times faster than
+    following its lengths field by field.
+    """
+
+    def values(fields: Column) -> Column:
+        texts = F.transform(
+            F.slice(fields, 1, field_count),
+            lambda field: F.when(field != "\0", F.substr(field, F.lit(3))),
+        )
+        return F.when(F.size(fields) >= field_count, texts)
+
+    body = F.substr(payload, F.lit(_HEADER_BYTES + 1)).cast("string")
+    plain = _once(F.regexp_extract_all(body, F.lit(_PLAIN_FIELD), 0), values)
+    return F.coalesce(plain, _follow_lengths(payload, field_count))
+
+
+def utf8_or_null(value: Column) -> Column:
+    return F.try_validate_utf8(value.cast("string"))
 
+
+def _follow_lengths(payload: Column, field_count: Column) -> Column:
     def cursor(position: Column, values: Column) -> Column:
         return F.struct(position.alias("position"), values.alias("values"))
 
@@ -61,19 +86,10 @@ def decode_values(payload: Column, field_count: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), field_count), start, read_field)["values"]
 
 
-def utf8_or_null(value: Column) -> Column:
-    return F.try_validate_utf8(value.cast("string"))
-
-
 def _text_span(payload: Column, position: Column) -> Column:
     """Where the text lies whose length stands at ``position``; null if it cannot."""
 
-    def span(size: Column | int, zigzag: Column) -> Column:
-        start, length = position + size, zigzag / 2
-        fits = (zigzag % 2 == 0) & (start + length <= F.octet_length(payload) + 1)
-        return F.when(fits, F.struct(start.alias("start"), length.cast("int").alias("length")))
-
-    def long_span(digits: Column) -> Column:
+    def span(digits: Column) -> Column:
         size = (F.length(digits) / 2).cast("int")
         # Doubles cannot overflow, and are exact for every length that a payload can hold.
         zigzag = F.aggregate(
@@ -81,14 +97,16 @@ def _text_span(payload: Column, position: Column) -> Column:
             F.lit(0.0),
             lambda total, i: total * 128 + _from_hex(F.substring(digits, i * 2 + 1, 2)) % 128,
         )
-        return F.when(digits != "", _once(zigzag, lambda number: span(size, number)))
 
-    # Nearly every text is shorter than 64 bytes, so that its length takes a single byte.
-    first = F.substring(payload, position, F.lit(1))
+        def checked(number: Column) -> Column:
+            start, length = position + size, number / 2
+            fits = (number % 2 == 0) & (start + length <= F.octet_length(payload) + 1)
+            return F.when(fits, F.struct(start.alias("start"), length.cast("int").alias("length")))
+
+        return F.when(digits != "", _once(zigzag, checked))
+
     ahead = F.hex(F.substring(payload, position, F.lit(_MAX_VARINT_BYTES)))
-    return F.when(first < b"\x80", span(1, F.ascii(first.cast("string")))).otherwise(
-        _once(F.regexp_extract(ahead, "^(?:[89A-F].)*+[0-7].", 0), long_span)
-    )
+    return _once(F.regexp_extract(ahead, "^(?:[89A-F].)*+[0-7].", 0), span)
 
 
 def _to_varint(number: Column) -> Column:

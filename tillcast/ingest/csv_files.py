@@ -23,7 +23,7 @@ from tillcast.schemas import (
 from tillcast.sources.csv_folder import (
     captured_folder,
     column_list,
-    file_names,
+    list_files,
     read_csv_files,
     write_csv,
 )
@@ -59,12 +59,14 @@ def merge_weather_folder(
     spark: SparkSession, folder: str, target: str, quarantine: str
 ) -> DataFrame:
     """Replace ``target`` with the rows of all state files, each given its file's state."""
-    for name in file_names(spark, folder):
+    files = list_files(spark, folder)
+    for name in sorted(set(files.values())):
         if name.endswith(".csv") and name not in (*STATE_OF_FILE, *SKIPPED_FILES):
             log.warning("Ignoring %s: no state has that name", name)
 
     columns = [name for name in names(WEATHER_FIELDS) if name != "state"]
-    lines = read_csv_files(spark, folder, list(STATE_OF_FILE), columns)
+    paths = [path for path, name in files.items() if name in STATE_OF_FILE]
+    lines = read_csv_files(spark, folder, paths, columns)
     states = F.map_from_arrays(F.lit(list(STATE_OF_FILE)), F.lit(list(STATE_OF_FILE.values())))
     merged = lines.where("problem IS NULL").select(
         *(F.expr(f"nullif({name}, '') AS {name}") for name in columns),
@@ -111,15 +113,17 @@ def load_folder(
         spark, f"{work_dir}/quarantine", "file_name string, line string, problem string"
     ).create()
 
+    files = list_files(spark, folder)
     loads = read_documents(spark, f"{table.path}/_loads")
-    noted = {name for files in loads for name in files}
-    if fresh := [name for name in file_names(spark, folder) if name not in noted]:
+    if fresh := sorted(set(files.values()).difference(*loads)):
         loads.append(fresh)
         write_document(spark, f"{table.path}/_loads/{len(loads):08}.json", fresh)
 
     faults = F.transform(field_faults(fields), lambda f: F.concat_ws(" ", f["reason"], f["field"]))
     for batch in range(table.next_batch(), len(loads) + 1):
-        lines = read_csv_files(spark, folder, loads[batch - 1], names(fields))
+        wanted = set(loads[batch - 1])
+        paths = [path for path, name in files.items() if name in wanted]
+        lines = read_csv_files(spark, folder, paths, names(fields))
         rejected = lines.where(F.col("problem").isNotNull() | ~all_fit(fields))
         problem = F.coalesce("problem", F.array_join(faults, ", "))
         quarantine.append(rejected.withColumn("problem", problem), batch)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.wire import utf8_or_null
 from tillcast.ingest.feeds import FeedLoader, report_stamps
+from tillcast.operators.lookup import sized
 from tillcast.operators.messages import as_feed, decode_messages
 from tillcast.schemas import REPORT_FEED, WIRE_MESSAGES
 from tillcast.sources.files import work_folder
@@ -23,33 +24,25 @@ def decode_topic(
 ) -> DataFrame:
     """Decode a stream into a table, and quarantine what cannot be decoded byte for byte.
 
-    The table keeps the fields in a map, so it goes on growing when the schema changes.
-    It is returned with the fields of the latest version.
+    The table has the fields of the topic's latest schema and follows it when it changes.
     """
     spark = messages.sparkSession
-    fields = registry.latest(subject_of(topic)).fields
-    table = BatchTable(
-        spark,
-        f"{work_dir}/decoded",
-        "message_id bigint, message_key string, schema_id bigint, status string, "
-        "fields map<string, string>",
-    )
+    fields = ", ".join(f"{name} string" for name in registry.latest(subject_of(topic)).fields)
+    schema = f"message_id bigint, message_key string, schema_id bigint, status string, {fields}"
+    table = BatchTable(spark, f"{work_dir}/decoded", schema).create(evolve=True)
     quarantine = BatchTable(
         spark, f"{work_dir}/quarantine", f"{WIRE_MESSAGES.schema}, status string"
     ).create()
-    stored = {
-        "message_key": utf8_or_null(F.col("message_key")),
-        "fields": F.map_from_arrays(F.lit(fields), F.array(*fields)),
-    }
 
     @reading_once
-    def store(decoded: DataFrame, batch: int) -> None:
-        quarantine.append_if_any(decoded.where("status != 'ok'"), batch)
-        table.append(decoded.withColumns(stored), batch)
+    def store(payloads: DataFrame, batch: int) -> None:
+        decoded = decode_messages(payloads, registry, topic)
+        table.append(decoded.withColumn("message_key", utf8_or_null(F.col("message_key"))), batch)
+        failures = table.read_batch(batch).where("status != 'ok'").select("message_id", "status")
+        quarantine.append_if_any(payloads.join(sized(failures), "message_id"), batch)
 
-    consume(decode_messages(messages, registry, topic), table, store, every=every)
-    values = {name: F.col("fields")[name] for name in fields}
-    return table.read().withColumns(values).drop("fields")
+    consume(messages, table, store, every=every)
+    return table.read()
 
 
 def decode_wire_messages(
@@ -79,4 +72,4 @@ def ingest_wire_records(
     work_dir = work_folder(spark, work_dir, "ingest_wire_records")
     topics = Subscriber(spark, data_dir, work_dir, options)
     decoded = as_feed(topics.binary_reports(), topics.registry(), REPORT_FEED.topic)
-    return FeedLoader(spark, REPORT_FEED, work_dir, report_stamps()).run(decoded, options.every)
+    return FeedLoader(spark, REPORT_FEED, work_dir, report_stamps()).run(decoded, options)

@@ -2,7 +2,7 @@
 
 A store's sales are modelled as its own level times factors that the whole chain shares:
 weekday, month, promotion and holidays. The level is an aggregate of the store's past, and
-the factors are one linear regression, which needs a single pass over the reports.
+the factors are one linear regression on the reports summed up by kind of day.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -34,7 +34,7 @@ _KINDS_OF_DAY = (
 )
 
 # Just enough to keep the equations solvable when some kind of day never occurs.
-_RIDGE_PENALTY = 0.01
+_RIDGE_PENALTY = 1e-6
 
 
 def store_levels(reports: DataFrame, profiles: DataFrame, is_past: Column) -> DataFrame:
@@ -52,6 +52,27 @@ def store_levels(reports: DataFrame, profiles: DataFrame, is_past: Column) -> Da
     )
 
 
+def fit_day_factor(past: DataFrame) -> Column:
+    """The factor of a report's day that, times its store's ``level``, best predicts its sales.
+
+    Under squared error, all reports with one date and equal flags act as one weighted example.
+    """
+    kinds = [F.expr(f"if({kind}, 1D, 0D)") for kind in _KINDS_OF_DAY]
+    days = (
+        past.where("sales IS NOT NULL AND level != 0")
+        .groupBy("date", "open", "promo", "schoolholiday", "stateholiday")
+        .agg(
+            F.expr("sum(level * level) AS weight"),
+            F.expr("sum(level * sales) / sum(level * level) AS label"),
+        )
+    )
+    examples = materialize(days).withColumn("features", array_to_vector(F.array(*kinds)))
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE_PENALTY)
+    model = regression.fit(examples)
+    effects = (kind * float(effect) for kind, effect in zip(kinds, model.coefficients))
+    return sum(effects, F.lit(model.intercept))
+
+
 def forecast_holdout_weeks(
     spark: SparkSession, data_dir: str, *, first_day: str = "2024-11-20", target: str | None = None
 ) -> DataFrame:
@@ -62,14 +83,10 @@ def forecast_holdout_weeks(
     reports = read_table(spark, data_dir, REPORTS)
     is_past = F.col("date") < F.lit(first_day).cast("date")
     levels = materialize(store_levels(reports, read_table(spark, data_dir, PROFILES), is_past))
-    terms = F.expr(f"array({', '.join(f'if({kind}, level, 0)' for kind in _KINDS_OF_DAY)})")
     rows = lookup(reports, levels, ["store"], spread_by="id")
-    rows = rows.withColumn("features", array_to_vector(terms))
-
-    regression = LinearRegression(labelCol="sales", solver="normal", regParam=_RIDGE_PENALTY)
-    model = regression.fit(rows.where(is_past & F.col("sales").isNotNull()))
+    prediction = (F.col("level") * fit_day_factor(rows.where(is_past))).alias("prediction")
     forecasts = replace_table(
-        model.transform(rows.where(~is_past)).select("id", "store", "date", "sales", "prediction"),
+        rows.where(~is_past).select("id", "store", "date", "sales", prediction),
         work_folder(spark, target, "forecasts"),
     )
     (rmspe,) = forecasts.agg(metrics.rmspe(ignore_zero_sales=True)).first()

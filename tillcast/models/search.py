@@ -9,13 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import side_by_side
 from tillcast.functions.calendar import CALENDAR_INPUTS
 from tillcast.models import metrics
 from tillcast.models.boosting import BoostingSettings, TrainingSet
 from tillcast.models.examples import SEED, calendar_examples, with_split
 from tillcast.models.registry import ModelRegistry, Trial
 from tillcast.models.training import predictions
-from tillcast.session import side_by_side
 from tillcast.sources.files import work_folder
 from tillcast.sources.tables import small_table
 

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import instant, seconds_between, within
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.operators.skew import range_cuts, take_census, with_range
+from tillcast.sources.files import materialize
 
 Combine = Callable[[str], Column]
 
@@ -76,7 +77,7 @@ def accumulate_as_of(
     periods = census.pieces(census.hot_rows)
     answers = _sweep_in_periods(timeline, key, time, values, combine, periods)
     return sweep(ordinary_questions, ordinary_events).unionByName(
-        lookup(hot_questions, answers, [key, time], spread_by=question_id)
+        lookup(hot_questions, sized(answers), [key, time], spread_by=question_id)
     )
 
 
@@ -107,8 +108,10 @@ def _sweep_in_periods(
     """
     position = seconds_between(instant("1970-01-01"), F.col(time))
     combined = [combine(name).alias(name) for name in values]
-    instants = timeline.groupBy(key, time).agg(F.max("_asked").alias("_asked"), *combined)
-    instants = with_range(instants, "_period", position, range_cuts(timeline, position, periods))
+    instants = materialize(
+        timeline.groupBy(key, time).agg(F.max("_asked").alias("_asked"), *combined)
+    )
+    instants = with_range(instants, "_period", position, range_cuts(instants, position, periods))
 
     before = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     openings = (

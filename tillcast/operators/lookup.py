@@ -34,12 +34,13 @@ def lookup(
     their dimension rows are copied. Adaptive execution cannot do this for us: it splits
     no join that directly follows an aggregation on the same key, as dimensions here do.
 
-    ``how`` is any join type that keeps no unmatched dimension rows.
+    A key that includes ``spread_by`` is spread already. ``how`` is any join type that keeps
+    no unmatched dimension rows.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    census = take_census(rows, keys)
-    if not census.hot_counts:
+    census = None if spread_by in keys else take_census(rows, keys)
+    if census is None or not census.hot_counts:
         return rows.join(dimension, list(keys), how)
 
     salts = F.when(census.is_hot(), census.pieces(max(census.hot_counts.values()))).otherwise(1)

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.field_types import fault_reason, typed_value
+from tillcast.functions.field_types import fault_reason, fits, typed_value
 from tillcast.schemas import Field
 
 
 def all_fit(fields: Sequence[Field]) -> Column:
     """Whether every text field of a row fits its column."""
-    return F.expr(f"coalesce({', '.join(map(fault_reason, fields))}) IS NULL")
+    return F.expr(" AND ".join(map(fits, fields)))
 
 
 def field_faults(fields: Sequence[Field]) -> Column:

@@ -32,6 +32,6 @@ def deliver_weather_files(
 
     merge_weather_folder(spark, folder, merged, f"{work_dir}/quarantine/files")
     publish_folder(spark, merged, broker, WEATHER_FEED.topic, f"{work_dir}/quarantine/merged")
-    topics = Subscriber(spark, data_dir, work_dir, StreamOptions(batch_messages, broker=broker))
-    messages = topics.messages(WEATHER_FEED)
-    return FeedLoader(spark, WEATHER_FEED, work_dir).run(messages).drop("message_id")
+    options = StreamOptions(batch_messages, broker=broker)
+    messages = Subscriber(spark, data_dir, work_dir, options).messages(WEATHER_FEED)
+    return FeedLoader(spark, WEATHER_FEED, work_dir).run(messages, options).drop("message_id")

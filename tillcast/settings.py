@@ -1,9 +1,14 @@
 """Tuning values, read from the Spark session so that ``--conf`` can change them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -29,3 +34,21 @@ BATCH_MESSAGES_PER_CORE = Setting("spark.tillcast.batchMessagesPerCore", 1_000_0
 def cores(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, keep Spark from fusing steps into one overlong method.
+
+    The JVM interprets such a method instead of compiling it, several times slower, and
+    checking or deriving dozens of columns easily makes one. A limit that the session sets
+    itself is left alone.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)

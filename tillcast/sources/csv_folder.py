@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.csv_text import split_line
 from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import Table
+from tillcast.settings import compilable_code
 from tillcast.sources.files import exists, materialize
 from tillcast.sources.tables import read_table
 
@@ -26,22 +27,23 @@ _WRITE_OPTIONS = {
 }
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the non-empty files of a folder, taken from its listing alone."""
+def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The file name of each non-empty file or piece, by path, from the listing alone."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return sorted(row[0] for row in listing.select(_file_name()).distinct().collect())
+    path = F.col("_metadata.file_path")
+    return dict(listing.select(path, _file_name(path)).collect())
 
 
 def read_csv_files(
-    spark: SparkSession, folder: str, files: Sequence[str] | None, columns: Sequence[str]
+    spark: SparkSession, folder: str, paths: Sequence[str] | None, columns: Sequence[str]
 ) -> DataFrame:
-    """One row per non-empty data line of the named files, or of all files.
+    """One row per non-empty data line at some paths of ``list_files``, or at all of them.
 
     Each row has ``file_name``, the ``line`` itself, a ``problem`` if the line cannot be
     used, and the wanted columns as text. Columns are found by header name, ignoring case;
     the first of repeated names counts, and a column that a file lacks is null.
     """
-    lines = _land_lines(spark, folder, files)
+    lines = _land_lines(spark, folder, paths)
     first_line = F.min_by("line", "position")
     places = ", ".join(f"array_position(header, '{name}')" for name in columns)
     headers = (
@@ -54,11 +56,13 @@ def read_csv_files(
         .selectExpr(
             "path", "header_position", "array_size(header) AS width", f"array({places}) AS places"
         )
+        .withColumn("file_name", _file_name(F.col("path")))
     )
+    # Filters cannot pass an explode; they would split the line again for each field they test.
     data = (
         lookup(lines, sized(headers), ["path"], spread_by="position")
         .where("position != header_position AND line != ''")
-        .withColumn("fields", split_line(F.col("line")))
+        .withColumn("fields", F.explode(F.array(split_line(F.col("line")))))
     )
     return data.selectExpr(
         "file_name",
@@ -73,7 +77,8 @@ def read_csv_files(
 def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | str | None = None) -> None:
     """Replace ``path`` with CSV files that have a header and quote only where needed."""
     ordered = rows.select(*column_list(columns or rows.columns))
-    ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    with compilable_code(rows.sparkSession):
+        ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def column_list(columns: Sequence[str] | str) -> list[str]:
@@ -115,31 +120,30 @@ def captured_folder(spark: SparkSession, data_dir: str, table: Table, work_dir:
     return folder
 
 
-def _land_lines(spark: SparkSession, folder: str, files: Sequence[str] | None) -> DataFrame:
+def _land_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None) -> DataFrame:
     """All lines with positions that ascend within each block of a file.
 
     Positions depend on how a scan splits the files, so they are stored before they are
     used to tell a header from a data line that merely looks like it.
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
-    if files is not None:
-        text = text.where(_file_name().isin(list(files)))
+    path = F.col("_metadata.file_path")
+    if paths is not None:
+        text = text.where(path.isin(list(paths)))
     return materialize(
         text.select(
-            _file_name().alias("file_name"),
-            F.col("_metadata.file_path").alias("path"),
+            path.alias("path"),
             (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
             F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
         )
     )
 
 
-def _file_name() -> Column:
+def _file_name(path: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = F.col("_metadata.file_path")
     in_pieces = F.regexp_extract(path, "/file_name=([^/]+)/piece=[^/]+/[^/]+$", 1)
     return F.when(in_pieces != "", unescaped(unescaped(in_pieces))).otherwise(
         unescaped(F.substring_index(path, "/", -1))

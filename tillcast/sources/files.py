@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.settings import compilable_code
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -83,6 +85,13 @@ def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_folder(spark)}/tillcast/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_parquet(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    """Write a table in one of Spark's save modes, and return what it now holds."""
+    with compilable_code(rows.sparkSession):
+        rows.write.mode(mode).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary table that outlives the loss of any executor.
 
@@ -90,10 +99,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, None, "temporary")
-    rows.write.parquet(path)
+    stored = write_parquet(rows, path)
     file_system, location = _open(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored
 
 
 class OwnFiles:

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.latest import latest_per_key
 from tillcast.schemas import Table
-from tillcast.sources.files import decide_once, exists, matching, read_document
+from tillcast.sources.files import exists, matching, read_documents, write_document, write_parquet
 
 # Batch 0 holds a table's initial content, if it has any.
 INITIAL_BATCH = 0
 
-_SCHEMA_FILE = "_schema.json"
+_SCHEMAS = "_schemas"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -29,15 +29,14 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_location(spark: SparkSession, path: str) -> DataFrame:
     """Whatever Parquet table lies at a path; of a batch table, only the complete batches."""
-    if exists(spark, f"{path}/{_SCHEMA_FILE}"):
+    if exists(spark, f"{path}/{_SCHEMAS}"):
         return BatchTable.open(spark, path).read()
     return spark.read.parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return what it now holds."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, path, "overwrite")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -66,18 +65,25 @@ class BatchTable:
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> "BatchTable":
-        """A table that exists already, with the columns and keys that it was created with."""
-        stored = read_document(spark, f"{path}/{_SCHEMA_FILE}")
+        """A table that exists already, with its stored columns and keys."""
+        stored = read_documents(spark, f"{path}/{_SCHEMAS}")[-1]
         if stored["keys"]:
             return KeyedTable(spark, path, stored["columns"], stored["keys"])
         return BatchTable(spark, path, stored["columns"])
 
-    def create(self) -> Self:
-        """Create the table if it is absent; fail if it exists with other columns."""
+    def create(self, evolve: bool = False) -> Self:
+        """Create the table if it is absent; fail if it exists with other columns.
+
+        With ``evolve`` the table takes on the new columns instead. Earlier batches are not
+        rewritten and read as null in the columns that they lack.
+        """
         declared = {"columns": self.schema.simpleString(), "keys": self.keys}
-        stored = decide_once(self.spark, f"{self.path}/{_SCHEMA_FILE}", lambda: declared)
-        if stored != declared:
-            raise ValueError(f"Table {self.path} was created as {stored}, not {declared}")
+        folder = f"{self.path}/{_SCHEMAS}"
+        versions = read_documents(self.spark, folder)
+        if versions[-1:] != [declared]:
+            if versions and not evolve:
+                raise ValueError(f"Table {self.path} was created as {versions[-1]}, not {declared}")
+            write_document(self.spark, f"{folder}/{len(versions) + 1:04}.json", declared)
         return self
 
     def seed(self, rows: DataFrame) -> Self:
@@ -99,7 +105,7 @@ class BatchTable:
         batch = self.next_batch() if batch is None else batch
         folder = f"{self.path}/batch={batch}"
         if not exists(self.spark, f"{folder}/_SUCCESS"):
-            self._conform(rows).write.mode("overwrite").parquet(folder)
+            replace_table(self._conform(rows), folder)
         return batch
 
     def append_if_any(self, rows: DataFrame, batch: int) -> bool:

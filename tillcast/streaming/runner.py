@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillcast.settings import compilable_code
 from tillcast.sources.tables import INITIAL_BATCH, BatchTable, KeyedTable
 
 Handler = Callable[[DataFrame, int], None]
@@ -28,13 +29,14 @@ def consume(
     The checkpoint lies inside ``table``, so batch numbers and table never drift apart.
     """
     table.create()
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .foreachBatch(lambda rows, batch_id: handle(rows, INITIAL_BATCH + 1 + batch_id))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
     )
+    with compilable_code(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
