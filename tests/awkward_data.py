@@ -32,13 +32,20 @@ ODD_TEXT = {
         *(" 12 ", "+7", "-0", "007", "2147483647", "-2147483648", "0" * 40 + "1"),
         *("2147483648", "12.0", "1e3", "NULL", " ", "１２", "1 2", "12\n", "\t3", "+", "9" * 5000),
     ],
-    "double": [".5", "5.", "-.25", " +1.50 ", ".", "1.2.3", "NaN", "1e3", "0,25", "1d", "9" * 99 + "x"],
+    "double": [
+        *(".5", "5.", "-.25", " +1.50 "),
+        *(".", "1.2.3", "NaN", "1e3", "0,25", "1d", "9" * 99 + "x"),
+    ],
     "date": [
         *(" 2024-12-02 ", "2024-02-29", "0001-01-01", "1582-10-10", "9999-12-31"),
-        *("2023-02-29", "0000-01-01", "2024-1-02", "2024-12-02x", "2024-12-02 10", "02.12.2024", " "),
+        *("2023-02-29", "0000-01-01", "2024-1-02", "2024-12-02x"),
+        *("2024-12-02 10", "02.12.2024", " "),
     ],
     "boolean": ["TRUE", " Yes ", "oN", "F", "off", "tr", "2", " ", "t\n", "yeſ"],
-    "string": [" ", "😀", "a,b", 'say "hi"', "x\ny", "x\ry", "#", "\\", "é" * 10, "z" * 11, "z" * 51],
+    "string": [
+        *(" ", "😀", "a,b", 'say "hi"', "x\ny", "x\ry", "#", "\\"),
+        *("é" * 10, "z" * 11, "z" * 51),
+    ],
 }
 
 
@@ -104,7 +111,9 @@ def _reports(chance):
                 "promo": _maybe(chance, chance.random() < 0.4),
                 "schoolholiday": _maybe(chance, chance.random() < 0.2),
                 "stateholiday": chance.choice(["0", "0", "0", "t", "T", "a", "", None]),
-                "event_timestamp": chance.choice(SPECIAL_TIMES) if chance.random() < 0.1 else arrival,
+                "event_timestamp": (
+                    chance.choice(SPECIAL_TIMES) if chance.random() < 0.1 else arrival
+                ),
             }
         )
     for row, extreme in zip(rows, (2**31 - 1, -(2**31), 2**31 - 1)):
@@ -236,7 +245,7 @@ def _wire_messages(chance):
         *good,
         *(good[0][:length] for length in range(len(good[0]))),
         *(payload(["1", "x" * length] + [None] * 7) for length in (0, 63, 64, 8191, 8192, 70000)),
-        *(payload([text] + [None] * 8) for text in (b"\xff", b"\xc3", b"\xed\xa0\x80", b"\xc0\x80")),
+        *(payload([raw] + [None] * 8) for raw in (b"\xff", b"\xc3", b"\xed\xa0\x80", b"\xc0\x80")),
         *(payload([None] * 9, schema_id) for schema_id in (0, 1, 2, 2**32 - 1)),
         None,
         b"\x01" + good[1][1:],
@@ -268,7 +277,7 @@ def _files(chance, fields, file_names):
         lines = []
         for _ in range(40):
             values = _text_values(chance, fields)
-            lines.append(",".join([*(written(values[column]) for column in columns), "n", "second"]))
+            lines.append(",".join([*(written(values[name]) for name in columns), "n", "second"]))
         start = lines[0].removesuffix("n,second")
         long_note = start + written('a "long", note ' * 4000) + ",x"
         broken = [start + ending for ending in ('n"n,x', '"n"n,x', '"n,x', ' "n",x', "n", "n,x,y")]

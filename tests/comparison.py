@@ -16,7 +16,7 @@ def run_sql(data_dir: str, sql: str, **extra_tables: pa.Table) -> pa.Table:
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         for name, table in extra_tables.items():
             connection.register(name, table)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

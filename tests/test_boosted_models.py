@@ -149,10 +149,15 @@ def test_release_uses_the_recorded_search_and_does_not_search_again(spark, sampl
         ([Errors(1, 0.4)] * 9, 4),
     ],
 )
-def test_search_stops_at_the_goal_a_failure_or_the_limit(spark, work_dir, outcomes, trials):
+@pytest.mark.parametrize("parallel", [1, 3])
+def test_search_stops_at_the_goal_a_failure_or_the_limit(
+    spark, work_dir, outcomes, trials, parallel
+):
     training = mock.Mock(**{"test_errors.side_effect": outcomes})
-    found = run_search(training, Experiment(max_trials=4), ModelRegistry(spark, work_dir))
+    registry = ModelRegistry(spark, work_dir)
+    found = run_search(training, Experiment(max_trials=4, parallel_trials=parallel), registry)
     assert len(found) == trials
+    assert registry.trials(Experiment.experiment_id) == found
 
 
 def test_drawn_settings_cover_their_ranges():

@@ -6,6 +6,8 @@ from tillcast.featurestore.sql import ENTITIES_BEFORE_CUTOFF
 from tillcast.jobs import JOBS
 from tillcast.models.search import Experiment
 from tillcast.sources.database import Database
+from tillcast.sources.topics import Broker
+from tillcast.streaming.subscriber import StreamOptions
 
 
 def options_for(job, *words):
@@ -34,6 +36,19 @@ def test_fields_of_a_dataclass_parameter_are_options():
     assert options == {"experiment": Experiment("x", max_depths=(2, 4))}
 
 
+def test_a_streaming_job_can_be_pointed_at_a_broker():
+    words = ["--topics", "kafka://broker:9092", "--schemas", "registry", "--every", "1 minute"]
+    broker = Broker("kafka://broker:9092", "registry")
+    expected = StreamOptions(every="1 minute", broker=broker)
+    assert options_for("ingest_records", *words) == {"options": expected}
+
+
+def test_half_a_group_of_options_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["ingest_records", "data", "--topics", "kafka://broker:9092"])
+    assert "'schemas'" in capsys.readouterr().err
+
+
 def test_connection_details_can_come_from_a_file(tmp_path):
     # The address and the password are made up for the test.
     details = tmp_path / "database.args"

@@ -67,11 +67,14 @@ def test_feature_quantiles(spark, data_dir):
     result = approx_feature_quantiles(spark, data_dir).toArrow()
     values = f"""
         SELECT unnest(['sales', 'customers', 'sales_per_customer', 'competitiondistance']) AS key,
-               unnest([sales, customers, sales / nullif(customers, 0), competitiondistance]) AS value
+               unnest([sales, customers, sales / nullif(customers, 0), competitiondistance])
+                   AS value
         FROM store_days LEFT JOIN {CURRENT_PROFILES} USING (store)
     """
 
-    estimates = "SELECT feature AS key, percent / 100 AS level, estimate, n_values AS size FROM result"
+    estimates = (
+        "SELECT feature AS key, percent / 100 AS level, estimate, n_values AS size FROM result"
+    )
     assert_ranks(data_dir, result, estimates, values, tolerance=0.002)
     ranges = f"""
         SELECT key, min(value), max(value), range(1, 100) FROM ({values}) GROUP BY key

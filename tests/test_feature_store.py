@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tillcast.featurestore.definitions import FeatureService, FeatureView, OnDemandView
 from tillcast.featurestore.latest_values import materialize_latest
 from tillcast.featurestore.retrieval import historical_features
-from tillcast.featurestore.sql import MATERIALIZED_LATEST
+from tillcast.featurestore.sql import MATERIALIZED_LATEST, TYPED_FEATURE_VIEW
 from tillcast.featurestore.store import FeatureStore
 from tillcast.featurestore.training import retrieve_training_data
 from tillcast.featurestore.views import (
@@ -86,8 +86,12 @@ def test_only_clashing_features_carry_the_name_of_their_view(spark, sample_dir):
     assert found.columns == requests.columns + added
 
 
-def test_pushes_reach_history_and_latest_values_but_late_ones_replace_nothing(spark, store, history):
-    request = spark.sql("SELECT 1 AS request_id, '1' AS store, 10 AS val_to_add, 20 AS val_to_add_2")
+def test_pushes_reach_history_and_latest_values_but_late_ones_replace_nothing(
+    spark, store, history
+):
+    request = spark.sql(
+        "SELECT 1 AS request_id, '1' AS store, 10 AS val_to_add, 20 AS val_to_add_2"
+    )
 
     def served(wanted):
         return tuple(store.lookup(request, wanted, row_id="request_id").first()[4:])
@@ -131,3 +135,14 @@ def test_materializing_goes_on_where_an_earlier_process_stopped(spark, awkward_d
 def test_training_data_comes_with_a_preview(spark, sample_dir, capsys):
     retrieve_training_data(spark, sample_dir)
     assert "only showing top 5 rows" in capsys.readouterr().out
+
+
+def test_training_data_can_hold_any_declared_feature_and_no_other(spark, sample_dir):
+    found = retrieve_training_data(
+        spark, sample_dir, features=["reports:Assortment", "reports:prevhalfyear"], preview_rows=0
+    )
+
+    expected = f"SELECT id, event_timestamp, assortment, prevhalfyear FROM ({TYPED_FEATURE_VIEW})"
+    assert_matches_sql(found, sample_dir, expected)
+    with pytest.raises(LookupError, match="no feature 'customers'"):
+        retrieve_training_data(spark, sample_dir, features=["reports:customers"])

@@ -57,7 +57,8 @@ def test_descent_trace(spark, data_dir):
         [epoch, loss, *weights[1:]]
         for epoch, (loss, weights) in enumerate(descend(inputs, target, 0.01, 50))
     ]
-    np.testing.assert_allclose(linear_descent_trace(spark, data_dir).collect(), expected, atol=1e-12)
+    trace = linear_descent_trace(spark, data_dir).collect()
+    np.testing.assert_allclose(trace, expected, atol=1e-12)
 
 
 def test_training_follows_from_the_returned_split(spark, data_dir, capsys):

@@ -1,15 +1,13 @@
-"""Stored tables, shared folders and database tables."""
+"""Stored tables and shared folders."""
 
-from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.helpers import session_settings
 from tillcast.sources.database import private_database
-from tillcast.sources.files import OwnFiles, decide_once, shared_folder, work_folder
+from tillcast.sources.files import OwnFiles, decide_once, materialize, shared_folder, work_folder
 from tillcast.sources.tables import BatchTable, KeyedTable, read_location, small_table
 
 PAIRS = "key int, value string"
@@ -88,31 +86,33 @@ def test_work_folders_lie_in_the_folder_that_the_cluster_names():
 
 
 def test_a_cluster_never_falls_back_to_one_machine():
+    cluster = session_without_folder("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_folder("yarn"))
-    with pytest.raises(RuntimeError, match="JDBC URL"), private_database(session_without_folder("yarn")):
+        shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="JDBC URL"), private_database(cluster):
         pass
 
 
-def test_database_round_trip_keeps_every_row_and_value(spark):
-    rows = small_table(
-        spark,
-        [
-            (-(2**63), "", date(1969, 12, 31), datetime(2024, 3, 31, 2, 30, 0, 1)),
-            (1, " é😀 ", None, datetime(2024, 10, 27, 2, 30, 0, 999999)),
-            (2, None, date(2024, 2, 29), None),
-            (2**63 - 1, "x" * 50_000, date(9999, 12, 31), datetime(1969, 12, 31, 23, 59, 59, 5)),
-        ],
-        "id bigint, text string, date date, time timestamp_ntz",
-    )
-    zone = {"spark.sql.session.timeZone": "Europe/Berlin"}
-    with session_settings(spark, zone), private_database(spark) as database:
-        database.write(rows.limit(0), "rows_table")
-        assert database.read(spark, "rows_table", split_by="id").count() == 0
-        database.write(rows, "rows_table")
-        database.write(rows, "rows_table")
-
-        read_back = database.read(spark, "rows_table", split_by="id")
-
-        assert_same_rows(read_back, rows)
-        assert read_back.rdd.getNumPartitions() == min(32, spark.sparkContext.defaultParallelism)
+def test_an_evolved_table_reads_old_batches_with_the_new_columns(spark, work_dir):
+    BatchTable(spark, work_dir, PAIRS).seed(small_table(spark, [(1, "old")], PAIRS))
+    table = BatchTable(spark, work_dir, "key int, note string").create(evolve=True)
+    table.append(small_table(spark, [(2, "new")], table.schema))
+
+    assert sorted(read_location(spark, work_dir).collect()) == [(1, None), (2, "new")]
+
+
+def test_reading_the_range_of_other_rows(spark, work_dir):
+    def keys(*values):
+        return small_table(spark, [(value, None) for value in values], PAIRS)
+
+    table = BatchTable(spark, work_dir, PAIRS).seed(keys(1, 9, 10, 11, 20, None))
+
+    assert_same_rows(table.read_overlapping(keys(9, 11, None), "key"), keys(9, 10, 11))
+    assert_same_rows(table.read_overlapping(keys(11), "key", open_ended=True), keys(11, 20))
+    assert table.read_overlapping(keys(None), "key").isEmpty()
+
+
+def test_writing_leaves_the_session_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    materialize(spark.range(1))
+    assert spark.conf.getAll == before

@@ -1,6 +1,7 @@
 """Binary messages: decoding against a byte-by-byte reader, round trips and schema changes."""
 
 import io
+import random
 from datetime import datetime
 
 import pytest
@@ -73,6 +74,23 @@ def test_decoding_agrees_with_a_plain_reader(spark, request, work_dir, folder):
     ]
 
 
+def test_randomly_damaged_payloads_decode_as_the_plain_reader_has_it(spark, tmp_path):
+    # The messages and the damage to them are made up for the test.
+    chance = random.Random(3)
+    texts = [None, "", "\0", "\2\0", "17", "2025-04-02", "a\nb", "é", "x" * 63, "x" * 64]
+    messages = []
+    for number in range(3000):
+        data = bytearray(payload(chance.choices(texts, [6] * 7 + [1] * 3, k=chance.randint(8, 11))))
+        for _ in range(chance.choice([0, 0, 1, 2])):
+            data[chance.randrange(len(data))] = chance.choice([0, 1, 2, 4, 0x7E, 0x80, 0xC3, 0xFF])
+        kept = chance.randrange(len(data)) if number % 9 == 0 else len(data)
+        messages.append({"message_id": number, "message_key": None, "payload": bytes(data[:kept])})
+
+    decoded = decode_wire_messages(spark, add_file(tmp_path, WIRE_MESSAGES, messages))
+
+    assert sorted(map(tuple, decoded.collect())) == list(map(read_message, messages))
+
+
 def test_binary_reports_load_like_their_decoded_fields(spark, awkward_dir):
     decoded = decode_wire_messages(spark, awkward_dir).toArrow()
     expected = f"FROM {typed_rows('decoded', REPORT_FIELDS, 'message_id')}"

@@ -17,11 +17,17 @@ from tillcast.jobs import JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    job = JOBS[arguments["job"]]
+    try:
+        options = job_options(job, arguments)
+    except TypeError as incomplete:
+        parser.error(str(incomplete))
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName(f"tillcast {arguments['job']}").getOrCreate()
-    job = JOBS[arguments["job"]]
-    result = job(spark, arguments["data_dir"], **job_options(job, arguments))
+    result = job(spark, arguments["data_dir"], **options)
     if arguments["save"]:
         result.write.parquet(arguments["save"])
     else:

@@ -66,7 +66,8 @@ class FeatureStore:
             raise ValueError(f"Feature view {view.name!r} has no column that identifies a push")
         push_id = view.tie_breakers[-1]
         history = BatchTable.open(self._spark, view.source)
-        history.append(rows.dropDuplicates([push_id]).join(history.read(), push_id, "left_anti"))
+        known = history.read_overlapping(rows, push_id)
+        history.append(rows.dropDuplicates([push_id]).join(known, push_id, "left_anti"))
         self._advance(view, view.conform(rows), run=None)
 
     def latest(self, view_name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,6 +120,21 @@ class BatchTable:
         """The table as it is now, or as it was before a batch; later writes do not show."""
         return self.read_batches(self.batches(before)).drop("batch")
 
+    def read_overlapping(
+        self, rows: DataFrame, column: str, before: int | None = None, open_ended: bool = False
+    ) -> DataFrame:
+        """The part of the table whose ``column`` lies in the range that it spans in ``rows``.
+
+        The range reaches the scan, so the batches of other times or keys are not read.
+        With ``open_ended`` it has no upper end.
+        """
+        table = self.read(before)
+        if not self.batches(before):
+            return table
+        ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+        low, high = (F.lit(end).cast(self.schema[column].dataType) for end in ends)
+        return table.where(F.col(column) >= low if open_ended else F.col(column).between(low, high))
+
     def read_batch(self, batch: int) -> DataFrame:
         return self.read_batches([batch]).drop("batch")
 

@@ -49,7 +49,7 @@ def stream_join_weather(
         reports = messages.where("is_report").select(*own)
         new = with_profile(reports, profiles, ["storestate"], spread_by="message_id")
         changed_days = readings.read_batch(batch).select(*STATE_DAY).distinct()
-        stored = joined.read(before=batch).select(*new.columns)
+        stored = joined.read_overlapping(changed_days, "date", before=batch).select(*new.columns)
         outdated = lookup(stored, changed_days, STATE_DAY, "message_id", "left_semi")
         days = (
             readings.read(before=batch + 1)
@@ -87,9 +87,10 @@ def stream_profile_as_of(
     @reading_once
     def join_batch(messages: DataFrame, batch: int) -> None:
         changes.append(messages.where("NOT is_report"), batch)
-        changed = changes.read_batch(batch).groupBy("store").agg(F.min("sent_at").alias("since"))
-        stored = joined.read(before=batch).select(*own)
-        of_changed_stores = lookup(stored, changed, ["store"], "message_id", "inner")
+        arrived = changes.read_batch(batch)
+        changed = arrived.groupBy("store").agg(F.min("sent_at").alias("since"))
+        stored = joined.read_overlapping(arrived, "sent_at", before=batch, open_ended=True)
+        of_changed_stores = lookup(stored.select(*own), changed, ["store"], "message_id", "inner")
         outdated = of_changed_stores.where("sent_at >= since")
         rows = join_as_of(
             messages.where("is_report").select(*own).union(outdated.select(*own)),

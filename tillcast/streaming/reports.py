@@ -48,7 +48,8 @@ def stream_dedup_records(
     def pass_on(reports: DataFrame, batch: int) -> None:
         # Joining on the batch's few dates keeps all other days' keys out of the shuffle.
         dates = sized(reports.select("date").distinct())
-        seen = lookup(table.read(before=batch), dates, ["date"], "message_id", "left_semi")
+        stored = table.read_overlapping(reports, "date", before=batch)
+        seen = lookup(stored, dates, ["date"], "message_id", "left_semi")
         repeat = F.expr(
             "new.store = seen.store AND new.date = seen.date AND new.message_id >= seen.message_id"
         )
