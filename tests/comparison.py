@@ -38,7 +38,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist(), name
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, run_sql(data_dir, sql))
 
 

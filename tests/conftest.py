@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables
-from tests.helpers import session_settings
-from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
+from tests.helpers import AS_ON_A_CLUSTER, session_settings
 
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -48,14 +47,5 @@ def work_dir(tmp_path) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small tables take the routes of huge ones, in a zone with daylight saving."""
-    with session_settings(
-        spark,
-        {
-            MIN_TASK_ROWS.key: 20,
-            MAX_TASK_ROWS.key: 400,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.session.timeZone": "Europe/Berlin",
-        },
-    ):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -11,9 +11,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from tillcast.schemas import Table
+from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
 from tillcast.sources.tables import BatchTable
 from tillcast.streaming.subscriber import StreamOptions
 
+# Makes small tables take the routes of huge ones, in a zone with daylight saving.
+AS_ON_A_CLUSTER = {
+    MIN_TASK_ROWS.key: 20,
+    MAX_TASK_ROWS.key: 400,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "Europe/Berlin",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),

@@ -7,7 +7,14 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tillcast.sources.database import private_database
-from tillcast.sources.files import OwnFiles, decide_once, materialize, shared_folder, work_folder
+from tillcast.sources.files import (
+    OwnFiles,
+    decide_once,
+    materialize,
+    replace_table,
+    shared_folder,
+    work_folder,
+)
 from tillcast.sources.tables import BatchTable, KeyedTable, read_location, small_table
 
 PAIRS = "key int, value string"
@@ -116,3 +123,15 @@ def test_writing_leaves_the_session_settings_as_they_were(spark):
     before = spark.conf.getAll
     materialize(spark.range(1))
     assert spark.conf.getAll == before
+
+
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path, work_dir):
+    replace_table(spark.range(5), work_dir)
+    assert replace_table(spark.range(2), work_dir).count() == 2
+
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for occupied in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            replace_table(spark.range(1), str(occupied))
+    assert notes.read_text() == "keep me"

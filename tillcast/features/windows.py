@@ -71,7 +71,7 @@ def deviation_slope(history: StoreHistory, days: Days) -> str:
 
     covariance = window_mean(f"{dx} * {dy_total}", with_sales)
     variance = window_mean(f"{dx} * {dx} * {reports}", reports)
-    return history.result(f"try_divide({covariance}, {variance})")
+    return history.nested_result(f"try_divide({covariance}, {variance})")
 
 
 def least_squares_slope(history: StoreHistory, days: Days) -> str:

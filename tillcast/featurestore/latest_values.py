@@ -15,8 +15,8 @@ from tillcast.featurestore.views import (
 )
 from tillcast.functions.times import instant
 from tillcast.schemas import REPORTS, REQUESTS, SIGNALS
-from tillcast.sources.files import work_folder
-from tillcast.sources.tables import BatchTable, read_table, replace_table, table_path
+from tillcast.sources.files import replace_table, work_folder
+from tillcast.sources.tables import BatchTable, read_table, table_path
 
 
 def materialize_latest(

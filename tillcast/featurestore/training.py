@@ -13,8 +13,8 @@ from tillcast.featurestore.views import report_view
 from tillcast.functions.calendar import CALENDAR_INPUTS, calendar_columns
 from tillcast.functions.times import instant
 from tillcast.schemas import ARCHIVE, REPORTS
-from tillcast.sources.files import work_folder
-from tillcast.sources.tables import read_location, read_table, replace_table
+from tillcast.sources.files import replace_table, work_folder
+from tillcast.sources.tables import read_table
 
 # The sales model's inputs and its target.
 MODEL_FEATURES = tuple(f"reports:{name}" for name in (*CALENDAR_INPUTS, "sales"))

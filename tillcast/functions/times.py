@@ -24,6 +24,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18, 6)")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """The time from ``start`` to ``end`` in hours; whole microseconds are rounded only once."""
+    return (seconds_between(start, end) * 1_000_000).cast("bigint") / 3_600_000_000
+
+
 def within(earlier: Column, later: Column, span: timedelta | None) -> Column:
     """Whether ``earlier`` is at or before ``later``, and by no more than ``span``."""
     if span is None:

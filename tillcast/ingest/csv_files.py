@@ -27,9 +27,15 @@ from tillcast.sources.csv_folder import (
     read_csv_files,
     write_csv,
 )
-from tillcast.sources.files import materialize, read_documents, work_folder, write_document
+from tillcast.sources.files import (
+    materialize,
+    read_documents,
+    replace_table,
+    work_folder,
+    write_document,
+)
 from tillcast.sources.schema_registry import subject_of
-from tillcast.sources.tables import BatchTable, read_table, replace_table
+from tillcast.sources.tables import BatchTable, read_table
 from tillcast.sources.topics import Broker
 
 log = logging.getLogger(__name__)

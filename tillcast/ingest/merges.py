@@ -2,24 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.profiles import current_profiles
 from tillcast.operators.latest import latest_per_key
 from tillcast.operators.validation import well_formed
-from tillcast.schemas import PROFILE_FEED, PROFILES, REPORT_FEED, REPORTS, Feed, names, typed_ddl
+from tillcast.schemas import PROFILE_FEED, PROFILES, REPORT_FEED, REPORTS, Feed, typed_ddl
 from tillcast.sources.files import materialize, work_folder
 from tillcast.sources.tables import KeyedTable, read_table
 
 STORE_DAY = ["store", "date"]
 
 
-def business_day(row_id: str) -> Column:
-    """With the store, what makes two reports the same; an undated one equals no other."""
-    return F.coalesce(F.col("date").cast("string"), F.col(row_id).cast("string"))
-
-
 def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """Let changes replace whole rows, and return the table with each row's ``action``.
 
@@ -43,10 +38,14 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
 
 
 def dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the latest arrival of each store and day, and count its ``versions``."""
-    reports = read_table(spark, data_dir, REPORTS).withColumn("_day", business_day("id"))
-    latest = latest_per_key(reports, ["store", "_day"], ["event_timestamp", "id"], "versions")
-    return latest.drop("_day")
+    """Keep the latest arrival of each store and day, and count its ``versions``.
+
+    An undated report repeats no other, so it is always kept.
+    """
+    reports = read_table(spark, data_dir, REPORTS)
+    keyed = reports.withColumn("_undated", F.expr("if(date IS NULL, id, NULL)"))
+    latest = latest_per_key(keyed, [*STORE_DAY, "_undated"], ["event_timestamp", "id"], "versions")
+    return latest.drop("_undated")
 
 
 def upsert_records(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

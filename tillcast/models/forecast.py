@@ -15,8 +15,8 @@ from tillcast.functions import measures
 from tillcast.models import metrics
 from tillcast.operators.lookup import lookup
 from tillcast.schemas import PROFILES, REPORTS
-from tillcast.sources.files import materialize, work_folder
-from tillcast.sources.tables import read_table, replace_table
+from tillcast.sources.files import materialize, replace_table, work_folder
+from tillcast.sources.tables import read_table
 
 # The kinds of day that get a factor of their own.
 _OPEN_DAYS = (

@@ -12,8 +12,8 @@ from tillcast.models.boosting import BoostingSettings, TrainingSet
 from tillcast.models.examples import calendar_examples, with_split
 from tillcast.models.registry import ModelRegistry
 from tillcast.schemas import REPORTS, REQUESTS
-from tillcast.sources.files import work_folder
-from tillcast.sources.tables import read_table, replace_table, table_path
+from tillcast.sources.files import replace_table, work_folder
+from tillcast.sources.tables import read_table, table_path
 
 
 def calendar_model(spark: SparkSession, data_dir: str, root: str, version: str) -> PipelineModel:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.features.profiles import with_profile
 from tillcast.functions import measures
 from tillcast.functions.calendar import month_label
-from tillcast.functions.times import seconds_between
+from tillcast.functions.times import hours_between
 from tillcast.schemas import PROFILES, REPORTS
 from tillcast.sources.tables import read_table
 
@@ -70,12 +70,12 @@ def approx_arrival_delay(
 
     The high percentiles tell how far back a feature refresh has to look.
     """
-    delay = seconds_between(F.col("date").cast("timestamp_ntz"), F.col("event_timestamp"))
+    delay = hours_between(F.col("date").cast("timestamp_ntz"), F.col("event_timestamp"))
     hours = F.col("hours")
     months = (
         read_table(spark, data_dir, REPORTS)
         .where("date IS NOT NULL")
-        .withColumn("hours", delay.cast("double") / 3600)
+        .withColumn("hours", delay)
         .coalesce(_MAX_SKETCHES)
         .groupBy(F.trunc(F.to_date("event_timestamp"), "month").alias("arrival_month"))
         .agg(

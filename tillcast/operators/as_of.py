@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.times import instant, seconds_between, within
 from tillcast.operators.lookup import lookup, sized
-from tillcast.operators.skew import range_cuts, take_census, with_range
+from tillcast.operators.skew import KeyCensus, range_cuts, take_census, with_range
 from tillcast.sources.files import materialize
 
 Combine = Callable[[str], Column]
@@ -74,8 +74,7 @@ def accumulate_as_of(
     ordinary_questions, hot_questions = census.split(questions)
     ordinary_events, hot_events = census.split(events)
     timeline = _timeline(hot_questions.select(key, time).dropna(), hot_events)
-    periods = census.pieces(census.hot_rows)
-    answers = _sweep_in_periods(timeline, key, time, values, combine, periods)
+    answers = _sweep_in_periods(timeline, key, time, values, combine, census)
     return sweep(ordinary_questions, ordinary_events).unionByName(
         lookup(hot_questions, sized(answers), [key, time], spread_by=question_id)
     )
@@ -99,7 +98,7 @@ def _sweep(
 
 
 def _sweep_in_periods(
-    timeline: DataFrame, key: str, time: str, values: list[str], combine: Combine, periods: int
+    timeline: DataFrame, key: str, time: str, values: list[str], combine: Combine, census: KeyCensus
 ) -> DataFrame:
     """Answer each asked instant of the hot keys once, one task per key and period.
 
@@ -111,7 +110,8 @@ def _sweep_in_periods(
     instants = materialize(
         timeline.groupBy(key, time).agg(F.max("_asked").alias("_asked"), *combined)
     )
-    instants = with_range(instants, "_period", position, range_cuts(instants, position, periods))
+    cuts = range_cuts(instants, position, census.pieces(census.hot_rows), census.hot_rows)
+    instants = with_range(instants, "_period", position, cuts)
 
     before = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     openings = (

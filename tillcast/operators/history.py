@@ -124,11 +124,14 @@ class StoreHistory:
         return _window_sum(self._term_sums, self._terms[term], days)
 
     def result(self, formula: str) -> str:
-        """Compute a formula over window results before the lags and joins, not after them.
+        """Compute a formula over sums, counts and means as soon as those are known.
 
-        Those steps then carry one column instead of the many that it is made of. It also
-        keeps the last step's generated code small enough for the JVM to compile.
+        The later steps then carry one column instead of the many that it is made of.
         """
+        return self._terms[formula]
+
+    def nested_result(self, formula: str) -> str:
+        """Like :meth:`result`, for a formula that uses nested sums."""
         return self._results[formula]
 
     def lag(self, value: str, rows: int) -> str:
@@ -243,7 +246,7 @@ def _in_slices(rows: DataFrame, days: DataFrame, slice_rows: int, reach: int) ->
     total, largest_day = days.selectExpr("sum(_reports)", "max(_reports)").first()
     keys, blocks = _STORE_DAY, days
     if largest_day > block_rows:
-        cuts = range_cuts(rows, F.col("id"), math.ceil(total / block_rows))
+        cuts = range_cuts(rows, F.col("id"), math.ceil(total / block_rows), total)
         rows = with_range(rows, "_block", F.col("id"), cuts)
         keys = [*_STORE_DAY, "_block"]
         blocks = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_reports")))

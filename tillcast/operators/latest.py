@@ -1,8 +1,8 @@
 """Keeping one whole row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,19 +14,24 @@ def latest_per_key(
     This is an aggregation, so every task sends on one row per key however many it read.
     ``count_as`` names an extra column that tells how many rows the key had.
     """
-    return _pick(rows, keys, order, F.max_by, count_as)
+    return _pick(rows, keys, order, F.max, count_as)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the least ``order`` for each key."""
-    return _pick(rows, keys, order, F.min_by, None)
+    return _pick(rows, keys, order, F.min, None)
 
 
-def _pick(rows, keys, order, choose, count_as):
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(
-        choose(F.struct(*others), F.struct(*order)).alias("_row"), F.count("*").alias("_count")
-    )
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    extreme: Callable[[Column], Column],
+    count_as: str | None,
+) -> DataFrame:
+    # Structs compare field by field, so the ordering columns go first.
+    ranked = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    picked = rows.groupBy(*keys).agg(extreme(ranked).alias("_row"), F.count("*").alias("_count"))
     columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
     if count_as:
         columns.append(F.col("_count").alias(count_as))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS, cores
 
-# Rows are never planned in more shares than this. It bounds both the list of hot keys
-# and the list of range cuts, the only things here that leave the executors.
+# This bounds both the list of hot keys and the list of range cuts, the only things here
+# that leave the executors.
 MAX_SHARES = 20_000
 
 # A hot key is cut several times finer than a task's share, as some pieces land together.
 _PIECES_PER_SHARE = 4
 
+# So many values of a range are enough to place its ends within a few percent.
+_VALUES_PER_RANGE = 500
+
 
 @dataclass(frozen=True)
 class KeyCensus:
@@ -34,7 +37,7 @@ class KeyCensus:
     @property
     def piece_rows(self) -> int:
         """How many rows each piece of a hot key should have."""
-        return math.ceil(self.task_rows / _PIECES_PER_SHARE)
+        return math.ceil(max(self.task_rows / _PIECES_PER_SHARE, self.hot_rows / MAX_SHARES))
 
     def pieces(self, rows: int) -> int:
         return math.ceil(rows / self.piece_rows)
@@ -52,15 +55,14 @@ class KeyCensus:
 def task_share(spark: SparkSession, total_rows: int) -> int:
     """How many of ``total_rows`` one task may take without holding up the others."""
     fair = min(math.ceil(total_rows / cores(spark)), MAX_TASK_ROWS.get(spark))
-    return max(fair, MIN_TASK_ROWS.get(spark), math.ceil(total_rows / MAX_SHARES))
+    return max(fair, MIN_TASK_ROWS.get(spark))
 
 
 def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
     """Count rows per key, in one job that reads only the key columns.
 
-    Fewer than ``MAX_SHARES`` keys can each exceed a task's share, so the heaviest
-    ``MAX_SHARES`` include every hot one. The census only chooses a route for each
-    key; both routes give the same result.
+    Only the heaviest ``MAX_SHARES`` keys can be hot; no other holds more than one row in
+    that many. The census just chooses a route for each key, and both give the same result.
     """
     spark = rows.sparkSession
     counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
@@ -73,13 +75,19 @@ def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
     return KeyCensus(tuple(keys), total_rows, task_rows, hot_counts)
 
 
-def range_cuts(rows: DataFrame, value: Column, parts: int) -> list[float]:
-    """Values that cut the rows into about ``parts`` equally full ranges, however uneven."""
+def range_cuts(rows: DataFrame, value: Column, parts: int, total_rows: int = 0) -> list[float]:
+    """Values that cut the rows into about ``parts`` equally full ranges, however uneven.
+
+    Cuts decide where rows are processed, never which. Given ``total_rows``, they are placed
+    from a bounded number of values, so that the task that merges the sketches stays small.
+    """
     parts = min(parts, MAX_SHARES)
     if parts < 2:
         return []
     levels = [part / parts for part in range(1, parts)]
     values = rows.select(value.cast("double").alias("value"))
+    if total_rows > parts * _VALUES_PER_RANGE:
+        values = values.sample(parts * _VALUES_PER_RANGE / total_rows, seed=0)
     return sorted(set(values.approxQuantile("value", levels, 0.25 / parts)))
 
 

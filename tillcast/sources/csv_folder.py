@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.csv_text import split_line
 from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import Table
-from tillcast.settings import compilable_code
-from tillcast.sources.files import exists, materialize
+from tillcast.sources.files import exists, materialize, replace_output
 from tillcast.sources.tables import read_table
 
 # RFC 4180: quotes are doubled, nothing is trimmed, and null and empty text are blank.
@@ -77,8 +76,7 @@ def read_csv_files(
 def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | str | None = None) -> None:
     """Replace ``path`` with CSV files that have a header and quote only where needed."""
     ordered = rows.select(*column_list(columns or rows.columns))
-    with compilable_code(rows.sparkSession):
-        ordered.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    replace_output(ordered, path, "csv", **_WRITE_OPTIONS)
 
 
 def column_list(columns: Sequence[str] | str) -> list[str]:

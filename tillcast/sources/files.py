@@ -1,4 +1,4 @@
-"""Folders and small documents on whichever file system the cluster shares."""
+"""Folders, outputs and small documents on whichever file system the cluster shares."""
 
 import json
 import tempfile
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.settings import compilable_code
 
+# Spark leaves one of these in every folder that it has written or begun to write.
+_OUTPUT_MARKS = ("_SUCCESS", "_temporary", "part-*")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -85,10 +89,21 @@ def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_folder(spark)}/tillcast/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write a table in one of Spark's save modes, and return what it now holds."""
-    with compilable_code(rows.sparkSession):
-        rows.write.mode(mode).parquet(path)
+def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write rows in place of an earlier output, finished or not, and of nothing else."""
+    spark = rows.sparkSession
+    file_system, location = _open(spark, path)
+    occupied = file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    if occupied and not any(matching(spark, f"{path}/{mark}") for mark in _OUTPUT_MARKS):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    writer = rows.write.format(file_format).options(**options).option(_MARK_SUCCESS, True)
+    with compilable_code(spark):
+        writer.mode("overwrite").save(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Parquet table and return what it now holds."""
+    replace_output(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -99,7 +114,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, None, "temporary")
-    stored = write_parquet(rows, path)
+    stored = replace_table(rows, path)
     file_system, location = _open(spark, path)
     file_system.deleteOnExit(location)
     return stored

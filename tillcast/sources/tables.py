@@ -1,4 +1,4 @@
-"""Parquet tables: declared inputs, replaced outputs, and tables that grow by batches."""
+"""Parquet tables: declared inputs, and tables that grow by batches."""
 
 from collections.abc import Sequence
 from typing import Self
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.latest import latest_per_key
 from tillcast.schemas import Table
-from tillcast.sources.files import exists, matching, read_documents, write_document, write_parquet
+from tillcast.sources.files import exists, matching, read_documents, replace_table, write_document
 
 # Batch 0 holds a table's initial content, if it has any.
 INITIAL_BATCH = 0
@@ -35,11 +35,6 @@ def read_location(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a table and return what it now holds."""
-    return write_parquet(rows, path, "overwrite")
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of computed rows, such as a model's coefficients, as a DataFrame.
 

@@ -7,7 +7,6 @@ from tillcast.features.profiles import with_profile
 from tillcast.functions import measures
 from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.competition import COMPETITION_INPUTS, competition_columns
-from tillcast.ingest.merges import business_day
 from tillcast.models.scoring import calendar_model, score_dates
 from tillcast.operators.latest import earliest_per_key
 from tillcast.operators.lookup import lookup, sized
@@ -57,7 +56,8 @@ def stream_dedup_records(
         table.upsert(firsts.alias("new").join(seen.alias("seen"), repeat, "left_anti"), batch)
 
     stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
-    keyed = stream.withColumn("day_key", business_day("message_id"))
+    # An undated report repeats no other, so it gets a key of its own.
+    keyed = stream.withColumn("day_key", F.expr("coalesce(string(date), string(message_id))"))
     consume(keyed.select(*table.schema.names), table, pass_on, every=options.every)
     return table.read().drop("day_key")
 
