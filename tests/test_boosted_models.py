@@ -222,3 +222,8 @@ def test_forecasts_beat_weekday_means_without_seeing_the_future(spark, sample_di
     np.testing.assert_allclose(rows.rmspe_nonzero, rmspe(rows[rows.sales != 0]), rtol=1e-9)
     np.testing.assert_allclose(blind.prediction[:-1], rows.prediction, rtol=1e-6, atol=1e-3)
     assert np.isfinite(blind.prediction).all()
+
+
+def test_forecasts_without_any_history_are_still_finite(spark, awkward_dir):
+    forecasts = forecast_holdout_weeks(spark, awkward_dir, first_day="1900-01-01").toPandas()
+    assert len(forecasts) and np.isfinite(forecasts.prediction).all()

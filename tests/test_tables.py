@@ -10,9 +10,11 @@ from tillcast.sources.database import private_database
 from tillcast.sources.files import (
     OwnFiles,
     decide_once,
+    exists,
     materialize,
     replace_table,
     shared_folder,
+    short_lived_tables,
     work_folder,
 )
 from tillcast.sources.tables import BatchTable, KeyedTable, read_location, small_table
@@ -59,6 +61,27 @@ def test_upserts_read_the_same_across_snapshots(spark, work_dir, monkeypatch):
     }
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    initial = spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    table = KeyedTable(spark, work_dir, PAIRS, ["key"]).seed(initial)
+
+    for value in ("first", "second"):
+        batch = table.upsert(small_table(spark, [(7, value)], PAIRS))
+
+    assert table.read_batch(batch).collect() == table.read().where("key = 7").collect()
+    assert table.read().count() == 5000
+
+
+def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        files = materialize(lasting).inputFiles()
+
+    assert files and not any(exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_decision_outlives_the_run_that_made_it(spark, work_dir):
     assert decide_once(spark, f"{work_dir}/choice.json", lambda: {"name": "é"}) == {"name": "é"}
     assert decide_once(spark, f"{work_dir}/choice.json", lambda: "other") == {"name": "é"}

@@ -30,6 +30,10 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the open, promotion and holiday fields into 0/1 inputs; add sales per customer."""
+    """Turn the open, promotion and holiday fields into 0/1 inputs; add sales per customer.
+
+    Models take no nulls, so an unknown flag is 0 and a store not known to be open is closed.
+    ``holiday_code_flag`` also counts public holidays that are coded by letter.
+    """
     reports = read_table(spark, data_dir, REPORTS)
     return reports.selectExpr("id", *(f"{sql} AS {name}" for name, sql in DAY_FLAGS.items()))

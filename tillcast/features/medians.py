@@ -24,7 +24,11 @@ LONG_MEDIANS = (Quantile("median_365", "sales", 365), Quantile("median_730", "sa
 
 
 def rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every report the exact trailing medians of its store's sales and customers."""
+    """Give every report the exact trailing medians of its store's sales and customers.
+
+    A column's suffix is its window in days; ``promo`` columns cover promotion days only.
+    Unlike the means in the wide table, these shrug off a report with a slipped decimal.
+    """
     reports = read_table(spark, data_dir, REPORTS).withColumns(
         {
             "promo_sales": F.expr(measures.PROMO_SALES),
@@ -40,14 +44,22 @@ def rolling_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exact percentiles of the trailing quarter's sales, per store and day."""
+    """Compute exact percentiles of the trailing quarter's sales, per store and day.
+
+    They give the band in which a day's sales are ordinary. ``n_values`` tells how many reports
+    they rest on; between two of those they are interpolated.
+    """
     return trailing_quantiles(read_table(spark, data_dir, REPORTS), PERCENTILES).selectExpr(
         "store", "date", "p10_count AS n_values", *(level.name for level in PERCENTILES)
     )
 
 
 def approx_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the trailing one- and two-year median sales per store and day."""
+    """Estimate the trailing one- and two-year median sales per store and day.
+
+    It spares the extra passes that exact medians of a very busy store need. Estimates are
+    within half a percent in rank, and the counts are exact.
+    """
     reports = read_table(spark, data_dir, REPORTS)
     return approximate_trailing_quantiles(reports, LONG_MEDIANS).selectExpr(
         "store",

@@ -27,7 +27,11 @@ def with_profile(
 
 
 def competition_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every report the age and the rounded log distance of the nearest competitor."""
+    """Give every report the age and the rounded log distance of the nearest competitor.
+
+    Both come from the store's current profile. The age counts days from the first of the
+    competitor's opening month and is negative before it.
+    """
     reports = read_table(spark, data_dir, REPORTS)
     features = competition_columns()
     return (

@@ -56,7 +56,11 @@ def with_weather(reports: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def relative_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every report its state's weather that day and its ratio to the week before."""
+    """Give every report its state's weather that day and its ratio to the week before.
+
+    Shoppers react to a change in the weather more than to its level. Each earlier day counts
+    once, however many readings it has; after a dry week the rain ratio is null.
+    """
     reports = with_profile(
         read_table(spark, data_dir, REPORTS), read_table(spark, data_dir, PROFILES), ["storestate"]
     )
@@ -65,7 +69,11 @@ def relative_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_state_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the readings to one row per state and day, with the means of the week before."""
+    """Reduce the readings to one row per state and day, with the means of the week before.
+
+    This is the form to join to. ``distinct_readings`` above 1 shows days on which stations
+    disagree, as opposed to a reading that was merely sent twice.
+    """
     readings = located_readings(read_table(spark, data_dir, WEATHER))
     days = readings.groupBy(*STATE_DAY).agg(
         F.count("*").alias("readings"),

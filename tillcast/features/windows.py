@@ -148,25 +148,43 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holiday_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count a store's holiday reports in the seven days before, from and after each date."""
+    """Count a store's holiday reports in the seven days before, from and after each date.
+
+    School and public holidays both count. Looking ahead leaks nothing, since holidays are
+    known in advance. A week without any report gives null rather than 0.
+    """
     return per_report(spark, data_dir, holiday_count_columns)
 
 
 def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the quarterly and yearly sales trends that the feature tables hold."""
+    """Compute the quarterly and yearly sales trends that the feature tables hold.
+
+    They follow :func:`deviation_slope`. Use ``trend_least_squares`` for a true regression.
+    """
     return per_report(spark, data_dir, trend_columns)
 
 
 def trend_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to the trailing quarter and year of sales and give its slope per day."""
+    """Fit a line to the trailing quarter and year of sales and give its slope per day.
+
+    Every report with sales is one point. The slope is null until the points span two dates.
+    """
     return per_report(spark, data_dir, least_squares_columns)
 
 
 def rolling_customer_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much a store's customer count varied over five trailing horizons."""
+    """Measure how much a store's customer count varied over five trailing horizons.
+
+    Each column is a sample standard deviation, named for its window in days. Closed days
+    count, and fewer than two values give null.
+    """
     return per_report(spark, data_dir, customer_deviation_columns)
 
 
 def rolling_harmonic_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute trailing harmonic means of positive sales, which peak days hardly move."""
+    """Compute trailing harmonic means of positive sales, which peak days hardly move.
+
+    A column's suffix is its window in days. Zero and negative sales have no reciprocal that
+    would make sense here and are left out.
+    """
     return per_report(spark, data_dir, harmonic_mean_columns)

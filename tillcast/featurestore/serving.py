@@ -48,7 +48,11 @@ def record_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for every request the latest report of its store that was known at its time."""
+    """Find for every request the latest report of its store that was known at its time.
+
+    Arrival time decides, not the business day, so a training row sees just what a live
+    prediction would have seen. Of reports that arrived together the highest id wins.
+    """
     requests = read_table(spark, data_dir, REQUESTS).select("request_id", "store", ENTITY_TIME)
     features = ("id", ENTITY_TIME, "date", "sales", "customers", "promo")
     wanted = [f"daily:{name}" for name in features]
@@ -61,7 +65,11 @@ def store_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_service_as_of(
     spark: SparkSession, data_dir: str, *, service: str = STORE_ACTIVITY.name
 ) -> DataFrame:
-    """Fetch a service's features from views of different lifetimes, as of each request."""
+    """Fetch a service's features from views of different lifetimes, as of each request.
+
+    Columns are named ``view__feature``. Each view is looked up on its own, so one whose values
+    have expired gives nulls and leaves the others untouched.
+    """
     requests = read_table(spark, data_dir, REQUESTS)
     found = historical_features(
         store_catalog(data_dir), requests, service, row_id="request_id", full_names=True
@@ -72,7 +80,10 @@ def feature_service_as_of(
 def scoring_features_now(
     spark: SparkSession, data_dir: str, *, run_time: str = "2024-12-15 12:00"
 ) -> DataFrame:
-    """Fetch each requested store's latest report as of the time of a scoring run."""
+    """Fetch each requested store's latest report as of the time of a scoring run.
+
+    The requests' own times are ignored. ``age_seconds`` tells how stale each answer is.
+    """
     requests = read_table(spark, data_dir, REQUESTS).select("request_id", "store")
     wanted = [f"daily:{name}" for name in (ENTITY_TIME, "date", "sales", "customers")]
     age = seconds_between(F.col(ENTITY_TIME), instant(run_time))
@@ -84,7 +95,11 @@ def scoring_features_now(
 
 
 def on_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine a store's footfall figures with values that come with each request."""
+    """Combine a store's footfall figures with values that come with each request.
+
+    Such features cannot be stored in advance. The figures are those valid at the request's
+    time, and the sums are null when there are none.
+    """
     wanted = [
         "signals:conv_rate",
         "signals:acc_rate",
@@ -133,7 +148,11 @@ def rolling_mean_as_known(spark: SparkSession, data_dir: str, *, days: int = 30)
 
 
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the requests that find fresh, expired or no footfall figures."""
+    """Count per day the requests that find fresh, expired or no footfall figures.
+
+    Many ``expired`` requests mean that stores push too rarely for the view's lifetime;
+    ``missing`` ones have no earlier figures at all. The ages cover fresh requests only.
+    """
     requests = read_table(spark, data_dir, REQUESTS).dropna(subset=[ENTITY_TIME])
     answered = join_as_of(
         requests,

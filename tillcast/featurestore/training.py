@@ -85,7 +85,11 @@ def typed_feature_view(
 def entities_before_cutoff(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2024-12-01"
 ) -> DataFrame:
-    """List the distinct reports, live or archived, that arrived before a cutoff."""
+    """List the distinct reports, live or archived, that arrived before a cutoff.
+
+    Each is an id with its arrival time. Training on this list gives the same examples on every
+    run, however much has been loaded since.
+    """
     reports = read_table(spark, data_dir, REPORTS).union(read_table(spark, data_dir, ARCHIVE))
     arrived = reports.where(F.col("event_timestamp") < instant(cutoff))
     return arrived.select("id", "event_timestamp").distinct()

@@ -63,7 +63,11 @@ def upsert_records(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 def upsert_store_profiles(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge re-sent master data from the topic into one current profile per store."""
+    """Merge re-sent master data from the topic into one current profile per store.
+
+    A store's last-sent loadable message replaces its whole profile. Returns the table with the
+    ``action`` that the merge took on each row.
+    """
     work_dir = work_folder(spark, work_dir, "upsert_store_profiles")
     table = KeyedTable(spark, f"{work_dir}/profiles", typed_ddl(PROFILE_FEED.fields), ["store"])
     table.seed(current_profiles(read_table(spark, data_dir, PROFILES)))

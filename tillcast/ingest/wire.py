@@ -52,7 +52,11 @@ def decode_wire_messages(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Decode the binary report topic, telling undecodable messages apart without stopping."""
+    """Decode the binary report topic, telling undecodable messages apart without stopping.
+
+    Every message gets a row with a ``status``; its fields stay text. Undecodable payloads are
+    also kept byte for byte, so they can be replayed once their cause is known.
+    """
     work_dir = work_folder(spark, work_dir, "decode_wire_messages")
     topics = Subscriber(spark, data_dir, work_dir, options)
     decoded = decode_topic(
@@ -68,7 +72,10 @@ def ingest_wire_records(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Load the binary report topic straight into a typed table: decode, check and append."""
+    """Load the binary report topic straight into a typed table: decode, check and append.
+
+    A payload that cannot be decoded is quarantined as a failed read, with its status.
+    """
     work_dir = work_folder(spark, work_dir, "ingest_wire_records")
     topics = Subscriber(spark, data_dir, work_dir, options)
     decoded = as_feed(topics.binary_reports(), topics.registry(), REPORT_FEED.topic)

@@ -17,7 +17,11 @@ from tillcast.sources.tables import read_table, small_table
 def baseline_rmspe(
     spark: SparkSession, data_dir: str, *, windows: Sequence[int] = (30, 90, 365)
 ) -> DataFrame:
-    """Score a store's trailing mean sales as a forecast, for several window lengths."""
+    """Score a store's trailing mean sales as a forecast, for several window lengths.
+
+    A model is worth running only if it beats these. Days without sales swamp ``rmspe``, so
+    ``rmspe_nonzero`` is the figure to compare with.
+    """
     history = StoreHistory()
     means = {days: history.mean(measures.SALES, trailing(days)) for days in windows}
     forecasts = ", ".join(

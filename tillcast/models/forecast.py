@@ -67,6 +67,8 @@ def fit_day_factor(past: DataFrame) -> Column:
         )
     )
     examples = materialize(days).withColumn("features", array_to_vector(F.array(*kinds)))
+    if examples.isEmpty():
+        return F.lit(1.0)
     regression = LinearRegression(weightCol="weight", solver="normal", regParam=_RIDGE_PENALTY)
     model = regression.fit(examples)
     effects = (kind * float(effect) for kind, effect in zip(kinds, model.coefficients))

@@ -106,7 +106,11 @@ def least_squares(moments: np.ndarray) -> tuple[list[float] | None, float]:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop incomplete rows and scale inputs and target to mean 0 and deviation 1."""
+    """Drop incomplete rows and scale inputs and target to mean 0 and deviation 1.
+
+    Gradient descent needs inputs of like size. The deviation is that of the population, and a
+    constant column becomes 0.
+    """
     examples = calendar_examples(spark, data_dir)
     moments = _all_moments(examples)
     # Without examples there is nothing to scale, and any matrix serves.
@@ -151,7 +155,11 @@ def linear_descent_trace(
     learning_rate: float = LEARNING_RATE,
     epochs: int = EPOCHS,
 ) -> DataFrame:
-    """Descend on all examples and report the loss and the weights after every epoch."""
+    """Descend on all examples and report the loss and the weights after every epoch.
+
+    Use it to see whether a learning rate converges. Epoch 0 is the all-zero start, and all
+    values are in standardized units.
+    """
     moments = _all_moments(calendar_examples(spark, data_dir))
     rows = []
     if moments is not None:
@@ -162,7 +170,11 @@ def linear_descent_trace(
 
 
 def linear_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the linear model to its optimum, which fifty epochs of descent only approach."""
+    """Fit the linear model to its optimum, which fifty epochs of descent only approach.
+
+    Coefficients are in sales per unit of each input. They are null if the inputs depend on
+    each other, as they do within a single month.
+    """
     moments = _all_moments(calendar_examples(spark, data_dir))
     rows = []
     if moments is not None:

@@ -42,7 +42,11 @@ def batch_score_requests(
     model_version: str = "calendar",
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Write the predicted sales of the requested reports that are known at the run time."""
+    """Write the predicted sales of the requested reports that are known at the run time.
+
+    The model is loaded by its version, and trained first only if that was never saved. A
+    request without a known, dated report stays in the result with ``scored`` false.
+    """
     work_dir = work_folder(spark, work_dir, "batch_score_requests")
     model = calendar_model(spark, data_dir, work_dir, model_version)
     catalog = FeatureCatalog([arrival_view(table_path(data_dir, REPORTS))])

@@ -95,7 +95,11 @@ def search_hyperparameters(
     experiment: Experiment = Experiment(),
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Search at random for the boosting settings with the lowest percentage error."""
+    """Search at random for the boosting settings with the lowest percentage error.
+
+    All trials share one split. Each is recorded with its model as it ends, so a stopped search
+    resumes. Returns a row per trial, beside the error of predicting the mean.
+    """
     registry = ModelRegistry(spark, work_folder(spark, work_dir, "search_hyperparameters"))
     training = TrainingSet(with_split(calendar_examples(spark, data_dir)), CALENDAR_INPUTS)
     trials = run_search(training, experiment, registry)

@@ -73,7 +73,11 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which a store sent no report at all."""
+    """Find the stretches of days on which a store sent no report at all.
+
+    Gaps shift the lags that count reports and thin out the trailing windows. A report of a
+    closed day fills its day, and the time before a store's first report is no gap.
+    """
     days = read_table(spark, data_dir, REPORTS).select("store", "date").dropna().distinct()
     previous = F.lag("date").over(Window.partitionBy("store").orderBy("date"))
     return days.select(
@@ -85,7 +89,10 @@ def store_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_null_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many reports each candidate input would cost if rows with nulls were dropped."""
+    """Show how many reports each candidate input would cost if rows with nulls were dropped.
+
+    ``only_null_rows`` are the reports that leaving out just that input would win back.
+    """
     reports = with_profile(
         read_table(spark, data_dir, REPORTS),
         read_table(spark, data_dir, PROFILES),

@@ -26,7 +26,10 @@ _NUMERIC_FEATURES = {
 
 
 def approx_store_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of each store's sales on open days, with and without promotion."""
+    """Estimate the spread of each store's sales on open days, with and without promotion.
+
+    Unlike the store averages, these are not moved by a few wrong reports.
+    """
     return (
         read_table(spark, data_dir, REPORTS)
         .where("open AND sales IS NOT NULL")
@@ -39,7 +42,10 @@ def approx_store_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every percentile of the numeric inputs, to check ranges and choose bins."""
+    """Estimate every percentile of the numeric inputs, to check ranges and choose bins.
+
+    Counts, minima and maxima are exact, so impossible values show up as they are.
+    """
     reports = with_profile(
         read_table(spark, data_dir, REPORTS),
         read_table(spark, data_dir, PROFILES),

@@ -45,8 +45,11 @@ TRAINING_NULL_LOSSES = f"""
     )
     SELECT feature, count(*) FILTER (is_null) AS null_rows,
            count(*) FILTER (is_null AND nulls = 1) AS only_null_rows,
-           count(*) FILTER (nulls = 0) AS complete_rows, count(*) AS total_rows
-    FROM cells GROUP BY feature
+           count(*) FILTER (nulls = 0) AS complete_rows, count(id) AS total_rows
+    FROM cells RIGHT JOIN (
+        SELECT column_name AS feature FROM (DESCRIBE FROM missing) WHERE column_name != 'id'
+    ) USING (feature)
+    GROUP BY feature
 """
 
 REPORTING_STORES = f"""

@@ -3,7 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,8 @@ from tillcast.settings import compilable_code
 _OUTPUT_MARKS = ("_SUCCESS", "_temporary", "part-*")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_short_lived: ContextVar["OwnFiles | None"] = ContextVar("short_lived", default=None)
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _open(spark, path)
     file_system.mkdirs(location)
@@ -110,16 +119,32 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a temporary table that outlives the loss of any executor.
 
-    The table lies in a new folder, which is removed when the application ends.
+    The table lies in a new folder, which is removed at the end of the enclosing
+    :func:`short_lived_tables` block, or else when the application ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, None, "temporary")
+    if owner := _short_lived.get():
+        owner.about_to_create(path)
+        return replace_table(rows, path)
     stored = replace_table(rows, path)
     file_system, location = _open(spark, path)
     file_system.deleteOnExit(location)
     return stored
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes when it ends, so that a long stream piles up nothing."""
+    owner = OwnFiles(spark)
+    token = _short_lived.set(owner)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        owner.remove_all()
+
+
 class OwnFiles:
     """Remembers the files and folders that its owner made, to remove those and no others."""
 

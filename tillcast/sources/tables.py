@@ -11,12 +11,21 @@ from pyspark.sql.types import StructType
 
 from tillcast.operators.latest import latest_per_key
 from tillcast.schemas import Table
-from tillcast.sources.files import exists, matching, read_documents, replace_table, write_document
+from tillcast.sources.files import (
+    decide_once,
+    exists,
+    matching,
+    read_documents,
+    replace_table,
+    size_in_bytes,
+    write_document,
+)
 
 # Batch 0 holds a table's initial content, if it has any.
 INITIAL_BATCH = 0
 
 _SCHEMAS = "_schemas"
+_SNAPSHOTS = "_snapshots"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -99,9 +108,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Write rows as the given or the next batch, and return its number."""
         batch = self.next_batch() if batch is None else batch
-        folder = f"{self.path}/batch={batch}"
-        if not exists(self.spark, f"{folder}/_SUCCESS"):
-            replace_table(self._conform(rows), folder)
+        if not exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+            replace_table(self._conform(rows), self._folder(batch))
         return batch
 
     def append_if_any(self, rows: DataFrame, batch: int) -> bool:
@@ -139,7 +147,10 @@ class BatchTable:
         if not batches:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.parquet(*map(self._folder, batches))
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         # Selecting first makes a missing column an error; ``to`` alone would fill in nulls.
@@ -149,8 +160,9 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A batch table with one row per non-null key, where later batches replace earlier rows.
 
-    An upsert writes only the changed rows. Every ``SNAPSHOT_EVERY``-th batch is written
-    in full instead, so a reader never merges more batches than that.
+    An upsert writes only the changed rows, and a reader lays them over the last snapshot.
+    Every ``SNAPSHOT_EVERY``-th batch becomes a new snapshot if the changes have outgrown the
+    old one, so rewriting the table never costs much more than the changes themselves did.
     """
 
     SNAPSHOT_EVERY = 16
@@ -164,14 +176,13 @@ class KeyedTable(BatchTable):
     def upsert(self, changes: DataFrame, batch: int | None = None) -> int:
         """Insert or replace whole rows; ``changes`` has at most one row per key."""
         batch = self.next_batch() if batch is None else batch
-        if batch % self.SNAPSHOT_EVERY == 0:
+        if batch % self.SNAPSHOT_EVERY == 0 and self._outgrown(batch):
+            decide_once(self.spark, f"{self.path}/{_SNAPSHOTS}/{batch}.json", lambda: batch)
             changes = self._overlay(self.read(before=batch), self._conform(changes))
         return self.append(changes, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        batches = self.batches(before)
-        snapshot = max((n for n in batches if n % self.SNAPSHOT_EVERY == 0), default=INITIAL_BATCH)
-        live = [number for number in batches if number >= snapshot]
+        live = self._live_batches(before)
         base = self.read_batches(live[:1]).drop("batch")
         if len(live) < 2:
             return base
@@ -180,5 +191,15 @@ class KeyedTable(BatchTable):
             changes = latest_per_key(changes, self.keys, ["batch"])
         return self._overlay(base, changes.drop("batch"))
 
+    def _live_batches(self, before: int | None) -> list[int]:
+        """The last complete snapshot and the batches after it."""
+        batches = self.batches(before)
+        snapshots = set(batches) & set(read_documents(self.spark, f"{self.path}/{_SNAPSHOTS}"))
+        return [batch for batch in batches if batch >= max(snapshots, default=INITIAL_BATCH)]
+
+    def _outgrown(self, before: int) -> bool:
+        sizes = [size_in_bytes(self.spark, self._folder(n)) for n in self._live_batches(before)]
+        return sum(sizes[1:]) >= sum(sizes[:1])
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(base.join(changes, self.keys, "left_anti"))

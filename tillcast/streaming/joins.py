@@ -36,7 +36,11 @@ def stream_join_weather(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Join reports to the weather of their state and day; late weather corrects them."""
+    """Join reports to the weather of their state and day; late weather corrects them.
+
+    A report is stored at once, with 0 ``readings`` if need be. Several readings of a day are
+    averaged, so they never multiply reports.
+    """
     work_dir = work_folder(spark, work_dir, "stream_join_weather")
     readings = BatchTable(spark, f"{work_dir}/readings", READING_SCHEMA).create()
     joined = KeyedTable(spark, f"{work_dir}/with_weather", WITH_WEATHER_SCHEMA, ["message_id"])
@@ -77,7 +81,10 @@ def stream_profile_as_of(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Give each report the store profile in force when it was sent, even if that comes late."""
+    """Give each report the store profile in force when it was sent, even if that comes late.
+
+    A profile change rewrites the stored reports of its store that were sent from then on.
+    """
     work_dir = work_folder(spark, work_dir, "stream_profile_as_of")
     changes = BatchTable(spark, f"{work_dir}/profile_changes", CHANGE_SCHEMA).create()
     joined = KeyedTable(spark, f"{work_dir}/with_profile", WITH_PROFILE_SCHEMA, ["message_id"])

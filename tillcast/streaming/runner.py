@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillcast.settings import compilable_code
+from tillcast.sources.files import short_lived_tables
 from tillcast.sources.tables import INITIAL_BATCH, BatchTable, KeyedTable
 
 Handler = Callable[[DataFrame, int], None]
@@ -28,11 +29,16 @@ def consume(
     With an interval such as ``every="30 seconds"`` it runs until it is stopped instead.
     The checkpoint lies inside ``table``, so batch numbers and table never drift apart.
     """
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(table.spark):
+            handle(rows, INITIAL_BATCH + 1 + batch_id)
+
     table.create()
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
-        .foreachBatch(lambda rows, batch_id: handle(rows, INITIAL_BATCH + 1 + batch_id))
+        .foreachBatch(on_batch)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
     with compilable_code(stream.sparkSession):

@@ -19,7 +19,11 @@ def stream_drain_progress(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Drain the three topics and account for what each topic partition has delivered."""
+    """Drain the three topics and account for what each topic partition has delivered.
+
+    ``skipped`` counts failed reads; field values are not checked here. The last position and
+    sending time show how far a partition has come.
+    """
     work_dir = work_folder(spark, work_dir, "stream_drain_progress")
     keys = ["topic", "topic_partition"]
     progress = (
@@ -43,7 +47,10 @@ def stream_daily_arrivals(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Count each topic's messages by the day they were sent, however late they come."""
+    """Count each topic's messages by the day they were sent, however late they come.
+
+    A day with too few ``messages`` or many ``errored`` ones points to an outage at a sender.
+    """
     work_dir = work_folder(spark, work_dir, "stream_daily_arrivals")
     arrivals = (
         _all_envelopes(Subscriber(spark, data_dir, work_dir, options))
@@ -60,7 +67,10 @@ def stream_shop_averages(
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Maintain each store's averages from the report stream without rereading history."""
+    """Maintain each store's averages from the report stream without rereading history.
+
+    The state is a few sums per store, and each batch writes only the stores that it changed.
+    """
     work_dir = work_folder(spark, work_dir, "stream_shop_averages")
     averages = (
         Subscriber(spark, data_dir, work_dir, options)
