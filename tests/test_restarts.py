@@ -8,7 +8,7 @@ from unittest import mock
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.helpers import add_file, in_batches, stop_after_write
 from tests.test_jobs_match_sql import EXPECTED
 from tillcast.features.refresh import refresh_late_features
@@ -17,7 +17,7 @@ from tillcast.ingest.sql import FEED_REJECTS
 from tillcast.jobs import JOBS
 from tillcast.plans.retries import RetryPolicy
 from tillcast.plans.scheduled import ScheduledRun, ingest_features_archive_run
-from tillcast.schemas import REPORT_FEED
+from tillcast.schemas import REPORT_FEED, REPORTS
 from tillcast.sources.tables import BatchTable, read_location
 from tillcast.streaming.sql import REFRESHED_FEATURES
 from tillcast.streaming.subscriber import StreamOptions
@@ -143,6 +143,20 @@ def test_a_refreshed_table_equals_a_full_rebuild(spark, awkward_dir, work_dir):
     )
 
 
+def test_each_refresh_takes_on_the_arrivals_since_the_last(spark, awkward_dir, tmp_path, work_dir):
+    for arrived in ("event_timestamp <= '2024-07-01'", "event_timestamp > '2024-07-01'", "false"):
+        reports = run_sql(awkward_dir, f"FROM store_days WHERE {arrived}").to_pylist()
+        data_dir = add_file(tmp_path, REPORTS, reports)
+        rows = refresh_late_features(spark, data_dir, built_until="1900-01-01", work_dir=work_dir)
+        assert rows.where("action = 'inserted'").count() == len(reports)
+
+    assert_matches_sql(
+        read_location(spark, f"{work_dir}/features").drop("action"),
+        awkward_dir,
+        f"SELECT id, store, date, prevhalfyear, holidays_nextweek FROM ({REFRESHED_FEATURES})",
+    )
+
+
 def test_the_scheduled_run_retries_stages_and_archives_only_after_the_features(
     spark, awkward_dir, work_dir
 ):

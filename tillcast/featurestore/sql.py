@@ -45,12 +45,15 @@ RECORD_FEATURES_AS_OF = f"""
 
 
 def _best_match(table: str, time: str, lifetime: str, ties: str) -> str:
-    """Pair each request with all rows of its store that are alive at a time; keep the best."""
+    """For each request, the last row of its store up to a time, if that is still alive."""
     return f"""(
-        SELECT request_id, v.* FROM feature_requests q JOIN {table} v ON v.store = q.store
-        WHERE v.event_timestamp BETWEEN {time} - INTERVAL {lifetime} AND {time}
-        QUALIFY row_number()
-            OVER (PARTITION BY request_id ORDER BY v.event_timestamp DESC, {ties}) = 1
+        SELECT request_id, v.*
+        FROM (SELECT request_id, store, {time} AS asked_at FROM feature_requests q) q
+        ASOF JOIN (
+            FROM {table} v
+            QUALIFY row_number() OVER (PARTITION BY store, event_timestamp ORDER BY {ties}) = 1
+        ) v ON v.store = q.store AND v.event_timestamp <= asked_at
+        WHERE v.event_timestamp >= asked_at - INTERVAL {lifetime}
     )"""
 
 

@@ -93,6 +93,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's iterative algorithms cut their lineage, in the shared folder."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder a job writes to: the chosen one, or a new one in the shared folder."""
     return chosen or f"{shared_folder(spark)}/tillcast/{label}-{uuid.uuid4().hex[:12]}"

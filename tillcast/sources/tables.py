@@ -195,7 +195,8 @@ class KeyedTable(BatchTable):
         """The last complete snapshot and the batches after it."""
         batches = self.batches(before)
         snapshots = set(batches) & set(read_documents(self.spark, f"{self.path}/{_SNAPSHOTS}"))
-        return [batch for batch in batches if batch >= max(snapshots, default=INITIAL_BATCH)]
+        first = max(snapshots, default=INITIAL_BATCH)
+        return [batch for batch in batches if batch >= first]
 
     def _outgrown(self, before: int) -> bool:
         sizes = [size_in_bytes(self.spark, self._folder(n)) for n in self._live_batches(before)]

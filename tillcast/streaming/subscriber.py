@@ -36,7 +36,9 @@ class Subscriber:
     options: StreamOptions
 
     def rows(self, table: Table) -> DataFrame:
-        """A table of the data folder, whatever the broker."""
+        """A table of the data folder, and the files that are added to it."""
+        if self.options.broker:
+            raise ValueError(f"No topic carries {table.name}, so this job takes no broker")
         limit = self.options.batch_messages
         return stream_table(self.spark, self.data_dir, table, self.work_dir, limit)
 
