@@ -29,12 +29,12 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> DataFrame:
         .when(F.col("_stored") == F.struct(*values), "unchanged")
         .otherwise("updated")
     )
-    judged = materialize(
+    compared = materialize(
         changes.join(stored, table.keys, "left").select(*table.schema.names, action.alias("action"))
     )
-    table.upsert(judged.where("action != 'unchanged'"))
-    kept = before.join(judged, table.keys, "left_anti").withColumn("action", F.lit("kept"))
-    return judged.unionByName(kept)
+    table.upsert(compared.where("action != 'unchanged'"))
+    kept = before.join(compared, table.keys, "left_anti").withColumn("action", F.lit("kept"))
+    return compared.unionByName(kept)
 
 
 def dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:

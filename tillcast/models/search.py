@@ -58,7 +58,7 @@ def run_search(
 ) -> list[Trial]:
     """Run and record the trials that the registry does not hold yet; return all of them.
 
-    Trials that are fitted side by side are judged in order, and those after the one that
+    Trials that are fitted side by side are scored in order, and those after the one that
     ends the search are discarded. So ``parallel_trials`` changes nothing but the time.
     """
     trials = registry.trials(experiment.experiment_id)
