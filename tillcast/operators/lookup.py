@@ -9,10 +9,15 @@ from tillcast.operators.skew import take_census
 from tillcast.sources.files import materialize
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which runs no job."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def sized(summary: DataFrame) -> DataFrame:

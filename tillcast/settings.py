@@ -1,13 +1,19 @@
 """Tuning values, read from the Spark session so that ``--conf`` can change them."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _LONGEST_COMPILED_METHOD = 8000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_open_blocks: Counter[tuple[str, str]] = Counter()
+_open_blocks_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -36,19 +42,39 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-@contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, keep Spark from fusing steps into one overlong method.
 
     The JVM interprets such a method instead of compiling it, several times slower, and
-    checking or deriving dozens of columns easily makes one. A limit that the session sets
-    itself is left alone.
+    checking or deriving dozens of columns easily makes one.
     """
-    if spark.conf.get(_METHOD_LIMIT, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+    return _unless_set(spark, _METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, free each query's shuffle files as soon as it has ended."""
+    return _unless_set(spark, _SHUFFLE_CLEANUP, True)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+    """Hold a setting until the last block of any thread ends; the session's own value wins."""
+    holder = (spark._jsparkSession.sessionUUID(), key)
+    with _open_blocks_lock:
+        ours = holder in _open_blocks or spark.conf.get(key, None) is None
+        if ours:
+            spark.conf.set(key, value)
+            _open_blocks[holder] += 1
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT)
+        if ours:
+            with _open_blocks_lock:
+                _open_blocks[holder] -= 1
+                if not _open_blocks[holder]:
+                    del _open_blocks[holder]
+                    spark.conf.unset(key)

@@ -1,16 +1,17 @@
 """Folders, outputs and small documents on whichever file system the cluster shares."""
 
+import functools
 import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.settings import compilable_code
+from tillcast.settings import compilable_code, short_lived_shuffles
 
 # Spark leaves one of these in every folder that it has written or begun to write.
 _OUTPUT_MARKS = ("_SUCCESS", "_temporary", "part-*")
@@ -152,6 +153,27 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         owner.remove_all()
 
 
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what an operator returns, and free the tables and shuffles behind it.
+
+    The operator's first argument is a DataFrame. Scratch space then peaks at the operator's
+    largest step instead of adding up over a whole pipeline.
+    """
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        owner = OwnFiles(rows.sparkSession)
+        inside = copy_context()
+        inside.run(_short_lived.set, owner)
+        try:
+            with short_lived_shuffles(rows.sparkSession):
+                return materialize(inside.run(operator, rows, *arguments, **options))
+        finally:
+            owner.remove_all()
+
+    return run
+
+
 class OwnFiles:
     """Remembers the files and folders that its owner made, to remove those and no others."""
 
