@@ -1,6 +1,7 @@
 """The first steps that the corpus operators share: ids, texts, exact copies and task sizes."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 
-def digest(value: Column) -> Column:
+def digest(value: Column | str) -> Column:
     """32 bytes that stand for a value wherever only equality matters."""
     return F.unhex(F.sha2(value, 256)).alias("digest")
 
 
+def bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once per row, also if a lambda refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without id; of rows that share one, keep that of the greatest content.
 

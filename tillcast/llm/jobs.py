@@ -5,19 +5,35 @@ the texts, spans and token ids themselves.
 """
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.corpus import whole_text
+from tillcast.llm.embedding_duplicates import GraphSettings, embedding_components
+from tillcast.llm.near_duplicates import MinHashSettings, near_duplicate_classes
 from tillcast.llm.packing import cut_pieces, pack_pieces
+from tillcast.llm.repeated_spans import remove_repeats
 from tillcast.llm.sentence_pieces import decode_pieces, encode_pieces
 from tillcast.llm.token_counts import count_tokens
 from tillcast.llm.token_store import TokenStore
+from tillcast.llm.toxicity import ToxicitySettings, score_toxicity
+from tillcast.llm.url_filter import UrlRule, filter_urls
 from tillcast.sources.files import work_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
+# The standing decisions on hosts and paths.
+URL_RULES = (
+    "allow org/",
+    "block example.org/es/",
+    "block example.org/en/1",
+    "allow com/fr/",
+    "block com/de/",
+)
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -28,6 +44,64 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
+def judge_urls(
+    spark: SparkSession, data_dir: str, *, rules: Sequence[str] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page's URL, by a rule or by its likeness to the ruled URLs."""
+    return filter_urls(read_input(spark, data_dir, "pages"), [UrlRule.parse(r) for r in rules])
+
+
+def rate_toxicity(
+    spark: SparkSession, data_dir: str, *, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out for testing."""
+    docs, labels = (read_input(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity_report(docs, labels, settings)
+
+
+def toxicity_report(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> DataFrame:
+    """The scores and decisions of a model that has not seen the ``held_out`` labels."""
+    return score_toxicity(docs, labels.where(~_held_out()), settings).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, *, settings: MinHashSettings = MinHashSettings()
+) -> DataFrame:
+    """Put every document into its class of near duplicates."""
+    return near_duplicate_classes(read_input(spark, data_dir, "documents"), settings)
+
+
+def find_embedding_duplicates(
+    spark: SparkSession, data_dir: str, *, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
+    """Link the embeddings that nearly coincide, and choose one of each connected group."""
+    return embedding_components(read_input(spark, data_dir, "embeddings"), settings)
+
+
+def measure_repeats(spark: SparkSession, data_dir: str, *, window: int = 50) -> DataFrame:
+    """Remove the passages that earlier documents hold, and report what each document loses."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, window).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def pack_documents(
     spark: SparkSession, data_dir: str, *, tokenizer: str = BYTE_BPE, capacity: int = 1024
 ) -> DataFrame:
