@@ -144,13 +144,11 @@ def _combine(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Send equal segments on for their first document only; the rest lose their content."""
     doc_ids, starts, sizes = numbers(segments, "doc_id", "start", "size")
     _, codes, first_docs = _distinct_segments(segments)
-    later = doc_ids > first_docs[codes]
-    yield segments.filter(~later)
+    later, names = doc_ids > first_docs[codes], segments.schema.names
+    yield pa.record_batch(segments.filter(~later).columns, names)
     doc_ids, starts, ends = _join_spans(doc_ids[later], starts[later], (starts + sizes)[later])
     nothing = pa.nulls(len(starts), pa.binary())
-    yield pa.record_batch(
-        [np.zeros_like(starts), doc_ids, starts, ends - starts, nothing], segments.schema.names
-    )
+    yield pa.record_batch([np.zeros_like(starts), doc_ids, starts, ends - starts, nothing], names)
 
 
 def _thin_crowds(segments: DataFrame, window: int, crowd: int) -> DataFrame:
