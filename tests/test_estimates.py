@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparison import run_sql
+from tests.helpers import session_settings
 from tillcast.features.medians import approx_rolling_median
 from tillcast.features.sql import CURRENT_PROFILES
 from tillcast.monitoring.spread import (
@@ -10,6 +11,7 @@ from tillcast.monitoring.spread import (
     approx_feature_quantiles,
     approx_store_sales_quantiles,
 )
+from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -52,6 +54,14 @@ def test_rolling_medians(spark, data_dir):
         )
 
 
+def test_rolling_medians_do_not_depend_on_which_stores_count_as_hot(spark, sample_dir):
+    def medians(task_rows):
+        with session_settings(spark, {MIN_TASK_ROWS.key: task_rows, MAX_TASK_ROWS.key: task_rows}):
+            return sorted(approx_rolling_median(spark, sample_dir).collect())
+
+    assert medians(500) == medians(500_000)
+
+
 def test_store_sales_quantiles(spark, data_dir):
     assert_ranks(
         data_dir,

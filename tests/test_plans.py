@@ -51,8 +51,16 @@ def skewed(spark):
 
 def test_the_census_finds_exactly_the_hot_keys(skewed):
     census = take_census(skewed, ["store"])
-    assert (census.total_rows, list(census.hot_counts.values())) == (ROWS, [ROWS // 2])
-    assert take_census(skewed.limit(0), ["store"]).hot_counts == {}
+    assert (census.total_rows, census.hot.count(), census.hot_rows) == (ROWS, 1, ROWS // 2)
+    assert take_census(skewed.limit(0), ["store"]).hot is None
+
+
+def test_there_is_no_limit_to_the_number_of_hot_keys(spark):
+    rows = spark.range(75_010).selectExpr("id", "if(id < 75000, id % 25000, id) AS store")
+    with session_settings(spark, {MIN_TASK_ROWS.key: 2, MAX_TASK_ROWS.key: 2}):
+        ordinary, hot = take_census(rows, ["store"]).split(rows, "id")
+    assert (ordinary.count(), hot.count()) == (10, 75_000)
+    assert len(plan_of(hot)) < 3000
 
 
 @pytest.mark.parametrize("with_lag", [False, True])

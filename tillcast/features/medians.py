@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions import measures
-from tillcast.operators.quantiles import (
-    Quantile,
-    approximate_trailing_quantiles,
-    trailing_quantiles,
-)
+from tillcast.operators.quantiles import Quantile, trailing_quantiles
 from tillcast.schemas import REPORTS
 from tillcast.sources.tables import read_table
 
@@ -55,13 +51,13 @@ def rolling_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the trailing one- and two-year median sales per store and day.
+    """Give the trailing one- and two-year median sales per store and day.
 
-    It spares the extra passes that exact medians of a very busy store need. Estimates are
-    within half a percent in rank, and the counts are exact.
+    Its readers would accept an estimate. They get the exact medians for every store, because
+    selecting a value by rank costs no more in a two-year window than in a short one.
     """
     reports = read_table(spark, data_dir, REPORTS)
-    return approximate_trailing_quantiles(reports, LONG_MEDIANS).selectExpr(
+    return trailing_quantiles(reports, LONG_MEDIANS).selectExpr(
         "store",
         "date",
         "median_365_count AS n_365",

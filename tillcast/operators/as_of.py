@@ -68,11 +68,11 @@ def accumulate_as_of(
         return _sweep(_timeline(asked, happened), [key], time, values, combine)
 
     census = take_census(questions.select(key).union(events.select(key)), [key])
-    if not census.hot_counts:
+    if census.hot is None:
         return sweep(questions, events)
 
-    ordinary_questions, hot_questions = census.split(questions)
-    ordinary_events, hot_events = census.split(events)
+    ordinary_questions, hot_questions = census.split(questions, question_id)
+    ordinary_events, hot_events = census.split(events, time)
     timeline = _timeline(hot_questions.select(key, time).dropna(), hot_events)
     answers = _sweep_in_periods(timeline, key, time, values, combine, census)
     return sweep(ordinary_questions, ordinary_events).unionByName(

@@ -153,9 +153,9 @@ class StoreHistory:
         columns += [f"{sql} AS {name}" for name, sql in features.items()]
 
         rows = reports.withColumn(DAY, F.unix_date("date"))
-        if not census.hot_counts:
+        if census.hot is None:
             return self._over_whole_stores(rows, per_store).selectExpr(*columns)
-        ordinary, hot = census.split(rows)
+        ordinary, hot = census.split(rows, "id")
         return (
             self._over_whole_stores(ordinary, per_store)
             .selectExpr(*columns)
@@ -177,7 +177,7 @@ class StoreHistory:
         days = rows.groupBy(*_STORE_DAY, DAY).agg(F.count("*").alias("_reports"), *totals)
         days = self._add_windows(days).drop(DAY)
         if per_store is not None:
-            days = days.join(per_store.where(census.is_hot()), "store", "left")
+            days = days.join(census.split(per_store, "store")[1], "store", "left")
         days = materialize(days)
         if not self._lags:
             return lookup(rows, days, _STORE_DAY, spread_by="id")

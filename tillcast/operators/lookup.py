@@ -5,21 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.sizes import fits_broadcast
 from tillcast.operators.skew import take_census
 from tillcast.sources.files import materialize
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's estimate of a table's size, which runs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def sized(summary: DataFrame) -> DataFrame:
     """Store an aggregate or a join that looks too large to broadcast, to learn its true size.
 
@@ -45,10 +35,11 @@ def lookup(
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
     census = None if spread_by in keys else take_census(rows, keys)
-    if census is None or not census.hot_counts:
+    if census is None or census.hot is None:
         return rows.join(dimension, list(keys), how)
 
-    salts = F.when(census.is_hot(), census.pieces(max(census.hot_counts.values()))).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(F.col("_hot"), census.pieces(census.largest)).otherwise(1)
+    salted = census.mark(rows, spread_by).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = census.mark(dimension, keys[0]).withColumn("_salt", every_salt)
+    return salted.drop("_hot").join(copies.drop("_hot"), [*keys, "_salt"], how).drop("_salt")

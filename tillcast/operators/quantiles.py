@@ -23,11 +23,6 @@ from tillcast.operators.skew import take_census
 # Stores are handed to Python in bundles of about this many rows.
 _BUNDLE_ROWS = 12_000
 
-# A summarized day keeps this many evenly spaced values. Together with the sketch's own
-# error that moves a rank by at most 1/256 + 1/2000, under half a percent.
-_SUMMARY_POINTS = 128
-_SUMMARY_ACCURACY = 2_000
-
 
 @dataclass(frozen=True)
 class Quantile:
@@ -49,7 +44,7 @@ def trailing_quantiles(
     """Exact quantiles per store and date, or for every dated report if ``row_id`` is given."""
     rows = _dated(reports, quantiles, row_id)
     census = take_census(rows, ["store"])
-    ordinary, hot = census.split(rows) if census.hot_counts else (rows, None)
+    ordinary, hot = (rows, None) if census.hot is None else census.split(rows, row_id or "day")
     weighted = ordinary.withColumn("weight", F.lit(1))
     answers = _answer_in_bundles(weighted, quantiles, census.total_rows, row_id)
     if hot is not None:
@@ -61,31 +56,6 @@ def trailing_quantiles(
     return _with_date(answers)
 
 
-def approximate_trailing_quantiles(reports: DataFrame, quantiles: Sequence[Quantile]) -> DataFrame:
-    """Quantiles of one column per store and date, within half a percent in rank.
-
-    Each day of a hot store is reduced to a fixed number of points before the shuffle, so
-    one step answers all stores. Counts, and the results of ordinary stores, are exact.
-    """
-    (column,) = _columns(quantiles)
-    rows = _dated(reports, quantiles, None)
-    census = take_census(rows, ["store"])
-    ordinary, hot = census.split(rows) if census.hot_counts else (rows, None)
-    points = ordinary.withColumn("weight", F.lit(_SUMMARY_POINTS))
-    if hot is not None:
-        levels = [(point + 0.5) / _SUMMARY_POINTS for point in range(_SUMMARY_POINTS)]
-        summaries = hot.groupBy("store", "day").agg(
-            F.percentile_approx(column, levels, _SUMMARY_ACCURACY).alias(column),
-            F.count(column).alias("weight"),
-        )
-        points = points.unionByName(summaries.withColumn(column, F.explode_outer(column)))
-    answers = _answer_in_bundles(points, quantiles, census.total_rows, None)
-    counts = [f"{quantile.name}_count" for quantile in quantiles]
-    return _with_date(answers).withColumns(
-        {name: F.expr(f"{name} DIV {_SUMMARY_POINTS}") for name in counts}
-    )
-
-
 def _columns(quantiles: Sequence[Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.column for quantile in quantiles))
 

@@ -8,10 +8,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS, cores
+from tillcast.operators.sizes import fits_broadcast
+from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS, cores, shuffle_partitions
+from tillcast.sources.files import materialize
 
-# This bounds both the list of hot keys and the list of range cuts, the only things here
-# that leave the executors.
+# This bounds the list of range cuts, the only thing here that leaves the executors.
 MAX_SHARES = 20_000
 
 # A hot key is cut several times finer than a task's share, as some pieces land together.
@@ -23,16 +24,18 @@ _VALUES_PER_RANGE = 500
 
 @dataclass(frozen=True)
 class KeyCensus:
-    """The keys of a table that hold more than one task's share of its rows."""
+    """The keys of a table that hold more than one task's share of its rows.
+
+    ``hot`` lists all of them, or is None. Keys are known by their hash ``_key``, so nulls and
+    several columns need no care.
+    """
 
     keys: tuple[str, ...]
     total_rows: int
     task_rows: int
-    hot_counts: dict[int, int]
-
-    @property
-    def hot_rows(self) -> int:
-        return sum(self.hot_counts.values())
+    hot: DataFrame | None = None
+    hot_rows: int = 0
+    largest: int = 0
 
     @property
     def piece_rows(self) -> int:
@@ -42,14 +45,23 @@ class KeyCensus:
     def pieces(self, rows: int) -> int:
         return math.ceil(rows / self.piece_rows)
 
-    def is_hot(self) -> Column:
-        """Never null. Keys are known by hash, so nulls and several columns need no care."""
-        return F.xxhash64(*self.keys).isin(list(self.hot_counts))
+    def split(self, rows: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and of hot keys; ``spread_by`` varies within a key."""
+        return self._join(rows, spread_by, "left_anti"), self._join(rows, spread_by, "left_semi")
+
+    def mark(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``_hot``, which is true or null."""
+        return self._join(rows, spread_by, "left")
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys and the rows of hot keys."""
-        hot = self.is_hot()
-        return rows.where(~hot), rows.where(hot)
+    def _join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        hot = self.hot.select("_key", F.lit(True).alias("_hot"))
+        if fits_broadcast(hot):
+            return keyed.join(F.broadcast(hot), "_key", how).drop("_key")
+        lanes = _PIECES_PER_SHARE * shuffle_partitions(rows.sparkSession)
+        laned = keyed.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+        copies = hot.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        return laned.join(copies, ["_key", "_lane"], how).drop("_key", "_lane")
 
 
 def task_share(spark: SparkSession, total_rows: int) -> int:
@@ -59,20 +71,18 @@ def task_share(spark: SparkSession, total_rows: int) -> int:
 
 
 def take_census(rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
-    """Count rows per key, in one job that reads only the key columns.
+    """Count rows per key, reading only the key columns, and store the hot keys if any.
 
-    Only the heaviest ``MAX_SHARES`` keys can be hot; no other holds more than one row in
-    that many. The census just chooses a route for each key, and both give the same result.
+    The census just chooses a route for each key, and both routes give the same result.
     """
-    spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    candidates = counts.where(F.col("count") > MIN_TASK_ROWS.get(spark))
-    heaviest = candidates.orderBy(F.desc("count")).limit(MAX_SHARES)
-    found = dict(heaviest.union(counts.select(F.lit(None), F.sum("count"))).collect())
-    total_rows = found.pop(None) or 0
-    task_rows = task_share(spark, total_rows)
-    hot_counts = {key: count for key, count in found.items() if count > task_rows}
-    return KeyCensus(tuple(keys), total_rows, task_rows, hot_counts)
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    total_rows, largest = (n or 0 for n in counts.agg(F.sum("count"), F.max("count")).first())
+    task_rows = task_share(rows.sparkSession, total_rows)
+    if largest <= task_rows:
+        return KeyCensus(tuple(keys), total_rows, task_rows)
+    hot = materialize(counts.where(F.col("count") > task_rows))
+    (hot_rows,) = hot.agg(F.sum("count")).first()
+    return KeyCensus(tuple(keys), total_rows, task_rows, hot, hot_rows, largest)
 
 
 def range_cuts(rows: DataFrame, value: Column, parts: int, total_rows: int = 0) -> list[float]:
