@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.lookup import estimated_bytes, lookup
+from tillcast.operators.lookup import lookup
+from tillcast.operators.sizes import estimated_bytes
 from tillcast.settings import cores, shuffle_partitions
 from tillcast.sources.files import materialize
 
