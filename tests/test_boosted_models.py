@@ -1,5 +1,6 @@
 """Boosted and forecasting models beat their baselines on rows that they have not seen."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -13,6 +14,7 @@ from tests.comparison import assert_matches_sql, run_sql
 from tests.helpers import add_file
 from tillcast.ingest.sql import REPORT_MESSAGES
 from tillcast.models.boosting import BoostingSettings, Errors, TrainingSet
+from tillcast.models.encoding import Encoder
 from tillcast.models.forecast import forecast_holdout_weeks
 from tillcast.models.registry import ModelRegistry
 from tillcast.models.scoring import batch_score_requests
@@ -28,6 +30,7 @@ from tillcast.models.training import (
     train_boosted_trees,
 )
 from tillcast.schemas import PROFILES, REPORTS
+from tillcast.sources.files import materialize
 from tillcast.streaming.reports import stream_score_records
 from tillcast.streaming.subscriber import StreamOptions
 
@@ -41,7 +44,7 @@ def with_dates(result, data_dir) -> pd.DataFrame:
         """SELECT result.*, date, dayofweek(date) AS weekday
            FROM result FULL JOIN (FROM store_days WHERE date IS NOT NULL AND sales IS NOT NULL)
            USING (id, sales)""",
-        result=result.toArrow(),
+        result=materialize(result).toArrow(),
     ).to_pandas()
     assert rows.id.is_unique and rows.notna().all(axis=None) and np.isfinite(rows.prediction).all()
     weekday_means = rows[rows.split == "train"].groupby("weekday").sales.mean()
@@ -64,7 +67,7 @@ def test_calendar_model_beats_weekday_means_and_a_final_run_is_recorded(
     spark, sample_dir, work_dir, capsys
 ):
     result = train_boosted_trees(
-        spark, sample_dir, final=True, model_version="7", work_dir=work_dir
+        spark, sample_dir, final=True, experiment="spring", model_version="7", work_dir=work_dir
     )
 
     rows = with_dates(result, sample_dir)
@@ -75,7 +78,35 @@ def test_calendar_model_beats_weekday_means_and_a_final_run_is_recorded(
     np.testing.assert_allclose(rows.rmspe, rmspe(test), rtol=1e-9)
     assert f"RMSPE={rows.rmspe[0]:.3f}\n" in capsys.readouterr().out
     (run,) = ModelRegistry(spark, work_dir).runs().drop("recorded_at").collect()
-    assert run == ("7", 0.1, 6, 50, rows.rmspe[0])
+    assert run == ("spring", "7", 0.1, 6, 50, rows.rmspe[0])
+    assert ModelRegistry(spark, work_dir, "spring").has("7")
+    assert not ModelRegistry(spark, work_dir).has("7")
+
+
+def test_with_many_examples_the_models_also_beat_their_baselines_on_test_rows(
+    spark, sample_dir, work_dir
+):
+    data_dir = str(Path(sample_dir).with_name("sf0.01"))
+    rows = with_dates(train_boosted_trees(spark, data_dir), data_dir)
+    trials = search_hyperparameters(spark, data_dir, work_dir=work_dir).toPandas()
+
+    test = rows[rows.split == "test"]
+    assert len(rows) >= 50_000
+    assert mse(test, test.prediction) <= mse(test, test.baseline)
+    assert (trials.mse < trials.baseline_mse).all()
+
+
+def test_every_value_of_a_text_input_keeps_a_code_of_its_own(spark, as_on_a_cluster, work_dir):
+    examples = spark.range(3000).selectExpr("string(id % 1000) store", "id % 1000 sales", "1 n")
+    Encoder.fit(examples, ["store"], "sales", "n").save(spark, work_dir)
+    strangers = spark.sql("SELECT * FROM VALUES ('new', -1L, 1), (NULL, -1L, 1)")
+
+    encoded = Encoder.load(spark, work_dir).transform(examples.union(strangers)).collect()
+
+    codes = sorted({(row.features[0], row.sales) for row in encoded})
+    assert len(encoded) == 3002
+    assert [sales for _, sales in codes] == list(range(-1, 1000))
+    assert len({code for code, _ in codes}) == 1001
 
 
 def test_errors_by_round_are_those_of_a_model_with_that_many_trees(spark, awkward_dir, work_dir):
@@ -142,24 +173,34 @@ def test_release_uses_the_recorded_search_and_does_not_search_again(spark, sampl
 
 
 @pytest.mark.parametrize(
-    ("outcomes", "trials"),
+    ("outcomes", "options", "trials"),
     [
-        ([Errors(1, 0.4), Errors(1, 0.15), Errors(1, 0.1)], 2),
-        ([Errors(1, 0.4), MemoryError(), Errors(1, 0.1)], 2),
-        ([Errors(1, 0.4)] * 9, 4),
+        ([Errors(1, 0.15), Errors(1, 0.1)], {}, 1),
+        ([Errors(1, 0.4), Errors(1, 0.15), Errors(1, 0.1)], {}, 2),
+        ([Errors(1, 0.4), MemoryError(), Errors(1, 0.1)], {}, 2),
+        ([Errors(1, 0.4)] * 9, {}, 4),
+        ([Errors(1, 0.4), Errors(1, 0.15), Errors(1, 0.1)], {"parallel_trials": 3}, 3),
+        ([Errors(1, 0.4), MemoryError(), Errors(1, 0.2)], {"parallel_trials": 3}, 3),
+        ([Errors(1, 0.4)] * 9, {"parallel_trials": 3}, 4),
     ],
 )
-@pytest.mark.parametrize("parallel", [1, 3])
-def test_search_stops_at_the_goal_a_failure_or_the_limit(
-    spark, work_dir, outcomes, trials, parallel
+def test_search_stops_at_the_goal_a_failure_or_the_limit_and_records_every_fit(
+    spark, work_dir, outcomes, options, trials
 ):
     training = mock.Mock(**{"test_errors.side_effect": outcomes})
     registry = ModelRegistry(spark, work_dir)
-    found = run_search(training, Experiment(max_trials=4, parallel_trials=parallel), registry)
-    assert len(found) == trials
+    found = run_search(training, Experiment(max_trials=4, **options), registry)
+    assert len(found) == len(training.fit.call_args_list) == trials
     assert registry.trials(Experiment.experiment_id) == found
 
 
+def test_trials_can_be_ranked_by_the_days_with_sales(spark, sample_dir):
+    experiment = replace(QUICK_SEARCH, max_trials=1, ignore_zero_sales=True)
+    rows = with_dates(retrain_best_model(spark, sample_dir, experiment=experiment), sample_dir)
+    selling = rows[(rows.split == "test") & (rows.sales != 0)]
+    np.testing.assert_allclose(rows.rmspe, rmspe(selling), rtol=1e-9)
+
+
 def test_drawn_settings_cover_their_ranges():
     drawn = [Experiment().draw(trial) for trial in range(2000)]
     assert {settings.max_depth for settings in drawn} == set(range(3, 11))

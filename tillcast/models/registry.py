@@ -2,17 +2,19 @@
 
 from dataclasses import asdict, astuple, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.boosting import BoostingSettings
-from tillcast.sources.files import decide_once, exists, read_documents, write_document
-from tillcast.sources.tables import BatchTable, small_table
+from tillcast.models.boosting import BoostingSettings, SalesModel
+from tillcast.sources.files import decide_once, exists, plain_name, read_documents, write_document
+from tillcast.sources.tables import KeyedTable, small_table
 
-_RUN_SCHEMA = (
-    "model_version string, learning_rate double, max_depth int, num_round int, rmspe double"
-)
+DEFAULT_EXPERIMENT = "default"
+
+_RUN_SCHEMA = """
+    experiment string, model_version string,
+    learning_rate double, max_depth int, num_round int, rmspe double
+"""
 
 
 @dataclass(frozen=True)
@@ -27,56 +29,65 @@ class Trial:
 
 
 class ModelRegistry:
-    """A folder with ``models/<version>``, a table of ``runs`` and ``experiments/<id>``."""
+    """A folder with ``models/<version>``, a table of ``runs`` and ``experiments/<id>``.
+
+    The versions of a named ``experiment`` are its own, under ``experiments/<name>/models``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, experiment: str = DEFAULT_EXPERIMENT):
         self.spark = spark
         self._root = root
-        self._runs = BatchTable(spark, f"{root}/runs", f"{_RUN_SCHEMA}, recorded_at timestamp")
+        self._experiment = plain_name(experiment)
+        schema, keys = f"{_RUN_SCHEMA}, recorded_at timestamp", ["experiment", "model_version"]
+        self._runs = KeyedTable(spark, f"{root}/runs", schema, keys)
 
     def release(
-        self, version: str, model: PipelineModel, settings: BoostingSettings, rmspe: float | None
+        self, version: str, model: SalesModel, settings: BoostingSettings, rmspe: float | None
     ) -> None:
-        """Save a model with its input encoding under a version, and record the run."""
-        model.write().overwrite().save(self._model_path(version))
-        run = small_table(self.spark, [(version, *astuple(settings), rmspe)], _RUN_SCHEMA)
-        self._runs.create().append(run.withColumn("recorded_at", F.current_timestamp()))
+        """Save a model with its input encoding under a version, and record the run.
+
+        Releasing a version again replaces both, so a restart never records a run twice.
+        """
+        model.save(self.spark, self._model_path(version))
+        row = (self._experiment, version, *astuple(settings), rmspe)
+        run = small_table(self.spark, [row], _RUN_SCHEMA)
+        self._runs.create(evolve=True).upsert(run.withColumn("recorded_at", F.current_timestamp()))
         decide_once(self.spark, self._release_mark(version), lambda: asdict(settings))
 
     def has(self, version: str) -> bool:
         """Whether the version was released to the end; a half-saved model does not count."""
         return exists(self.spark, self._release_mark(version))
 
-    def load(self, version: str) -> PipelineModel:
+    def load(self, version: str) -> SalesModel:
         if not self.has(version):
             raise LookupError(f"No model version {version!r} under {self._root}")
-        return PipelineModel.load(self._model_path(version))
+        return SalesModel.load(self.spark, self._model_path(version))
 
     def runs(self) -> DataFrame:
+        """The final runs of all experiments."""
         return self._runs.read()
 
-    def record_trial(self, experiment_id: str, trial: Trial, model: PipelineModel | None) -> None:
-        path = f"{self._root}/experiments/{_plain(experiment_id)}/trial-{trial.number:04}"
+    def run(self, version: str) -> Row:
+        """The recorded run of one of this experiment's versions."""
+        runs = self.runs().where(F.col("experiment") == self._experiment)
+        return runs.where(F.col("model_version") == version).first()
+
+    def record_trial(self, experiment_id: str, trial: Trial, model: SalesModel | None) -> None:
+        path = f"{self._root}/experiments/{plain_name(experiment_id)}/trial-{trial.number:04}"
         if model is not None:
-            model.write().overwrite().save(path)
+            model.save(self.spark, path)
         write_document(self.spark, f"{path}.json", asdict(trial))
 
     def trials(self, experiment_id: str) -> list[Trial]:
-        documents = read_documents(self.spark, f"{self._root}/experiments/{_plain(experiment_id)}")
+        folder = f"{self._root}/experiments/{plain_name(experiment_id)}"
         return [
             Trial(**{**document, "settings": BoostingSettings(**document["settings"])})
-            for document in documents
+            for document in read_documents(self.spark, folder)
         ]
 
     def _model_path(self, version: str) -> str:
-        return f"{self._root}/models/{_plain(version)}"
+        named = "" if self._experiment == DEFAULT_EXPERIMENT else f"/experiments/{self._experiment}"
+        return f"{self._root}{named}/models/{plain_name(version)}"
 
     def _release_mark(self, version: str) -> str:
         return f"{self._model_path(version)}/settings.json"
-
-
-def _plain(name: str) -> str:
-    """Names become folders that get overwritten, so they must not point anywhere else."""
-    if not name[:1].isalnum() or not all(char.isalnum() or char in "._-" for char in name):
-        raise ValueError(f"{name!r} must start with a letter or digit and hold only those or . _ -")
-    return name

@@ -1,6 +1,5 @@
 """Applying a saved calendar model."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +7,7 @@ from tillcast.featurestore.definitions import FeatureCatalog
 from tillcast.featurestore.retrieval import features_at
 from tillcast.featurestore.views import arrival_view
 from tillcast.functions.calendar import CALENDAR_INPUTS, calendar_columns
-from tillcast.models.boosting import BoostingSettings, TrainingSet
+from tillcast.models.boosting import BoostingSettings, SalesModel, TrainingSet
 from tillcast.models.examples import calendar_examples, with_split
 from tillcast.models.registry import ModelRegistry
 from tillcast.schemas import REPORTS, REQUESTS
@@ -16,7 +15,7 @@ from tillcast.sources.files import replace_table, work_folder
 from tillcast.sources.tables import read_table, table_path
 
 
-def calendar_model(spark: SparkSession, data_dir: str, root: str, version: str) -> PipelineModel:
+def calendar_model(spark: SparkSession, data_dir: str, root: str, version: str) -> SalesModel:
     """Load a model version, first training it on all examples if it was never saved."""
     registry = ModelRegistry(spark, root)
     if not registry.has(version):
@@ -27,7 +26,7 @@ def calendar_model(spark: SparkSession, data_dir: str, root: str, version: str)
     return registry.load(version)
 
 
-def score_dates(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_dates(model: SalesModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction`` for each row's date; null without a date."""
     scored = model.transform(rows.withColumns(calendar_columns()))
     prediction = F.when(F.col("date").isNotNull(), F.col("prediction"))

@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Experiment:
-    """The ranges to draw settings from, ends included, and when to stop."""
+    """The ranges to draw settings from, ends included, and when to stop.
+
+    With ``ignore_zero_sales`` trials are ranked by the percentage error of the days with
+    sales. Otherwise the days without any decide, as their errors are a million times larger.
+    """
 
     experiment_id: str = "0000"
     learning_rates: tuple[float, float] = (0.01, 0.3)
@@ -33,7 +37,8 @@ class Experiment:
     goal_rmspe: float = 0.15
     max_trials: int = 2
     max_failed_trials: int = 1
-    parallel_trials: int = 2
+    parallel_trials: int = 1
+    ignore_zero_sales: bool = False
     seed: int = SEED
 
     def draw(self, trial: int) -> BoostingSettings:
@@ -58,8 +63,8 @@ def run_search(
 ) -> list[Trial]:
     """Run and record the trials that the registry does not hold yet; return all of them.
 
-    Trials that are fitted side by side are scored in order, and those after the one that
-    ends the search are discarded. So ``parallel_trials`` changes nothing but the time.
+    Whether to stop is decided after every ``parallel_trials`` trials, which are fitted side
+    by side. Every trial that was fitted is recorded.
     """
     trials = registry.trials(experiment.experiment_id)
     while not experiment.is_over(trials):
@@ -69,14 +74,13 @@ def run_search(
         for (number, settings), fit in zip(drawn.items(), fits):
             try:
                 model = fit.result()
-                trial = Trial(number, settings, **training.test_errors(model)._asdict())
+                errors = training.test_errors(model, experiment.ignore_zero_sales)
+                trial = Trial(number, settings, **errors._asdict())
             except Exception as error:
                 log.exception("Trial %d with %s failed", number, settings)
                 model, trial = None, Trial(number, settings, failure=repr(error))
             registry.record_trial(experiment.experiment_id, trial, model)
             trials.append(trial)
-            if experiment.is_over(trials):
-                break
     return trials
 
 
@@ -135,7 +139,7 @@ def retrain_best_model(
 
     version = experiment.experiment_id
     model = training.fit(settings)
-    rmspe = training.test_errors(model).rmspe
+    rmspe = training.test_errors(model, experiment.ignore_zero_sales).rmspe
     metrics.print_rmspe(rmspe)
     registry.release(version, model, settings, rmspe)
 

@@ -36,6 +36,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def plain_name(name: str) -> str:
+    """Names become folders that get overwritten, so they must not point anywhere else."""
+    if not name[:1].isalnum() or not all(char.isalnum() or char in "._-" for char in name):
+        raise ValueError(f"{name!r} must start with a letter or digit and hold only those or . _ -")
+    return name
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _open(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -89,14 +96,19 @@ def decide_once(spark: SparkSession, path: str, decide: Callable[[], Any]) -> An
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset; it gets a new folder, which goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
+    file_system, location = _open(spark, f"file:{tempfile.mkdtemp(prefix='tillcast-')}")
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
