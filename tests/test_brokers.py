@@ -1,13 +1,24 @@
 """Publishing and consuming through a broker instead of captured tables."""
 
+import json
+from collections import Counter
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
+
+import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.helpers import session_settings
+from tests.helpers import PlannedStop, add_file, session_settings, stop_after_write
+from tests.test_jobs_match_sql import EXPECTED
 from tillcast.ingest.csv_files import publish_record_files
 from tillcast.ingest.feeds import ingest_records
-from tillcast.ingest.sql import INGESTED_RECORDS, LOADED_RECORD_FILES
-from tillcast.settings import BATCH_BYTES_PER_CORE
+from tillcast.ingest.sql import LOADED_RECORD_FILES
+from tillcast.jobs import JOBS
+from tillcast.plans.weather_files import deliver_weather_files
+from tillcast.schemas import REPORT_FEED
+from tillcast.settings import BATCH_BYTES_PER_CORE, cores
+from tillcast.sources.files import move
 from tillcast.sources.tables import BatchTable
 from tillcast.sources.topics import Broker
 from tillcast.streaming.subscriber import StreamOptions
@@ -26,12 +37,61 @@ def test_published_files_load_like_the_files_themselves(spark, awkward_dir, tmp_
     assert progress.groupBy("topic").sum("delivered", "skipped").collect() == [("Record", sent, 0)]
 
 
-def test_batches_are_bounded_without_a_limit_of_their_own(spark, awkward_dir, work_dir):
-    with session_settings(spark, {BATCH_BYTES_PER_CORE.key: 1}):
-        loaded = ingest_records(spark, awkward_dir, work_dir=work_dir)
+@pytest.mark.parametrize(
+    ("name", "table", "capture"),
+    [
+        ("ingest_records", "record", "record_feed"),
+        ("ingest_stores", "store", "store_feed"),
+        ("ingest_weather", "weather", "weather_feed"),
+    ],
+)
+def test_one_file_above_the_default_limit_loads_in_batches_within_it(
+    spark, sample_dir, work_dir, name, table, capture
+):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    limit = Path(data_dir, f"{capture}.parquet").stat().st_size * 3 // 4
+    with session_settings(spark, {BATCH_BYTES_PER_CORE.key: limit // cores(spark)}):
+        with stop_after_write(3), pytest.raises(Exception, match="PlannedStop"):
+            JOBS[name](spark, data_dir, work_dir=work_dir)
+        loaded = JOBS[name](spark, data_dir, work_dir=work_dir)
+
+    assert_matches_sql(loaded, data_dir, EXPECTED[name])
+    taken = Counter()
+    for log in Path(work_dir, "tables", table, "_checkpoint/sources/1").glob("[0-9]"):
+        for file in map(json.loads, log.read_text().splitlines()[1:]):
+            taken[file["batchId"]] += Path(urlparse(file["path"]).path).stat().st_size
+    assert max(taken.values()) <= limit
+    assert len(BatchTable.open(spark, f"{work_dir}/tables/{table}").batches()) > 2
+
+
+def test_only_large_files_are_cut_also_when_they_come_later(spark, tmp_path, work_dir):
+    def reports(ids):
+        return [{"message_id": n, "store": str(n * 7919 % 10**9)} for n in ids]
+
+    with session_settings(spark, {BATCH_BYTES_PER_CORE.key: 100_000 // cores(spark)}):
+        for ids in (range(10), range(10, 5000), range(5000, 5010)):
+            data_dir = add_file(tmp_path, REPORT_FEED.capture, reports(ids))
+            loaded = ingest_records(spark, data_dir, work_dir=work_dir)
+
+    assert sorted(row.message_id for row in loaded.collect()) == list(range(5010))
+    assert spark.read.parquet(f"{work_dir}/large_files/record_feed/segments/*").count() == 4990
+
+
+def test_a_stopped_weather_delivery_resumes_without_repeats(spark, awkward_dir, work_dir):
+    def deliver():
+        return deliver_weather_files(spark, awkward_dir, work_dir=work_dir)
+
+    def move_then_stop(*arguments):
+        move(*arguments)
+        raise PlannedStop
+
+    with mock.patch("tillcast.sources.topics.move", move_then_stop), pytest.raises(PlannedStop):
+        deliver()
+    with stop_after_write(2), pytest.raises(Exception, match="PlannedStop"):
+        deliver()
+    deliver()
 
-    assert_matches_sql(loaded, awkward_dir, INGESTED_RECORDS)
-    assert BatchTable.open(spark, f"{work_dir}/tables/record").batches() == [1, 2, 3]
+    assert_matches_sql(deliver(), awkward_dir, EXPECTED["deliver_weather_files"])
 
 
 def test_a_kafka_address_reaches_the_source_and_the_sink():

@@ -89,6 +89,14 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, folder, work_dir):
     ]
 
 
+def test_more_files_than_one_load_names_make_several_loads(spark, folder, work_dir, monkeypatch):
+    monkeypatch.setattr("tillcast.sources.ledger._FILES_PER_STEP", 2)
+    for number in range(5):
+        (folder / f"{number}.csv").write_text(f"store,sales\n1,{number}\n")
+    table = load_record_files(spark, "unused", folder=str(folder), work_dir=work_dir)
+    assert sorted(row.sales for row in table.collect()) == list(range(5))
+
+
 def test_any_topic_can_be_published_to_with_a_key(spark, folder, work_dir):
     (folder / "stores.csv").write_text('Store,StoreState\n7,"HB,NI"\n')
 

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -17,7 +17,15 @@ from tillcast.ingest.sql import FEED_REJECTS
 from tillcast.jobs import JOBS
 from tillcast.plans.retries import RetryPolicy
 from tillcast.plans.scheduled import ScheduledRun, ingest_features_archive_run
-from tillcast.schemas import REPORT_FEED, REPORTS
+from tillcast.schemas import (
+    ARCHIVE,
+    PROFILE_FEED,
+    PROFILES,
+    REPORT_FEED,
+    REPORTS,
+    WEATHER,
+    WEATHER_FEED,
+)
 from tillcast.sources.tables import BatchTable, read_location
 from tillcast.streaming.sql import REFRESHED_FEATURES
 from tillcast.streaming.subscriber import StreamOptions
@@ -84,15 +92,17 @@ def test_later_runs_load_only_new_messages_and_write_no_empty_batch(spark, tmp_p
     assert len(list(Path(work_dir).glob("tables/record/batch=*"))) == 2
 
 
-def test_a_stream_can_run_until_it_is_stopped(spark, tmp_path, work_dir):
+@pytest.mark.parametrize("batch_messages", [None, 10])
+def test_a_stream_can_run_until_it_is_stopped(spark, tmp_path, work_dir, batch_messages):
     data_dir = add_file(tmp_path, REPORT_FEED.capture, [report(1)])
-    options = {"work_dir": work_dir, "options": StreamOptions(every="100 milliseconds")}
+    options = {"work_dir": work_dir, "options": StreamOptions(batch_messages, "100 milliseconds")}
     job = threading.Thread(target=ingest_records, args=(spark, data_dir), kwargs=options)
 
     def wait_for_batch(number):
-        mark = Path(work_dir, f"tables/record/_checkpoint/commits/{number}")
         deadline = time.monotonic() + 120
-        while not mark.exists() and time.monotonic() < deadline:
+        while time.monotonic() < deadline:
+            if len(list(Path(work_dir).glob("tables/record/batch=*/_SUCCESS"))) > number:
+                return spark.streams.active[0].processAllAvailable()
             time.sleep(0.05)
 
     job.start()
@@ -157,6 +167,41 @@ def test_each_refresh_takes_on_the_arrivals_since_the_last(spark, awkward_dir, t
     )
 
 
+def test_a_refresh_finds_reports_that_claim_an_equal_or_earlier_arrival(spark, tmp_path, work_dir):
+    def refresh(*arrivals):
+        reports = [
+            {"id": n, "store": "1", "date": date(2025, 1, n), "sales": n, "event_timestamp": arrival}
+            for n, arrival in arrivals
+        ]
+        rows = refresh_late_features(spark, add_file(tmp_path, REPORTS, reports), work_dir=work_dir)
+        return sorted(rows.select("id", "action", "prevhalfyear").collect())
+
+    assert refresh((30, datetime(2025, 2, 1))) == [(30, "inserted", None)]
+    assert refresh((1, datetime(2025, 2, 1)), (2, datetime(1999, 1, 1))) == [
+        (1, "inserted", None),
+        (2, "inserted", 1.0),
+        (30, "updated", 1.5),
+    ]
+
+
+def test_the_scheduled_run_gives_unused_ids_whatever_the_message_ids(spark, tmp_path, work_dir):
+    stored = {"store": "1", "event_timestamp": datetime(2025, 1, 1)}
+    for table in (WEATHER, WEATHER_FEED.capture):
+        add_file(tmp_path, table, [])
+    add_file(tmp_path, REPORTS, [{"id": 5, **stored}])
+    add_file(tmp_path, ARCHIVE, [{"id": 9, **stored}])
+    add_file(tmp_path, PROFILES, [{"load_id": 3, "store": "1", "storetype": "a"}])
+    add_file(tmp_path, PROFILE_FEED.capture, [report(-7, storetype="c"), report(-8, storetype="b")])
+
+    for message_ids in ([-5, 2**63 - 1, -(2**63)], [], [-1]):
+        data_dir = add_file(tmp_path, REPORT_FEED.capture, [report(n) for n in message_ids])
+        outcome = ingest_features_archive_run(spark, data_dir, work_dir=work_dir).first()
+
+    assert outcome[:5] == ("1", 5, 4, 6, "c")
+    archive = read_location(spark, f"{work_dir}/tables/archived_reports")
+    assert sorted(row.id for row in archive.collect()) == [5, 9, 10, 11, 12, 13]
+
+
 def test_the_scheduled_run_retries_stages_and_archives_only_after_the_features(
     spark, awkward_dir, work_dir
 ):
@@ -170,7 +215,7 @@ def test_the_scheduled_run_retries_stages_and_archives_only_after_the_features(
         run()
 
     assert attempts.call_count == 4
-    assert not Path(work_dir, "tables/archive").exists()
+    assert not Path(work_dir, "tables/archived_reports").exists()
     assert_matches_sql(run(), awkward_dir, EXPECTED["ingest_features_archive_run"])
 
 

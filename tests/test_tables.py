@@ -1,11 +1,14 @@
 """Stored tables and shared folders."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from tests.comparison import assert_same_rows
+from tillcast.features.windows import rolling_means
+from tillcast.settings import compilable_code
 from tillcast.sources.database import private_database
 from tillcast.sources.files import (
     OwnFiles,
@@ -43,8 +46,8 @@ def test_a_table_refuses_other_columns(spark, work_dir):
         table.append(small_table(spark, [(1,)], "key int"))
 
 
-def test_upserts_read_the_same_across_snapshots(spark, work_dir, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 4)
+def test_upserts_read_the_same_across_merges(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 4)
     table = KeyedTable(spark, work_dir, PAIRS, ["key"]).create()
     expected = {}
     for step in range(1, 7):
@@ -61,8 +64,23 @@ def test_upserts_read_the_same_across_snapshots(spark, work_dir, monkeypatch):
     }
 
 
+def test_merged_batches_are_retired_and_only_own_ones_deleted(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 2)
+    KeyedTable(spark, work_dir, PAIRS, ["key"]).create().upsert(small_table(spark, [(1, "1")], PAIRS))
+    table = KeyedTable(spark, work_dir, PAIRS, ["key"])
+    for step in range(2, 12):
+        before = sorted(table.read().collect())
+        table.upsert(small_table(spark, [(step, str(step)), (0, str(step))], PAIRS))
+        assert sorted(table.read(before=step).collect()) == before
+
+    assert dict(table.read().collect()) == {0: "11"} | {step: str(step) for step in range(1, 12)}
+    read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert read == {"batch=8", "batch=10", "batch=11"}
+    assert {path.name for path in Path(work_dir).glob("batch=*")} == {"batch=1", "batch=9", *read}
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, work_dir, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 2)
     initial = spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
     table = KeyedTable(spark, work_dir, PAIRS, ["key"]).seed(initial)
 
@@ -119,6 +137,8 @@ def test_a_cluster_never_falls_back_to_one_machine():
     cluster = session_without_folder("yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        rolling_means(cluster, "hdfs:///data")
     with pytest.raises(RuntimeError, match="JDBC URL"), private_database(cluster):
         pass
 
@@ -138,7 +158,6 @@ def test_reading_the_range_of_other_rows(spark, work_dir):
     table = BatchTable(spark, work_dir, PAIRS).seed(keys(1, 9, 10, 11, 20, None))
 
     assert_same_rows(table.read_overlapping(keys(9, 11, None), "key"), keys(9, 10, 11))
-    assert_same_rows(table.read_overlapping(keys(11), "key", open_ended=True), keys(11, 20))
     assert table.read_overlapping(keys(None), "key").isEmpty()
 
 
@@ -148,6 +167,18 @@ def test_writing_leaves_the_session_settings_as_they_were(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_temporary_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    before, first, second = spark.conf.getAll, ExitStack(), ExitStack()
+    first.enter_context(compilable_code(spark))
+    second.enter_context(compilable_code(spark))
+    during = spark.conf.getAll
+
+    first.close()
+    assert spark.conf.getAll == during != before
+    second.close()
+    assert spark.conf.getAll == before
+
+
 def test_only_an_earlier_output_is_overwritten(spark, tmp_path, work_dir):
     replace_table(spark.range(5), work_dir)
     assert replace_table(spark.range(2), work_dir).count() == 2

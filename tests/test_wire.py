@@ -2,13 +2,13 @@
 
 import io
 import random
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import add_file, payload
+from tests.helpers import add_file, payload, session_settings
 from tillcast.ingest.sql import typed_rows
 from tillcast.ingest.wire import decode_topic, decode_wire_messages, ingest_wire_records
 from tillcast.operators.messages import decode_messages, encode_messages
@@ -91,12 +91,16 @@ def test_randomly_damaged_payloads_decode_as_the_plain_reader_has_it(spark, tmp_
     assert sorted(map(tuple, decoded.collect())) == list(map(read_message, messages))
 
 
-def test_binary_reports_load_like_their_decoded_fields(spark, awkward_dir):
+def test_binary_reports_load_like_their_decoded_fields(spark, awkward_dir, work_dir):
     decoded = decode_wire_messages(spark, awkward_dir).toArrow()
     expected = f"FROM {typed_rows('decoded', REPORT_FIELDS, 'message_id')}"
-    assert_same_rows(
-        ingest_wire_records(spark, awkward_dir), run_sql(awkward_dir, expected, decoded=decoded)
-    )
+    failed = "FROM wire_messages SEMI JOIN (FROM decoded WHERE status != 'ok') USING (message_id)"
+
+    loaded = ingest_wire_records(spark, awkward_dir, work_dir=work_dir)
+
+    assert_same_rows(loaded, run_sql(awkward_dir, expected, decoded=decoded))
+    set_aside = read_location(spark, f"{work_dir}/undecodable/record")
+    assert_same_rows(set_aside, run_sql(awkward_dir, failed, decoded=decoded))
 
 
 def test_encoding_gives_the_exact_bytes_and_reads_back(spark, work_dir):
@@ -171,7 +175,7 @@ def test_a_folder_topic_numbers_messages_on_and_keeps_a_key_in_one_partition(spa
 
 
 def test_kafka_records_get_positions_that_are_unique_across_partitions(spark):
-    sent = datetime(2025, 4, 1)
+    sent = datetime(2025, 4, 1, 0, 0, 0, 7, UTC)
     records = spark.createDataFrame(
         [(None, b"a", 0, 5, sent), (b"k", b"b", 1, 5, sent), (None, b"c", 0, 6, sent)],
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
@@ -182,3 +186,5 @@ def test_kafka_records_get_positions_that_are_unique_across_partitions(spark):
     assert messages.dtypes == spark.createDataFrame([], WIRE_MESSAGES.schema).dtypes
     first, second, third = (row.message_id for row in messages.collect())
     assert first < second < third
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert KafkaTopic.as_messages(records).first().sent_at == sent.replace(tzinfo=None)

@@ -311,3 +311,34 @@ LATE_REFRESHED_FEATURES = f"""
           AND (r.date - n.date BETWEEN 1 AND 180 OR n.date - r.date BETWEEN 1 AND 7)
     )
 """
+
+PROMOTION_CYCLES = f"""
+    WITH islands AS (
+        SELECT *, date - row_number() OVER (PARTITION BY store ORDER BY date)::INT AS island
+        FROM (SELECT DISTINCT store, date FROM store_days WHERE promo AND date IS NOT NULL)
+    ), runs AS (
+        SELECT *, row_number() OVER (PARTITION BY store, island ORDER BY date) AS run_day
+        FROM islands
+    ), starts AS (
+        SELECT store, promointerval, day AS start
+        FROM (
+            SELECT *, make_date(promo2sinceyear, 1, 1) + unnest(range(-7, 372))::INT AS day
+            FROM {CURRENT_PROFILES} WHERE promo2 AND promo2sinceyear BETWEEN 1000 AND 9999
+        ) WHERE isodow(day) = 1 AND isoyear(day) = promo2sinceyear AND week(day) = promo2sinceweek
+    ), firsts AS (
+        SELECT id, start, promointerval,
+               (date_trunc('month', date) - to_months(unnest(range(12))::INT))::DATE AS day
+        FROM store_days JOIN starts USING (store)
+    ), rounds AS (
+        SELECT id, max(day) AS begun FROM firsts
+        WHERE day > start
+          AND regexp_matches(lower(promointerval), '(^|,) *' || lower(strftime(day, '%b')))
+        GROUP BY id
+    )
+    SELECT id, store, date,
+           CASE WHEN date IS NOT NULL THEN coalesce(run_day, 0)::INT END AS promo_run_day,
+           CASE WHEN date IS NOT NULL THEN start END AS promo2_start,
+           CASE WHEN date >= start THEN (date - coalesce(begun, start))::INT END AS promo2_cycle_day
+    FROM store_days LEFT JOIN runs USING (store, date)
+    LEFT JOIN starts USING (store) LEFT JOIN rounds USING (id)
+"""

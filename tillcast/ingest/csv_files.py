@@ -1,7 +1,9 @@
 """CSV exports: merging them, publishing them, loading them and writing them."""
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tillcast.schemas import (
     REPORT_FILES,
     WEATHER_FIELDS,
     WEATHER_FILES,
+    Feed,
     Field,
     names,
     typed_ddl,
@@ -27,13 +30,8 @@ from tillcast.sources.csv_folder import (
     read_csv_files,
     write_csv,
 )
-from tillcast.sources.files import (
-    materialize,
-    read_documents,
-    replace_table,
-    work_folder,
-    write_document,
-)
+from tillcast.sources.files import decide_once, materialize, replace_table, work_folder
+from tillcast.sources.ledger import FileLedger
 from tillcast.sources.schema_registry import subject_of
 from tillcast.sources.tables import BatchTable, read_table
 from tillcast.sources.topics import Broker
@@ -60,29 +58,61 @@ STATE_OF_FILE = {
 # The files of states whose weather is left out on purpose.
 SKIPPED_FILES = ("Brandenburg.csv", "MecklenburgVorpommern.csv")
 
+_BAD_LINES = "file_name string, line string, problem string"
+
 
 def merge_weather_folder(
     spark: SparkSession, folder: str, target: str, quarantine: str
 ) -> DataFrame:
     """Replace ``target`` with the rows of all state files, each given its file's state."""
-    files = list_files(spark, folder)
-    for name in sorted(set(files.values())):
-        if name.endswith(".csv") and name not in (*STATE_OF_FILE, *SKIPPED_FILES):
-            log.warning("Ignoring %s: no state has that name", name)
+    known = F.col("file_name").isin(*STATE_OF_FILE, *SKIPPED_FILES)
+    strays = list_files(spark, folder).where(F.col("file_name").endswith(".csv") & ~known)
+    for stray in strays.toLocalIterator():
+        log.warning("Ignoring %s: no state has that name", stray.file_name)
 
-    columns = [name for name in names(WEATHER_FIELDS) if name != "state"]
-    paths = [path for path, name in files.items() if name in STATE_OF_FILE]
-    lines = read_csv_files(spark, folder, paths, columns)
-    states = F.map_from_arrays(F.lit(list(STATE_OF_FILE)), F.lit(list(STATE_OF_FILE.values())))
-    merged = lines.where("problem IS NULL").select(
-        *(F.expr(f"nullif({name}, '') AS {name}") for name in columns),
-        states[F.col("file_name")].alias("state"),
-    )
+    lines = materialize(weather_lines(spark, folder, list(STATE_OF_FILE)))
+    merged = lines.where("problem IS NULL").select(*names(WEATHER_FIELDS))
     _set_aside(lines, quarantine)
     write_csv(merged, target)
     return merged
 
 
+def weather_lines(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
+    """The lines of those of the files that belong to a state; empty fields are null."""
+    columns = [name for name in names(WEATHER_FIELDS) if name != "state"]
+    lines = read_csv_files(spark, folder, [name for name in files if name in STATE_OF_FILE], columns)
+    states = F.map_from_arrays(F.lit(list(STATE_OF_FILE)), F.lit(list(STATE_OF_FILE.values())))
+    filled = {name: F.expr(f"nullif({name}, '')") for name in columns}
+    return lines.withColumns(filled | {"state": states[F.col("file_name")]})
+
+
+def publish_new_files(
+    spark: SparkSession,
+    folder: str,
+    broker: Broker,
+    feed: Feed,
+    work_dir: str,
+    read: Callable[[SparkSession, str, Sequence[str]], DataFrame] | None = None,
+) -> None:
+    """Publish the rows of the files that no earlier run with this work folder has published.
+
+    A rerun first finishes a delivery that was cut short. ``read`` gives the lines of some of
+    the files, by default with the fields of the topic's latest schema.
+    """
+    registry, topic = broker.registry(spark), broker.topic(spark, feed.topic)
+    fields = registry.latest(feed.subject or subject_of(feed.topic)).fields
+    read = read or partial(read_csv_files, columns=fields)
+    quarantine = BatchTable(spark, f"{work_dir}/quarantine/files", _BAD_LINES).create()
+    sender = decide_once(spark, f"{work_dir}/published/sender.json", lambda: uuid.uuid4().hex)
+    ledger = FileLedger(spark, f"{work_dir}/published")
+    for number, files in ledger.pending(list_files(spark, folder)):
+        lines = materialize(read(spark, folder, files))
+        quarantine.append(lines.where("problem IS NOT NULL"), number)
+        rows = lines.where("problem IS NULL")
+        messages = encode_messages(rows, registry, feed.topic, subject=feed.subject)
+        topic.publish(messages, delivery=f"{sender}-{number}")
+
+
 def publish_folder(
     spark: SparkSession,
     folder: str,
@@ -115,21 +145,10 @@ def load_folder(
     """
     schema = f"file_name string, {typed_ddl(fields)}"
     table = BatchTable(spark, f"{work_dir}/table", schema).create()
-    quarantine = BatchTable(
-        spark, f"{work_dir}/quarantine", "file_name string, line string, problem string"
-    ).create()
-
-    files = list_files(spark, folder)
-    loads = read_documents(spark, f"{table.path}/_loads")
-    if fresh := sorted(set(files.values()).difference(*loads)):
-        loads.append(fresh)
-        write_document(spark, f"{table.path}/_loads/{len(loads):08}.json", fresh)
-
+    quarantine = BatchTable(spark, f"{work_dir}/quarantine", _BAD_LINES).create()
     faults = F.transform(field_faults(fields), lambda f: F.concat_ws(" ", f["reason"], f["field"]))
-    for batch in range(table.next_batch(), len(loads) + 1):
-        wanted = set(loads[batch - 1])
-        paths = [path for path, name in files.items() if name in wanted]
-        lines = read_csv_files(spark, folder, paths, names(fields))
+    for batch, files in FileLedger(spark, f"{table.path}/_loads").pending(list_files(spark, folder)):
+        lines = read_csv_files(spark, folder, files, names(fields))
         rejected = lines.where(F.col("problem").isNotNull() | ~all_fit(fields))
         problem = F.coalesce("problem", F.array_join(faults, ", "))
         quarantine.append(rejected.withColumn("problem", problem), batch)

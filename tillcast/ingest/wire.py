@@ -11,7 +11,7 @@ from tillcast.schemas import REPORT_FEED, WIRE_MESSAGES
 from tillcast.sources.files import work_folder
 from tillcast.sources.schema_registry import SchemaRegistry, subject_of
 from tillcast.sources.tables import BatchTable
-from tillcast.streaming.runner import consume, reading_once
+from tillcast.streaming.runner import Pace, consume, reading_once
 from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
 
@@ -20,7 +20,7 @@ def decode_topic(
     registry: SchemaRegistry,
     topic: str,
     work_dir: str,
-    every: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Decode a stream into a table, and quarantine what cannot be decoded byte for byte.
 
@@ -41,7 +41,7 @@ def decode_topic(
         failures = table.read_batch(batch).where("status != 'ok'").select("message_id", "status")
         quarantine.append_if_any(payloads.join(sized(failures), "message_id"), batch)
 
-    consume(messages, table, store, every=every)
+    consume(messages, table, store, pace=pace)
     return table.read()
 
 
@@ -59,9 +59,8 @@ def decode_wire_messages(
     """
     work_dir = work_folder(spark, work_dir, "decode_wire_messages")
     topics = Subscriber(spark, data_dir, work_dir, options)
-    decoded = decode_topic(
-        topics.binary_reports(), topics.registry(), REPORT_FEED.topic, work_dir, options.every
-    )
+    messages = topics.binary_reports(REPORT_FEED)
+    decoded = decode_topic(messages, topics.registry(), REPORT_FEED.topic, work_dir, topics.pace)
     return decoded.drop("schema_id")
 
 
@@ -69,14 +68,18 @@ def ingest_wire_records(
     spark: SparkSession,
     data_dir: str,
     *,
+    topic: str = REPORT_FEED.topic,
+    subject: str | None = None,
+    table: str | None = None,
     work_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Load the binary report topic straight into a typed table: decode, check and append.
 
-    A payload that cannot be decoded is quarantined as a failed read, with its status.
+    A payload that cannot be decoded is quarantined as a failed read, and kept as it is.
     """
     work_dir = work_folder(spark, work_dir, "ingest_wire_records")
     topics = Subscriber(spark, data_dir, work_dir, options)
-    decoded = as_feed(topics.binary_reports(), topics.registry(), REPORT_FEED.topic)
-    return FeedLoader(spark, REPORT_FEED, work_dir, report_stamps()).run(decoded, options)
+    feed = REPORT_FEED.named(topic, subject)
+    decoded = as_feed(topics.binary_reports(feed), topics.registry(), topic, subject)
+    return FeedLoader(topics, feed, table, report_stamps()).run(decoded)

@@ -7,6 +7,7 @@ from tillcast.features.daily import calendar_features, day_flags
 from tillcast.features.lags import calendar_lag_features, row_lag_features
 from tillcast.features.medians import approx_rolling_median, rolling_medians, rolling_percentiles
 from tillcast.features.profiles import competition_features, record_store_join
+from tillcast.features.promotions import promotion_cycles
 from tillcast.features.refresh import refresh_late_features
 from tillcast.features.stores import shop_averages, shop_averages_to_date, store_sales_ratios
 from tillcast.features.tables import build_rolling_feature_table, build_wide_feature_table
@@ -53,6 +54,7 @@ from tillcast.ingest.feeds import (
     ingest_weather,
 )
 from tillcast.ingest.merges import dedup_records, upsert_records, upsert_store_profiles
+from tillcast.ingest.topic_schemas import evolve_topic_schema, import_topic_schemas
 from tillcast.ingest.wire import decode_wire_messages, ingest_wire_records
 from tillcast.models.baselines import baseline_errors_by_store, baseline_rmspe
 from tillcast.models.examples import train_test_split
@@ -82,6 +84,7 @@ from tillcast.monitoring.spread import (
     approx_store_sales_quantiles,
 )
 from tillcast.plans.database import database_feature_job, database_scheduled_run
+from tillcast.plans.exports import retrain_from_exports
 from tillcast.plans.scheduled import ingest_features_archive_run
 from tillcast.plans.weather_files import deliver_weather_files
 from tillcast.streaming.features import stream_push_signals, stream_refresh_features
@@ -104,6 +107,7 @@ JOBS = {
         database_scheduled_run,
         ingest_features_archive_run,
         deliver_weather_files,
+        retrain_from_exports,
         archive_records,
         reconcile_archive,
         merge_weather_files,
@@ -120,6 +124,8 @@ JOBS = {
         upsert_store_profiles,
         decode_wire_messages,
         ingest_wire_records,
+        import_topic_schemas,
+        evolve_topic_schema,
         calendar_features,
         day_flags,
         row_lag_features,
@@ -129,6 +135,7 @@ JOBS = {
         approx_rolling_median,
         competition_features,
         record_store_join,
+        promotion_cycles,
         refresh_late_features,
         shop_averages,
         store_sales_ratios,

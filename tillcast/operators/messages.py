@@ -8,13 +8,17 @@ from tillcast.sources.schema_registry import SchemaRegistry, subject_of
 
 
 def encode_messages(
-    rows: DataFrame, registry: SchemaRegistry, topic: str, key: Column | None = None
+    rows: DataFrame,
+    registry: SchemaRegistry,
+    topic: str,
+    key: Column | None = None,
+    subject: str | None = None,
 ) -> DataFrame:
     """Add ``message_key`` and a ``payload`` in the topic's latest schema to each row.
 
     A field without a column is sent as null. An empty key counts as no key.
     """
-    schema = registry.latest(subject_of(topic))
+    schema = registry.latest(subject or subject_of(topic))
     present = {name.lower() for name in rows.columns}
     values = [F.col(name) if name in present else F.lit(None) for name in schema.fields]
     key_text = (F.lit(None) if key is None else key).cast("string")
@@ -26,14 +30,16 @@ def encode_messages(
     )
 
 
-def decode_messages(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, registry: SchemaRegistry, topic: str, subject: str | None = None
+) -> DataFrame:
     """Add ``schema_id``, ``status`` and the fields of the topic's latest schema, as text.
 
     Each message is read with the version that wrote it and matched to the latest by field
     name. The status is ``ok``, or else ``empty``, ``bad_frame``, ``unknown_schema`` or
     ``bad_body``, and then all fields are null.
     """
-    versions = registry.versions(subject_of(topic))
+    versions = registry.versions(subject or subject_of(topic))
 
     def by_writer(numbers: dict[int, int]) -> str:
         cases = " ".join(f"WHEN {schema_id} THEN {number}" for schema_id, number in numbers.items())
@@ -60,8 +66,10 @@ def decode_messages(messages: DataFrame, registry: SchemaRegistry, topic: str) -
     )
 
 
-def as_feed(messages: DataFrame, registry: SchemaRegistry, topic: str) -> DataFrame:
+def as_feed(
+    messages: DataFrame, registry: SchemaRegistry, topic: str, subject: str | None = None
+) -> DataFrame:
     """Decode messages into text fields and an ``error``, which is any status but ``ok``."""
-    return decode_messages(messages, registry, topic).withColumn(
+    return decode_messages(messages, registry, topic, subject).withColumn(
         "error", F.nullif("status", F.lit("ok"))
     )

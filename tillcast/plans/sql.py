@@ -1,7 +1,10 @@
 """What the end-to-end runs return, stated in plain DuckDB SQL for the tests to compare with."""
 
-from tillcast.features.sql import CURRENT_PROFILES
+import re
+
+from tillcast.features.sql import CURRENT_PROFILES, WIDE_FEATURE_TABLE
 from tillcast.ingest.sql import (
+    LOADED_RECORD_FILES,
     MERGED_WEATHER_FILES,
     PROFILE_MESSAGES,
     REPORT_MESSAGES,
@@ -47,4 +50,39 @@ DATABASE_REPORT_FEATURES = f"""
     FROM store_days r LEFT JOIN {CURRENT_PROFILES} p ON p.store = r.store
 """
 
+_EXTENDED_FEATURES = re.sub("store_days|store_profiles|weather_days", r"all_\g<0>", WIDE_FEATURE_TABLE)
+
+FEATURES_AFTER_INGEST = f"""
+    WITH all_store_days AS (
+        FROM store_days UNION ALL BY NAME
+        SELECT * EXCLUDE (message_id, sent_at), row_number() OVER (ORDER BY message_id) + (
+            SELECT coalesce(max(id), 0) FROM (FROM store_days UNION ALL FROM archived_days)
+        ) AS id FROM {REPORT_MESSAGES}
+    ), all_store_profiles AS (
+        FROM store_profiles UNION ALL BY NAME
+        SELECT * EXCLUDE (message_id, sent_at), row_number() OVER (ORDER BY message_id) + (
+            SELECT coalesce(max(load_id), 0) FROM store_profiles
+        ) AS load_id FROM {PROFILE_MESSAGES}
+    ), all_weather_days AS (
+        FROM weather_days UNION ALL BY NAME FROM {WEATHER_MESSAGES}
+    ), archive AS (
+        FROM archived_days UNION ALL BY NAME FROM all_store_days ANTI JOIN archived_days USING (id)
+    )
+    SELECT f.* EXCLUDE (event_timestamp), f.id NOT IN (SELECT id FROM store_days) AS is_new,
+           a.sales AS archived_sales,
+           (SELECT count(*) FROM archive WHERE archive.store = f.store) AS archived_rows
+    FROM ({_EXTENDED_FEATURES}) f LEFT JOIN archive a ON a.id = f.id
+"""
+
+EXAMPLES_WITH_EXPORTS = f"""
+    WITH all_store_days AS MATERIALIZED (
+        FROM store_days UNION ALL BY NAME
+        SELECT *, row_number() OVER () + (SELECT max(id) FROM store_days) AS id
+        FROM ({LOADED_RECORD_FILES})
+    ), all_store_profiles AS (FROM store_profiles), all_weather_days AS (FROM weather_days)
+    SELECT store, date, sales, storetype, prevhalfyear, weather_maxtemp,
+           id NOT IN (SELECT id FROM store_days) AS from_export
+    FROM ({_EXTENDED_FEATURES}) WHERE date IS NOT NULL AND sales IS NOT NULL
+"""
+
 DELIVERED_WEATHER_FILES = "SELECT * FROM " + typed_rows(f"({MERGED_WEATHER_FILES})", WEATHER_FIELDS)

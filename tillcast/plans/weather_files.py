@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.ingest.csv_files import merge_weather_folder, publish_folder
+from tillcast.ingest.csv_files import publish_new_files, weather_lines
 from tillcast.ingest.feeds import FeedLoader
 from tillcast.schemas import WEATHER_FEED, WEATHER_FILES
 from tillcast.sources.csv_folder import captured_folder
@@ -22,16 +22,13 @@ def deliver_weather_files(
 ) -> DataFrame:
     """Merge the weather files, publish them to their topic and load that into the table.
 
-    ``folder`` defaults to the files captured in the data folder. Every run is a delivery
-    of its own and appends the folder's readings. Returns all loaded readings.
+    ``folder`` defaults to the files captured in the data folder. Each file is delivered once,
+    so a rerun only finishes what was cut short and takes on new files. Returns all loaded
+    readings.
     """
     work_dir = work_folder(spark, work_dir, "deliver_weather_files")
     folder = folder or captured_folder(spark, data_dir, WEATHER_FILES, work_dir)
     broker = broker or Broker.in_folder(work_dir)
-    merged = f"{work_dir}/merged"
-
-    merge_weather_folder(spark, folder, merged, f"{work_dir}/quarantine/files")
-    publish_folder(spark, merged, broker, WEATHER_FEED.topic, f"{work_dir}/quarantine/merged")
-    options = StreamOptions(batch_messages, broker=broker)
-    messages = Subscriber(spark, data_dir, work_dir, options).messages(WEATHER_FEED)
-    return FeedLoader(spark, WEATHER_FEED, work_dir).run(messages, options).drop("message_id")
+    publish_new_files(spark, folder, broker, WEATHER_FEED, work_dir, weather_lines)
+    topics = Subscriber(spark, data_dir, work_dir, StreamOptions(batch_messages, broker=broker))
+    return FeedLoader(topics, WEATHER_FEED).run().drop("message_id")

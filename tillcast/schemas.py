@@ -6,7 +6,7 @@ All times are ``timestamp_ntz``, which keeps results independent of time zones.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -29,11 +29,19 @@ class Table:
 
 @dataclass(frozen=True)
 class Feed:
-    """A topic of decoded messages and the name under which a capture of it is kept."""
+    """A topic of decoded messages and the name under which a capture of it is kept.
+
+    Its schemas are registered under ``subject``, by default the topic's name and ``-value``.
+    """
 
     topic: str
     capture_name: str
     fields: tuple[Field, ...]
+    subject: str | None = None
+
+    def named(self, topic: str, subject: str | None = None) -> "Feed":
+        """The same kind of message on another topic."""
+        return replace(self, topic=topic, subject=subject)
 
     @property
     def capture(self) -> Table:

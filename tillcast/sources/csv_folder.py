@@ -26,23 +26,22 @@ _WRITE_OPTIONS = {
 }
 
 
-def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The file name of each non-empty file or piece, by path, from the listing alone."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each non-empty file, from the listing alone."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    path = F.col("_metadata.file_path")
-    return dict(listing.select(path, _file_name(path)).collect())
+    return listing.select(_file_name(F.col("_metadata.file_path")).alias("file_name")).distinct()
 
 
 def read_csv_files(
-    spark: SparkSession, folder: str, paths: Sequence[str] | None, columns: Sequence[str]
+    spark: SparkSession, folder: str, files: Sequence[str] | None, columns: Sequence[str]
 ) -> DataFrame:
-    """One row per non-empty data line at some paths of ``list_files``, or at all of them.
+    """One row per non-empty data line of the files with these names, or of all.
 
     Each row has ``file_name``, the ``line`` itself, a ``problem`` if the line cannot be
     used, and the wanted columns as text. Columns are found by header name, ignoring case;
     the first of repeated names counts, and a column that a file lacks is null.
     """
-    lines = _land_lines(spark, folder, paths)
+    lines = _land_lines(spark, folder, files)
     first_line = F.min_by("line", "position")
     places = ", ".join(f"array_position(header, '{name}')" for name in columns)
     headers = (
@@ -118,7 +117,7 @@ def captured_folder(spark: SparkSession, data_dir: str, table: Table, work_dir:
     return folder
 
 
-def _land_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None) -> DataFrame:
+def _land_lines(spark: SparkSession, folder: str, files: Sequence[str] | None) -> DataFrame:
     """All lines with positions that ascend within each block of a file.
 
     Positions depend on how a scan splits the files, so they are stored before they are
@@ -126,8 +125,8 @@ def _land_lines(spark: SparkSession, folder: str, paths: Sequence[str] | None) -
     """
     text = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
     path = F.col("_metadata.file_path")
-    if paths is not None:
-        text = text.where(path.isin(list(paths)))
+    if files is not None:
+        text = text.where(_file_name(path).isin(list(files)))
     return materialize(
         text.select(
             path.alias("path"),

@@ -4,7 +4,7 @@ import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -15,7 +15,10 @@ from tillcast.settings import compilable_code, short_lived_shuffles
 
 # Spark leaves one of these in every folder that it has written or begun to write.
 _OUTPUT_MARKS = ("_SUCCESS", "_temporary", "part-*")
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_WHOLE_OUTPUT = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "partitionOverwriteMode": "static",
+}
 
 _short_lived: ContextVar["OwnFiles | None"] = ContextVar("short_lived", default=None)
 
@@ -59,6 +62,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file its final place, which must be free."""
+    file_system, location = _open(spark, path)
+    if exists(spark, target) or not file_system.rename(location, _open(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     file_system, location = _open(spark, path)
     stream = file_system.open(location)
@@ -124,21 +134,23 @@ def work_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_folder(spark)}/tillcast/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
+def replace_output(
+    rows: DataFrame, path: str, file_format: str, folders_by: Sequence[str] = (), **options
+) -> None:
     """Write rows in place of an earlier output, finished or not, and of nothing else."""
     spark = rows.sparkSession
     file_system, location = _open(spark, path)
     occupied = file_system.exists(location) and len(file_system.listStatus(location)) > 0
     if occupied and not any(matching(spark, f"{path}/{mark}") for mark in _OUTPUT_MARKS):
         raise FileExistsError(f"{path} holds something other than an earlier output")
-    writer = rows.write.format(file_format).options(**options).option(_MARK_SUCCESS, True)
+    writer = rows.write.format(file_format).options(**options).options(**_WHOLE_OUTPUT)
     with compilable_code(spark):
-        writer.mode("overwrite").save(path)
+        writer.mode("overwrite").save(path, partitionBy=list(folders_by) or None)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return what it now holds."""
-    replace_output(rows, path, "parquet")
+    replace_output(rows, path, "parquet", folders_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -204,7 +216,8 @@ class OwnFiles:
         if path not in self._paths and not exists(self._spark, path):
             self._paths.append(path)
 
-    def remove_all(self) -> None:
-        while self._paths:
-            file_system, location = _open(self._spark, self._paths.pop())
+    def remove_all(self, but: Collection[str] = ()) -> None:
+        for path in [path for path in reversed(self._paths) if path not in but]:
+            self._paths.remove(path)
+            file_system, location = _open(self._spark, path)
             file_system.delete(location, True)

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import SparkSession
 
 from tillcast.schemas import FEEDS, names
-from tillcast.sources.files import read_documents, write_document
+from tillcast.sources.files import read_document, read_documents, write_document
 
 _OPTIONAL_TEXT = ["null", "string"]
 
@@ -48,18 +48,33 @@ class SchemaRegistry:
         self._spark = spark
         self._folder = folder
 
-    def register(self, subject: str, schema: dict) -> SchemaVersion:
-        """Add a schema as the subject's next version; a known schema keeps its id."""
-        known = self._all()
-        versions = [entry for entry in known if entry.subject == subject]
-        for entry in versions:
-            if entry.schema == schema:
-                return entry
-        entry = SchemaVersion(len(known) + 1, subject, len(versions) + 1, schema)
-        _check(entry)
-        write_document(self._spark, f"{self._folder}/{entry.id:08}.json", asdict(entry))
+    def register(self, subject: str, schema: dict, schema_id: int | None = None) -> SchemaVersion:
+        """Add a schema as the subject's next version, under the given id or the next free one.
+
+        Registering it again changes nothing. An id never stands for two different schemas.
+        """
+        known = self.entries()
+        entry = _entry_among(known, subject, schema, schema_id)
+        if entry not in known:
+            write_document(self._spark, f"{self._folder}/{len(known) + 1:08}.json", asdict(entry))
         return entry
 
+    def import_files(self, schemas_file: str, ids_file: str) -> "SchemaRegistry":
+        """Register the schemas of one JSON file, by name, under the ids of another, by subject.
+
+        Nothing is stored unless all of them can be.
+        """
+        schemas, ids = (read_document(self._spark, path) for path in (schemas_file, ids_file))
+        by_subject = {subject_of(name): schema for name, schema in schemas.items()}
+        if unpaired := sorted(by_subject.keys() ^ ids.keys()):
+            raise ValueError(f"Only one of the two files has {', '.join(unpaired)}")
+        known = self.entries()
+        for subject, schema in by_subject.items():
+            known.append(_entry_among(known, subject, schema, ids[subject]))
+        for subject, schema in by_subject.items():
+            self.register(subject, schema, ids[subject])
+        return self
+
     def evolve(
         self, subject: str, add: Sequence[str] = (), drop: Sequence[str] = ()
     ) -> SchemaVersion:
@@ -69,13 +84,15 @@ class SchemaRegistry:
         return self.register(subject, text_record(latest.schema["name"], fields))
 
     def register_feeds(self) -> "SchemaRegistry":
-        """Register the report, store and weather schemas, in that order."""
+        """Register the report, store and weather schemas, for subjects that have none."""
+        present = {entry.subject for entry in self.entries()}
         for feed in FEEDS:
-            self.register(subject_of(feed.topic), text_record(feed.topic, names(feed.fields)))
+            if subject_of(feed.topic) not in present:
+                self.register(subject_of(feed.topic), text_record(feed.topic, names(feed.fields)))
         return self
 
     def versions(self, subject: str) -> list[SchemaVersion]:
-        versions = [entry for entry in self._all() if entry.subject == subject]
+        versions = [entry for entry in self.entries() if entry.subject == subject]
         if not versions:
             raise LookupError(f"No schema is registered under subject {subject!r}")
         return versions
@@ -83,11 +100,28 @@ class SchemaRegistry:
     def latest(self, subject: str) -> SchemaVersion:
         return self.versions(subject)[-1]
 
-    def _all(self) -> list[SchemaVersion]:
+    def entries(self) -> list[SchemaVersion]:
+        """All versions of all subjects, oldest first."""
         return [SchemaVersion(**entry) for entry in read_documents(self._spark, self._folder)]
 
 
+def _entry_among(
+    known: Sequence[SchemaVersion], subject: str, schema: dict, schema_id: int | None
+) -> SchemaVersion:
+    """The known entry with these fields, which are all that a reader goes by, or a new one."""
+    versions = [entry for entry in known if entry.subject == subject]
+    free_id = max((entry.id for entry in known), default=0) + 1
+    new = SchemaVersion(free_id if schema_id is None else schema_id, subject, len(versions) + 1, schema)
+    _check(new)
+    if any(entry.id == new.id and entry.fields != new.fields for entry in known):
+        raise ValueError(f"Id {new.id} already stands for another schema")
+    same = (entry for entry in versions if entry.fields == new.fields)
+    return next((entry for entry in same if schema_id in (None, entry.id)), new)
+
+
 def _check(entry: SchemaVersion) -> None:
+    if not 0 <= entry.id < 2**32:
+        raise ValueError(f"The id of {entry.subject} must fit four bytes, unlike {entry.id}")
     if entry.schema.get("type") != "record" or not entry.schema.get("fields"):
         raise ValueError(f"The schema of {entry.subject} must be a record with fields")
     for field in entry.schema["fields"]:

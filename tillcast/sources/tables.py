@@ -1,10 +1,11 @@
 """Parquet tables: declared inputs, and tables that grow by batches."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,20 +13,25 @@ from pyspark.sql.types import StructType
 from tillcast.operators.latest import latest_per_key
 from tillcast.schemas import Table
 from tillcast.sources.files import (
+    OwnFiles,
     decide_once,
     exists,
     matching,
+    read_document,
     read_documents,
     replace_table,
-    size_in_bytes,
+    shared_folder,
     write_document,
 )
 
 # Batch 0 holds a table's initial content, if it has any.
 INITIAL_BATCH = 0
 
+# The column by which a table can be split into a folder per month.
+MONTH = "stored_month"
+
 _SCHEMAS = "_schemas"
-_SNAPSHOTS = "_snapshots"
+_MERGES = "_merges"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -33,7 +39,12 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of the data folder, read with its declared schema."""
+    """A table of the data folder, read with its declared schema.
+
+    Every job starts here, so this also checks for the shared folder that a large or skewed
+    table would need later.
+    """
+    shared_folder(spark)
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
@@ -41,7 +52,27 @@ def read_location(spark: SparkSession, path: str) -> DataFrame:
     """Whatever Parquet table lies at a path; of a batch table, only the complete batches."""
     if exists(spark, f"{path}/{_SCHEMAS}"):
         return BatchTable.open(spark, path).read()
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop(MONTH)
+
+
+def month_of(time: Column | str) -> Column:
+    """The month of a date or time as a number such as 202501; 0 for null."""
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
+
+
+def in_months(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> Column:
+    """A filter for the folders of just the months that some row has, or spans up to ``last``.
+
+    The calendar bounds what is collected: one span for each first month.
+    """
+    last_month = F.max(month_of(first if last is None else last))
+    spans = sorted(rows.groupBy(month_of(first)).agg(last_month).collect())
+    return F.expr(" OR ".join(f"{MONTH} BETWEEN {low} AND {high}" for low, high in spans) or "false")
+
+
+def replace_by_month(rows: DataFrame, path: str, time: str) -> DataFrame:
+    """Overwrite a Parquet table that has a folder for each month; return what it now holds."""
+    return replace_table(rows.withColumn(MONTH, month_of(time)), path, [MONTH]).drop(MONTH)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -59,12 +90,20 @@ class BatchTable:
 
     A batch counts once Spark has marked it ``_SUCCESS`` and is never written again after
     that. So a job that stops at any point can simply repeat its last batch. A table has
-    one writer at a time.
+    one writer at a time. With ``by_month_of``, a batch has a folder for each month of that
+    column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        by_month_of: str | None = None,
+    ):
         self.spark = spark
         self.path = path
+        self.by_month_of = by_month_of
         self.keys: list[str] = []
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
@@ -72,9 +111,10 @@ class BatchTable:
     def open(spark: SparkSession, path: str) -> "BatchTable":
         """A table that exists already, with its stored columns and keys."""
         stored = read_documents(spark, f"{path}/{_SCHEMAS}")[-1]
+        by_month_of = stored.get("by_month_of")
         if stored["keys"]:
-            return KeyedTable(spark, path, stored["columns"], stored["keys"])
-        return BatchTable(spark, path, stored["columns"])
+            return KeyedTable(spark, path, stored["columns"], stored["keys"], by_month_of)
+        return BatchTable(spark, path, stored["columns"], by_month_of)
 
     def create(self, evolve: bool = False) -> Self:
         """Create the table if it is absent; fail if it exists with other columns.
@@ -83,6 +123,8 @@ class BatchTable:
         rewritten and read as null in the columns that they lack.
         """
         declared = {"columns": self.schema.simpleString(), "keys": self.keys}
+        if self.by_month_of:
+            declared["by_month_of"] = self.by_month_of
         folder = f"{self.path}/{_SCHEMAS}"
         versions = read_documents(self.spark, folder)
         if versions[-1:] != [declared]:
@@ -108,10 +150,17 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Write rows as the given or the next batch, and return its number."""
         batch = self.next_batch() if batch is None else batch
-        if not exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+        if self.has(batch):
+            return batch
+        if self.by_month_of:
+            replace_by_month(self._conform(rows), self._folder(batch), self.by_month_of)
+        else:
             replace_table(self._conform(rows), self._folder(batch))
         return batch
 
+    def has(self, batch: int) -> bool:
+        return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
+
     def append_if_any(self, rows: DataFrame, batch: int) -> bool:
         """Like :meth:`append`, but an empty batch leaves no files; tell if there were rows."""
         if rows.isEmpty():
@@ -121,29 +170,26 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch; later writes do not show."""
-        return self.read_batches(self.batches(before)).drop("batch")
+        return self.read_batches(self.batches(before)).drop("batch", MONTH)
 
-    def read_overlapping(
-        self, rows: DataFrame, column: str, before: int | None = None, open_ended: bool = False
-    ) -> DataFrame:
-        """The part of the table whose ``column`` lies in the range that it spans in ``rows``.
+    def read_overlapping(self, rows: DataFrame, column: str) -> DataFrame:
+        """The part of the table whose serial ``column`` lies in the range that ``rows`` span.
 
-        The range reaches the scan, so the batches of other times or keys are not read.
-        With ``open_ended`` it has no upper end.
+        The range reaches the scan, so the batches of other keys are not read.
         """
-        table = self.read(before)
-        if not self.batches(before):
-            return table
-        ends = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-        low, high = (F.lit(end).cast(self.schema[column].dataType) for end in ends)
-        return table.where(F.col(column) >= low if open_ended else F.col(column).between(low, high))
+        if not self.batches():
+            return self.read()
+        low, high = rows.agg(F.min(column), F.max(column)).first()
+        return self.read().where(F.col(column).between(F.lit(low), F.lit(high)))
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self.read_batches([batch]).drop("batch")
+        return self.read_batches([batch]).drop("batch", MONTH)
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given complete batches, each with its ``batch``."""
+        """The rows of the given complete batches, each with its ``batch`` and any ``MONTH``."""
         schema = StructType(list(self.schema.fields)).add("batch", "long")
+        if self.by_month_of:
+            schema.add(MONTH, "integer")
         if not batches:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -160,47 +206,86 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A batch table with one row per non-null key, where later batches replace earlier rows.
 
-    An upsert writes only the changed rows, and a reader lays them over the last snapshot.
-    Every ``SNAPSHOT_EVERY``-th batch becomes a new snapshot if the changes have outgrown the
-    old one, so rewriting the table never costs much more than the changes themselves did.
+    An upsert writes only the changed rows. Every ``MERGE_EVERY``-th batch also takes in the
+    batches since the last such one, every ``MERGE_EVERY``-th of those likewise, and so on.
+    The batches that a reader needs, and the times that a row is rewritten, thus grow with the
+    logarithm of the number of upserts. The initial batch is never rewritten.
+
+    A merged batch is never read again. If this instance wrote it, it is also deleted, but only
+    at the next merge, by when readers and replays are done with it.
     """
 
-    SNAPSHOT_EVERY = 16
+    MERGE_EVERY = 8
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        by_month_of: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        """A key's value of ``by_month_of`` must stay within one month."""
+        super().__init__(spark, path, schema, by_month_of)
         self.keys = list(keys)
+        self._own = OwnFiles(spark)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> int:
         """Insert or replace whole rows; ``changes`` has at most one row per key."""
         batch = self.next_batch() if batch is None else batch
-        if batch % self.SNAPSHOT_EVERY == 0 and self._outgrown(batch):
-            decide_once(self.spark, f"{self.path}/{_SNAPSHOTS}/{batch}.json", lambda: batch)
-            changes = self._overlay(self.read(before=batch), self._conform(changes))
+        if self.has(batch):
+            return batch
+        if batch != INITIAL_BATCH and batch % self.MERGE_EVERY == 0:
+            changes = self._merged_with_earlier(self._conform(changes), batch)
+        self._own.about_to_create(self._folder(batch))
         return self.append(changes, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         live = self._live_batches(before)
-        base = self.read_batches(live[:1]).drop("batch")
-        if len(live) < 2:
-            return base
-        changes = self.read_batches(live[1:])
-        if len(live) > 2:
-            changes = latest_per_key(changes, self.keys, ["batch"])
-        return self._overlay(base, changes.drop("batch"))
+        oldest = self._latest(live[:1])
+        return self._overlay(oldest, self._latest(live[1:])) if len(live) > 1 else oldest
+
+    def read_part(
+        self, choose: Callable[[DataFrame], DataFrame], before: int | None = None
+    ) -> DataFrame:
+        """The rows that ``choose`` picks, by ``MONTH`` or columns that no upsert changes.
+
+        It is applied to the stored batches themselves, so its filters reach the scan and only
+        what it picks is shuffled.
+        """
+        return self._latest(self._live_batches(before), choose)
+
+    def _latest(
+        self, batches: list[int], choose: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        rows = self.read_batches(batches)
+        if choose and batches:
+            rows = choose(rows)
+        if len(batches) > 1:
+            rows = latest_per_key(rows, self.keys, ["batch"])
+        return rows.select(*self.schema.names)
 
     def _live_batches(self, before: int | None) -> list[int]:
-        """The last complete snapshot and the batches after it."""
-        batches = self.batches(before)
-        snapshots = set(batches) & set(read_documents(self.spark, f"{self.path}/{_SNAPSHOTS}"))
-        first = max(snapshots, default=INITIAL_BATCH)
-        return [batch for batch in batches if batch >= first]
-
-    def _outgrown(self, before: int) -> bool:
-        sizes = [size_in_bytes(self.spark, self._folder(n)) for n in self._live_batches(before)]
-        return sum(sizes[1:]) >= sum(sizes[:1])
+        """The complete batches that no later one has taken in, ascending."""
+        live, taken_in_from = [], math.inf
+        for batch in reversed(self.batches(before)):
+            if batch < taken_in_from:
+                live.insert(0, batch)
+                if exists(self.spark, self._merge_note(batch)):
+                    taken_in_from = read_document(self.spark, self._merge_note(batch))
+        return live
+
+    def _merged_with_earlier(self, changes: DataFrame, batch: int) -> DataFrame:
+        live, span = self._live_batches(batch), self.MERGE_EVERY
+        while batch % (span * self.MERGE_EVERY) == 0:
+            span *= self.MERGE_EVERY
+        self._own.remove_all(but=[*map(self._folder, live), *map(self._merge_note, live)])
+        self._own.about_to_create(self._merge_note(batch))
+        first = decide_once(self.spark, self._merge_note(batch), lambda: batch - span + 1)
+        return self._overlay(self._latest([n for n in live if n >= first]), changes)
+
+    def _merge_note(self, batch: int) -> str:
+        return f"{self.path}/{_MERGES}/{batch}.json"
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(base.join(changes, self.keys, "left_anti"))

@@ -1,6 +1,6 @@
 """Topics: Kafka, or a folder of Parquet files that stands in for it."""
 
-import math
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -8,20 +8,28 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.schemas import WIRE_MESSAGES, Table
+from tillcast.schemas import WIRE_MESSAGES
 from tillcast.settings import BATCH_BYTES_PER_CORE, BATCH_MESSAGES_PER_CORE, cores
-from tillcast.sources.files import decide_once, make_folder, matching
+from tillcast.sources.files import exists, make_folder, matching, move, plain_name, replace_output
 from tillcast.sources.schema_registry import SchemaRegistry
-from tillcast.sources.tables import read_table, table_path
 
 _KAFKA = "kafka://"
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a topic's files a micro-batch takes by default."""
+    return BATCH_BYTES_PER_CORE.get(spark) * cores(spark)
+
+
 class Topic(Protocol):
     """A topic of binary messages, with the columns of ``schemas.WIRE_MESSAGES``."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages given as ``message_key`` and ``payload``."""
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Append messages given as ``message_key`` and ``payload``.
+
+        A folder takes a named ``delivery`` exactly once, however often it is begun. Kafka
+        takes it at least once.
+        """
 
     def stream(self, batch_messages: int | None = None) -> DataFrame:
         """Read from the start in micro-batches of at most ``batch_messages``."""
@@ -41,25 +49,30 @@ class FolderTopic:
     segment_messages: int = 1_000_000
     partitions: int = 2
 
-    def append(self, messages: DataFrame) -> None:
-        """Add messages that already have all of the topic's columns."""
-        writer = messages.write.option("maxRecordsPerFile", self.segment_messages)
-        writer.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Give messages positions after the present ones; equal keys share a partition.
 
-    def publish(self, messages: DataFrame) -> None:
-        """Give messages positions after the present ones; equal keys share a partition."""
+        A delivery is first written whole where no reader looks. Its files then move into the
+        topic one by one, and its folder stays as the receipt.
+        """
+        waiting = f"{self.path}/_deliveries/{plain_name(delivery or uuid.uuid4().hex)}"
+        if not exists(self.spark, f"{waiting}/_SUCCESS"):
+            rows = self._enveloped(messages)
+            replace_output(rows, waiting, "parquet", maxRecordsPerFile=self.segment_messages)
+        for file in matching(self.spark, f"{waiting}/*.parquet"):
+            move(self.spark, file, f"{self.path}/{file.rpartition('/')[2]}")
+
+    def _enveloped(self, messages: DataFrame) -> DataFrame:
         numbered = messages.withColumn(
             "message_id", F.monotonically_increasing_id() + self._last_position() + 1
         )
         routing = F.coalesce("message_key", F.col("message_id").cast("string").cast("binary"))
-        self.append(
-            numbered.select(
-                "message_id",
-                F.pmod(F.hash(routing), self.partitions).alias("topic_partition"),
-                F.localtimestamp().alias("sent_at"),
-                "message_key",
-                "payload",
-            )
+        return numbered.select(
+            "message_id",
+            F.pmod(F.hash(routing), self.partitions).alias("topic_partition"),
+            F.localtimestamp().alias("sent_at"),
+            "message_key",
+            "payload",
         )
 
     def read(self) -> DataFrame:
@@ -67,9 +80,11 @@ class FolderTopic:
 
     def stream(self, batch_messages: int | None = None) -> DataFrame:
         if batch_messages:
-            limit = {"maxFilesPerTrigger": max(batch_messages // self.segment_messages, 1)}
-        else:
-            limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE.get(self.spark) * cores(self.spark)}
+            return self.files(maxFilesPerTrigger=max(batch_messages // self.segment_messages, 1))
+        return self.files(maxBytesPerTrigger=batch_bytes(self.spark))
+
+    def files(self, **limit: int) -> DataFrame:
+        """The stream of whole files, under one of Spark's limits per micro-batch."""
         # Written as a pattern, the path may name a single file as well as a folder.
         parent, _, name = self.path.rstrip("/").rpartition("/")
         reader = self.spark.readStream.schema(self.schema).options(**limit)
@@ -77,9 +92,12 @@ class FolderTopic:
         return reader.option("maxFileAge", "36500d").parquet(f"{parent or '.'}/{{{name}}}")
 
     def _last_position(self) -> int:
-        if not matching(self.spark, f"{self.path}/*.parquet"):
+        """Deliveries that were interrupted on their way in have their positions already."""
+        patterns = (f"{self.path}/*.parquet", f"{self.path}/_deliveries/*/*.parquet")
+        if not (paths := [pattern for pattern in patterns if matching(self.spark, pattern)]):
             return 0
-        return self.read().agg(F.max("message_id")).first()[0] or 0
+        messages = self.spark.read.schema(self.schema).parquet(*paths)
+        return messages.agg(F.max("message_id")).first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -94,7 +112,7 @@ class KafkaTopic:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         records = messages.selectExpr("message_key AS key", "payload AS value")
         options = {"topic": self.name, "kafka.acks": "all", **self._connection()}
         records.write.format("kafka").options(**options).save()
@@ -111,11 +129,11 @@ class KafkaTopic:
 
     @classmethod
     def as_messages(cls, records: DataFrame) -> DataFrame:
-        """Rename the columns of Spark's Kafka source to those of a topic."""
+        """Rename the columns of Spark's Kafka source to those of a topic; times are in UTC."""
         return records.selectExpr(
             f"offset * {cls.MAX_PARTITIONS} + partition AS message_id",
             "partition AS topic_partition",
-            "cast(timestamp AS timestamp_ntz) AS sent_at",
+            "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(timestamp) sent_at",
             "key AS message_key",
             "value AS payload",
         )
@@ -129,7 +147,8 @@ class Broker:
     """Where the binary topics live, and the folder in which their schemas are registered.
 
     ``topics`` is ``kafka://host:port,host:port``, or a folder that holds one per topic.
-    ``kafka_options`` are passed to Spark's Kafka source and sink.
+    ``kafka_options`` are passed to Spark's Kafka source and sink. To read topics that exist
+    already, first bring in their schemas with ``import_topic_schemas``.
     """
 
     topics: str
@@ -144,36 +163,9 @@ class Broker:
         """A topic by name; in a folder it is created if it is absent."""
         if self.topics.startswith(_KAFKA):
             return KafkaTopic(spark, name, self.topics.removeprefix(_KAFKA), self.kafka_options)
-        make_folder(spark, f"{self.topics}/{name}")
+        make_folder(spark, f"{self.topics}/{plain_name(name)}")
         return FolderTopic(spark, f"{self.topics}/{name}")
 
     def registry(self, spark: SparkSession) -> SchemaRegistry:
         """The schema registry, with the schemas of the three feeds in it."""
         return SchemaRegistry(spark, self.schemas).register_feeds()
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, work_dir: str, batch_messages: int | None
-) -> DataFrame:
-    """Read a table of captured messages as a stream of bounded batches.
-
-    The files are read where they lie, and files added later are picked up. Only a capture
-    with a file of more than ``batch_messages`` is first cut into segments under ``work_dir``.
-    The choice is kept for restarts, because a checkpoint remembers files by their path.
-    """
-
-    def choose_layout() -> dict:
-        if not batch_messages:
-            return {"path": table_path(data_dir, table)}
-        messages = read_table(spark, data_dir, table)
-        sizes = messages.groupBy("_metadata.file_path").count()
-        largest = sizes.agg(F.max("count")).first()[0] or 1
-        if largest <= batch_messages:
-            return {"path": table_path(data_dir, table), "segment_messages": largest}
-        path = f"{work_dir}/topics/{table.name}"
-        size = math.ceil(batch_messages / 2)
-        messages.write.option("maxRecordsPerFile", size).mode("overwrite").parquet(path)
-        return {"path": path, "segment_messages": size}
-
-    layout = decide_once(spark, f"{work_dir}/topics/{table.name}.json", choose_layout)
-    return FolderTopic(spark, schema=table.schema, **layout).stream(batch_messages)

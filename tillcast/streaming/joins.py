@@ -5,20 +5,26 @@ Here both topics feed one query. A report is stored at once with what is known s
 is rewritten whenever a message on the other side turns out to concern it.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.features.profiles import with_profile
 from tillcast.features.weather import STATE_DAY, located_readings
+from tillcast.functions.times import instant
 from tillcast.operators.as_of import join_as_of
-from tillcast.operators.lookup import lookup
+from tillcast.operators.lookup import lookup, sized
 from tillcast.schemas import PROFILE_FEED, PROFILES, REPORT_FEED, WEATHER_FEED
-from tillcast.sources.files import work_folder
-from tillcast.sources.tables import BatchTable, KeyedTable, read_table
+from tillcast.sources.files import materialize, work_folder
+from tillcast.sources.tables import KeyedTable, in_months, read_table
 from tillcast.streaming.runner import consume, reading_once
 from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
-READING_SCHEMA = "storestate string, date date, maxtemperaturec int, precipitationmm double"
+READING_SCHEMA = """
+    message_id bigint, storestate string, date date, maxtemperaturec int, precipitationmm double
+"""
 WITH_WEATHER_SCHEMA = """
     message_id bigint, store string, date date, sales int, storestate string,
     readings bigint, mean_maxtemp double, mean_precip double
@@ -42,21 +48,29 @@ def stream_join_weather(
     averaged, so they never multiply reports.
     """
     work_dir = work_folder(spark, work_dir, "stream_join_weather")
-    readings = BatchTable(spark, f"{work_dir}/readings", READING_SCHEMA).create()
-    joined = KeyedTable(spark, f"{work_dir}/with_weather", WITH_WEATHER_SCHEMA, ["message_id"])
+    readings = _by_message(spark, f"{work_dir}/readings", READING_SCHEMA, "date").create()
+    joined = _by_message(spark, f"{work_dir}/with_weather", WITH_WEATHER_SCHEMA, "date")
     own = ["message_id", "store", "date", "sales"]
 
+    def of_days(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        def choose(stored: DataFrame) -> DataFrame:
+            days = materialize(rows.select(*STATE_DAY).dropna().distinct())
+            near = stored.where(in_months(days, "date"))
+            return lookup(near, days, STATE_DAY, "message_id", "left_semi")
+
+        return choose
+
     @reading_once
     def join_batch(messages: DataFrame, batch: int) -> None:
-        readings.append(messages.where("NOT is_report"), batch)
+        arrived = messages.where("NOT is_report")
+        readings.upsert(arrived, batch)
         profiles = read_table(spark, data_dir, PROFILES)
         reports = messages.where("is_report").select(*own)
         new = with_profile(reports, profiles, ["storestate"], spread_by="message_id")
-        changed_days = readings.read_batch(batch).select(*STATE_DAY).distinct()
-        stored = joined.read_overlapping(changed_days, "date", before=batch).select(*new.columns)
-        outdated = lookup(stored, changed_days, STATE_DAY, "message_id", "left_semi")
+        outdated = joined.read_part(of_days(arrived), before=batch).select(*new.columns)
+        concerned = new.select(*STATE_DAY).union(arrived.select(*STATE_DAY))
         days = (
-            readings.read(before=batch + 1)
+            readings.read_part(of_days(concerned), before=batch + 1)
             .groupBy(*STATE_DAY)
             .agg(
                 F.count("*").alias("readings"),
@@ -64,13 +78,13 @@ def stream_join_weather(
                 F.avg("precipitationmm").alias("mean_precip"),
             )
         )
-        rows = lookup(new.unionByName(outdated), days, STATE_DAY, "message_id")
+        rows = lookup(new.unionByName(outdated), sized(days), STATE_DAY, "message_id")
         joined.upsert(rows.fillna({"readings": 0}), batch)
 
     topics = Subscriber(spark, data_dir, work_dir, options)
     reports, weather = topics.typed(REPORT_FEED), located_readings(topics.typed(WEATHER_FEED))
     both = _interleave(reports.select(*own), weather.select(*readings.schema.names))
-    consume(both, joined, join_batch, every=options.every)
+    consume(both, joined, join_batch, pace=topics.pace)
     return joined.read()
 
 
@@ -83,25 +97,33 @@ def stream_profile_as_of(
 ) -> DataFrame:
     """Give each report the store profile in force when it was sent, even if that comes late.
 
-    A profile change rewrites the stored reports of its store that were sent from then on.
+    A profile change rewrites the stored reports of its store from then until its next change.
     """
     work_dir = work_folder(spark, work_dir, "stream_profile_as_of")
-    changes = BatchTable(spark, f"{work_dir}/profile_changes", CHANGE_SCHEMA).create()
-    joined = KeyedTable(spark, f"{work_dir}/with_profile", WITH_PROFILE_SCHEMA, ["message_id"])
+    changes = _by_message(spark, f"{work_dir}/profile_changes", CHANGE_SCHEMA).create()
+    joined = _by_message(spark, f"{work_dir}/with_profile", WITH_PROFILE_SCHEMA, "sent_at")
     own = ["message_id", "store", "sent_at"]
     values = {name: name for name in changes.schema.names if name not in own}
 
     @reading_once
     def join_batch(messages: DataFrame, batch: int) -> None:
-        changes.append(messages.where("NOT is_report"), batch)
-        arrived = changes.read_batch(batch)
-        changed = arrived.groupBy("store").agg(F.min("sent_at").alias("since"))
-        stored = joined.read_overlapping(arrived, "sent_at", before=batch, open_ended=True)
-        of_changed_stores = lookup(stored.select(*own), changed, ["store"], "message_id", "inner")
-        outdated = of_changed_stores.where("sent_at >= since")
+        def of_these_stores(stored: DataFrame) -> DataFrame:
+            stores = sized(messages.select("store").distinct())
+            return lookup(stored, stores, ["store"], "message_id", "left_semi")
+
+        def overtaken(stored: DataFrame) -> DataFrame:
+            spans = materialize(_spans_of(arrived, known))
+            near = stored.where(in_months(spans, "since", "until"))
+            of_changed_stores = lookup(near, spans, ["store"], "message_id", "inner")
+            return of_changed_stores.where("sent_at BETWEEN since AND until")
+
+        arrived = messages.where("NOT is_report").select(*changes.schema.names)
+        changes.upsert(arrived, batch)
+        known = changes.read_part(of_these_stores, before=batch)
+        outdated = joined.read_part(overtaken, before=batch)
         rows = join_as_of(
             messages.where("is_report").select(*own).union(outdated.select(*own)),
-            changes.read(before=batch + 1),
+            known.union(arrived),
             key="store",
             time="sent_at",
             question_id="message_id",
@@ -113,10 +135,25 @@ def stream_profile_as_of(
     topics = Subscriber(spark, data_dir, work_dir, options)
     reports, profiles = topics.typed(REPORT_FEED), topics.typed(PROFILE_FEED)
     both = _interleave(reports.select(*own), profiles.select(*changes.schema.names))
-    consume(both, joined, join_batch, every=options.every)
+    consume(both, joined, join_batch, pace=topics.pace)
     return joined.read()
 
 
+def _by_message(
+    spark: SparkSession, path: str, schema: str, by_month_of: str | None = None
+) -> KeyedTable:
+    return KeyedTable(spark, path, schema, ["message_id"], by_month_of)
+
+
+def _spans_of(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Per store, from its first new change until the known change after its last new one."""
+    new = arrived.groupBy("store").agg(F.min("sent_at").alias("since"), F.max("sent_at").alias("last"))
+    paired = lookup(known.union(arrived), sized(new), ["store"], "message_id", "inner")
+    following = F.when(F.col("sent_at") > F.col("last"), F.col("sent_at"))
+    until = F.coalesce(F.min(following), instant(datetime.max))
+    return paired.groupBy("store", "since").agg(until.alias("until"))
+
+
 def _interleave(reports: DataFrame, others: DataFrame) -> DataFrame:
     return reports.withColumn("is_report", F.lit(True)).unionByName(
         others.withColumn("is_report", F.lit(False)), allowMissingColumns=True

@@ -9,10 +9,10 @@ from tillcast.functions.calendar import calendar_columns
 from tillcast.functions.competition import COMPETITION_INPUTS, competition_columns
 from tillcast.models.scoring import calendar_model, score_dates
 from tillcast.operators.latest import earliest_per_key
-from tillcast.operators.lookup import lookup, sized
+from tillcast.operators.lookup import lookup
 from tillcast.schemas import PROFILES, REPORT_FEED, typed_ddl
-from tillcast.sources.files import work_folder
-from tillcast.sources.tables import BatchTable, KeyedTable, read_table
+from tillcast.sources.files import materialize, work_folder
+from tillcast.sources.tables import BatchTable, KeyedTable, in_months, read_table
 from tillcast.streaming.runner import consume, reading_once
 from tillcast.streaming.subscriber import StreamOptions, Subscriber
 
@@ -41,24 +41,28 @@ def stream_dedup_records(
     topic partitions, it takes the repeat's place in the table.
     """
     work_dir = work_folder(spark, work_dir, "stream_dedup_records")
-    table = KeyedTable(spark, f"{work_dir}/first_reports", FIRST_SCHEMA, ["store", "day_key"])
+    keys = ["store", "day_key"]
+    table = KeyedTable(spark, f"{work_dir}/first_reports", FIRST_SCHEMA, keys, by_month_of="date")
 
     @reading_once
     def pass_on(reports: DataFrame, batch: int) -> None:
-        # Joining on the batch's few dates keeps all other days' keys out of the shuffle.
-        dates = sized(reports.select("date").distinct())
-        stored = table.read_overlapping(reports, "date", before=batch)
-        seen = lookup(stored, dates, ["date"], "message_id", "left_semi")
+        def of_the_same_days(stored: DataFrame) -> DataFrame:
+            dates = materialize(reports.select("date").dropna().distinct())
+            near = stored.where(in_months(dates, "date"))
+            return lookup(near, dates, ["date"], "message_id", "left_semi")
+
+        seen = table.read_part(of_the_same_days, before=batch)
         repeat = F.expr(
             "new.store = seen.store AND new.date = seen.date AND new.message_id >= seen.message_id"
         )
         firsts = earliest_per_key(reports, table.keys, ["message_id"])
         table.upsert(firsts.alias("new").join(seen.alias("seen"), repeat, "left_anti"), batch)
 
-    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    stream = topics.typed(REPORT_FEED)
     # An undated report repeats no other, so it gets a key of its own.
     keyed = stream.withColumn("day_key", F.expr("coalesce(string(date), string(message_id))"))
-    consume(keyed.select(*table.schema.names), table, pass_on, every=options.every)
+    consume(keyed.select(*table.schema.names), table, pass_on, pace=topics.pace)
     return table.read().drop("day_key")
 
 
@@ -88,8 +92,9 @@ def stream_enrich_records(
         described = with_profile(reports, profiles, attributes, spread_by="message_id")
         table.append(described.withColumns(features), batch)
 
-    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
-    consume(stream, table, enrich, every=options.every)
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    stream = topics.typed(REPORT_FEED)
+    consume(stream, table, enrich, pace=topics.pace)
     return table.read()
 
 
@@ -113,7 +118,8 @@ def stream_score_records(
         scored = score_dates(model, reports)
         table.append(scored.withColumn("residual", F.col("sales") - F.col("prediction")), batch)
 
-    stream = Subscriber(spark, data_dir, work_dir, options).typed(REPORT_FEED)
+    topics = Subscriber(spark, data_dir, work_dir, options)
+    stream = topics.typed(REPORT_FEED)
     needed = stream.select("message_id", "store", "date", "sales")
-    consume(needed, table, score, every=options.every)
+    consume(needed, table, score, pace=topics.pace)
     return table.read()

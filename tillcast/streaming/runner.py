@@ -6,6 +6,7 @@ also for a handler that writes several tables.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -16,30 +17,42 @@ from tillcast.sources.tables import INITIAL_BATCH, BatchTable, KeyedTable
 Handler = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class Pace:
+    """With an interval such as ``every="30 seconds"`` a stream runs until it is stopped.
+
+    ``tend`` is then called in every micro-batch, to look after its sources.
+    """
+
+    every: str | None = None
+    tend: Callable[[], None] | None = None
+
+
 def consume(
     stream: DataFrame,
     table: BatchTable,
     handle: Handler,
     *,
-    every: str | None = None,
+    pace: Pace = Pace(),
     output_mode: str = "append",
 ) -> None:
-    """Call ``handle(rows, batch)`` for each micro-batch until the stream is drained.
+    """Call ``handle(rows, batch)`` for each micro-batch, by default until none is left.
 
-    With an interval such as ``every="30 seconds"`` it runs until it is stopped instead.
     The checkpoint lies inside ``table``, so batch numbers and table never drift apart.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with short_lived_tables(table.spark):
             handle(rows, INITIAL_BATCH + 1 + batch_id)
+            if pace.every and pace.tend:
+                pace.tend()
 
     table.create()
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .foreachBatch(on_batch)
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True}))
     )
     with compilable_code(stream.sparkSession):
         query = writer.start()
@@ -62,7 +75,7 @@ def reading_once(handle: Handler) -> Handler:
     return with_cached_rows
 
 
-def keep_totals(totals: DataFrame, path: str, keys: list[str], every: str | None) -> DataFrame:
+def keep_totals(totals: DataFrame, path: str, keys: list[str], pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregation after each batch; return the table.
 
     There is no watermark, so no message is ever too late. The state has a row per key.
@@ -75,5 +88,5 @@ def keep_totals(totals: DataFrame, path: str, keys: list[str], every: str | None
         changed.count()
         table.upsert(changed, batch)
 
-    consume(totals, table, reading_once(store), every=every, output_mode="update")
+    consume(totals, table, reading_once(store), pace=pace, output_mode="update")
     return table.read()

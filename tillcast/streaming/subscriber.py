@@ -1,14 +1,17 @@
 """Where a streaming job's messages come from: a broker, or captures in the data folder."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators.messages import as_feed
 from tillcast.operators.validation import well_formed
-from tillcast.schemas import REPORT_FEED, WIRE_MESSAGES, Feed, Table
+from tillcast.schemas import WIRE_MESSAGES, Feed, Table
+from tillcast.sources.large_files import BoundedReader
 from tillcast.sources.schema_registry import SchemaRegistry
-from tillcast.sources.topics import Broker, stream_table
+from tillcast.sources.tables import table_path
+from tillcast.sources.topics import Broker, FolderTopic
+from tillcast.streaming.runner import Pace
 
 
 @dataclass(frozen=True)
@@ -28,38 +31,56 @@ class StreamOptions:
 
 @dataclass(frozen=True)
 class Subscriber:
-    """Opens the streams of one job."""
+    """Opens the streams of one query."""
 
     spark: SparkSession
     data_dir: str
     work_dir: str
     options: StreamOptions
+    _readers: list[BoundedReader] = field(default_factory=list, init=False)
+
+    @property
+    def pace(self) -> Pace:
+        """How to run the one query that reads this subscriber's streams."""
+        return Pace(self.options.every, self._cut_new_files)
 
     def rows(self, table: Table) -> DataFrame:
         """A table of the data folder, and the files that are added to it."""
         if self.options.broker:
             raise ValueError(f"No topic carries {table.name}, so this job takes no broker")
-        limit = self.options.batch_messages
-        return stream_table(self.spark, self.data_dir, table, self.work_dir, limit)
+        files = FolderTopic(self.spark, table_path(self.data_dir, table), table.schema)
+        return self._from_folder(files, table.name)
 
     def messages(self, feed: Feed) -> DataFrame:
         """All messages of a topic, with text fields and the ``error`` of a failed read."""
         if self.options.broker is None:
             return self.rows(feed.capture)
-        return as_feed(self._from_broker(feed), self.registry(), feed.topic)
+        return as_feed(self._from_broker(feed), self.registry(), feed.topic, feed.subject)
 
     def typed(self, feed: Feed) -> DataFrame:
         """The well-formed messages of a topic, with typed fields."""
         return well_formed(self.messages(feed), feed.fields)
 
-    def binary_reports(self) -> DataFrame:
-        """The messages of the report topic, not yet decoded."""
+    def binary_reports(self, feed: Feed) -> DataFrame:
+        """The messages of a report topic, not yet decoded."""
         if self.options.broker is None:
             return self.rows(WIRE_MESSAGES)
-        return self._from_broker(REPORT_FEED)
+        return self._from_broker(feed)
 
     def registry(self) -> SchemaRegistry:
         return (self.options.broker or Broker.in_folder(self.work_dir)).registry(self.spark)
 
     def _from_broker(self, feed: Feed) -> DataFrame:
-        return self.options.broker.topic(self.spark, feed.topic).stream(self.options.batch_messages)
+        topic = self.options.broker.topic(self.spark, feed.topic)
+        if isinstance(topic, FolderTopic):
+            return self._from_folder(topic, feed.topic)
+        return topic.stream(self.options.batch_messages)
+
+    def _from_folder(self, topic: FolderTopic, name: str) -> DataFrame:
+        folder = f"{self.work_dir}/large_files/{name}"
+        self._readers.append(reader := BoundedReader(topic, folder, self.options.batch_messages))
+        return reader.stream()
+
+    def _cut_new_files(self) -> None:
+        for reader in self._readers:
+            reader.cut_new_files()

@@ -26,8 +26,9 @@ def stream_drain_progress(
     """
     work_dir = work_folder(spark, work_dir, "stream_drain_progress")
     keys = ["topic", "topic_partition"]
+    topics = Subscriber(spark, data_dir, work_dir, options)
     progress = (
-        _all_envelopes(Subscriber(spark, data_dir, work_dir, options))
+        _all_envelopes(topics)
         .groupBy(*keys)
         .agg(
             F.count_if(~F.col("failed")).alias("delivered"),
@@ -37,7 +38,7 @@ def stream_drain_progress(
             F.max("sent_at").alias("last_sent_at"),
         )
     )
-    return keep_totals(progress, f"{work_dir}/progress", keys, options.every)
+    return keep_totals(progress, f"{work_dir}/progress", keys, topics.pace)
 
 
 def stream_daily_arrivals(
@@ -52,12 +53,13 @@ def stream_daily_arrivals(
     A day with too few ``messages`` or many ``errored`` ones points to an outage at a sender.
     """
     work_dir = work_folder(spark, work_dir, "stream_daily_arrivals")
+    topics = Subscriber(spark, data_dir, work_dir, options)
     arrivals = (
-        _all_envelopes(Subscriber(spark, data_dir, work_dir, options))
+        _all_envelopes(topics)
         .groupBy("topic", F.to_date("sent_at").alias("sent_day"))
         .agg(F.count("*").alias("messages"), F.count_if("failed").alias("errored"))
     )
-    return keep_totals(arrivals, f"{work_dir}/arrivals", ["topic", "sent_day"], options.every)
+    return keep_totals(arrivals, f"{work_dir}/arrivals", ["topic", "sent_day"], topics.pace)
 
 
 def stream_shop_averages(
@@ -72,9 +74,9 @@ def stream_shop_averages(
     The state is a few sums per store, and each batch writes only the stores that it changed.
     """
     work_dir = work_folder(spark, work_dir, "stream_shop_averages")
+    topics = Subscriber(spark, data_dir, work_dir, options)
     averages = (
-        Subscriber(spark, data_dir, work_dir, options)
-        .typed(REPORT_FEED)
+        topics.typed(REPORT_FEED)
         .groupBy("store")
         .agg(
             F.count("*").alias("reports"),
@@ -84,7 +86,7 @@ def stream_shop_averages(
             ),
         )
     )
-    return keep_totals(averages, f"{work_dir}/shop_averages", ["store"], options.every)
+    return keep_totals(averages, f"{work_dir}/shop_averages", ["store"], topics.pace)
 
 
 def _all_envelopes(topics: Subscriber) -> DataFrame:
