@@ -13,25 +13,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillcast.llm.arrays import (
-    GOLDEN,
-    batches_of,
-    from_binary,
-    from_lists,
-    mix,
-    numbers,
-    owners_of,
-    ranges,
-    run_offsets,
-    to_binary,
-    to_lists,
-)
+
+from tillcast.llm.arrays import GOLDEN, batches_of, from_binary, mix, owners_of, ranges, run_offsets
 from tillcast.llm.corpus import tasks_for
+from tillcast.llm.parcels import PARCELS, deliver, gather_stretches, pack, pack_stretches, unpack
 
-# Stretches of a document travel as lists of ``start << 32 | length``.
-STRETCHES = "doc_id long, stretches array<long>"
 LONGEST_RUN = 32
 
 _RUN = np.dtype([("tag", "<u4"), ("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1")])
@@ -49,9 +35,12 @@ def shared_runs(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
         for batch in batches_of(batches, "text", _BATCH_BYTES):
             yield _parcels(batch, window, tasks)
 
-    parcels = texts.mapInArrow(deal_out, "task int, runs binary")
-    dealt = parcels.repartitionById(tasks, "task").select("runs")
-    return gather_stretches(dealt.mapInArrow(_keep_shared, STRETCHES))
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _shared(unpack(batches, _RUN))
+        yield pack_stretches(runs["doc_id"], runs["start"], runs["windows"], tasks)
+
+    by_anchor = deliver(texts.mapInArrow(deal_out, PARCELS), tasks)
+    return gather_stretches(by_anchor.mapInArrow(keep_shared, PARCELS), tasks)
 
 
 def anchored_runs(
@@ -76,27 +65,6 @@ def anchored_runs(
     return np.repeat(starts, parts) + skipped, counts, np.repeat(mix(anchors), parts)
 
 
-def stretches_batch(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    """One row for each of the documents."""
-    order = np.argsort(doc_ids)
-    packed = (starts.astype(np.int64) << 32 | lengths)[order]
-    bounds = run_offsets(doc_ids[order])
-    owners = doc_ids[order[bounds[:-1]]]
-    return pa.record_batch({"doc_id": owners, "stretches": to_lists(packed, bounds)})
-
-
-def read_stretches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and length of every stretch."""
-    packed, offsets = from_lists(batch["stretches"])
-    return owners_of(offsets), packed >> 32, packed & 0xFFFFFFFF
-
-
-def gather_stretches(rows: DataFrame) -> DataFrame:
-    """Each document's stretches in one sorted list, which its length bounds."""
-    gathered = F.sort_array(F.flatten(F.collect_list("stretches")))
-    return rows.repartition("doc_id").groupBy("doc_id").agg(gathered.alias("stretches"))
-
-
 def _anchor_bytes(window: int) -> int:
     return 8 * max(1, window // 16)
 
@@ -137,19 +105,13 @@ def _parcels(batch: pa.RecordBatch, window: int, tasks: int) -> pa.RecordBatch:
 
     tags = np.where(known, _KNOWN_SHARED, anchors.astype(np.uint32) | 1)
     runs = np.rec.fromarrays([tags, doc_ids, starts - offsets[rows], counts], _RUN)
-    targets = (np.where(known, mix(doc_ids.view(np.uint64)), anchors) >> 32) % tasks
-    keys = np.sort(targets.view(np.int64) << 32 | places)
-    bounds = run_offsets(keys >> 32)
-    parcels = to_binary(runs.take(keys & 0xFFFFFFFF), bounds)
-    return pa.record_batch({"task": (keys[bounds[:-1]] >> 32).astype(np.int32), "runs": parcels})
+    return pack(runs, np.where(known, mix(doc_ids.view(np.uint64)), anchors), tasks)
 
 
-def _keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs = np.concatenate([np.empty(0, _RUN), *(from_binary(b["runs"], _RUN)[0] for b in batches)])
+def _shared(runs: np.ndarray) -> np.ndarray:
     keys = np.sort(runs["tag"].astype(np.uint64) << 32 | np.arange(len(runs), dtype=np.uint64))
     order, bounds = (keys & 0xFFFFFFFF).view(np.int64), run_offsets(keys >> 32)
     doc_ids = runs["doc_id"][order]
     shared = np.minimum.reduceat(doc_ids, bounds[:-1]) < np.maximum.reduceat(doc_ids, bounds[:-1])
     shared |= keys[bounds[:-1]] >> 32 == _KNOWN_SHARED
-    kept = runs.take(order[np.repeat(shared, np.diff(bounds))])
-    yield stretches_batch(kept["doc_id"], kept["start"], kept["windows"])
+    return runs.take(order[np.repeat(shared, np.diff(bounds))])

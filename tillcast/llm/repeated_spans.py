@@ -22,15 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.anchors import (
-    LONGEST_RUN,
-    STRETCHES,
-    anchored_runs,
-    gather_stretches,
-    read_stretches,
-    shared_runs,
-    stretches_batch,
-)
+from tillcast.llm.anchors import LONGEST_RUN, anchored_runs, shared_runs
 from tillcast.llm.arrays import (
     batches_of,
     from_binary,
@@ -50,9 +42,11 @@ from tillcast.llm.corpus import (
     later_copies,
     one_row_per_id,
     spread,
+    tasks_for,
     texts_of,
     whole_text,
 )
+from tillcast.llm.parcels import PARCELS, gather_stretches, pack_stretches, read_stretches
 from tillcast.sources.files import keeps_only_its_result, materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -95,6 +89,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     total_bytes = sizes.agg(F.sum("n")).first()[0] or 0
     originals = spread(texts.join(copies, "doc_id", "left_anti"))
     runs = materialize(shared_runs(originals, window, total_bytes))
+    tasks = tasks_for(texts.sparkSession, total_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_of(batches, "text", _BATCH_BYTES):
@@ -108,17 +103,20 @@ def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
                 _repeats_among(batch[groups[first] : groups[last]], window)
                 for first, last in slices_within(group_offsets, _MERGED_SYMBOLS)
             ]
-            yield stretches_batch(*map(np.concatenate, zip(*found)))
+            yield pack_stretches(*map(np.concatenate, zip(*found)), tasks)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pack_stretches(*numbers(batch, "doc_id", "start", "size"), tasks)
 
     segments = materialize(texts.join(runs, "doc_id").mapInArrow(cut, _SEGMENTS))
-    undecided = _thin_crowds(segments, window, crowd)
-    segments = undecided.where("segment IS NOT NULL").repartition("anchor")
-    indexed = segments.sortWithinPartitions("anchor").mapInArrow(index, STRETCHES)
-    combined = undecided.where("segment IS NULL").selectExpr(
-        "doc_id", "array(shiftleft(start, 32) + size)"
-    )
-    whole_copies = sizes.join(copies, "doc_id").selectExpr("doc_id", "array(bigint(n))")
-    stretches = gather_stretches(indexed.union(combined).union(whole_copies))
+    segments = _thin_crowds(segments, window, crowd)
+    by_anchor = segments.where("segment IS NOT NULL").repartition("anchor")
+    indexed = by_anchor.sortWithinPartitions("anchor").mapInArrow(index, PARCELS)
+    combined = segments.where("segment IS NULL").select("doc_id", "start", "size")
+    whole_copies = sizes.join(copies, "doc_id").select("doc_id", F.lit(0), "n")
+    copied = combined.union(whole_copies).mapInArrow(pass_on, PARCELS)
+    stretches = gather_stretches(indexed.union(copied), tasks)
     return stretches.mapInArrow(_maximal_spans, f"doc_id long, spans {_SPANS}")
 
 
