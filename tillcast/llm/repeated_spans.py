@@ -6,7 +6,7 @@ shuffle the corpus once per symbol of depth. So the windows are first grouped by
 
 1. Later exact copies of a document are repeats as a whole, and step aside.
 2. Runs of windows with a shared anchor are cut out as segments. Before the shuffle, equal
-   segments of a batch are combined into those of their first document.
+   segments of a batch are combined into one row for their first document.
 3. A task cuts its segments into shards, takes each shard's Burrows-Wheeler transform, and
    merges them by interleave refinement (see ``bwt``). The common prefixes give the interval
    of every window, and all of an interval but its first document is repeated.
@@ -26,8 +26,10 @@ from tillcast.llm.anchors import LONGEST_RUN, anchored_runs, shared_runs
 from tillcast.llm.arrays import (
     batches_of,
     from_binary,
+    from_lists,
     numbers,
     offsets_of,
+    owners_of,
     ranges,
     run_offsets,
     slices_within,
@@ -50,7 +52,7 @@ from tillcast.llm.parcels import PARCELS, gather_stretches, pack_stretches, read
 from tillcast.sources.files import keeps_only_its_result, materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
-_SEGMENTS = "anchor long, doc_id long, start long, size long, segment binary"
+_SEGMENTS = "anchor long, doc_id long, starts array<long>, size long, segment binary"
 _BATCH_BYTES = 4 << 20
 
 # So many symbols are merged at a time, from shards of this size: it fits a core's cache.
@@ -107,14 +109,14 @@ def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
 
     def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pack_stretches(*numbers(batch, "doc_id", "start", "size"), tasks)
+            yield pack_stretches(*_occurrences(batch), tasks)
 
     segments = materialize(texts.join(runs, "doc_id").mapInArrow(cut, _SEGMENTS))
     segments = _thin_crowds(segments, window, crowd)
     by_anchor = segments.where("segment IS NOT NULL").repartition("anchor")
     indexed = by_anchor.sortWithinPartitions("anchor").mapInArrow(index, PARCELS)
-    combined = segments.where("segment IS NULL").select("doc_id", "start", "size")
-    whole_copies = sizes.join(copies, "doc_id").select("doc_id", F.lit(0), "n")
+    combined = segments.where("segment IS NULL").select("doc_id", "starts", "size")
+    whole_copies = sizes.join(copies, "doc_id").select("doc_id", F.lit([0]), "n")
     copied = combined.union(whole_copies).mapInArrow(pass_on, PARCELS)
     stretches = gather_stretches(indexed.union(copied), tasks)
     return stretches.mapInArrow(_maximal_spans, f"doc_id long, spans {_SPANS}")
@@ -131,37 +133,56 @@ def _cut_segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
         {
             "anchor": anchors[np.searchsorted(run_places, places, "right") - 1].view(np.int64),
             "doc_id": batch["doc_id"].take(rows),
-            "start": starts,
+            "starts": _singly(starts),
             "size": sizes,
             "segment": to_binary(padded[np.arange(longest) < sizes[:, None]], offsets_of(sizes)),
         }
     )
 
 
+def _singly(values: np.ndarray) -> pa.Array:
+    return to_lists(values, np.arange(len(values) + 1))
+
+
+def _occurrences(segments: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and size of every place that the rows stand for."""
+    starts, offsets = from_lists(segments["starts"])
+    doc_ids, sizes = (column[owners_of(offsets)] for column in numbers(segments, "doc_id", "size"))
+    return doc_ids, starts, sizes
+
+
 def _combine(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Send equal segments on for their first document only; the rest lose their content."""
-    doc_ids, starts, sizes = numbers(segments, "doc_id", "start", "size")
+    """One row for each distinct segment, and rows without content for its later documents."""
     _, codes, first_docs = _distinct_segments(segments)
-    later, names = doc_ids > first_docs[codes], segments.schema.names
-    yield pa.record_batch(segments.filter(~later).columns, names)
-    doc_ids, starts, ends = _join_spans(doc_ids[later], starts[later], (starts + sizes)[later])
-    nothing = pa.nulls(len(starts), pa.binary())
-    yield pa.record_batch([np.zeros_like(starts), doc_ids, starts, ends - starts, nothing], names)
+    later, names = segments["doc_id"].to_numpy() > first_docs[codes], segments.schema.names
+    firsts = np.flatnonzero(~later)[np.argsort(codes[~later], kind="stable")]
+    groups = run_offsets(codes[firsts])
+    starts, offsets = from_lists(segments["starts"].take(firsts))
+    anchors, doc_ids, _, sizes, contents = segments.take(firsts[groups[:-1]]).columns
+    yield pa.record_batch(
+        [anchors, doc_ids, to_lists(starts, offsets[groups]), sizes, contents], names
+    )
+
+    doc_ids, starts, sizes = _occurrences(segments.filter(later))
+    doc_ids, starts, ends = _join_spans(doc_ids, starts, starts + sizes)
+    anchors, contents = pa.nulls(len(starts), pa.int64()), pa.nulls(len(starts), pa.binary())
+    yield pa.record_batch([anchors, doc_ids, _singly(starts), ends - starts, contents], names)
 
 
 def _thin_crowds(segments: DataFrame, window: int, crowd: int) -> DataFrame:
     """Cut the segments of an anchor in very many contexts into windows, each its own anchor."""
-    counts = segments.where("segment IS NOT NULL").groupBy("anchor").count()
+    undecided = segments.where("segment IS NOT NULL")
+    counts = undecided.groupBy("anchor").count()
     crowded = materialize(counts.where(F.col("count") > crowd).select("anchor"))
     if not crowded.count():
         return segments
     steps = F.explode(F.sequence(F.lit(0), F.col("size") - window))
     text = f"substring(segment, step + 1, {window})"
-    stepped = segments.join(crowded, "anchor", "left_semi").withColumn("step", steps)
+    stepped = undecided.join(crowded, "anchor", "left_semi").withColumn("step", steps)
     windows = stepped.selectExpr(
         f"xxhash64({text}) AS anchor",
         "doc_id",
-        "start + step AS start",
+        "transform(starts, start -> start + step) AS starts",
         f"bigint({window}) AS size",
         f"{text} AS segment",
     )
@@ -171,7 +192,8 @@ def _thin_crowds(segments: DataFrame, window: int, crowd: int) -> DataFrame:
             yield from _combine(batch)
 
     thinned = materialize(windows.mapInArrow(combine, _SEGMENTS))
-    return segments.join(crowded, "anchor", "left_anti").union(thinned)
+    others = undecided.join(crowded, "anchor", "left_anti")
+    return others.union(segments.where("segment IS NULL")).union(thinned)
 
 
 def _distinct_segments(segments: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -187,7 +209,6 @@ def _repeats_among(
     segments: pa.RecordBatch, window: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and length of the stretches whose windows an earlier document has."""
-    doc_ids, starts, sizes = numbers(segments, "doc_id", "start", "size")
     distinct, codes, first_docs = _distinct_segments(segments)
     text, offsets = from_binary(distinct)
 
@@ -200,11 +221,13 @@ def _repeats_among(
     first_doc_at[suffixes] = np.repeat(earliest, np.diff(intervals))
 
     rows, steps = np.repeat(np.arange(len(codes)), counts[codes]), ranges(0, counts[codes])
-    repeated = first_doc_at[offsets[codes][rows] + steps] < doc_ids[rows]
+    repeated = first_doc_at[offsets[codes][rows] + steps] < segments["doc_id"].to_numpy()[rows]
     rows, steps = rows[repeated], steps[repeated]
     runs = run_offsets(rows, steps - np.arange(len(steps)))
-    rows, steps = rows[runs[:-1]], steps[runs[:-1]]
-    return doc_ids[rows], starts[rows] + steps, np.diff(runs) + window - 1
+    starts, places = from_lists(segments["starts"].take(rows[runs[:-1]]))
+    run = owners_of(places)
+    doc_ids = segments["doc_id"].to_numpy()[rows[runs[run]]]
+    return doc_ids, starts + steps[runs[run]], np.diff(runs)[run] + window - 1
 
 
 def _join_spans(
