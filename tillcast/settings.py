@@ -52,16 +52,16 @@ def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
     The JVM interprets such a method instead of compiling it, several times slower, and
     checking or deriving dozens of columns easily makes one.
     """
-    return _unless_set(spark, _METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
+    return unless_set(spark, _METHOD_LIMIT, _LONGEST_COMPILED_METHOD)
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """For the length of a block, free each query's shuffle files as soon as it has ended."""
-    return _unless_set(spark, _SHUFFLE_CLEANUP, True)
+    return unless_set(spark, _SHUFFLE_CLEANUP, True)
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
+def unless_set(spark: SparkSession, key: str, value: int | bool) -> Iterator[None]:
     """Hold a setting until the last block of any thread ends; the session's own value wins."""
     holder = (spark._jsparkSession.sessionUUID(), key)
     with _open_blocks_lock:
