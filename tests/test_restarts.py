@@ -170,8 +170,8 @@ def test_each_refresh_takes_on_the_arrivals_since_the_last(spark, awkward_dir, t
 def test_a_refresh_finds_reports_that_claim_an_equal_or_earlier_arrival(spark, tmp_path, work_dir):
     def refresh(*arrivals):
         reports = [
-            {"id": n, "store": "1", "date": date(2025, 1, n), "sales": n, "event_timestamp": arrival}
-            for n, arrival in arrivals
+            {"id": n, "store": "1", "date": date(2025, 1, n), "sales": n, "event_timestamp": at}
+            for n, at in arrivals
         ]
         rows = refresh_late_features(spark, add_file(tmp_path, REPORTS, reports), work_dir=work_dir)
         return sorted(rows.select("id", "action", "prevhalfyear").collect())

@@ -66,7 +66,8 @@ def test_upserts_read_the_same_across_merges(spark, work_dir, monkeypatch):
 
 def test_merged_batches_are_retired_and_only_own_ones_deleted(spark, work_dir, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MERGE_EVERY", 2)
-    KeyedTable(spark, work_dir, PAIRS, ["key"]).create().upsert(small_table(spark, [(1, "1")], PAIRS))
+    earlier_run = KeyedTable(spark, work_dir, PAIRS, ["key"]).create()
+    earlier_run.upsert(small_table(spark, [(1, "1")], PAIRS))
     table = KeyedTable(spark, work_dir, PAIRS, ["key"])
     for step in range(2, 12):
         before = sorted(table.read().collect())

@@ -79,7 +79,8 @@ def test_a_topic_framed_with_another_id_loads_under_chosen_names(spark, tmp_path
     broker.topic(spark, "tills.v2").publish(messages)
 
     chosen = {"topic": "tills.v2", "subject": "Daily-value", "table": "takings"}
-    ingest_records(spark, "unused", work_dir=work_dir, options=StreamOptions(broker=broker), **chosen)
+    options = StreamOptions(broker=broker)
+    ingest_records(spark, "unused", work_dir=work_dir, options=options, **chosen)
 
     assert read_location(spark, f"{work_dir}/tables/takings").select("sales").collect() == [(100,)]
     assert read_location(spark, f"{work_dir}/quarantine/takings").first()[-1] == "unknown_schema"

@@ -16,10 +16,10 @@ from pyspark.sql import SparkSession
 from tillcast.jobs import JOBS
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
-    job = JOBS[arguments["job"]]
+    job = jobs[arguments["job"]]
     try:
         options = job_options(job, arguments)
     except TypeError as incomplete:
@@ -34,15 +34,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tillcast",
-        description="Run a store-sales job on Spark. @FILE reads arguments from a file, one "
+        description="Run a job on Spark. @FILE reads arguments from a file, one "
         "per line, which keeps passwords off the command line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)

@@ -80,7 +80,7 @@ def merge_weather_folder(
 def weather_lines(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
     """The lines of those of the files that belong to a state; empty fields are null."""
     columns = [name for name in names(WEATHER_FIELDS) if name != "state"]
-    lines = read_csv_files(spark, folder, [name for name in files if name in STATE_OF_FILE], columns)
+    lines = read_csv_files(spark, folder, sorted(STATE_OF_FILE.keys() & files), columns)
     states = F.map_from_arrays(F.lit(list(STATE_OF_FILE)), F.lit(list(STATE_OF_FILE.values())))
     filled = {name: F.expr(f"nullif({name}, '')") for name in columns}
     return lines.withColumns(filled | {"state": states[F.col("file_name")]})
@@ -147,7 +147,8 @@ def load_folder(
     table = BatchTable(spark, f"{work_dir}/table", schema).create()
     quarantine = BatchTable(spark, f"{work_dir}/quarantine", _BAD_LINES).create()
     faults = F.transform(field_faults(fields), lambda f: F.concat_ws(" ", f["reason"], f["field"]))
-    for batch, files in FileLedger(spark, f"{table.path}/_loads").pending(list_files(spark, folder)):
+    ledger = FileLedger(spark, f"{table.path}/_loads")
+    for batch, files in ledger.pending(list_files(spark, folder)):
         lines = read_csv_files(spark, folder, files, names(fields))
         rejected = lines.where(F.col("problem").isNotNull() | ~all_fit(fields))
         problem = F.coalesce("problem", F.array_join(faults, ", "))

@@ -31,6 +31,8 @@ STANDARD_SCHEMAS = {
 }
 UNFRAMED = -1
 
+_CATALOG_SCHEMA = "schema_id bigint, subject string, field_count int"
+
 
 def import_schemas(
     spark: SparkSession, folder: str, schemas_file: str | None, ids_file: str | None
@@ -67,7 +69,7 @@ def import_topic_schemas(
     folder = schemas or Broker.in_folder(work_folder(spark, None, "import_topic_schemas")).schemas
     entries = import_schemas(spark, folder, schemas_file, ids_file).entries()
     rows = {entry.id: (entry.id, entry.subject, len(entry.fields)) for entry in reversed(entries)}
-    catalog = small_table(spark, [*rows.values()], "schema_id long, subject string, field_count int")
+    catalog = small_table(spark, [*rows.values()], _CATALOG_SCHEMA)
 
     payload = F.col("payload")
     schema_id = F.coalesce(framed_schema_id(payload), F.lit(UNFRAMED))

@@ -50,7 +50,9 @@ DATABASE_REPORT_FEATURES = f"""
     FROM store_days r LEFT JOIN {CURRENT_PROFILES} p ON p.store = r.store
 """
 
-_EXTENDED_FEATURES = re.sub("store_days|store_profiles|weather_days", r"all_\g<0>", WIDE_FEATURE_TABLE)
+_EXTENDED_FEATURES = re.sub(
+    "store_days|store_profiles|weather_days", r"all_\g<0>", WIDE_FEATURE_TABLE
+)
 
 FEATURES_AFTER_INGEST = f"""
     WITH all_store_days AS (

@@ -53,7 +53,7 @@ class FileLedger(Ledger):
             if last:
                 notes = self._spark.read.schema("files array<string>")
                 taken = notes.json(f"{self._folder}/noted/*.json", multiLine=True)
-                fresh = fresh.join(taken.select(F.explode("files").alias("name")), "name", "left_anti")
+                fresh = fresh.subtract(taken.select(F.explode("files")))
             names = [row.name for row in fresh.orderBy("name").take(_FILES_PER_STEP)]
             return {"files": names} if names else None
 

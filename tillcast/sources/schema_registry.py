@@ -111,7 +111,8 @@ def _entry_among(
     """The known entry with these fields, which are all that a reader goes by, or a new one."""
     versions = [entry for entry in known if entry.subject == subject]
     free_id = max((entry.id for entry in known), default=0) + 1
-    new = SchemaVersion(free_id if schema_id is None else schema_id, subject, len(versions) + 1, schema)
+    new_id = free_id if schema_id is None else schema_id
+    new = SchemaVersion(new_id, subject, len(versions) + 1, schema)
     _check(new)
     if any(entry.id == new.id and entry.fields != new.fields for entry in known):
         raise ValueError(f"Id {new.id} already stands for another schema")

@@ -67,7 +67,12 @@ def in_months(rows: DataFrame, first: Column | str, last: Column | str | None =
     """
     last_month = F.max(month_of(first if last is None else last))
     spans = sorted(rows.groupBy(month_of(first)).agg(last_month).collect())
-    return F.expr(" OR ".join(f"{MONTH} BETWEEN {low} AND {high}" for low, high in spans) or "false")
+    conditions, end = [f"{MONTH} IN ({', '.join(str(low) for low, _ in spans) or 'NULL'})"], 0
+    for low, high in spans:
+        if high > max(low, end):
+            conditions.append(f"{MONTH} BETWEEN {low} AND {high}")
+            end = high
+    return F.expr(" OR ".join(conditions))
 
 
 def replace_by_month(rows: DataFrame, path: str, time: str) -> DataFrame:

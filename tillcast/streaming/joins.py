@@ -147,7 +147,9 @@ def _by_message(
 
 def _spans_of(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Per store, from its first new change until the known change after its last new one."""
-    new = arrived.groupBy("store").agg(F.min("sent_at").alias("since"), F.max("sent_at").alias("last"))
+    new = arrived.groupBy("store").agg(
+        F.min("sent_at").alias("since"), F.max("sent_at").alias("last")
+    )
     paired = lookup(known.union(arrived), sized(new), ["store"], "message_id", "inner")
     following = F.when(F.col("sent_at") > F.col("last"), F.col("sent_at"))
     until = F.coalesce(F.min(following), instant(datetime.max))
