@@ -14,9 +14,18 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.llm.arrays import GOLDEN, batches_of, from_binary, mix, owners_of, ranges, run_offsets
+from tillcast.llm.arrays import (
+    GOLDEN,
+    batches_of,
+    from_binary,
+    mix,
+    owners_of,
+    ranges,
+    run_offsets,
+    to_lists,
+)
 from tillcast.llm.corpus import tasks_for
-from tillcast.llm.parcels import PARCELS, deliver, gather_stretches, pack, pack_stretches, unpack
+from tillcast.llm.parcels import PARCELS, deliver, pack, pack_stretches, unpack, unpack_stretches
 
 LONGEST_RUN = 32
 
@@ -27,7 +36,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 
 
 def shared_runs(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
-    """For each document that has any, the ``stretches`` of window starts with shared anchors."""
+    """For each document that has any, the ``starts`` and ``windows`` of its shared runs."""
     runs_per_byte = 2 / (window - _anchor_bytes(window) + 2)
     tasks = tasks_for(texts.sparkSession, math.ceil(total_bytes * runs_per_byte * _RUN.itemsize))
 
@@ -39,8 +48,16 @@ def shared_runs(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
         runs = _shared(unpack(batches, _RUN))
         yield pack_stretches(runs["doc_id"], runs["start"], runs["windows"], tasks)
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, starts, counts = unpack_stretches(batches)
+        order = np.lexsort((starts, doc_ids))
+        bounds = run_offsets(doc_ids[order])
+        lists = (to_lists(values[order], bounds) for values in (starts, counts))
+        yield pa.record_batch([doc_ids[order[bounds[:-1]]], *lists], ["doc_id", "starts", "windows"])
+
     by_anchor = deliver(texts.mapInArrow(deal_out, PARCELS), tasks)
-    return gather_stretches(by_anchor.mapInArrow(keep_shared, PARCELS), tasks)
+    by_document = deliver(by_anchor.mapInArrow(keep_shared, PARCELS), tasks)
+    return by_document.mapInArrow(gather, "doc_id long, starts array<long>, windows array<long>")
 
 
 def anchored_runs(

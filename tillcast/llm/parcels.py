@@ -1,25 +1,16 @@
 """Shuffling very many tiny records as few rows: one parcel for each task that gets any."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillcast.llm.arrays import (
-    from_binary,
-    from_lists,
-    mix,
-    owners_of,
-    run_offsets,
-    to_binary,
-    to_lists,
-)
+from tillcast.llm.arrays import from_binary, mix, run_offsets, to_binary
 
 PARCELS = "task int, records binary"
 
-# A stretch of a document's bytes is ``start << 32 | length``.
-_STRETCH = np.dtype([("doc_id", "<i8"), ("stretch", "<i8")])
+_STRETCH = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("length", "<u4")])
 
 
 def pack(records: np.ndarray, hashes: np.ndarray, tasks: int) -> pa.RecordBatch:
@@ -43,25 +34,14 @@ def unpack(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
 def pack_stretches(
     doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tasks: int
 ) -> pa.RecordBatch:
-    """Address stretches to the task of their document."""
-    records = np.rec.fromarrays([doc_ids, starts.astype(np.int64) << 32 | lengths], _STRETCH)
+    """Address stretches of bytes to the task of their document."""
+    records = np.rec.fromarrays([doc_ids, starts, lengths], _STRETCH)
     return pack(records, mix(doc_ids.astype(np.uint64)), tasks)
 
 
-def gather_stretches(parcels: DataFrame, tasks: int) -> DataFrame:
-    """One row for each document that has ``stretches``; its length bounds their number."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = unpack(batches, _STRETCH)
-        records = records.take(np.lexsort((records["stretch"], records["doc_id"])))
-        bounds = run_offsets(records["doc_id"])
-        lists = to_lists(records["stretch"], bounds)
-        yield pa.record_batch({"doc_id": records["doc_id"][bounds[:-1]], "stretches": lists})
-
-    return deliver(parcels, tasks).mapInArrow(gather, "doc_id long, stretches array<long>")
-
-
-def read_stretches(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and length of every stretch of gathered documents."""
-    packed, offsets = from_lists(batch["stretches"])
-    return owners_of(offsets), packed >> 32, packed & 0xFFFFFFFF
+def unpack_stretches(
+    batches: Iterable[pa.RecordBatch],
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and length of the stretches that a task was sent."""
+    records = unpack(batches, _STRETCH)
+    return records["doc_id"], records["start"].astype(np.int64), records["length"].astype(np.int64)

@@ -48,7 +48,7 @@ from tillcast.llm.corpus import (
     texts_of,
     whole_text,
 )
-from tillcast.llm.parcels import PARCELS, gather_stretches, pack_stretches, read_stretches
+from tillcast.llm.parcels import PARCELS, deliver, pack_stretches, unpack_stretches
 from tillcast.sources.files import keeps_only_its_result, materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -118,14 +118,15 @@ def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     combined = segments.where("segment IS NULL").select("doc_id", "starts", "size")
     whole_copies = sizes.join(copies, "doc_id").select("doc_id", F.lit([0]), "n")
     copied = combined.union(whole_copies).mapInArrow(pass_on, PARCELS)
-    stretches = gather_stretches(indexed.union(copied), tasks)
+    stretches = deliver(indexed.union(copied), tasks)
     return stretches.mapInArrow(_maximal_spans, f"doc_id long, spans {_SPANS}")
 
 
 def _cut_segments(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, offsets = from_binary(batch["text"])
-    rows, starts, windows = read_stretches(batch)
-    places, sizes = offsets[rows] + starts, windows + window - 1
+    starts, run_bounds = from_lists(batch["starts"])
+    rows = owners_of(run_bounds)
+    places, sizes = offsets[rows] + starts, from_lists(batch["windows"])[0] + window - 1
     run_places, _, anchors = anchored_runs(data, offsets, window)
     longest = LONGEST_RUN + window - 1
     padded = sliding_window_view(np.pad(data, (0, longest)), longest)[places]
@@ -243,11 +244,10 @@ def _join_spans(
 
 
 def _maximal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, starts, lengths = read_stretches(batch)
-        rows, starts, ends = _join_spans(rows, starts, starts + lengths)
-        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": to_lists(spans, run_offsets(rows))})
+    doc_ids, starts, lengths = unpack_stretches(batches)
+    doc_ids, starts, ends = _join_spans(doc_ids, starts, starts + lengths)
+    spans, bounds = pa.StructArray.from_arrays([starts, ends], ["start", "end"]), run_offsets(doc_ids)
+    yield pa.record_batch({"doc_id": doc_ids[bounds[:-1]], "spans": to_lists(spans, bounds)})
 
 
 def _kept(data: Column, whole_characters: bool) -> Column:
