@@ -60,7 +60,7 @@ _MERGED_SYMBOLS = 30_000
 _SHARD_SYMBOLS = 1 << 13
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 16_384) -> DataFrame:
     """Remove each byte under a ``window``-byte string that a smaller ``doc_id`` also holds.
 
     Adds, in place of columns of those names: the removed ``spans`` (maximal, ascending, end
@@ -68,7 +68,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 1024) -> Data
     character that a span cuts. Strings are judged on the input and never cross documents;
     repeats within one document stay. A null text is empty, and a text shorter than the window
     loses nothing. Rows without id are left out, and rows that share one count once, with the
-    greatest text. An anchor with more than ``crowd`` segments is split up by window.
+    greatest text. An anchor with more than ``crowd`` segments, or with more than a task's
+    share of them, is split up by window; that changes no result.
     """
     if not 8 <= window <= _SHARD_SYMBOLS // 2:
         raise ValueError(f"The window must have 8 to {_SHARD_SYMBOLS // 2} bytes")
@@ -112,7 +113,7 @@ def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
             yield pack_stretches(*_occurrences(batch), tasks)
 
     segments = materialize(texts.join(runs, "doc_id").mapInArrow(cut, _SEGMENTS))
-    segments = _thin_crowds(segments, window, crowd)
+    segments = _thin_crowds(segments, window, min(crowd, segments.count() // tasks + 1))
     by_anchor = segments.where("segment IS NOT NULL").repartition("anchor")
     indexed = by_anchor.sortWithinPartitions("anchor").mapInArrow(index, PARCELS)
     combined = segments.where("segment IS NULL").select("doc_id", "starts", "size")
