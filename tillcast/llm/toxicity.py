@@ -40,11 +40,15 @@ _ALIKE = MinHashSettings(shingle_words=3, bands=12, band_size=3)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` and ``max_terms`` bound the model, which every task gets a copy of."""
+    """``max_examples`` and ``max_terms`` bound the model, which every task gets a copy of.
+
+    A term tells if it is more than ``least_lift`` times as common under one of the labels.
+    """
 
     neighbours: int = 15
     max_examples: int = 20_000
     max_terms: int = 2_000
+    least_lift: float = 5
     stem_lengths: tuple[int, ...] = (4, 6)
 
 
@@ -93,9 +97,9 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
-    """The terms that pass a likelihood-ratio test of independence from the label.
+    """The terms that are far more common under one label, and hardly by chance.
 
-    The bar is twice the logarithm of the number of terms tried, which chance rarely reaches.
+    The latter is a likelihood-ratio test, whose bar rises with the number of terms tried.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +121,10 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]
     remaining = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
     statistic = 2 * (entropy(all_toxic, all_clean) - remaining)
     seen = examples.mapInArrow(count, "term string, toxic long, clean long")
-    tested = materialize(seen.groupBy("term").agg(statistic.alias("statistic")))
-    passed = tested.where(F.col("statistic") > 2 * math.log(max(tested.count(), 2)))
+    rates = (toxic * all_clean, clean * all_toxic)
+    lopsided = F.greatest(*rates) > settings.least_lift * F.least(*rates)
+    tested = materialize(seen.groupBy("term").agg(F.when(lopsided, statistic).alias("statistic")))
+    passed = tested.where(F.col("statistic") > math.log(max(tested.count(), 2)))
     best = passed.orderBy(F.desc("statistic"), "term").limit(settings.max_terms)
     return [row.term for row in best.collect()]
 
