@@ -1,5 +1,7 @@
 """Ragged data inside a task: one flat array of values and the offsets that cut it into rows."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -96,6 +98,7 @@ def batches_of(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that a batch holds about ``max_bytes`` of a text or binary column."""
+    _give_back_memory()
     waiting, room = [], max_bytes
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
@@ -105,8 +108,8 @@ def batches_of(
             waiting.append(batch.slice(first, last - first))
             room, first = room - (offsets[last] - offsets[first]), last
             if room <= 0:
-                yield _joined(waiting)
-                waiting, room = [], max_bytes
+                waiting, room = [_joined(waiting)], max_bytes
+                yield waiting.pop()
     if waiting:
         yield _joined(waiting)
 
@@ -125,3 +128,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.R
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
+def _give_back_memory() -> None:
+    """Workers are reused, and Arrow and the C library would each keep their highest peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)

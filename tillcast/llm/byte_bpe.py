@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillcast.llm.arrays import batches_of, from_binary, offsets_of
+from tillcast.llm.arrays import batches_of, from_binary, offsets_of, slices_within
 from tillcast.llm.words import TOKEN_ID, WORD_BATCH_BYTES, Words
 
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_LINE = 256
+_WORDS_PER_RESULT = 1 << 18
 
 
 class ByteBpe:
@@ -70,9 +71,11 @@ class ByteBpe:
                 (encoding,) = load().encode_batch_fast([line], add_special_tokens=False)
                 ids.append(np.array(encoding.ids, TOKEN_ID))
             ids = np.concatenate(ids)
-            ids, offsets = words.spell_out(ids, word_offsets(words, self._token_bytes[ids]))
-            ids = np.insert(ids, offsets[1:], end_id)
-            yield batch["doc_id"], ids, offsets + np.arange(len(offsets))
+            by_word = word_offsets(words, self._token_bytes[ids])
+            for first, last in slices_within(words.offsets, _WORDS_PER_RESULT):
+                spelled, offsets = words.part(first, last).spell_out(ids, by_word)
+                ended = np.insert(spelled, offsets[1:], end_id)
+                yield batch["doc_id"][first:last], ended, offsets + np.arange(len(offsets))
 
     def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Marks the spaces that are surely followed, in their own row, by ordinary text."""

@@ -1,15 +1,36 @@
 """The first steps that the corpus operators share: ids, texts, exact copies and task sizes."""
 
+import functools
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.lookup import lookup
 from tillcast.operators.sizes import estimated_bytes
-from tillcast.settings import cores, shuffle_partitions
-from tillcast.sources.files import materialize
+from tillcast.settings import cores, shuffle_partitions, unless_set
+from tillcast.sources.files import keeps_only_its_result, materialize
+
+_ARROW_BATCH_BYTES = 2 << 20
+
+
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, hand rows to Python in small portions; both sides copy them."""
+    return unless_set(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
+
+def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator of many steps: run them at once, and keep nothing but the result."""
+    run = keeps_only_its_result(operator)
+
+    @functools.wraps(operator)
+    def in_small_batches(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with small_arrow_batches(rows.sparkSession):
+            return run(rows, *arguments, **options)
+
+    return in_small_batches
 
 
 def whole_text(name: str = "text") -> Column:

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import mix, run_offsets
 from tillcast.llm.components import connected_components, local_roots
-from tillcast.llm.corpus import digest, later_copies, one_row_per_id
+from tillcast.llm.corpus import digest, later_copies, one_row_per_id, staged
 from tillcast.llm.small_world import SmallWorld
 from tillcast.operators.lookup import lookup
 from tillcast.settings import shuffle_partitions
-from tillcast.sources.files import keeps_only_its_result, materialize
+from tillcast.sources.files import materialize
 
 # The graph works in single precision, so it passes on what is this close to the threshold.
 _SINGLE_PRECISION = 1e-4
@@ -51,7 +51,7 @@ class GraphSettings:
     min_shards: int = 4
 
 
-@keeps_only_its_result
+@staged
 def embedding_components(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id connected) and ``kept``.
 

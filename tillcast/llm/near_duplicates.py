@@ -31,9 +31,9 @@ from tillcast.llm.arrays import (
     whole_groups,
 )
 from tillcast.llm.components import connected_components
-from tillcast.llm.corpus import digest, later_copies, one_row_per_id, spread, texts_of
+from tillcast.llm.corpus import digest, later_copies, one_row_per_id, spread, staged, texts_of
 from tillcast.llm.prob_minhash import Shingles
-from tillcast.sources.files import keeps_only_its_result, materialize
+from tillcast.sources.files import materialize
 
 _BATCH_BYTES = 1 << 19
 _ROUNDING = 1e-12
@@ -55,7 +55,7 @@ class MinHashSettings:
     tile_shingles: int = 1 << 18
 
 
-@keeps_only_its_result
+@staged
 def near_duplicate_classes(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, ranges, to_binary
 from tillcast.llm.byte_bpe import ByteBpe
-from tillcast.llm.corpus import one_row_per_id, spread, texts_of
+from tillcast.llm.corpus import one_row_per_id, spread, staged, texts_of
 from tillcast.settings import MAX_TASK_ROWS, shuffle_partitions
 from tillcast.sources.files import materialize
 
@@ -62,6 +62,7 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+@staged
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a ``sequence_id`` (gapless from 0) and its ``offset`` in that sequence.
 

@@ -44,12 +44,13 @@ from tillcast.llm.corpus import (
     later_copies,
     one_row_per_id,
     spread,
+    staged,
     tasks_for,
     texts_of,
     whole_text,
 )
 from tillcast.llm.parcels import PARCELS, deliver, pack_stretches, unpack_stretches
-from tillcast.sources.files import keeps_only_its_result, materialize
+from tillcast.sources.files import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
 _SEGMENTS = "anchor long, doc_id long, starts array<long>, size long, segment binary"
@@ -84,7 +85,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 16_384) -> Da
     )
 
 
-@keeps_only_its_result
+@staged
 def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     texts = texts.where(F.octet_length("text") >= window)
     sizes = materialize(texts.select("doc_id", digest("text"), F.octet_length("text").alias("n")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.addressable_codes import AddressableCodes, encode_codes
 from tillcast.llm.arrays import numbers, offsets_of, run_offsets, slices_within, to_binary
 from tillcast.llm.byte_bpe import ByteBpe
-from tillcast.llm.corpus import one_row_per_id, texts_of
+from tillcast.llm.corpus import one_row_per_id, small_arrow_batches, texts_of
 from tillcast.operators.lookup import lookup, sized
 from tillcast.settings import shuffle_partitions
 from tillcast.sources.files import exists, make_folder, qualified, replace_table
@@ -62,7 +62,8 @@ class TokenStore:
 
         texts = one_row_per_id(texts_of(docs))
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        replace_table(ordered.mapInArrow(write_part, _SEGMENTS), f"{self._path}/segments")
+        with small_arrow_batches(self._spark):
+            replace_table(ordered.mapInArrow(write_part, _SEGMENTS), f"{self._path}/segments")
 
     def segments(self) -> DataFrame:
         """Where every segment lies, and the number ``start`` of its first token."""

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import batches_of, from_lists, offsets_of, owners_of, to_lists
 from tillcast.llm.block_max import BlockMaxIndex, SparseVectors
 from tillcast.llm.calibration import Calibration
-from tillcast.llm.corpus import one_row_per_id, spread, texts_of
+from tillcast.llm.corpus import one_row_per_id, spread, staged, texts_of
 from tillcast.llm.near_duplicates import MinHashSettings, band_keys
 from tillcast.llm.words import Words, lower_case_words
-from tillcast.sources.files import keeps_only_its_result, materialize
+from tillcast.sources.files import materialize
 
 _OTHER_WORDS = 0
 _BATCH_BYTES = 4 << 20
@@ -52,7 +52,7 @@ class ToxicitySettings:
     stem_lengths: tuple[int, ...] = (4, 6)
 
 
-@keeps_only_its_result
+@staged
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> DataFrame:

@@ -36,6 +36,11 @@ class Words:
         bounds = np.flatnonzero(cuts)
         return cls.of(to_binary(data, bounds), np.searchsorted(bounds, offsets))
 
+    def part(self, first: int, last: int) -> "Words":
+        """The texts from ``first`` up to ``last``."""
+        offsets = self.offsets[first : last + 1]
+        return Words(self.distinct, self.codes[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def spell_out(self, values: np.ndarray, offsets: np.ndarray) -> Ragged:
         """Turn a row of values for each distinct word into a row for each text."""
         spelled, word_offsets = from_lists(to_lists(values, offsets).take(self.codes))
