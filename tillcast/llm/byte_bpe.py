@@ -3,6 +3,7 @@
 The byte-level split pattern always starts a new token at a space that something other than
 white space follows, and nothing on one side of that place affects the other. Texts can
 therefore be cut there, and the distinct words be strung together again in any order.
+Punctuation after a letter starts a token too; cutting it off leaves fewer distinct words.
 """
 
 import json
@@ -21,6 +22,8 @@ from tillcast.llm.words import TOKEN_ID, WORD_BATCH_BYTES, Words
 
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_PUNCTUATION = b".,;:!?\n"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WORDS_PER_LINE = 256
 _WORDS_PER_RESULT = 1 << 18
 
@@ -41,6 +44,8 @@ class ByteBpe:
         self._token_bytes[list(sizes)] = list(sizes.values())
         self._may_follow_cut = np.ones(256, bool)
         self._may_follow_cut[[*_WHITE_SPACE_LEADS, *(t.encode()[0] for t in added)]] = False
+        self._ends_word = np.zeros(256, bool)
+        self._ends_word[list(set(_PUNCTUATION) - set("".join(added).encode()))] = True
 
     def merges(self) -> list[tuple[str, str]]:
         """The pairs of symbols that merge, best first."""
@@ -49,7 +54,10 @@ class ByteBpe:
 
     def words(self, texts: pa.Array) -> Words:
         data, offsets = from_binary(texts)
-        return Words.cut(data, offsets, self._safe_cuts(data, offsets))
+        cuts = self._safe_cuts(data, offsets)
+        marks = np.flatnonzero(self._ends_word[data[1:]])
+        cuts[marks[_IS_LETTER[data[marks]]] + 1] = True
+        return Words.cut(data, offsets, cuts)
 
     def lines(self, words: Words) -> Iterator[str]:
         """The distinct words in order, strung together wherever that changes no token."""
