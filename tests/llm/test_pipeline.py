@@ -23,7 +23,8 @@ LABELS = Table("labels", "doc_id bigint, toxic int")
 
 @pytest.fixture(scope="module")
 def sample_texts(sample_dir) -> dict[int, str]:
-    return dict(zip(*pq.read_table(f"{sample_dir}/documents.parquet").select([0, 1]).to_pydict().values()))
+    columns = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    return dict(zip(columns["doc_id"], columns["text"]))
 
 
 def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, work_dir, monkeypatch):
@@ -41,7 +42,8 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, work_dir,
     for (name, _), expected in zip(corpus_pipeline.STAGES, (clean, distinct, cut)):
         stored = spark.read.parquet(f"{work_dir}/{name}")
         assert stored.dtypes == spark.createDataFrame([], DOCUMENTS.schema).dtypes
-        assert by_id(stored, "text", "n_chars") == {n: (t, len(t or "")) for n, t in expected.items()}
+        assert by_id(stored, "text") == expected
+        assert by_id(stored, "n_chars") == {n: len(text or "") for n, text in expected.items()}
     tokens = by_id(packed.groupBy("doc_id").sum("length"), "sum(length)")
     assert tokens == {n: len(ids) + 1 for n, ids in library_ids(cut).items()}
 
@@ -80,8 +82,9 @@ def test_the_report_on_repeats_is_that_of_brute_force(spark, sample_dir, sample_
 
 
 def test_stored_ids_have_the_checksums_of_the_library(spark, sample_dir, sample_texts):
+    expected = library_ids(sample_texts)
     assert by_id(jobs.store_token_ids(spark, sample_dir), "ids_crc32") == {
-        key: zlib.crc32(np.array([*ids, 2], "<u4")) for key, ids in library_ids(sample_texts).items()
+        key: zlib.crc32(np.array([*ids, 2], "<u4")) for key, ids in expected.items()
     }
 
 

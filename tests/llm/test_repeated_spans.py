@@ -84,7 +84,7 @@ def test_crowded_anchors_are_split_without_loss(spark, as_on_a_cluster, corpus):
     ("rows", "kept"),
     [
         ([], {}),
-        ([(None, "x" * 60), (1, "x" * 60), (1, "x" * 60), (2, "a"), (2, "y")], {1: "x" * 60, 2: "y"}),
+        ([(None, "x" * 60), *[(1, "x" * 60)] * 2, (2, "a"), (2, "y")], {1: "x" * 60, 2: "y"}),
     ],
 )
 def test_each_id_is_cut_once(spark, rows, kept):

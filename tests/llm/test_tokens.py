@@ -76,7 +76,7 @@ def test_pieces_are_those_of_the_library(spark, marks):
 
 def test_any_ids_decode_as_in_the_library(spark):
     library, draw = SentencePieceProcessor(model_file=PIECE_FILE), random.Random(3)
-    pieces = ["<unk>", "<s>", "</s>", "<0x20>", "<0xC3>", "<0xA9>", "<0xE2>", "▁", "▁▁", "▁the", "a"]
+    pieces = "<unk> <s> </s> <0x20> <0xC3> <0xA9> <0xE2> ▁ ▁▁ ▁the a".split()
     sequences = [draw.choices(library.piece_to_id(pieces), k=n % 7) for n in range(2000)]
     rows = [(n, np.array(ids, "<u4").tobytes() or None) for n, ids in enumerate(sequences)]
     decoded = decode_pieces(spark.createDataFrame(rows, "doc_id int, ids binary"), PIECE_FILE)

@@ -1,6 +1,7 @@
 """The block-max index against brute force, and toxicity scores on held-out documents."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -42,13 +43,12 @@ def test_the_index_finds_exactly_the_nearest_with_ties_by_order(size):
     assert np.array_equal(rows, np.where(products > 0, best, -1))
 
 
-def test_the_index_skips_blocks_that_cannot_matter(monkeypatch):
+def test_the_index_skips_blocks_that_cannot_matter():
     topics = np.repeat(np.eye(20), 64, axis=0) + 0.01
-    index, scored = BlockMaxIndex(sparse(topics), 20), []
-    score = index._score
-    monkeypatch.setattr(index, "_score", lambda q, blocks: scored.extend(blocks) or score(q, blocks))
-    index.nearest(sparse(topics[[64 * 7]]), 5)
-    assert scored == [7]
+    index = BlockMaxIndex(sparse(topics), 20)
+    with mock.patch.object(index, "_score", wraps=index._score) as score:
+        index.nearest(sparse(topics[[64 * 7]]), 5)
+    assert [call.args[1].tolist() for call in score.call_args_list] == [[7]]
 
 
 def test_calibration_recovers_a_known_curve():
@@ -88,7 +88,12 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
 
 @pytest.mark.parametrize(
     ("labels", "toxic"),
-    [([], False), ([(1, None), (None, 1), (99, 1)], False), ([(1, 0)], False), ([(1, 0), (1, 1)], True)],
+    [
+        ([], False),
+        ([(1, None), (None, 1), (99, 1)], False),
+        ([(1, 0)], False),
+        ([(1, 0), (1, 1)], True),
+    ],
 )
 def test_odd_labels_and_ids_have_defined_scores(spark, labels, toxic):
     docs = documents(spark, [(1, "some text"), (1, "some text"), (None, "more"), (2, None)])

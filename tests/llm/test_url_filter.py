@@ -69,7 +69,8 @@ def test_ratios_follow_the_definition_of_the_smoothing(spark):
     allowed = [article("good.test", seed) for seed in range(30)] * 2
     blocked = [spam("bad.test", seed) for seed in range(20)]
     asked = [article("new.test", 99), spam("new.test", 99), "", "日本"]
-    ratios = by_id(filter_urls(pages(spark, asked + allowed + blocked), RULES, 3), "likelihood_ratio")
+    judged = filter_urls(pages(spark, asked + allowed + blocked), RULES, context=3)
+    ratios = by_id(judged, "likelihood_ratio")
     for number, url in enumerate(asked):
         expected = log_likelihood(url, blocked, 3) - log_likelihood(url, allowed, 3)
         assert ratios[number] == pytest.approx(expected)
@@ -77,7 +78,7 @@ def test_ratios_follow_the_definition_of_the_smoothing(spark):
 
 @pytest.mark.parametrize("max_grams", [400_000, 500])
 def test_urls_of_unknown_hosts_are_judged_by_their_looks(spark, max_grams):
-    unruled = [kind(f"{seed}.example", seed) for seed in range(900, 950) for kind in (article, spam)]
+    unruled = [kind(f"{n}.example", n) for n in range(900, 950) for kind in (article, spam)]
     ruled = [url for n in range(200) for url in (article("good.test", n), spam("bad.test", n))]
     judged = filter_urls(pages(spark, unruled + ruled), RULES, max_grams=max_grams)
     verdicts = by_id(judged.where("rule IS NULL"), "verdict")

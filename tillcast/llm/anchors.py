@@ -52,10 +52,17 @@ def shared_runs(texts: DataFrame, window: int, total_bytes: int) -> DataFrame:
         doc_ids, starts, counts = unpack_stretches(batches)
         order = np.lexsort((starts, doc_ids))
         bounds = run_offsets(doc_ids[order])
-        lists = (to_lists(values[order], bounds) for values in (starts, counts))
-        yield pa.record_batch([doc_ids[order[bounds[:-1]]], *lists], ["doc_id", "starts", "windows"])
-
-    by_anchor = deliver(texts.mapInArrow(deal_out, PARCELS), tasks)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[order[bounds[:-1]]],
+                "starts": to_lists(starts[order], bounds),
+                "windows": to_lists(counts[order], bounds),
+            }
+        )
+
+    # Where a run goes depends on its batch, so a task that is run again must see the same order.
+    in_order = texts.sortWithinPartitions("doc_id")
+    by_anchor = deliver(in_order.mapInArrow(deal_out, PARCELS), tasks)
     by_document = deliver(by_anchor.mapInArrow(keep_shared, PARCELS), tasks)
     return by_document.mapInArrow(gather, "doc_id long, starts array<long>, windows array<long>")
 

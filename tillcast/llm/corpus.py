@@ -53,6 +53,11 @@ def bound_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def integer_array(values: list[int]) -> Column:
+    """A literal made in one call to the JVM, where ``lit`` makes several for each value."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without id; of rows that share one, keep that of the greatest content.
 

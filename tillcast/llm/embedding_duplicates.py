@@ -52,7 +52,9 @@ class GraphSettings:
 
 
 @staged
-def embedding_components(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def embedding_components(
+    vectors: DataFrame, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id connected) and ``kept``.
 
     Two rows are linked if they are found and the cosine of their ``embedding`` reaches the
@@ -191,8 +193,9 @@ def _audited_beam(graph: SmallWorld, patches: np.ndarray, settings: GraphSetting
     }
     beam = settings.first_beam
     while beam < len(patches):
-        hits = graph.search(probes, beam, least)
-        found = {pair for rows, nodes in hits for pair in zip(rows.tolist(), patches[nodes].tolist())}
+        found = set()
+        for numbers, nodes in graph.search(probes, beam, least):
+            found.update(zip(numbers.tolist(), patches[nodes].tolist()))
         if len(found & expected) >= settings.recall * len(expected):
             break
         beam *= 2

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.corpus import bound_once
+from tillcast.llm.corpus import bound_once, integer_array
 
 # After so many failed probes few bins are filled, and it is cheaper to ask each of those
 # when the sequence would reach it. Both ways find the same bin.
@@ -54,7 +54,8 @@ class Fingerprinter:
             shifted = (F.shiftrightunsigned(left.bitwiseXOR(right), n) for n in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        by_word = F.zip_with(one, other, differing_bins)
+        differing = F.aggregate(by_word, F.lit(0), lambda total, count: total + count)
         estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return bound_once(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
@@ -107,8 +108,8 @@ class Fingerprinter:
         """Attempt t of a bin probes ``number + t * stride``; an odd stride reaches every bin."""
         draw = random.Random(self.seed).random
         strides = [int(draw() * self.bins) | 1 for _ in range(self.bins)]
-        stride = _table(strides)[number]
-        inverse = _table([pow(value, -1, self.bins) for value in strides])[number]
+        stride = integer_array(strides)[number]
+        inverse = integer_array([pow(value, -1, self.bins) for value in strides])[number]
 
         def probe(attempt: Column | int) -> Column:
             return F.get(by_bin, (number + stride * attempt).bitwiseAND(self.bins - 1))
@@ -135,7 +136,3 @@ def as_hex(fingerprint: Column) -> Column:
     """A fingerprint as lower-case hexadecimal digits."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))
     return F.lower(F.array_join(digits, ""))
-
-
-def _table(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})")

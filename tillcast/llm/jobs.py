@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.corpus import whole_text
+from tillcast.llm.corpus import spread, texts_of, whole_text
 from tillcast.llm.embedding_duplicates import GraphSettings, embedding_components
+from tillcast.llm.fingerprints import Fingerprinter, fingerprint_documents
 from tillcast.llm.near_duplicates import MinHashSettings, near_duplicate_classes
 from tillcast.llm.packing import cut_pieces, pack_pieces
 from tillcast.llm.repeated_spans import remove_repeats
@@ -90,6 +91,14 @@ def find_embedding_duplicates(
     return embedding_components(read_input(spark, data_dir, "embeddings"), settings)
 
 
+def fingerprint_corpus(
+    spark: SparkSession, data_dir: str, *, method: Fingerprinter = Fingerprinter()
+) -> DataFrame:
+    """Give every document a short fingerprint from which likeness can be estimated."""
+    docs = spread(texts_of(read_input(spark, data_dir, "documents")))
+    return fingerprint_documents(docs, method).drop("text")
+
+
 def measure_repeats(spark: SparkSession, data_dir: str, *, window: int = 50) -> DataFrame:
     """Remove the passages that earlier documents hold, and report what each document loses."""
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
@@ -142,3 +151,20 @@ def count_document_tokens(
 ) -> DataFrame:
     """Count every document's bytes and tokens, and flag those over a model's context length."""
     return count_tokens(read_input(spark, data_dir, "documents"), tokenizer_file(tokenizer), limit)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        judge_urls,
+        rate_toxicity,
+        find_near_duplicates,
+        find_embedding_duplicates,
+        fingerprint_corpus,
+        measure_repeats,
+        pack_documents,
+        store_token_ids,
+        round_trip_pieces,
+        count_document_tokens,
+    )
+}

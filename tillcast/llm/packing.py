@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import offsets_of, ranges, to_binary
 from tillcast.llm.byte_bpe import ByteBpe
-from tillcast.llm.corpus import one_row_per_id, spread, staged, texts_of
+from tillcast.llm.corpus import integer_array, one_row_per_id, spread, staged, texts_of
 from tillcast.settings import MAX_TASK_ROWS, shuffle_partitions
 from tillcast.sources.files import materialize
 
@@ -156,7 +156,7 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     task_rows = min(sum(histogram.values()) // shuffle_partitions(spark), MAX_TASK_ROWS.get(spark))
     lane_rows = task_rows // _LANES_PER_TASK + 1
     lengths = range(max(histogram, default=0) + 1)
-    lanes = F.expr(f"array({', '.join(str(histogram.get(n, 0) // lane_rows + 1) for n in lengths)})")
+    lanes = integer_array([histogram.get(length, 0) // lane_rows + 1 for length in lengths])
     own_lanes = F.get(lanes, F.col("length").try_cast("int"))
     laned = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), own_lanes))
 

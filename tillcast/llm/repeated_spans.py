@@ -248,7 +248,8 @@ def _join_spans(
 def _maximal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     doc_ids, starts, lengths = unpack_stretches(batches)
     doc_ids, starts, ends = _join_spans(doc_ids, starts, starts + lengths)
-    spans, bounds = pa.StructArray.from_arrays([starts, ends], ["start", "end"]), run_offsets(doc_ids)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    bounds = run_offsets(doc_ids)
     yield pa.record_batch({"doc_id": doc_ids[bounds[:-1]], "spans": to_lists(spans, bounds)})
 
 

@@ -100,7 +100,8 @@ class SmallWorld:
         queries, entries = self.vectors[wave], np.zeros(len(wave), np.int32)
         for layer in reversed(self.layers):
             joining = wave[wave < len(layer)]
-            found, cosines = self._search_layer(layer, queries, entries, beam if len(joining) else 1)
+            width = beam if len(joining) else 1
+            found, cosines = self._search_layer(layer, queries, entries, width)
             entries = found[:, 0]
             if not len(joining):
                 continue

@@ -29,7 +29,8 @@ from tillcast.sources.files import materialize
 
 _OTHER_WORDS = 0
 _BATCH_BYTES = 4 << 20
-_SCORES = "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
+_EVIDENCE = "array<struct<doc_id: long, cosine: double, toxic: int>>"
+_SCORES = f"doc_id long, score double, evidence {_EVIDENCE}"
 
 # A vote weighs one over the cosine distance plus this, so that an equal text's is finite.
 _LEAST_DISTANCE = 0.05
@@ -75,9 +76,7 @@ def score_toxicity(
 
     known = _count_terms(examples, vocabulary, settings.stem_lengths).toArrow().sort_by("turn")
     if not len(known):
-        return counted.selectExpr("doc_id", "0D AS score", "array() AS evidence").to(
-            docs.sparkSession.createDataFrame([], _SCORES).schema
-        )
+        return counted.selectExpr("doc_id", "0D score", f"cast(array() AS {_EVIDENCE}) evidence")
     jury = _Jury(known.combine_chunks().to_batches()[0], idf, settings.neighbours)
     return counted.mapInArrow(lambda batches: map(jury.judge, batches), _SCORES)
 
@@ -108,7 +107,8 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]
             terms = _terms_of(words.distinct, settings.stem_lengths)
             rows, codes, _ = _tally(*words.spell_out(terms.codes, terms.offsets))
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-            counts = (np.bincount(codes[own], minlength=len(terms.distinct)) for own in (toxic, ~toxic))
+            by_label = (codes[toxic], codes[~toxic])
+            counts = (np.bincount(found, minlength=len(terms.distinct)) for found in by_label)
             yield pa.record_batch([terms.distinct, *counts], ["term", "toxic", "clean"])
 
     def entropy(toxic: Column, clean: Column) -> Column:
@@ -129,7 +129,9 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]
     return [row.term for row in best.collect()]
 
 
-def _count_terms(texts: DataFrame, vocabulary: list[str], stem_lengths: tuple[int, ...]) -> DataFrame:
+def _count_terms(
+    texts: DataFrame, vocabulary: list[str], stem_lengths: tuple[int, ...]
+) -> DataFrame:
     """Replace ``text`` by its ``terms``, numbered from 1, and their ``counts``.
 
     Term 0 counts one more than the words without any term, so every text has it.

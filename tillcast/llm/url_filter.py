@@ -163,8 +163,8 @@ class _RatioModel:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches_of(batches, "url", _BATCH_BYTES):
                 grams, offsets = _grams_by_order(batch["url"], self.context)
-                gains = np.log(self.blocked.probabilities(grams) / self.allowed.probabilities(grams))
-                ratios = np.add.reduceat(gains, offsets[:-1]) / np.diff(offsets)
+                odds = self.blocked.probabilities(grams) / self.allowed.probabilities(grams)
+                ratios = np.add.reduceat(np.log(odds), offsets[:-1]) / np.diff(offsets)
                 yield batch.drop_columns("url").append_column("likelihood_ratio", pa.array(ratios))
 
         return rows.mapInArrow(score, f"{others.schema.toDDL()}, likelihood_ratio double")
