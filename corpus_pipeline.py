@@ -12,6 +12,7 @@ were given, whatever these are called, and an empty table stays empty.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.cli import main
 from tillcast.llm.corpus import one_row_per_id
 from tillcast.llm.jobs import packing_report, read_input, toxicity_report
 from tillcast.llm.near_duplicates import near_duplicate_classes
@@ -90,3 +91,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rejected ids are stored first, so that Spark knows whether it may broadcast them."""
     ids = materialize(rejected.select("doc_id"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
