@@ -45,16 +45,16 @@ class BoundedReader:
         spark = self._topic.spark
         if size_in_bytes(spark, self._topic.path) <= self._cut_above:
             return
-        name = F.col("_metadata.file_name")
+        path = F.col("_metadata.file_path")
         listing = spark.read.format("binaryFile").load(self._topic.path)
         large = listing.where(F.col("length") > self._cut_above)
-        for number, names in self._ledger.pending(large.select(name)):
-            messages = self._topic.read().where(name.isin(names))
+        for number, paths in self._ledger.pending(large.select(path)):
+            messages = self._topic.read().where(path.isin(paths))
             if self._batch_messages:
                 size = self._batch_messages // 2
             else:
                 # Half of what fits, since small files take more bytes per message.
-                (length,) = large.where(name.isin(names)).agg(F.sum("length")).first()
+                (length,) = large.where(path.isin(paths)).agg(F.sum("length")).first()
                 size = messages.count() * self._half_batch // (2 * length)
             folder = f"{self._segments}/{number:08}"
             replace_output(messages, folder, "parquet", maxRecordsPerFile=max(size, 1))
