@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations, pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,12 @@ import pytest
 
 from tests.helpers import session_settings
 from tests.llm.made_up import by_id, documents, edited, prose, words
+from tillcast.llm import near_duplicates
 from tillcast.llm.components import connected_components
 from tillcast.llm.near_duplicates import MinHashSettings, near_duplicate_classes
 from tillcast.llm.prob_minhash import Shingles
 from tillcast.settings import MAX_TASK_ROWS
+from tillcast.sources.files import short_lived_tables
 
 
 def shingle_counts(text: str | None, size: int = 5) -> Counter:
@@ -89,9 +92,22 @@ def test_small_tiles_and_split_keys_give_the_same_classes(spark, as_on_a_cluster
     assert by_id(classes, "class_id") == brute_force_classes(corpus)
 
 
+def test_a_passage_that_all_texts_share_causes_only_linear_work(spark):
+    passage = prose(1, 100)
+    texts = {n: f"{passage} own{n} {prose(1000 + n, 4 + n % 60)}" for n in range(3000)}
+    with mock.patch.object(near_duplicates, "_tiles", side_effect=near_duplicates._tiles) as tiles:
+        with short_lived_tables(spark):
+            classes = near_duplicate_classes.__wrapped__(documents(spark, texts))
+            assert classes.where("kept").count() == 1 + sum(n % 60 > 14 for n in texts)
+            assert tiles.call_args_list[1].args[0].count() < 10
+
+
 @pytest.mark.parametrize(
     ("rows", "classes"),
-    [([], {}), ([(None, "b"), (1, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "a")], {1: 1, 2: 1, 3: 3})],
+    [
+        ([], {}),
+        ([(None, "b"), (1, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "a")], {1: 1, 2: 1, 3: 3}),
+    ],
 )
 def test_each_id_gets_one_class(spark, rows, classes):
     assert by_id(near_duplicate_classes(documents(spark, rows)), "class_id") == classes

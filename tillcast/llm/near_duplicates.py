@@ -2,10 +2,12 @@
 
 1. One scan reduces every text to a digest and the band keys of its signature. Exact copies
    step aside, and the texts that share a band key form a bucket.
-2. Every member of a bucket is verified against the bucket's first member. That is linear
+2. Every member of a bucket is verified against the bucket's shortest member. That is linear
    work, and it already joins nearly all of a large group of near copies.
 3. Where a bucket still holds several classes, the members outside its largest class are
-   verified against all the others, so no pair that shares a band is overlooked.
+   verified against all the others, so no pair that shares a band is overlooked. Texts with too
+   many shingles of their own to be near anyone are excused first, which empties the large
+   buckets that a common passage makes.
 
 Verification happens in tiles of bounded size, and a tile reports only the links that join
 two classes. Pairs are never listed, and a large bucket becomes many tasks.
@@ -25,6 +27,7 @@ from tillcast.llm.arrays import (
     batches_of,
     from_binary,
     numbers,
+    owners_of,
     run_offsets,
     to_binary,
     to_lists,
@@ -74,10 +77,11 @@ def near_duplicate_classes(
     candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = materialize(_shingles(candidates, settings))
 
-    classes = connected_components(_verified_links(_against_first(members), shingles, settings))
+    classes = connected_components(_verified_links(_against_shortest(members), shingles, settings))
     unsettled = materialize(_against_largest_class(members, classes))
     if unsettled.count():
-        links = _verified_links(unsettled, shingles, settings)
+        hopeful = _within_reach(unsettled, shingles, settings.threshold)
+        links = _verified_links(hopeful, shingles, settings)
         classes = connected_components(classes.union(links))
 
     originals = sketches.select("doc_id").join(copies, "doc_id", "left")
@@ -119,20 +123,21 @@ def _shingles(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of all buckets of two or more, with the bucket's ``first`` and count ``n``.
+    """The members of all buckets of two or more, with their ``shortest`` and count ``n``.
 
     Aggregates are stored before they are joined back, here and below: adaptive execution
     splits a hot key's partition only in a join of two plain shuffles.
     """
     entries = sketches.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    shortest = F.expr("min_by(doc_id, shiftleft(size, 32) + hash(doc_id)) AS shortest")
+    buckets = entries.groupBy("bucket").agg(shortest, F.count("*").alias("n"))
     return materialize(entries.join(materialize(buckets.where("n > 1")), "bucket"))
 
 
-def _against_first(members: DataFrame) -> DataFrame:
-    """An arena for every text that is first in a bucket, with that text as its only guest."""
+def _against_shortest(members: DataFrame) -> DataFrame:
+    """An arena for every text that is shortest in a bucket, with it as the only guest."""
     seats = members.selectExpr(
-        "first AS arena", "doc_id", "size", "doc_id AS class_id", "doc_id = first AS guest"
+        "shortest AS arena", "doc_id", "size", "doc_id AS class_id", "doc_id = shortest AS guest"
     )
     return materialize(seats.distinct())
 
@@ -150,6 +155,36 @@ def _against_largest_class(members: DataFrame, classes: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _within_reach(seats: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The seats whose text could be near a text of another class in the arena.
+
+    A text's slack is the weight of the shingles that no other class has, over that of the
+    rest. Two texts can reach the threshold only if ``1 + both slacks <= 1 / threshold``.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, offsets = from_binary(batch["hashes"], np.int64)
+            rows = batch.select(["doc_id", "class_id"]).take(owners_of(offsets))
+            weights = from_binary(batch["weights"], np.int32)[0]
+            yield rows.append_column("shingle", hashes).append_column("weight", weights)
+
+    texts = shingles.join(seats.select("doc_id", "class_id").distinct(), "doc_id")
+    uses = texts.mapInArrow(list_shingles, "doc_id long, class_id long, shingle long, weight int")
+    uses = materialize(uses)
+    holders = uses.groupBy("shingle").agg(F.expr("min(class_id) != max(class_id) AS common"))
+    marked = uses.join(materialize(holders.where("common")), "shingle", "left")
+    slack = F.expr("try_divide(sum(weight), sum(if(common, weight, 0))) - 1 AS slack")
+    measured = materialize(seats.join(marked.groupBy("doc_id").agg(slack), "doc_id"))
+
+    least = measured.groupBy("arena").agg(
+        F.expr("min(slack) AS of_all"), F.expr("min(if(guest, slack, NULL)) AS of_guests")
+    )
+    at_best = F.expr("1 + slack + if(guest, of_all, of_guests)")
+    near = measured.join(materialize(least), "arena").where(at_best * threshold <= 1 + _ROUNDING)
+    return materialize(near.select(*seats.columns))
+
+
 def _verified_links(seats: DataFrame, shingles: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Compare the guests of each arena with everyone in it, and return enough of the links."""
 
