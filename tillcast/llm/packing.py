@@ -103,38 +103,46 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Fill one sequence after another as full as the pieces still available allow.
 
     Each sequence starts from the longest piece left, which is the hardest to place later.
-    A combination stays the fullest while its pieces last, so it is taken that often at once.
+    Many combinations are equally full, and which to prefer depends on the lengths, so the
+    plan is made both ways and the shorter one taken.
     """
-    available, patterns = Counter(histogram), []
-    while available:
-        longest = Counter([max(available)])
-        chosen = longest + fullest_fill(available - longest, capacity - max(available))
-        times = min(available[length] // each for length, each in chosen.items())
-        available -= Counter({length: each * times for length, each in chosen.items()})
-        patterns.append((chosen, times))
-    return patterns
+    plans = (list(_patterns(histogram, capacity, spare_short)) for spare_short in (True, False))
+    return min(plans, key=lambda patterns: sum(times for _, times in patterns))
 
 
-def fullest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
-    """The available lengths with the greatest sum within ``room``, sparing the short ones.
+def fullest_fill(available: Mapping[int, int], room: int, spare_short: bool) -> Counter[int]:
+    """The available lengths with the greatest sum within ``room``.
 
-    This is subset-sum dynamic programming on a bitset: bit ``s`` says that ``s`` is a sum.
+    This is subset-sum dynamic programming on a bitset: bit ``s`` says that ``s`` is a sum. Of
+    equal sums it takes the one that spares the short lengths, or that uses the long ones.
     """
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length in sorted(available, reverse=True):
+    for length in sorted(available, reverse=spare_short):
         for _ in range(min(available[length], room // length)):
             steps.append((length, sums))
             sums = (sums | sums << length) & within_room
-        if sums >> room:
+        if spare_short and sums >> room:
             break
     missing, chosen = sums.bit_length() - 1, Counter()
     for length, sums_without in reversed(steps):
-        if not sums_without >> missing & 1:
+        needed, possible = not sums_without >> missing & 1, sums_without << length >> missing & 1
+        if needed if spare_short else possible:
             chosen[length] += 1
             missing -= length
     return chosen
 
 
+def _patterns(histogram: Mapping[int, int], capacity: int, spare_short: bool) -> Iterator[Pattern]:
+    """A combination stays the fullest while its pieces last, so it is taken that often at once."""
+    available = Counter(histogram)
+    while available:
+        longest = Counter([max(available)])
+        chosen = longest + fullest_fill(available - longest, capacity - max(available), spare_short)
+        times = min(available[length] // each for length, each in chosen.items())
+        available -= Counter({length: each * times for length, each in chosen.items()})
+        yield chosen, times
+
+
 def _seats(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     """The plan as one row per length, so at most ``capacity`` rows."""
     seats, taken, sequence = {}, Counter(), 0
