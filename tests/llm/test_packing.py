@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from tests.helpers import AS_ON_A_CLUSTER, session_settings
 from tests.llm.made_up import documents, odd_texts, with_clashes
 from tests.llm.test_tokens import BPE_FILE, UNSOUND_IDS, as_list, library_ids
 from tillcast.llm.packing import (
@@ -18,11 +19,12 @@ from tillcast.llm.packing import (
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_the_fill_is_the_fullest_of_all_subsets(seed):
+@pytest.mark.parametrize("spare_short", [True, False])
+def test_the_fill_is_the_fullest_of_all_subsets(seed, spare_short):
     draw = random.Random(seed)
     lengths, room = draw.choices(range(5, 40), k=9), draw.randrange(90)
     subsets = (subset for size in range(10) for subset in combinations(lengths, size))
-    chosen = fullest_fill(Counter(lengths), room)
+    chosen = fullest_fill(Counter(lengths), room, spare_short)
     assert chosen <= Counter(lengths)
     assert sum(chosen.elements()) == max(total for total in map(sum, subsets) if total <= room)
 
@@ -53,6 +55,13 @@ def test_sequences_hold_every_document_whole(spark, as_on_a_cluster, capacity):
     assert len(sequences) <= 1.01 * tokens / capacity + 1
 
 
+def test_the_packing_does_not_depend_on_the_cluster(spark):
+    pieces = spark.range(5000).selectExpr("id AS doc_id", "0 AS piece", "id * id % 9 + 1 AS length")
+    packed = sorted(pack_pieces(pieces, 16).collect())
+    with session_settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": 3}):
+        assert sorted(pack_pieces(pieces.repartition(5), 16).collect()) == packed
+
+
 def test_pieces_that_fit_nowhere_get_no_place(spark):
     rows = [(1, 0, 6), (1, 0, 6), (None, None, 4), (2, 0, 11), (3, 0, 0), (4, 0, None)]
     pieces = spark.createDataFrame(rows, "doc_id long, number int, tokens long")

@@ -6,6 +6,7 @@ against each other, not partition by partition. Spark then numbers the pieces of
 and a piece's number tells its seat in the plan.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import offsets_of, ranges, to_binary
 from tillcast.llm.byte_bpe import ByteBpe
 from tillcast.llm.corpus import integer_array, one_row_per_id, spread, staged, texts_of
-from tillcast.settings import MAX_TASK_ROWS, shuffle_partitions
 from tillcast.sources.files import materialize
 
 # The lengths in one sequence, and how many sequences are filled that way.
@@ -26,7 +26,6 @@ Pattern = tuple[Counter[int], int]
 # The pieces of one length from rank ``first`` on fill the sequences from ``sequence`` on,
 # ``each`` to a sequence, side by side from ``offset``.
 _SEATS = "length long, seats array<struct<first: long, sequence: long, each: long, offset: long>>"
-_LANES_PER_TASK = 4
 
 
 def cut_pieces(
@@ -159,12 +158,12 @@ def _seats(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
 
 
 def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add ``rank``, from 0. A frequent length is counted in several lanes, one after another."""
-    spark = rows.sparkSession
-    task_rows = min(sum(histogram.values()) // shuffle_partitions(spark), MAX_TASK_ROWS.get(spark))
-    lane_rows = task_rows // _LANES_PER_TASK + 1
+    """Add ``rank``, from 0. The n pieces of a length are counted in about sqrt(n) lanes.
+
+    That keeps both windows small, and makes the ranks depend on nothing but the pieces.
+    """
     lengths = range(max(histogram, default=0) + 1)
-    lanes = integer_array([histogram.get(length, 0) // lane_rows + 1 for length in lengths])
+    lanes = integer_array([math.isqrt(histogram.get(length, 0)) + 1 for length in lengths])
     own_lanes = F.get(lanes, F.col("length").try_cast("int"))
     laned = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), own_lanes))
 
