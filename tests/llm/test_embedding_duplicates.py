@@ -28,7 +28,8 @@ def turned(vectors: np.ndarray, cosine: float, draw: np.random.Generator) -> np.
 def test_the_audit_widens_a_beam_that_misses_too_much():
     draw = np.random.default_rng(0)
     vectors, settings = unit(draw.normal(size=(3000, 64))), GraphSettings(degree=6, first_beam=1)
-    shard = Shard.from_bytes(Shard.build(np.arange(3000), np.ones(3000), vectors, settings).to_bytes())
+    built = Shard.build(np.arange(3000), np.ones(3000), vectors, settings)
+    shard = Shard.from_bytes(built.to_bytes())
     queries = turned(shard.vectors[:1000], 0.951, draw)
 
     def recall(beam: int) -> float:
@@ -47,11 +48,13 @@ def test_links_and_components_are_those_of_brute_force(spark, as_on_a_cluster):
     crowd = turned(np.repeat(plain[1:2], 700, axis=0), 0.976, draw)
     near, far = turned(plain[100:200], 0.950001, draw), turned(plain[200:300], 0.949999, draw)
     copies = np.repeat(plain[[100, 500]], 40, axis=0)
-    vectors = draw.permutation(np.vstack([plain, *chain[1:], crowd, near, far, copies, 3 * near[:9]]))
+    vectors = np.vstack([plain, *chain[1:], crowd, near, far, copies, 3 * near[:9]])
+    draw.shuffle(vectors)
 
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     smallest = smallest_connected(range(len(vectors)), np.argwhere(linked).tolist())
     found = embedding_components(embeddings(spark, list(enumerate(vectors.tolist()))))
+    assert found.first().audited_recall >= 0.95
     assert by_id(found, *RESULT) == {
         node: (linked[node].sum() - 1, low, low == node) for node, low in smallest.items()
     }

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -61,7 +62,8 @@ def embedding_components(
     threshold; links always count for both. A vector that is null, empty or zero, or has a null
     or non-finite component, links with nothing, and neither do vectors of different lengths.
     Rows without id are left out, rows that share one count once, with the greatest vector,
-    and other columns are ignored.
+    and other columns are ignored. ``audited_recall`` follows, equal on all rows: the least
+    share of brute force's answers that any shard gave to its probes.
     """
     typed = vectors.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>)")
     rows = one_row_per_id(typed, "vec_id", "embedding")
@@ -74,6 +76,7 @@ def embedding_components(
     originals = usable.join(copies, "vec_id", "left_anti").join(twins, "vec_id", "left")
 
     shards = materialize(_build_shards(materialize(originals.fillna({"twins": 0})), settings))
+    (recall,) = shards.agg(F.min("recall")).first()
     found = materialize(_search_shards(shards, settings))
     components = connected_components(found.select("vec_id", "root"))
     links = found.select("vec_id", "n_links").union(twins).groupBy("vec_id").sum("n_links")
@@ -87,6 +90,7 @@ def embedding_components(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -100,6 +104,7 @@ class Shard:
     patches: np.ndarray
     graph: SmallWorld
     beam: int
+    recall: float
 
     @classmethod
     def build(
@@ -111,27 +116,24 @@ class Shard:
         patches = np.arange(len(ids))
         nodes, roots = local_roots(*graph.close_edges(settings.threshold))
         patches[nodes] = roots
-        beam = _audited_beam(graph, patches, settings)
-        return cls(ids[order], sizes[order], vectors, patches, graph, beam)
+        beam, recall = _audit(graph, patches, settings)
+        return cls(ids[order], sizes[order], vectors, patches, graph, beam, recall)
 
     def to_bytes(self) -> bytes:
-        parts = (self.ids, self.sizes, self.vectors, self.patches, self.beam, *self.graph.layers)
-        np.savez(buffer := io.BytesIO(), *parts)
+        parts = (self.ids, self.sizes, self.vectors, self.patches, self.beam, self.recall)
+        np.savez(buffer := io.BytesIO(), *parts, *self.graph.layers)
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Shard":
-        ids, sizes, vectors, patches, beam, *layers = np.load(io.BytesIO(content)).values()
+        ids, sizes, vectors, patches, beam, recall, *layers = np.load(io.BytesIO(content)).values()
         graph = SmallWorld(vectors.astype(np.float32), layers)
-        return cls(ids, sizes, vectors, patches, graph, int(beam))
+        return cls(ids, sizes, vectors, patches, graph, int(beam), float(recall))
 
     def patches_near(self, asking: "Shard", threshold: float) -> set[tuple[int, int]]:
         """Pairs of a patch of the asking shard and a patch here that a search connects."""
-        pairs = set()
         hits = self.graph.search(asking.vectors, self.beam, threshold - _SINGLE_PRECISION)
-        for queries, nodes in hits:
-            pairs.update(zip(asking.patches[queries].tolist(), self.patches[nodes].tolist()))
-        return pairs
+        return _distinct_pairs(hits, asking.patches, self.patches)
 
     def members(self) -> dict[int, np.ndarray]:
         """The nodes of every patch."""
@@ -146,7 +148,8 @@ def _build_shards(originals: DataFrame, settings: GraphSettings) -> DataFrame:
         sizes = rows["twins"].to_numpy() + 1
         shard = Shard.build(rows["vec_id"].to_numpy(), sizes, vectors, settings)
         key = rows.select(["length", "shards", "shard"]).slice(0, 1)
-        return key.append_column("content", pa.array([shard.to_bytes()]))
+        audited = key.append_column("recall", pa.array([shard.recall]))
+        return audited.append_column("content", pa.array([shard.to_bytes()]))
 
     # A node's links take room too, however short its vector.
     load = (F.col("length") + settings.degree) * F.count("*") / settings.shard_components
@@ -154,7 +157,7 @@ def _build_shards(originals: DataFrame, settings: GraphSettings) -> DataFrame:
     counts = measured.groupBy("length").agg(F.greatest(F.ceil(load), F.lit(settings.min_shards)))
     counted = lookup(measured, materialize(counts.toDF("length", "shards")), ["length"], "vec_id")
     dealt = counted.withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
-    schema = "length int, shards long, shard long, content binary"
+    schema = "length int, shards long, shard long, recall double, content binary"
     return _apart(dealt, "length", "shard").applyInArrow(build, schema)
 
 
@@ -177,8 +180,8 @@ def _apart(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def _audited_beam(graph: SmallWorld, patches: np.ndarray, settings: GraphSettings) -> int:
-    """The first beam, doubling, with which probes find enough of what brute force finds."""
+def _audit(graph: SmallWorld, patches: np.ndarray, settings: GraphSettings) -> tuple[int, float]:
+    """The first beam, doubling, that finds enough of what brute force finds, and its recall."""
     random = np.random.default_rng(len(patches))
     targets = graph.vectors[random.integers(len(patches), size=settings.probes)]
     noise = random.normal(size=targets.shape)
@@ -192,14 +195,21 @@ def _audited_beam(graph: SmallWorld, patches: np.ndarray, settings: GraphSetting
         for patch in np.unique(patches[graph.vectors @ probe >= least]).tolist()
     }
     beam = settings.first_beam
-    while beam < len(patches):
-        found = set()
-        for numbers, nodes in graph.search(probes, beam, least):
-            found.update(zip(numbers.tolist(), patches[nodes].tolist()))
-        if len(found & expected) >= settings.recall * len(expected):
-            break
+    while True:
+        found = _distinct_pairs(graph.search(probes, beam, least), np.arange(len(probes)), patches)
+        recall = 1 - len(expected - found) / max(len(expected), 1)
+        if recall >= settings.recall or beam >= len(patches):
+            return beam, recall
         beam *= 2
-    return beam
+
+
+def _distinct_pairs(
+    hits: Iterator[tuple[np.ndarray, np.ndarray]], of_query: np.ndarray, of_node: np.ndarray
+) -> set[tuple[int, int]]:
+    keys = set()
+    for queries, nodes in hits:
+        keys.update(pd.unique(of_query[queries] << 32 | of_node[nodes]).tolist())
+    return {divmod(key, 1 << 32) for key in keys}
 
 
 def _links_between(left: Shard, right: Shard, threshold: float) -> pa.Table:

@@ -14,6 +14,14 @@ NO_NODE = -1
 # So many vector components are searched for at once.
 _COMPONENTS_AT_ONCE = 1 << 15
 
+# A chosen neighbour shadows candidates up to this many times its own cosine distance.
+_SHADOW_LENGTH = 3
+_ROUNDING = 1e-5
+
+# Beyond this width it is cheaper to put every node into the beam at once.
+_WIDEST_BEAM = 256
+_SCANS_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class SmallWorld:
@@ -39,12 +47,9 @@ class SmallWorld:
         self, queries: np.ndarray, beam: int, least_cosine: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In batches, the pairs of a query and a node in its beam that are at least that close."""
-        for first in range(0, len(queries), self._at_once):
-            some = queries[first : first + self._at_once].astype(np.float32)
-            entries = np.zeros(len(some), np.int32)
-            for layer in self.layers[:0:-1]:
-                entries = self._search_layer(layer, some, entries, 1)[0][:, 0]
-            nodes, cosines = self._search_layer(self.layers[0], some, entries, beam)
+        at_once = self._at_once if beam <= _WIDEST_BEAM else _SCANS_AT_ONCE
+        for first in range(0, len(queries), at_once):
+            nodes, cosines = self._beams(queries[first : first + at_once].astype(np.float32), beam)
             rows, places = np.nonzero(cosines >= least_cosine)
             yield first + rows, nodes[rows, places]
 
@@ -67,6 +72,15 @@ class SmallWorld:
         cosines = np.matmul(self.vectors.take(nodes, axis=0), queries[:, :, None])[:, :, 0]
         return np.where(nodes == NO_NODE, -np.inf, cosines)
 
+    def _beams(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        if beam > _WIDEST_BEAM:
+            cosines = queries @ self.vectors.T
+            return np.broadcast_to(np.arange(len(self.vectors)), cosines.shape), cosines
+        entries = np.zeros(len(queries), np.int32)
+        for layer in self.layers[:0:-1]:
+            entries = self._search_layer(layer, queries, entries, 1)[0][:, 0]
+        return self._search_layer(self.layers[0], queries, entries, beam)
+
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -138,14 +152,17 @@ class SmallWorld:
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates that are closer to the node than to any chosen before them.
 
-        This keeps the links that lead out of a tight cluster. The nearest of the others fill
-        the places that remain.
+        A near copy of the node is as close to everything as the node itself, so it may shadow
+        only its like. That keeps the links that lead out of a crowd. The nearest of the
+        shadowed candidates fill the places that remain.
         """
         cosines = self._cosines(self.vectors[nodes], candidates)
         order = np.argsort(-cosines, axis=1)
         candidates, cosines = (np.take_along_axis(a, order, axis=1) for a in (candidates, cosines))
         points = self.vectors.take(candidates, axis=0)
-        shadows = points @ points.transpose(0, 2, 1).copy() > cosines[:, None, :]
+        distances = (1 - cosines).clip(min=_ROUNDING)
+        shadows = points @ points.transpose(0, 2, 1).copy() > cosines[:, None, :] - _ROUNDING
+        shadows &= distances[:, :, None] > distances[:, None, :] / _SHADOW_LENGTH
         shadowed = candidates == NO_NODE
         for place in range(candidates.shape[1] - 1):
             shadowed[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~shadowed[:, place, None]
