@@ -32,6 +32,7 @@ class FeatureStore:
         self._spark = spark
         self._root = root
         self._own = OwnFiles(spark)
+        self._tables: dict[str, KeyedTable] = {}
         self.catalog = self._load_catalog()
 
     def register(self, *definitions: Definition) -> None:
@@ -108,8 +109,10 @@ class FeatureStore:
         table.upsert(newer.withColumn("run", F.lit(run).cast("int")))
 
     def _latest_table(self, view: FeatureView, columns: StructType) -> KeyedTable:
+        """Always the same instance, which can then delete the batches that it has merged."""
         schema = StructType(list(columns.fields)).add("run", "integer")
-        return KeyedTable(self._spark, f"{self._folder(view)}/values", schema, [view.key])
+        table = KeyedTable(self._spark, f"{self._folder(view)}/values", schema, [view.key])
+        return self._tables.setdefault(view.name, table)
 
     def _folder(self, view: FeatureView) -> str:
         return f"{self._root}/latest/{view.name}"

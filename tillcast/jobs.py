@@ -78,6 +78,7 @@ from tillcast.monitoring.coverage import (
     store_date_gaps,
     training_null_losses,
 )
+from tillcast.monitoring.drift import feature_drift
 from tillcast.monitoring.spread import (
     approx_arrival_delay,
     approx_feature_quantiles,
@@ -194,5 +195,6 @@ JOBS = {
         approx_store_sales_quantiles,
         approx_feature_quantiles,
         approx_arrival_delay,
+        feature_drift,
     )
 }

@@ -62,3 +62,27 @@ REPORTING_STORES = f"""
         FROM store_days LEFT JOIN {CURRENT_PROFILES} USING (store) WHERE date IS NOT NULL
     ) GROUP BY ROLLUP (s, m) HAVING count(*) > 0
 """
+
+YEARLY_FEATURE_DRIFT = """
+    WITH figures AS (
+        SELECT date_trunc('month', date) AS month,
+               unnest(['sales', 'customers', 'sales_per_customer', 'promo', 'open']) AS feature,
+               unnest([sales, customers, trunc(sales / nullif(customers, 0)),
+                       (promo IS TRUE)::INT, (open IS TRUE)::INT]) AS value
+        FROM store_days WHERE date IS NOT NULL
+    ), counts AS (
+        SELECT feature, month, count(*) AS n,
+               coalesce(sign(value) * floor(log2(2 * abs(value) + 1)), 99) AS bin
+        FROM figures GROUP BY ALL
+    ), earlier AS (
+        SELECT feature, month + INTERVAL 1 YEAR AS month, bin, n AS m FROM counts
+    ), shares AS (
+        SELECT *, (coalesce(n, 0) + 0.5) / sum(coalesce(n, 0) + 0.5) OVER bins AS p,
+                  (coalesce(m, 0) + 0.5) / sum(coalesce(m, 0) + 0.5) OVER bins AS q
+        FROM counts FULL JOIN earlier USING (feature, month, bin)
+        WINDOW bins AS (PARTITION BY feature, month)
+    )
+    SELECT feature, strftime(month, '%Y-%m') AS month, sum(n)::BIGINT AS reports,
+           sum(m)::BIGINT AS earlier_reports, sum((p - q) * ln(p / q)) AS stability_index
+    FROM shares GROUP BY ALL HAVING reports > 0 AND earlier_reports > 0
+"""
