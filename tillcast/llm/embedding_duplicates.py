@@ -59,11 +59,12 @@ def embedding_components(
     """``vec_id``, ``n_links``, ``component_id`` (the smallest id connected) and ``kept``.
 
     Two rows are linked if they are found and the cosine of their ``embedding`` reaches the
-    threshold; links always count for both. A vector that is null, empty or zero, or has a null
-    or non-finite component, links with nothing, and neither do vectors of different lengths.
-    Rows without id are left out, rows that share one count once, with the greatest vector,
-    and other columns are ignored. ``audited_recall`` follows, equal on all rows: the least
-    share of brute force's answers that any shard gave to its probes.
+    threshold; links always count for both. A vector that is null, empty or zero, or has a null or
+    non-finite component, links with nothing, and neither do vectors of different lengths. Rows
+    without id are left out, rows that share one count once, with the greatest vector, and other
+    columns are ignored. ``audited_recall`` follows, equal on all rows: the least share of brute
+    force's answers that any shard gave to its probes. Equal vectors are always linked. An empty
+    table gives an empty result.
     """
     typed = vectors.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>)")
     rows = one_row_per_id(typed, "vec_id", "embedding")

@@ -127,7 +127,8 @@ class Fingerprinter:
 def fingerprint_documents(docs: DataFrame, method: Fingerprinter = Fingerprinter()) -> DataFrame:
     """Add every row's ``fingerprint`` of ``text``, in place of a column of that name.
 
-    All other columns and all rows, repeated ones too, stay as they are.
+    All other columns and all rows, repeated ones too, stay as they are. A null text is empty.
+    Texts of any length count whole, and an empty table gives an empty result.
     """
     return docs.withColumn("fingerprint", method.fingerprint(F.col("text")))
 

@@ -47,7 +47,7 @@ _TILE = ("arena", "guest_slice", "other_slice")
 class MinHashSettings:
     """With these bands, a pair right at the threshold is missed 6 times in 100,000.
 
-    A side of a tile holds about ``tile_shingles`` shingles in at most ``tile_texts`` texts.
+    A side of a tile holds about ``tile_texts`` texts, or fewer with about ``tile_shingles``.
     """
 
     shingle_words: int = 5
@@ -64,11 +64,12 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id``, ``class_id`` (the class's smallest id) and ``kept`` (the two are equal).
 
-    Two documents are linked if the probability Jaccard similarity of their shingles reaches
-    the threshold, and a class is all that links connect. Words are what white space
-    separates, in lower case. A text shorter than a shingle is linked only to texts of the
-    same words; null, empty and blank texts form one class. Rows without id are left out,
-    rows that share one count once, with the greatest text, and other columns are ignored.
+    Two documents are linked if the probability Jaccard similarity of their shingles reaches the
+    threshold, and a class is all that links connect. Words are what white space separates, in
+    lower case. A text shorter than a shingle is linked only to texts of the same words; null,
+    empty and blank texts form one class. Rows without id are left out, rows that share one count
+    once, with the greatest text, and other columns are ignored. Texts of any length count whole,
+    and an empty table gives an empty result.
     """
     texts = one_row_per_id(texts_of(docs))
     sketches = materialize(band_keys(spread(texts).withColumn("digest", digest("text")), settings))

@@ -34,9 +34,10 @@ def cut_pieces(
     """Tokenize documents, end each with ``end_id``, and cut those longer than ``capacity``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian
-    unsigned 32-bit). Only a document's first piece can be shorter than ``capacity``. A null
-    text is empty, and its one piece is the end id. Rows without id are left out, rows that
-    share one count once, with the greatest text, and other columns are ignored.
+    unsigned 32-bit). Only a document's first piece can be shorter than ``capacity``. A null text
+    is empty, and its one piece is the end id. Rows without id are left out, rows that share one
+    count once, with the greatest text, and other columns are ignored. Texts of any length count
+    whole, and an empty table gives an empty result.
     """
     bpe = ByteBpe(tokenizer_path)
 
@@ -66,8 +67,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a ``sequence_id`` (gapless from 0) and its ``offset`` in that sequence.
 
     A piece has a ``doc_id``, a ``piece`` number and a ``length``; these break all ties. Other
-    columns are carried along, unless they have one of the two new names. A piece whose length
-    is null or not between 1 and ``capacity`` fits nowhere, and gets nulls.
+    columns are carried along, unless they have one of the two new names. A piece whose length is
+    null or not between 1 and ``capacity`` fits nowhere, and gets nulls. Repeated rows each get a
+    place. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
     stored = materialize(pieces.drop("sequence_id", "offset"))

@@ -66,11 +66,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, crowd: int = 16_384) -> Da
 
     Adds, in place of columns of those names: the removed ``spans`` (maximal, ascending, end
     excluded), the ``kept_bytes``, and the ``kept_text``, which also loses the rest of any
-    character that a span cuts. Strings are judged on the input and never cross documents;
-    repeats within one document stay. A null text is empty, and a text shorter than the window
-    loses nothing. Rows without id are left out, and rows that share one count once, with the
-    greatest text. An anchor with more than ``crowd`` segments, or with more than a task's
-    share of them, is split up by window; that changes no result.
+    character that a span cuts. Strings are judged on the input and never cross documents; repeats
+    within one document stay. A null text is empty, and a text shorter than the window loses
+    nothing. Rows without id are left out, and rows that share one count once, with the greatest
+    text. An anchor with more than ``crowd`` segments, or with more than a task's share of them,
+    is split up by window; that changes no result. Texts of any length count whole, and an empty
+    table gives an empty result.
     """
     if not 8 <= window <= _SHARD_SYMBOLS // 2:
         raise ValueError(f"The window must have 8 to {_SHARD_SYMBOLS // 2} bytes")

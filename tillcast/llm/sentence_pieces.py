@@ -49,8 +49,9 @@ _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 def encode_pieces(docs: DataFrame, model_path: str, begin_and_end: bool = True) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) for every row, as the library's.
 
-    A null text is empty, and has only the begin and end ids. Null and repeated ids pass
-    through, and other columns are ignored.
+    A null text is empty, and has only the begin and end ids. Null and repeated ids pass through,
+    and other columns are ignored. Of equally good merges the leftmost comes first. Texts of any
+    length count whole, and an empty table gives an empty result.
     """
     model = PieceModel(model_path)
 
@@ -65,7 +66,8 @@ def encode_pieces(docs: DataFrame, model_path: str, begin_and_end: bool = True)
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell for every row, as the library's.
 
-    Null ids are none and spell an empty text. Bytes that form no character become U+FFFD.
+    Null ids are none and spell an empty text. Bytes that form no character become U+FFFD. Other
+    columns are ignored. An empty table gives an empty result.
     """
     model = PieceModel(model_path)
 

@@ -23,9 +23,10 @@ _REMEMBERED_BYTES = 5 << 20
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``, for every row.
 
-    The count is that of the tokenizers library for a byte-level BPE file, with nothing added
-    or cut off; the text of a special token counts as that one token. A null text is empty
-    and has no tokens. Null and repeated ids pass through, and other columns are ignored.
+    The count is that of the tokenizers library for a byte-level BPE file, with nothing added or
+    cut off; the text of a special token counts as that one token. A null text is empty and has no
+    tokens. Null and repeated ids pass through, and other columns are ignored. Texts of any length
+    count whole, and an empty table gives an empty result.
     """
     bpe = ByteBpe(tokenizer_path)
 

@@ -47,9 +47,10 @@ class TokenStore:
     def write(self, docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> None:
         """Tokenize the documents, end each with ``end_id``, and store them.
 
-        A null text is empty, and is stored as the end id. Rows without id are left out, rows
-        that share one count once, with the greatest text, and other columns are ignored.
-        A finished store is never overwritten; an interrupted write can simply be repeated.
+        A null text is empty, and is stored as the end id. Rows without id are left out, rows that
+        share one count once, with the greatest text, and other columns are ignored. A finished
+        store is never overwritten; an interrupted write can simply be repeated. Texts of any
+        length are stored whole, and an empty table gives an empty store.
         """
         if exists(self._spark, f"{self._path}/segments/_SUCCESS"):
             raise FileExistsError(f"{self._path} already holds a token store")

@@ -59,12 +59,13 @@ def score_toxicity(
 ) -> DataFrame:
     """``doc_id``, the probability ``score`` of being toxic, and ``evidence``, for every row.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); a sample of at most ``max_examples`` of
-    them is learned from. The evidence is the examples that voted, nearest first. A score
-    depends on the whole text and nothing else; a null text is empty, and scores like any text
-    without telling terms. Null labels and those of absent documents are ignored, of two labels
-    for a document 1 wins, and without any labels all scores are 0. Null and repeated ids pass
-    through, and other columns are ignored.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); a sample of at most ``max_examples`` of them
+    is learned from. The evidence is the examples that voted, nearest first. A score depends on
+    the whole text and nothing else; a null text is empty, and scores like any text without
+    telling terms. Null labels and those of absent documents are ignored, of two labels for a
+    document 1 wins, and without any labels all scores are 0. Null and repeated ids pass through,
+    and other columns are ignored. Of equally near examples those drawn first vote. An empty table
+    gives an empty result.
     """
     texts = texts_of(docs)
     examples = _examples(texts, labels, settings.max_examples)

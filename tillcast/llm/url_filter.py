@@ -58,11 +58,12 @@ def filter_urls(
 ) -> DataFrame:
     """Judge every row: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``likelihood_ratio`` and ``block_probability`` follow; the latter decides where no rule
-    fits. The models see up to ``context`` preceding characters, and keep the ``max_grams``
-    most frequent n-grams between them; rarer ones back off to a shorter context. Unless some
-    URLs are allowed and some blocked by rule, nothing is learned and the rest is allowed.
-    A null URL is empty. Null and repeated ids pass through, and other columns are ignored.
+    ``likelihood_ratio`` and ``block_probability`` follow; the latter decides where no rule fits.
+    The models see up to ``context`` preceding characters, and keep the ``max_grams`` most
+    frequent n-grams between them; rarer ones back off to a shorter context. Unless some URLs are
+    allowed and some blocked by rule, nothing is learned and the rest is allowed. A null URL is
+    empty. Null and repeated ids pass through, and other columns are ignored. URLs of any length
+    count whole, and an empty table gives an empty result.
     """
     if not 0 <= context <= _LONGEST_CONTEXT:
         raise ValueError(f"The context has at most {_LONGEST_CONTEXT} characters")
