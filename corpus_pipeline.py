@@ -4,9 +4,9 @@ Toxic documents go, one document of each group of near duplicates stays, passage
 earlier document holds are cut out, and the rest is tokenized and packed. Every stage is
 written as Parquet, and the next one reads it back.
 
-In all stages a null text counts as empty, rows without ``doc_id`` are left out, and rows that
-share one count once, with the greatest text. All but the last return the columns that they
-were given, whatever these are called, and an empty table stays empty.
+In all stages texts of any length count whole and a null text is empty. Rows without ``doc_id``
+are left out, and rows that share one count once, with the greatest text. All but the last stage
+return the columns that they were given, whatever these are called. An empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
