@@ -148,9 +148,11 @@ def replace_output(
         writer.mode("overwrite").save(path, partitionBy=list(folders_by) or None)
 
 
-def replace_table(rows: DataFrame, path: str, folders_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, folders_by: Sequence[str] = (), **options
+) -> DataFrame:
     """Overwrite a Parquet table and return what it now holds."""
-    replace_output(rows, path, "parquet", folders_by)
+    replace_output(rows, path, "parquet", folders_by, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

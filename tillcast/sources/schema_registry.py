@@ -1,5 +1,6 @@
 """The versions of every topic's Avro schema, kept as documents in a folder."""
 
+import threading
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -10,6 +11,9 @@ from tillcast.sources.files import read_document, read_documents, write_document
 
 _OPTIONAL_TEXT = ["null", "string"]
 
+# Topics that are drained side by side register their schemas from several threads.
+_one_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class SchemaVersion:
@@ -53,10 +57,12 @@ class SchemaRegistry:
 
         Registering it again changes nothing. An id never stands for two different schemas.
         """
-        known = self.entries()
-        entry = _entry_among(known, subject, schema, schema_id)
-        if entry not in known:
-            write_document(self._spark, f"{self._folder}/{len(known) + 1:08}.json", asdict(entry))
+        with _one_at_a_time:
+            known = self.entries()
+            entry = _entry_among(known, subject, schema, schema_id)
+            if entry not in known:
+                path = f"{self._folder}/{len(known) + 1:08}.json"
+                write_document(self._spark, path, asdict(entry))
         return entry
 
     def import_files(self, schemas_file: str, ids_file: str) -> "SchemaRegistry":
