@@ -218,9 +218,11 @@ class _Jury:
         return SparseVectors(terms, weights / np.repeat(norms, np.diff(offsets)), offsets)
 
     def _votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of the weighted votes."""
+        """The log odds of the weighted votes for toxic, with half a vote added to each side."""
         weights = (rows >= 0) / (1 - cosines + _LEAST_DISTANCE)
-        return (weights * self._labels[rows]).sum(axis=1) / weights.sum(axis=1).clip(min=1e-9)
+        share = (weights * self._labels[rows]).sum(axis=1) / weights.sum(axis=1).clip(min=1e-9)
+        half_a_vote = 0.5 / self._neighbours
+        return np.log((share + half_a_vote) / (1 - share + half_a_vote))
 
 
 def _seating(vectors: SparseVectors, copies: int) -> np.ndarray:
