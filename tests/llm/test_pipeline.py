@@ -7,13 +7,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.helpers import add_file
 from tests.llm.made_up import by_id, documents, edited, prose
 from tests.llm.test_repeated_spans import brute_force
-from tests.llm.test_tokens import library_ids
+from tests.llm.test_tokens import PIECE_FILE, library_ids
 from tests.llm.test_toxicity import abusive
+from tillcast.cli import build_parser, job_options
 from tillcast.llm import jobs
 from tillcast.schemas import Table
 
@@ -88,6 +90,29 @@ def test_stored_ids_have_the_checksums_of_the_library(spark, sample_dir, sample_
     }
 
 
+def test_packed_pieces_have_the_checksums_of_the_library(spark, sample_dir, sample_texts):
+    expected = library_ids(sample_texts)
+    for row in jobs.pack_documents(spark, sample_dir).collect():
+        ids = [*expected[row.doc_id], 2][row.start : row.start + row.length]
+        assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
+
+
+def test_coded_pieces_have_the_digests_of_the_library(spark, sample_dir, sample_texts):
+    library = SentencePieceProcessor(model_file=PIECE_FILE, add_bos=True, add_eos=True)
+    report = jobs.round_trip_pieces(spark, sample_dir)
+    found = by_id(report, "n_tokens", "ids_sha256", "decoded_sha256")
+    for key, text in sample_texts.items():
+        ids = library.encode(text)
+        contents = (np.array(ids, "<u4"), (library.decode(ids) or "").encode())
+        assert found[key] == (len(ids), *(hashlib.sha256(part).hexdigest() for part in contents))
+
+
+def test_every_job_has_a_command_line():
+    words = ["find_near_duplicates", "data", "--threshold", "0.9"]
+    arguments = vars(build_parser(jobs.JOBS).parse_args(words))
+    assert job_options(jobs.find_near_duplicates, arguments)["settings"].threshold == 0.9
+
+
 def test_toxicity_holds_on_held_out_sample_labels(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))
     rated = jobs.rate_toxicity(spark, data_dir).where("held_out")
