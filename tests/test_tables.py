@@ -14,6 +14,7 @@ from tillcast.sources.files import (
     OwnFiles,
     decide_once,
     exists,
+    keeps_only_its_result,
     materialize,
     replace_table,
     shared_folder,
@@ -101,6 +102,20 @@ def test_short_lived_tables_go_with_their_block_and_others_stay(spark):
     assert lasting.count() == 3
 
 
+def test_an_operator_can_keep_only_its_result(spark):
+    scratch = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        step = materialize(rows.repartition(2))
+        scratch.extend(step.inputFiles())
+        return step.union(step)
+
+    given = materialize(spark.range(3))
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert scratch and not any(exists(spark, file) for file in scratch)
+
+
 def test_a_decision_outlives_the_run_that_made_it(spark, work_dir):
     assert decide_once(spark, f"{work_dir}/choice.json", lambda: {"name": "é"}) == {"name": "é"}
     assert decide_once(spark, f"{work_dir}/choice.json", lambda: "other") == {"name": "é"}
