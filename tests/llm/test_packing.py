@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and wastes little room."""
 
 import random
+from bisect import bisect_left, insort
 from collections import Counter
 from itertools import combinations
 
@@ -35,6 +36,25 @@ def test_the_plan_finds_full_sequences_that_best_fit_misses():
     assert sum(times for _, times in plan_sequences(billions, 10)) == 2 * 10**9
 
 
+def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_exact_fills_do_not_strand_pieces_of_middle_length(seed):
+    draw = random.Random(seed)
+    lengths = [int(draw.lognormvariate(6.3, 1)) % 1024 + 1 for _ in range(400)]
+    plan = plan_sequences(Counter(lengths), 1024)
+    placed = [length for chosen, times in plan for length in [*chosen.elements()] * times]
+    assert sorted(placed) == sorted(lengths)
+    assert max(sum(chosen.elements()) for chosen, _ in plan) <= 1024
+    assert sum(times for _, times in plan) <= best_fit_decreasing(lengths, 1024)
+
+
 @pytest.mark.parametrize("capacity", [16, 1024])
 def test_sequences_hold_every_document_whole(spark, as_on_a_cluster, capacity):
     texts = odd_texts()

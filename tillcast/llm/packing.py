@@ -23,6 +23,9 @@ from tillcast.sources.files import materialize
 # The lengths in one sequence, and how many sequences are filled that way.
 Pattern = tuple[Counter[int], int]
 
+# How many of the longest pieces start a sequence, and whether its fill spares short ones.
+_WAYS_TO_FILL = ((1, True), (1, False), (2, False))
+
 # The pieces of one length from rank ``first`` on fill the sequences from ``sequence`` on,
 # ``each`` to a sequence, side by side from ``offset``.
 _SEATS = "length long, seats array<struct<first: long, sequence: long, each: long, offset: long>>"
@@ -104,10 +107,11 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]
     """Fill one sequence after another as full as the pieces still available allow.
 
     Each sequence starts from the longest piece left, which is the hardest to place later.
-    Many combinations are equally full, and which to prefer depends on the lengths, so the
-    plan is made both ways and the shorter one taken.
+    Exact fills can use up the short pieces and strand those of middle length; starting from the
+    two longest that fit together prevents that. Which start is better, and which of equally
+    full combinations, depends on the lengths, so the shortest of three plans is taken.
     """
-    plans = (list(_patterns(histogram, capacity, spare_short)) for spare_short in (True, False))
+    plans = (list(_patterns(histogram, capacity, *way)) for way in _WAYS_TO_FILL)
     return min(plans, key=lambda patterns: sum(times for _, times in patterns))
 
 
@@ -133,12 +137,18 @@ def fullest_fill(available: Mapping[int, int], room: int, spare_short: bool) ->
     return chosen
 
 
-def _patterns(histogram: Mapping[int, int], capacity: int, spare_short: bool) -> Iterator[Pattern]:
+def _patterns(
+    histogram: Mapping[int, int], capacity: int, starters: int, spare_short: bool
+) -> Iterator[Pattern]:
     """A combination stays the fullest while its pieces last, so it is taken that often at once."""
     available = Counter(histogram)
     while available:
-        longest = Counter([max(available)])
-        chosen = longest + fullest_fill(available - longest, capacity - max(available), spare_short)
+        chosen, room = Counter(), capacity
+        for _ in range(starters):
+            if longest := max((n for n in available - chosen if n <= room), default=0):
+                chosen[longest] += 1
+                room -= longest
+        chosen += fullest_fill(available - chosen, room, spare_short)
         times = min(available[length] // each for length, each in chosen.items())
         available -= Counter({length: each * times for length, each in chosen.items()})
         yield chosen, times
