@@ -65,22 +65,34 @@ def test_the_longest_fitting_rule_decides(spark):
         assert f"{verdict} {rule}" in URL_RULES if rule else verdict in ("allow", "block")
 
 
-def test_ratios_follow_the_definition_of_the_smoothing(spark):
+@pytest.mark.parametrize("cached_entries", [400_000, 600, 0])
+def test_ratios_follow_the_definition_however_little_is_cached(spark, cached_entries):
     allowed = [article("good.test", seed) for seed in range(30)] * 2
     blocked = [spam("bad.test", seed) for seed in range(20)]
     asked = [article("new.test", 99), spam("new.test", 99), "", "日本"]
-    judged = filter_urls(pages(spark, asked + allowed + blocked), RULES, context=3)
+    judged = filter_urls(pages(spark, asked + allowed + blocked), RULES, 3, cached_entries)
     ratios = by_id(judged, "likelihood_ratio")
     for number, url in enumerate(asked):
         expected = log_likelihood(url, blocked, 3) - log_likelihood(url, allowed, 3)
         assert ratios[number] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("max_grams", [400_000, 500])
-def test_urls_of_unknown_hosts_are_judged_by_their_looks(spark, max_grams):
+def test_a_hot_host_outside_the_cache_is_scored_exactly(spark, as_on_a_cluster):
+    allowed = [article("good.test", seed) for seed in range(10)]
+    blocked = [spam("bad.test", seed) for seed in range(10)]
+    hot, long = spam("hot.test", 3), article("new.test", 3) * 500
+    urls = [long, *[hot] * 1000, *allowed, *blocked]
+    ratios = by_id(filter_urls(pages(spark, urls), RULES, 6, 300), "likelihood_ratio")
+    for url, numbers in ((long, [0]), (hot, range(1, 1001))):
+        expected = log_likelihood(url, blocked, 6) - log_likelihood(url, allowed, 6)
+        assert [ratios[number] for number in numbers] == pytest.approx([expected] * len(numbers))
+
+
+@pytest.mark.parametrize("cached_entries", [400_000, 500])
+def test_urls_of_unknown_hosts_are_judged_by_their_looks(spark, cached_entries):
     unruled = [kind(f"{n}.example", n) for n in range(900, 950) for kind in (article, spam)]
     ruled = [url for n in range(200) for url in (article("good.test", n), spam("bad.test", n))]
-    judged = filter_urls(pages(spark, unruled + ruled), RULES, max_grams=max_grams)
+    judged = filter_urls(pages(spark, unruled + ruled), RULES, cached_entries=cached_entries)
     verdicts = by_id(judged.where("rule IS NULL"), "verdict")
     assert [verdicts[number] for number in range(100)] == ["allow", "block"] * 50
 

@@ -1,34 +1,25 @@
 """Filtering URLs by rules and, where no rule fits, by what the ruled URLs look like.
 
 The URLs that the rules allow and those that they block each train a variable-order Markov
-model of characters, smoothed by Witten-Bell interpolation. A URL's score is the difference
-of its two log-likelihoods per character, and held-out URLs calibrate it into a probability.
-Characters are the bytes of UTF-8, and all ruled URLs are counted.
+model of characters (see ``markov``). A URL's score is the difference of its two
+log-likelihoods per character, and held-out URLs calibrate it into a probability.
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import batches_of, from_binary, numbers, offsets_of, ranges
 from tillcast.llm.calibration import Calibration
 from tillcast.llm.corpus import whole_text
-from tillcast.sources.files import materialize
+from tillcast.llm.markov import MarkovPair, count_grams
+from tillcast.sources.files import materialize, short_lived_tables
 
-# An n-gram is one integer: nine bits per symbol, the predicted one lowest. Symbols are the
-# bytes plus one, the end of the URL, and the padding before its start.
-_SYMBOL_BITS = 9
-_END, _BEFORE = 257, 258
-_LONGEST_CONTEXT = 6
 _HELD_OUT_ONE_IN = 5
-_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -53,31 +44,30 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     context: int = 5,
-    max_grams: int = 400_000,
+    cached_entries: int = 400_000,
     block_above: float = 0.5,
 ) -> DataFrame:
     """Judge every row: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``likelihood_ratio`` and ``block_probability`` follow; the latter decides where no rule fits.
-    The models see up to ``context`` preceding characters, and keep the ``max_grams`` most
-    frequent n-grams between them; rarer ones back off to a shorter context. Unless some URLs are
-    allowed and some blocked by rule, nothing is learned and the rest is allowed. A null URL is
-    empty. Null and repeated ids pass through, and other columns are ignored. URLs of any length
-    count whole, and an empty table gives an empty result.
+    The models see up to ``context`` preceding characters, and keep every n-gram of every ruled
+    URL. Tasks get a copy of at most ``cached_entries`` and join for the rest, so that number
+    changes no score. Unless some URLs are allowed and some blocked by rule, nothing is learned
+    and the rest is allowed. A null URL is empty. Null and repeated ids pass through, and other
+    columns are ignored. URLs of any length count whole, and an empty table gives an empty result.
     """
-    if not 0 <= context <= _LONGEST_CONTEXT:
-        raise ValueError(f"The context has at most {_LONGEST_CONTEXT} characters")
     ruled = apply_rules(pages.select(F.col("page_id").cast("long"), whole_text("url")), rules)
     examples = ruled.where("verdict IS NOT NULL").select(
         "url",
         (F.col("verdict") == "block").alias("blocked"),
         (F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out"),
     )
-    counts = materialize(_count_grams(examples, context))
-    model = _RatioModel.fit(counts, context, max_grams)
-    trial = _RatioModel.fit(counts.where("NOT held_out"), context, max_grams)
-    curve = _calibrate(trial.score(examples.where("held_out")))
+    counts = materialize(count_grams(examples, context))
+    with short_lived_tables(pages.sparkSession):
+        trial = MarkovPair(counts.where("NOT held_out"), context, cached_entries)
+        curve = _calibrate(trial.score(examples.where("held_out")))
 
+    model = MarkovPair(counts, context, cached_entries)
     odds = curve.slope * F.col("likelihood_ratio") + curve.intercept
     scored = model.score(ruled).withColumn("block_probability", (1 + F.tanh(odds / 2)) / 2)
     learned = F.when(F.col("block_probability") > block_above, "block").otherwise("allow")
@@ -110,97 +100,6 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return located.withColumns({"rule": best[0], "verdict": best[1]})
 
 
-@dataclass(frozen=True)
-class MarkovModel:
-    """``P(symbol | context) = share + escape * P(symbol | shorter context)``.
-
-    An n-gram's share is its count over its context's count plus the number of symbols seen
-    there. What the kept n-grams of a context leave of 1 is its escape.
-    """
-
-    grams: pd.Index
-    shares: np.ndarray
-    contexts: pd.Index
-    escapes: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, shares: np.ndarray) -> "MarkovModel":
-        codes, contexts = pd.factorize(grams >> _SYMBOL_BITS)
-        escapes = 1 - np.bincount(codes, shares)
-        # The last entries answer for what is not found.
-        return cls(pd.Index(grams), np.append(shares, 0), pd.Index(contexts), np.append(escapes, 1))
-
-    def probabilities(self, grams_by_order: list[np.ndarray]) -> np.ndarray:
-        probabilities = 1 / _END
-        for grams in grams_by_order:
-            escapes = self.escapes[self.contexts.get_indexer(grams >> _SYMBOL_BITS)]
-            probabilities = self.shares[self.grams.get_indexer(grams)] + escapes * probabilities
-        return probabilities
-
-
-@dataclass(frozen=True)
-class _RatioModel:
-    blocked: MarkovModel
-    allowed: MarkovModel
-    context: int
-
-    @classmethod
-    def fit(cls, counts: DataFrame, context: int, max_grams: int) -> "_RatioModel":
-        # A context has a row for each symbol at most, so none is hot.
-        siblings = Window.partitionBy("blocked", F.shiftright("gram", _SYMBOL_BITS))
-        totals = counts.groupBy("blocked", "gram").agg(F.sum("n").alias("n"))
-        shared = totals.withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(siblings))
-        kept = shared.orderBy(F.desc("n"), "gram", "blocked").limit(max_grams).toArrow()
-        blocked, grams, shares = (kept[name].to_numpy() for name in ("blocked", "gram", "share"))
-        models = (MarkovModel.of(grams[own], shares[own]) for own in (blocked, ~blocked))
-        return cls(*models, context)
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``url`` by its ``likelihood_ratio``, which is positive if it looks blocked."""
-        others = rows.drop("url")
-        if self.blocked.grams.empty or self.allowed.grams.empty:
-            return others.withColumn("likelihood_ratio", F.lit(0.0))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches_of(batches, "url", _BATCH_BYTES):
-                grams, offsets = _grams_by_order(batch["url"], self.context)
-                odds = self.blocked.probabilities(grams) / self.allowed.probabilities(grams)
-                ratios = np.add.reduceat(np.log(odds), offsets[:-1]) / np.diff(offsets)
-                yield batch.drop_columns("url").append_column("likelihood_ratio", pa.array(ratios))
-
-        return rows.mapInArrow(score, f"{others.schema.toDDL()}, likelihood_ratio double")
-
-
-def _grams_by_order(urls: pa.Array, context: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For 0 to ``context`` preceding symbols, the n-gram at every byte and end; and offsets."""
-    data, offsets = from_binary(urls)
-    lengths = np.diff(offsets)
-    starts = offsets_of(context + lengths + 1)[:-1] + context
-    symbols = np.full(len(data) + len(urls) * (context + 1), _BEFORE)
-    symbols[ranges(starts, lengths)] = data.astype(np.int64) + 1
-    symbols[starts + lengths] = _END
-    places = ranges(starts, lengths + 1)
-    grams = [symbols[places]]
-    for order in range(1, context + 1):
-        grams.append(grams[-1] | symbols[places - order] << order * _SYMBOL_BITS)
-    return grams, offsets_of(lengths + 1)
-
-
-def _count_grams(examples: DataFrame, context: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches_of(batches, "url", _BATCH_BYTES):
-            blocked, held_out = numbers(batch, "blocked", "held_out")
-            for kind in set(zip(blocked, held_out)):
-                urls = batch["url"].filter((blocked == kind[0]) & (held_out == kind[1]))
-                seen = np.concatenate(_grams_by_order(urls, context)[0])
-                grams, counts = np.unique(seen, return_counts=True)
-                flags = [np.full(len(grams), flag) for flag in kind]
-                yield pa.record_batch([*flags, grams, counts], ["blocked", "held_out", "gram", "n"])
-
-    counted = examples.mapInArrow(count, "blocked boolean, held_out boolean, gram long, n long")
-    return counted.groupBy("blocked", "held_out", "gram").agg(F.sum("n").alias("n"))
-
-
 def _calibrate(held_out: DataFrame) -> Calibration:
     """Fit to a histogram of the ratios, whose range the smoothing bounds.
 
