@@ -6,12 +6,14 @@ from tests.comparison import run_sql
 from tests.helpers import session_settings
 from tillcast.features.medians import approx_rolling_median
 from tillcast.features.sql import CURRENT_PROFILES
+from tillcast.monitoring import spread
 from tillcast.monitoring.spread import (
     approx_arrival_delay,
     approx_feature_quantiles,
     approx_store_sales_quantiles,
 )
 from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
+from tillcast.sources.tables import read_table
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -19,6 +21,21 @@ def data_dir(request, as_on_a_cluster):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["one team", "many teams"])
+def teams(request, spark, monkeypatch):
+    """With many teams, each task is one, and holds its own range of the sales."""
+
+    def by_sales(*arguments):
+        rows = read_table(*arguments)
+        return rows.repartitionByRange(7, "sales") if "sales" in rows.columns else rows
+
+    if request.param == "many teams":
+        monkeypatch.setattr(spread, "_TEAM_TASKS", 1)
+        monkeypatch.setattr(spread, "read_table", by_sales)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
+
+
 def assert_ranks(data_dir, result, estimates: str, values: str, tolerance: float) -> None:
     """``estimates`` has key, level, estimate and size; ``values`` has key and value."""
     wrong = run_sql(
@@ -73,7 +90,7 @@ def test_store_sales_quantiles(spark, data_dir):
     )
 
 
-def test_feature_quantiles(spark, data_dir):
+def test_feature_quantiles(spark, data_dir, teams):
     result = approx_feature_quantiles(spark, data_dir).toArrow()
     values = f"""
         SELECT unnest(['sales', 'customers', 'sales_per_customer', 'competitiondistance']) AS key,
@@ -94,7 +111,7 @@ def test_feature_quantiles(spark, data_dir):
     assert run_sql(data_dir, ranges, result=result).num_rows == 0
 
 
-def test_arrival_delays(spark, data_dir):
+def test_arrival_delays(spark, data_dir, teams):
     result = approx_arrival_delay(spark, data_dir).toArrow()
     values = """
         SELECT strftime(event_timestamp, '%Y-%m') AS key,

@@ -1,4 +1,11 @@
-"""Quantiles of sales, inputs and delays, from sketches that merge before the shuffle."""
+"""Quantiles of sales, inputs and delays, from sketches that merge before the shuffle.
+
+A group that spans the whole chain has a sketch in every task, too many for one task to merge.
+So each team of tasks merges its own and passes on evenly spaced quantiles, which are then
+weighted by the number of values behind them.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +17,13 @@ from tillcast.functions.times import hours_between
 from tillcast.schemas import PROFILES, REPORTS
 from tillcast.sources.tables import read_table
 
-# An estimate's rank is off by at most one part in this many.
+# A sketch's ranks are off by at most one part in this many.
 _STORE_ACCURACY = 500
 _CHAIN_ACCURACY = 2_000
 
-# One task merges all sketches of a group. With few groups, cap how many there can be.
-_MAX_SKETCHES = 10_000
+# A team's summary adds an error of half a step between its points.
+_TEAM_TASKS = 1_000
+_TEAM_POINTS = 1_000
 
 _NUMERIC_FEATURES = {
     "sales": measures.SALES,
@@ -30,13 +38,15 @@ def approx_store_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
     Unlike the store averages, these are not moved by a few wrong reports.
     """
+    sales, percents = F.col("sales").cast("double"), (10, 50, 90)
+    estimates = F.percentile_approx(sales, [percent / 100 for percent in percents], _STORE_ACCURACY)
     return (
         read_table(spark, data_dir, REPORTS)
         .where("open AND sales IS NOT NULL")
         .groupBy("store", F.expr(measures.PROMO).alias("promo_flag"))
         .agg(
             F.count("*").alias("n_values"),
-            *_percentiles(F.col("sales").cast("double"), (10, 50, 90), "p{}", _STORE_ACCURACY),
+            *(estimates[at].alias(f"p{percent}") for at, percent in enumerate(percents)),
         )
     )
 
@@ -51,17 +61,28 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, PROFILES),
         ["competitiondistance"],
     )
-    levels = ", ".join(f"{percent / 100}D" for percent in range(1, 100))
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS n_values, "
-        f"min({name}) AS min_value, max({name}) AS max_value, "
-        f"percentile_approx({name}, array({levels}), {_CHAIN_ACCURACY}) AS estimates)"
+    summaries = (
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.min(name).alias("least"),
+            F.max(name).alias("greatest"),
+            *_team_summary(name),
+        )
         for name in _NUMERIC_FEATURES
     )
     return (
         reports.selectExpr(*(f"double({sql}) AS {name}" for name, sql in _NUMERIC_FEATURES.items()))
-        .coalesce(_MAX_SKETCHES)
-        .selectExpr(f"inline(array({summaries}))")
+        .withColumn("team", _team())
+        .groupBy("team")
+        .agg(F.inline(F.array(*summaries)))
+        .withColumn("point", F.explode("points"))
+        .groupBy("feature")
+        .agg(
+            _total("size").alias("n_values"),
+            F.min("least").alias("min_value"),
+            F.max("greatest").alias("max_value"),
+            _merged_percentiles(range(1, 100)).alias("estimates"),
+        )
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr(
             "feature", "place + 1 AS percent", "n_values", "min_value", "max_value", "estimate"
@@ -77,25 +98,45 @@ def approx_arrival_delay(
     The high percentiles tell how far back a feature refresh has to look.
     """
     delay = hours_between(F.col("date").cast("timestamp_ntz"), F.col("event_timestamp"))
-    hours = F.col("hours")
+    hours, percents = F.col("hours"), (50, 95, 99)
+    estimates = _merged_percentiles(percents)
     months = (
         read_table(spark, data_dir, REPORTS)
         .where("date IS NOT NULL")
-        .withColumn("hours", delay)
-        .coalesce(_MAX_SKETCHES)
-        .groupBy(F.trunc(F.to_date("event_timestamp"), "month").alias("arrival_month"))
+        .withColumns({"hours": delay, "team": _team()})
+        .groupBy(F.trunc(F.to_date("event_timestamp"), "month").alias("arrival_month"), "team")
+        .agg(
+            F.count_if(hours > late_hours).alias("late"),
+            F.max(hours).alias("greatest"),
+            *_team_summary("hours"),
+        )
+        .withColumn("point", F.explode("points"))
+        .groupBy("arrival_month")
         .agg(
-            F.count("*").alias("reports"),
-            F.count_if(hours > late_hours).alias("late_reports"),
-            F.max(hours).alias("max_hours"),
-            *_percentiles(hours, (50, 95, 99), "p{}_hours", _CHAIN_ACCURACY),
+            _total("size").alias("reports"),
+            _total("late").alias("late_reports"),
+            F.max("greatest").alias("max_hours"),
+            *(estimates[at].alias(f"p{percent}_hours") for at, percent in enumerate(percents)),
         )
     )
     return months.withColumn("arrival_month", month_label("arrival_month"))
 
 
-def _percentiles(
-    value: Column, percents: tuple[int, ...], name: str, accuracy: int
-) -> list[Column]:
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    return [estimates[place].alias(name.format(percent)) for place, percent in enumerate(percents)]
+def _team() -> Column:
+    return F.expr(f"spark_partition_id() div {_TEAM_TASKS}")
+
+
+def _team_summary(name: str) -> tuple[Column, Column]:
+    """``size``, the number of values, and ``points``, the middles of equal steps in rank."""
+    levels = ", ".join(f"{(step + 0.5) / _TEAM_POINTS}D" for step in range(_TEAM_POINTS))
+    points = F.expr(f"percentile_approx({name}, array({levels}), {_CHAIN_ACCURACY})")
+    return F.count(name).alias("size"), points.alias("points")
+
+
+def _total(name: str) -> Column:
+    """The sum of the teams' counts, each of which stands beside every ``point`` of its team."""
+    return F.expr(f"sum({name}) div {_TEAM_POINTS}")
+
+
+def _merged_percentiles(percents: Iterable[int]) -> Column:
+    return F.percentile("point", [percent / 100 for percent in percents], F.col("size"))
