@@ -8,11 +8,13 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, run_sql
 from tests.helpers import add_file
 from tillcast.ingest.sql import REPORT_MESSAGES
+from tillcast.models.binning import BINS, bin_edges, binned_blocks
 from tillcast.models.boosting import BoostingSettings, Errors, TrainingSet
 from tillcast.models.encoding import Encoder
 from tillcast.models.forecast import forecast_holdout_weeks
@@ -133,6 +135,39 @@ def test_each_further_tree_corrects_the_learning_rate_times_the_residual(spark):
     assert found == pytest.approx([4.5, 5.5, 104.5, 105.5])
 
 
+def test_ungrouped_examples_give_the_same_model_without_an_object_for_each(spark):
+    examples = spark.range(0, 4000, 1, 2).selectExpr(
+        "'train' AS split",
+        "id % 7 AS few",
+        "pmod(hash(id), 1500) AS many",
+        "if(id % 11 = 0, NULL, string(id % 3)) AS text",
+        "int(90 * few + many * (id % 3) + pmod(hash(id, 1), 200)) AS sales",
+    )
+    inputs, settings = ["few", "many", "text"], BoostingSettings(0.3, 3, 3)
+    expected = TrainingSet(examples, inputs).fit(settings)
+
+    with mock.patch.object(GBTRegressor, "fit", side_effect=AssertionError("caches every row")):
+        found = TrainingSet(examples, inputs, grouped=False).fit(settings)
+
+    scores = [model.transform(examples).toPandas().prediction for model in (found, expected)]
+    np.testing.assert_allclose(*scores, rtol=1e-9)
+
+
+def test_bins_are_even_and_hold_every_example_in_a_byte_per_input(spark):
+    total = 120_000
+    examples = spark.range(0, total, 1, 2).selectExpr(
+        "array(pow(id, 3), double(id = 77), 1D) AS features", "double(id) AS label"
+    )
+
+    blocks = binned_blocks(examples, bin_edges(examples), total).collect()
+
+    spread, rare, constant = bins = np.hstack([bins for bins, _ in blocks])
+    labels = np.concatenate([labels for _, labels in blocks])
+    assert bins.nbytes == 3 * total and sorted(labels) == list(range(total))
+    np.testing.assert_allclose(np.bincount(spread), total / BINS, rtol=0.1)
+    assert labels[rare == 1].tolist() == [77] and not constant.any()
+
+
 def test_extended_model_is_far_better_and_scores_values_it_never_saw(spark, sample_dir, work_dir):
     rows = with_dates(train_boosted_all_features(spark, sample_dir, work_dir=work_dir), sample_dir)
     test = rows[rows.split == "test"]
