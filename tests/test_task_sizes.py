@@ -47,3 +47,12 @@ def assert_written_by_small_tasks(table: str) -> None:
 def test_the_rolling_table_is_built_in_small_tasks(spark, few_partitions, one_month, work_dir):
     JOBS["build_rolling_feature_table"](spark, one_month, target=work_dir)
     assert_written_by_small_tasks(work_dir)
+
+
+def test_the_wide_table_is_stored_smaller_than_by_default(spark, one_month, tmp_path, work_dir):
+    def stored_bytes(table) -> int:
+        return sum(file.stat().st_size for file in Path(table).rglob("*.parquet"))
+
+    table = JOBS["build_wide_feature_table"](spark, one_month, target=work_dir)
+    table.write.parquet(str(tmp_path / "default"))
+    assert stored_bytes(work_dir) < 0.75 * stored_bytes(tmp_path / "default")

@@ -77,10 +77,11 @@ def in_months(rows: DataFrame, first: Column | str, last: Column | str | None =
 
 def replace_by_month(rows: DataFrame, path: str, time: str) -> DataFrame:
     """Overwrite a Parquet table that has a folder for each month; return what it now holds."""
-    # Computed fractions seldom repeat, and every file would try a dictionary for them anew.
-    fractions = (name for name, kind in rows.dtypes if kind == "double")
-    plain = {f"parquet.enable.dictionary#{name}": False for name in fractions}
-    return replace_table(rows.withColumn(MONTH, month_of(time)), path, [MONTH], **plain).drop(MONTH)
+    # Every file would build its dictionaries anew, and Zstandard packs numbers better without.
+    numbers = (name for name, kind in rows.dtypes if kind in ("int", "bigint", "double"))
+    plain = {f"parquet.enable.dictionary#{name}": False for name in numbers}
+    dated = rows.withColumn(MONTH, month_of(time))
+    return replace_table(dated, path, [MONTH], compression="zstd", **plain).drop(MONTH)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
