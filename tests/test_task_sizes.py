@@ -2,15 +2,19 @@
 
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import add_file, session_settings
+from tests.test_plans import plan_of
 from tillcast.jobs import JOBS
-from tillcast.schemas import PROFILES, REPORTS, WEATHER
+from tillcast.plans.scheduled import ScheduledRun
+from tillcast.schemas import ARCHIVE, PROFILES, REPORTS, WEATHER
 from tillcast.settings import MAX_TASK_ROWS
+from tillcast.sources.tables import BatchTable, read_location, read_table
 
 ROWS, TASK_ROWS = 6000, 400
 
@@ -56,3 +60,19 @@ def test_the_wide_table_is_stored_smaller_than_by_default(spark, one_month, tmp_
     table = JOBS["build_wide_feature_table"](spark, one_month, target=work_dir)
     table.write.parquet(str(tmp_path / "default"))
     assert stored_bytes(work_dir) < 0.75 * stored_bytes(tmp_path / "default")
+
+
+def test_only_reports_within_the_archived_ids_are_joined(spark, one_month, work_dir):
+    add_file(Path(one_month), ARCHIVE, [{"id": n, "store": "kept"} for n in (20, 30)])
+    reports = read_table(spark, one_month, REPORTS)
+    BatchTable(spark, f"{work_dir}/tables/reports", REPORTS.schema).seed(reports)
+
+    watched = mock.patch.object(BatchTable, "append", autospec=True, side_effect=BatchTable.append)
+    with watched as append, session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        ScheduledRun(spark, one_month, work_dir).archive()
+        joined = plan_of(append.call_args.args[1]).partition("LeftAnti")[2]
+
+    assert "GreaterThanOrEqual(id,20), LessThanOrEqual(id,30)" in joined
+    archive = read_location(spark, f"{work_dir}/tables/archived_reports").toPandas()
+    assert sorted(archive.id) == list(range(ROWS))
+    assert sorted(archive.id[archive.store == "kept"]) == [20, 30]
