@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.helpers import add_file, session_settings
 from tests.test_plans import plan_of
 from tillcast.jobs import JOBS
+from tillcast.models.boosting import BoostingSettings
 from tillcast.plans.scheduled import ScheduledRun
-from tillcast.schemas import ARCHIVE, PROFILES, REPORTS, WEATHER
+from tillcast.schemas import ARCHIVE, PROFILES, REPORT_FILES, REPORTS, WEATHER
 from tillcast.settings import MAX_TASK_ROWS
 from tillcast.sources.tables import BatchTable, read_location, read_table
 
@@ -43,9 +44,9 @@ def one_month(tmp_path) -> str:
     return str(tmp_path)
 
 
-def assert_written_by_small_tasks(table: str) -> None:
+def assert_written_by_small_tasks(table: str, rows: int = ROWS) -> None:
     sizes = [pq.read_metadata(file).num_rows for file in Path(table).rglob("*.parquet")]
-    assert sum(sizes) == ROWS and max(sizes) < 2 * TASK_ROWS
+    assert sum(sizes) == rows and max(sizes) < 2 * TASK_ROWS
 
 
 def test_the_rolling_table_is_built_in_small_tasks(spark, few_partitions, one_month, work_dir):
@@ -76,3 +77,18 @@ def test_only_reports_within_the_archived_ids_are_joined(spark, one_month, work_
     archive = read_location(spark, f"{work_dir}/tables/archived_reports").toPandas()
     assert sorted(archive.id) == list(range(ROWS))
     assert sorted(archive.id[archive.store == "kept"]) == [20, 30]
+
+
+def test_retraining_rebuilds_features_in_small_tasks(spark, few_partitions, one_month, work_dir):
+    lines = [
+        "store,dayofweek,date,sales,customers,open,promo,schoolholiday,stateholiday",
+        "1,1,2024-01-15,5,1,1,0,0,0",
+    ]
+    export = [{"file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
+    add_file(Path(one_month), REPORT_FILES, export)
+    add_file(Path(one_month), ARCHIVE, [])
+
+    settings = BoostingSettings(max_depth=1, num_round=1)
+    JOBS["retrain_from_exports"](spark, one_month, settings=settings, work_dir=work_dir)
+
+    assert_written_by_small_tasks(f"{work_dir}/tables/report_features", ROWS + 1)
