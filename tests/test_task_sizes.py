@@ -92,3 +92,8 @@ def test_retraining_rebuilds_features_in_small_tasks(spark, few_partitions, one_
     JOBS["retrain_from_exports"](spark, one_month, settings=settings, work_dir=work_dir)
 
     assert_written_by_small_tasks(f"{work_dir}/tables/report_features", ROWS + 1)
+
+
+def test_the_typed_view_builds_its_source_in_small_tasks(spark, few_partitions, one_month):
+    some_file = JOBS["typed_feature_view"](spark, one_month).inputFiles()[0]
+    assert_written_by_small_tasks(str(Path(some_file.removeprefix("file:")).parents[1]))
