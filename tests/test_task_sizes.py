@@ -97,3 +97,17 @@ def test_retraining_rebuilds_features_in_small_tasks(spark, few_partitions, one_
 def test_the_typed_view_builds_its_source_in_small_tasks(spark, few_partitions, one_month):
     some_file = JOBS["typed_feature_view"](spark, one_month).inputFiles()[0]
     assert_written_by_small_tasks(str(Path(some_file.removeprefix("file:")).parents[1]))
+
+
+def test_refreshed_features_are_read_in_small_tasks(spark, few_partitions, one_month, work_dir):
+    late = [{"id": ROWS + n, "store": str(n), "date": date(2024, 1, 5)} for n in range(600)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        JOBS["stream_refresh_features"](spark, one_month, work_dir=work_dir)
+        assert_written_by_small_tasks(f"{work_dir}/report_features")
+        add_file(Path(one_month), REPORTS, late)
+        result = JOBS["stream_refresh_features"](spark, one_month, work_dir=work_dir)
+
+        stored = BatchTable.open(spark, f"{work_dir}/report_features")
+        for rows in (result, stored.read_part(lambda all_rows: all_rows)):
+            tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+            assert len(tasks) == ROWS + len(late) and tasks.value_counts().max() < 2 * TASK_ROWS
