@@ -1,5 +1,6 @@
 """More data makes more tasks instead of larger ones, and little of it is moved or stored."""
 
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import add_file, session_settings
 from tests.test_plans import plan_of
+from tillcast.features.tables import read_wide_features
 from tillcast.jobs import JOBS
 from tillcast.models.boosting import BoostingSettings
 from tillcast.plans.scheduled import ScheduledRun
-from tillcast.schemas import ARCHIVE, PROFILES, REPORT_FILES, REPORTS, WEATHER
-from tillcast.settings import MAX_TASK_ROWS
+from tillcast.schemas import ARCHIVE, PROFILES, REPORT_FEED, REPORT_FILES, REPORTS, WEATHER
+from tillcast.settings import MAX_TASK_ROWS, MIN_TASK_ROWS
 from tillcast.sources.tables import BatchTable, read_location, read_table
+from tillcast.streaming.subscriber import StreamOptions
 
 ROWS, TASK_ROWS = 6000, 400
 
@@ -94,6 +97,37 @@ def test_retraining_rebuilds_features_in_small_tasks(spark, few_partitions, one_
     assert_written_by_small_tasks(f"{work_dir}/tables/report_features", ROWS + 1)
 
 
+def test_a_run_stores_its_reports_smaller_than_by_default(spark, one_month, tmp_path, work_dir):
+    add_file(Path(one_month), ARCHIVE, [])
+    add_file(Path(one_month), REPORT_FEED.capture, [])
+    ScheduledRun(spark, one_month, work_dir).ingest(StreamOptions(), {REPORTS: REPORT_FEED})
+    reports = read_table(spark, one_month, REPORTS)
+    reports.write.parquet(str(tmp_path / "default"))
+
+    stored, default = (
+        sum(file.stat().st_size for file in table.rglob("*.parquet"))
+        for table in (Path(work_dir, "tables/reports"), tmp_path / "default")
+    )
+    assert stored < 0.75 * default
+    copied = read_location(spark, f"{work_dir}/tables/reports")
+    assert copied.orderBy("id").collect() == reports.orderBy("id").collect()
+
+
+def test_a_hot_store_is_shuffled_before_it_gets_its_features(spark, few_partitions, one_month):
+    busy = [
+        {"id": ROWS + n, "store": "busy", "date": date(2022, 1, 1) + timedelta(n % 900), "sales": n}
+        for n in range(5 * TASK_ROWS)
+    ]
+    add_file(Path(one_month), REPORTS, busy)
+    with session_settings(spark, {MIN_TASK_ROWS.key: TASK_ROWS}):
+        plan = plan_of(read_wide_features(spark, one_month))
+
+    # A plan is printed from its last step down, and a join's left input comes first.
+    after_the_join, joined = re.split(r"Join .*_day_key.*LeftOuter", plan)
+    assert not re.search("Exchange .*_slice", after_the_join)
+    assert re.search("Exchange .*_slice", joined.partition("FileScan")[0])
+
+
 def test_the_typed_view_builds_its_source_in_small_tasks(spark, few_partitions, one_month):
     some_file = JOBS["typed_feature_view"](spark, one_month).inputFiles()[0]
     assert_written_by_small_tasks(str(Path(some_file.removeprefix("file:")).parents[1]))

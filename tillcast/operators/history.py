@@ -19,13 +19,15 @@ frame again at every step, which costs 730 times as much for a two-year window.
 """
 
 import math
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.lookup import lookup
+from tillcast.operators.sizes import fits_broadcast
 from tillcast.operators.skew import KeyCensus, range_cuts, take_census, tasks_for, with_range
 from tillcast.sources.files import materialize
 
@@ -35,6 +37,7 @@ DAY = "_day"
 # The day as a join key: never null, with the undated reports after all others.
 _DAY_KEY = f"coalesce({DAY}, {2**31 - 1}) AS _day_key"
 _STORE_DAY = ["store", "_day_key"]
+_STORE_SLICE = ["store", "_slice"]
 
 _LONGEST_SLIDING_FRAME = 7
 _BLOCKS_PER_SLICE = 8
@@ -153,21 +156,18 @@ class StoreHistory:
             columns += [name for name in per_store.columns if name != "store"]
         columns += [f"{sql} AS {name}" for name, sql in features.items()]
 
-        rows = reports.withColumn(DAY, F.unix_date("date"))
         tasks = tasks_for(reports.sparkSession, census.total_rows - census.hot_rows)
         if census.hot is None:
-            return self._over_whole_stores(rows, per_store, tasks).selectExpr(*columns)
-        ordinary, hot = census.split(rows, "id")
-        return (
-            self._over_whole_stores(ordinary, per_store, tasks)
-            .selectExpr(*columns)
-            .unionByName(self._over_split_stores(hot, per_store, census).selectExpr(*columns))
-        )
+            return self._over_whole_stores(reports, per_store, tasks).selectExpr(*columns)
+        ordinary, hot = census.split(reports, "id")
+        ordinary = self._over_whole_stores(ordinary, per_store, tasks)
+        hot = self._over_split_stores(hot, per_store, census, features.values())
+        return ordinary.selectExpr(*columns).unionByName(hot.selectExpr(*columns))
 
     def _over_whole_stores(
         self, rows: DataFrame, per_store: DataFrame | None, tasks: int | None
     ) -> DataFrame:
-        rows = rows.repartition(tasks, "store") if tasks else rows.repartition("store")
+        rows = _with_day(_dealt(rows, tasks, "store"))
         if tasks and per_store is not None:
             # Unless both sides are dealt alike, the join may shuffle the wide rows again.
             per_store = per_store.repartition(tasks, "store")
@@ -178,12 +178,16 @@ class StoreHistory:
         return rows if per_store is None else rows.join(per_store, "store", "left")
 
     def _over_split_stores(
-        self, rows: DataFrame, per_store: DataFrame | None, census: KeyCensus
+        self,
+        rows: DataFrame,
+        per_store: DataFrame | None,
+        census: KeyCensus,
+        features: Iterable[str],
     ) -> DataFrame:
-        rows = rows.selectExpr("*", _DAY_KEY)
+        rows = _with_day(rows).selectExpr("*", _DAY_KEY)
         totals = [F.expr(f"sum({sql}) AS {name}") for sql, name in self._measures.items()]
         days = rows.groupBy(*_STORE_DAY, DAY).agg(F.count("*").alias("_reports"), *totals)
-        days = self._add_windows(days).drop(DAY)
+        days = self._add_windows(days).drop(DAY, *self._unused_by(features))
         if per_store is not None:
             days = days.join(census.split(per_store, "store")[1], "store", "left")
         days = materialize(days)
@@ -192,10 +196,20 @@ class StoreHistory:
 
         reach = max(lag for _, lag in self._lags)
         copies = _in_slices(rows, days, census.piece_rows, reach)
-        copies = lookup(copies, days, _STORE_DAY, spread_by="id")
-        if tasks := census.piece_tasks(rows.sparkSession):
-            copies = copies.repartition(tasks, "store", "_slice")
-        return self._add_lags(copies, "store", "_slice").where("_slice = _own_slice")
+        tasks = census.piece_tasks(rows.sparkSession)
+        if fits_broadcast(days):
+            # This join leaves rows where they are, so they are shuffled before it widens them.
+            copies = lookup(_dealt(copies, tasks, *_STORE_SLICE), days, _STORE_DAY, spread_by="id")
+        else:
+            copies = _dealt(lookup(copies, days, _STORE_DAY, spread_by="id"), tasks, *_STORE_SLICE)
+        return self._add_lags(copies, *_STORE_SLICE).where("_slice = _own_slice")
+
+    def _unused_by(self, features: Iterable[str]) -> list[str]:
+        """The window columns that neither these features nor the lags mention."""
+        formulas = " ".join([*features, *(sql for sql, _ in self._lags)])
+        mentioned = set(re.findall(r"\w+", formulas))
+        steps = (self._measures, self._sums, self._statistics, self._terms, self._term_sums)
+        return [name for step in steps for name in step.values() if name not in mentioned]
 
     def _add_windows(self, rows: DataFrame) -> DataFrame:
         for step in (self._sums, self._statistics, self._terms, self._term_sums, self._results):
@@ -211,6 +225,14 @@ class StoreHistory:
         )
 
 
+def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def _with_day(reports: DataFrame) -> DataFrame:
+    return reports.withColumn(DAY, F.unix_date("date"))
+
+
 def _report_order() -> list[Column]:
     # Undated reports come last, out of reach of every dated report's frames and lags.
     return [F.asc_nulls_last(DAY), F.asc("id")]

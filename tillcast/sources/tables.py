@@ -35,6 +35,9 @@ MONTH = "stored_month"
 _SCHEMAS = "_schemas"
 _MERGES = "_merges"
 
+# Levels above this one take longer to write and save next to nothing.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 6}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
@@ -83,7 +86,7 @@ def replace_by_month(rows: DataFrame, path: str, time: str) -> DataFrame:
     numbers = (name for name, kind in rows.dtypes if kind in ("int", "bigint", "double"))
     plain = {f"parquet.enable.dictionary#{name}": False for name in numbers}
     dated = rows.withColumn(MONTH, month_of(time))
-    return replace_table(dated, path, [MONTH], compression="zstd", **plain).drop(MONTH)
+    return replace_table(dated, path, [MONTH], **_COMPRESSION, **plain).drop(MONTH)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -166,7 +169,7 @@ class BatchTable:
         if self.by_month_of:
             replace_by_month(self._conform(rows), self._folder(batch), self.by_month_of)
         else:
-            replace_table(self._conform(rows), self._folder(batch))
+            replace_table(self._conform(rows), self._folder(batch), **_COMPRESSION)
         return batch
 
     def has(self, batch: int) -> bool:
